@@ -19,26 +19,23 @@ NULL_MARKERS = (
 _IN_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
 _PLAIN = r"[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
 _FIELD = rf'(?:"{_IN_QUOTES}"|(?!")){_PLAIN}'
-# One record after any empty lines; "%s" takes the most commas that it may have.
-_RECORD = rf"\G(?:\r?\n)*+({_FIELD}(?:,{_FIELD}){{0,%s}}+)(?:\r?\n|\z)"
+# At the very start: a byte order mark, then "%s" lines of any kind, empty ones counted.
+_PREAMBLE = r"(?:\A\x{FEFF}?+(?:[^\n]*+\n?+){%s})?+"
+# The next record after any empty lines, with at most "%s" commas.
+_RECORD = rf"\G{_PREAMBLE}(?:\r?\n)*+({_FIELD}(?:,{_FIELD}){{0,%s}}+)(?:\r?\n|\z)"
 
 
-def without_preamble(text: Column, lines: int) -> Column:
-    """The text after its byte order mark and its first lines, empty ones counted."""
-    return F.regexp_replace(text, rf"\A\x{{FEFF}}?+(?:[^\n]*+\n?+){{{lines}}}", "")
-
-
-def first_record(text: Column) -> Column:
+def first_record(text: Column, preamble_lines: int) -> Column:
     """The text of the first record; empty if there is none or it ends inside quotes."""
-    return F.regexp_extract(text, _RECORD % "", 1)
+    return F.regexp_extract(text, _RECORD % (preamble_lines, ""), 1)
 
 
-def scan_records(text: Column, max_fields: Column) -> Column:
+def scan_records(text: Column, preamble_lines: Column, max_fields: Column) -> Column:
     """The texts of all records up to the first that is too wide or ends inside quotes.
 
     A scan that gets to the end of the text closes with empty strings; see ``scanned_to_end``.
     """
-    return F.regexp_extract_all(text, F.format_string(_RECORD, max_fields - 1), 1)
+    return F.regexp_extract_all(text, F.format_string(_RECORD, preamble_lines, max_fields - 1), 1)
 
 
 def scanned_to_end(scan: Column) -> Column:

@@ -37,6 +37,18 @@ class WorkPlan:
     invalid_requests: DataFrame
 
 
+def same_request_for_all(
+    ledger_rows: DataFrame, dry_run: bool = False, num_profiles: int | None = None
+) -> DataFrame:
+    """One run request, with the id 0, for every account of the ledger."""
+    request = {
+        "run_id": F.lit(0).cast("bigint"),
+        "dry_run": F.lit(dry_run),
+        "num_profiles": F.lit(num_profiles).cast("int"),
+    }
+    return ledger_rows.select(ACCOUNT).distinct().withColumns(request)
+
+
 def pick_batches(ledger_rows: DataFrame, runs: DataFrame) -> WorkPlan:
     """Pick the work of each account's newest request. Invalid requests stop no other."""
     requests = newest_requests(runs)

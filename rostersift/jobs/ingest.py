@@ -13,6 +13,9 @@ from rostersift.schemas import ACCOUNT, UPLOAD
 from rostersift.sources.scratch import materialize
 from rostersift.sources.stored_table import StoredTable
 
+# The log names a few refused files; the stored verdicts have them all.
+REFUSALS_LOGGED = 3
+
 
 class ExportStore:
     """A folder with one typed table per kind of upload, and the verdict on every file seen."""
@@ -31,10 +34,10 @@ class ExportStore:
         """
         if kinds is not None:
             files = exports.of_kind(files, *kinds)
-        unseen = _not_in(files, self.verdicts)
+        unseen = _not_in(files, self.verdicts, [*UPLOAD, "kind"])
         for kind in kinds or KINDS:
             table = self.tables[kind]
-            table.add(exports.records(_not_in(unseen, table), kind))
+            table.add(exports.records(_not_in(unseen, table, UPLOAD), kind))
         _warn_of_refused(self.verdicts.add(exports.validate(unseen)), self.verdicts.folder)
 
     def records(self, kind: ExportKind) -> DataFrame:
@@ -78,10 +81,13 @@ def refresh_contacts(files: DataFrame, contacts: DataFrame, output_folder: str)
     return contact_changes(contacts, exported, newest)
 
 
-def _not_in(files: DataFrame, table: StoredTable) -> DataFrame:
-    return files.join(table.read().select(UPLOAD).distinct(), UPLOAD, "left_anti")
+def _not_in(files: DataFrame, table: StoredTable, key: list[str]) -> DataFrame:
+    stored = table.read().select(key).distinct()
+    return files.join(stored, [files[name].eqNullSafe(stored[name]) for name in key], "left_anti")
 
 
 def _warn_of_refused(verdicts: DataFrame, folder: str) -> None:
-    if count := exports.refused(verdicts).count():
-        log.warning("%d refused files are set aside in %s", count, folder)
+    refused = exports.refused(verdicts).select("file_id", "verdict", "columns_found")
+    if examples := refused.take(REFUSALS_LOGGED):
+        described = "; ".join("file {}: {}, columns found: {}".format(*row) for row in examples)
+        log.warning("Refused files are set aside in %s, among them %s", folder, described)

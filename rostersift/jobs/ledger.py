@@ -11,7 +11,7 @@ from rostersift.operators import exports, queueing
 from rostersift.operators.candidates import candidate_urls
 from rostersift.operators.crawls import found_urls
 from rostersift.operators.inbox import MIN_MESSAGES
-from rostersift.operators.ledger import LEDGER_SCHEMA, merge_log
+from rostersift.operators.ledger import LEDGER_SCHEMA, merge_log, overrule
 from rostersift.schemas import ACCOUNT_URL, UPLOAD
 from rostersift.sources.scratch import materialize
 from rostersift.sources.stored_table import StoredTable
@@ -40,6 +40,11 @@ def import_log(ledger: StoredTable, status_log: DataFrame) -> DataFrame:
     return ledger.replace(merge_log(ledger.read(), status_log))
 
 
+def set_statuses(ledger: StoredTable, updates: DataFrame) -> DataFrame:
+    """Upsert statuses by hand, for instance ``connected`` to take a contact out of the queue."""
+    return ledger.add(overrule(ledger.matching(updates), updates))
+
+
 def enqueue(ledger: StoredTable, listed: DataFrame) -> LoadResult:
     """Queue the unknown URLs among ``queueing.listings``; null URLs are counted as rejected."""
     decisions = materialize(queueing.decide(listed, ledger.read()), "load-decisions")

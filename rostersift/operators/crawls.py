@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostersift.functions.text import report_line
-from rostersift.functions.urls import DEFAULT_SITE, Site, is_profile_url
+from rostersift.functions.urls import DEFAULT_SITE, Site, is_profile_url, normalize_url
 from rostersift.operators.keyed import skew_join
 from rostersift.operators.ordered import along_key, hot_key_blocks
 from rostersift.operators.profiles import once_per_crawl, sightings
@@ -30,6 +30,15 @@ def page_cap() -> Column:
     return F.coalesce("max_pages", default)
 
 
+def implied(pages: DataFrame) -> DataFrame:
+    """A live crawl with the default cap for each ``crawl_id``, where no requests were recorded."""
+    return (
+        pages.select(_CRAWL)
+        .distinct()
+        .withColumns({"dry_run": F.lit(False), "max_pages": F.lit(None).cast("int")})
+    )
+
+
 def live(crawls: DataFrame) -> DataFrame:
     """The crawls that are no dry runs."""
     return crawls.where(~F.col("dry_run"))
@@ -75,18 +84,20 @@ def crawl_profiles(pages: DataFrame, crawls: DataFrame, site: Site = DEFAULT_SIT
 
 def crawl_progress(pages: DataFrame, crawls: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """For every page read: its profiles, how many were new, and the crawl's total so far."""
-    seen = sightings(pages_read(pages, crawls, site), site).select(*PAGE, "url").distinct()
-    new = (
-        seen.groupBy(CRAWL_URL)
-        .agg(F.min("page_no").alias("page_no"))
-        .select(*PAGE, F.lit(True).alias("is_new"))
-    )
+    urls = F.transform("profiles.url", lambda url: normalize_url(url, site))
+    is_page = F.col("url").isNull()
+    # Each page travels along as one row without a URL, so that a page with nothing new is kept.
     per_page = (
-        new.union(seen.select(*PAGE, F.lit(False)))
+        pages_read(pages, crawls, site)
+        .select(*PAGE, F.array_union(urls, F.array(F.lit(None))).alias("urls"))
+        .select(*PAGE, (F.size("urls") - 1).cast("bigint").alias("profile_count"), "urls")
+        .withColumn("url", F.explode_outer("urls"))
+        .groupBy(*CRAWL_URL, F.when(is_page, F.col("page_no")))
+        .agg(F.min("page_no").alias("page_no"), F.max("profile_count").alias("profile_count"))
         .groupBy(PAGE)
         .agg(
-            F.count_if(~F.col("is_new")).alias("profile_count"),
-            F.count_if("is_new").alias("new_profiles"),
+            F.max(F.when(is_page, F.col("profile_count"))).alias("profile_count"),
+            F.count("url").alias("new_profiles"),
         )
     )
     totals = {"total_profiles": F.col("new_profiles")}
@@ -167,7 +178,7 @@ def _first_stops(pages: DataFrame, site: Site) -> DataFrame:
     Every page asks for page 1 and for its successor. A number that is asked for but not saved is a
     gap, so two aggregations find the stop without sorting a crawl in one task.
     """
-    has_profile = F.exists("profiles", lambda profile: is_profile_url(profile["url"], site))
+    has_profile = F.exists("profiles.url", lambda url: is_profile_url(url, site))
     own_reason = (
         F.when(F.col("timed_out"), "timeout")
         .when(F.col("error").isNotNull(), "error")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostersift.functions import csv_text
+from rostersift.operators.keyed import use_all_cores
 from rostersift.schemas import UPLOAD
 
 OK = "ok"
@@ -86,9 +87,10 @@ _CONVERSIONS = {"timestamp_ntz": csv_text.export_time, "date": csv_text.export_d
 def validate(files: DataFrame) -> DataFrame:
     """Each file's ``verdict``, with the ``columns_found`` and its number of ``records``.
 
-    The verdict is ``empty``, ``malformed`` (it ends inside quotes, or a record is wider than the
-    header), ``missing_column`` or ``ok``. A file of an unknown kind is checked as a URL list. A
-    refused file keeps its text in ``refused_content``, so that it can be set aside and repaired.
+    The verdict is ``no_account`` (it lay outside any account's folder), ``empty``, ``malformed``
+    (it ends inside quotes, or a record is wider than the header), ``missing_column`` or ``ok``. A
+    file of an unknown kind is checked as a URL list. A refused file keeps its text in
+    ``refused_content``, so that it can be set aside and repaired.
     """
     verdict = F.col("verdict")
     return _scan(files).select(
@@ -197,20 +199,23 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def _scan(files: DataFrame) -> DataFrame:
     """Add the fields of the ``header``, the text of all ``lines`` of CSV and the ``verdict``."""
-    body = _by_kind(lambda kind: csv_text.without_preamble(F.col("content"), kind.preamble_lines))
+    content = F.col("content")
+    header_line = _by_kind(lambda kind: csv_text.first_record(content, kind.preamble_lines))
+    preamble_lines = _by_kind(lambda kind: kind.preamble_lines)
     missing = F.array_except(_by_kind(lambda kind: F.lit(kind.required_headings)), "header")
     verdict = (
-        F.when(F.col("content").isNull(), "empty")
+        F.when(F.col("account_id").isNull(), "no_account")
+        .when(content.isNull(), "empty")
         .when(~csv_text.scanned_to_end(F.col("scan")), "malformed")
         .when(F.size("lines") == 0, "empty")
         .when(F.size(missing) > 0, "missing_column")
         .otherwise(OK)
     )
     return (
-        files.withColumn("body", body)
-        .withColumn("header_line", csv_text.first_record(F.col("body")))
+        use_all_cores(files)
+        .withColumn("header_line", header_line)
         .withColumn("header", csv_text.record_fields(F.col("header_line")))
-        .withColumn("scan", csv_text.scan_records(F.col("body"), F.size("header")))
+        .withColumn("scan", csv_text.scan_records(content, preamble_lines, F.size("header")))
         .withColumn("lines", F.array_remove("scan", ""))
         .withColumn("verdict", verdict)
     )

@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostersift.functions.urls import DEFAULT_SITE, Site, normalize_url
+from rostersift.functions.urls import DEFAULT_SITE, Site, absolute_url, is_profile_url
 from rostersift.operators.keyed import skew_join, top_per_key
 from rostersift.operators.ordered import number_rows
 from rostersift.schemas import ACCOUNT, ACCOUNT_URL, CONVERSATION, SENDER, TABLES
@@ -65,7 +65,8 @@ def from_owner(rows: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def unreplied(counts: DataFrame, accounts: DataFrame, min_messages: int = 1) -> DataFrame:
     """The rows of ``sender_counts`` that reach the threshold in an unreplied conversation."""
-    return _outside_answered(counts.where(F.col("from_count") >= min_messages), counts, accounts)
+    persistent = counts.where(F.col("from_count") >= min_messages)
+    return _outside(_answered_in_counts(counts, accounts), persistent, accounts)
 
 
 def unreplied_senders(
@@ -79,9 +80,8 @@ def unreplied_profiles(
     messages: DataFrame, accounts: DataFrame, min_messages: int, site: Site = DEFAULT_SITE
 ) -> DataFrame:
     """Like ``unreplied_senders``, by the normalized profile ``url`` and whatever the name."""
-    counts = _profile_counts(messages.withColumnRenamed("sender", "from_name"), site)
-    persistent = _without_names(counts).where(F.col("from_count") >= min_messages)
-    return _outside_answered(persistent, counts, accounts)
+    persistent = _profile_counts(messages, site).where(F.col("from_count") >= min_messages)
+    return _outside(_answered(messages, accounts), persistent, accounts)
 
 
 def conversation_summary(messages: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -92,22 +92,24 @@ def conversation_summary(messages: DataFrame, accounts: DataFrame) -> DataFrame:
     """
     named = F.col("conversation_id").isNotNull() & F.col("sender").isNotNull()
     counts = messages.groupBy(*CONVERSATION, F.when(named, F.col("sender")).alias("sender")).count()
-    counts = skew_join(counts, accounts, ACCOUNT)
-    is_owner = F.col("sender") == F.col("owner_name")
-    conversations = counts.groupBy(CONVERSATION).agg(
-        F.sum(F.when(is_owner, F.col("count")).otherwise(0)).alias("user_count"),
-        F.count_if(~is_owner).alias("other_senders"),
+    sender = F.col("sender")
+    counts = skew_join(counts, accounts, ACCOUNT).select(
+        *CONVERSATION,
+        F.nullif(sender, F.col("owner_name")).alias("from_name"),
+        F.when(sender != F.col("owner_name"), F.col("count")).otherwise(0).alias("from_count"),
+        F.when(sender == F.col("owner_name"), F.col("count")).otherwise(0).alias("own_count"),
+        # Inside an array, a null id joins like any other.
+        F.array("conversation_id").alias("thread"),
     )
-    others = counts.where(~is_owner).select(
-        *CONVERSATION, F.col("sender").alias("from_name"), F.col("count").alias("from_count")
+    thread = ["account_id", "thread"]
+    conversations = counts.groupBy(thread).agg(
+        F.sum("own_count").alias("user_count"), F.sum("from_count").alias("others_count")
     )
-    answered = conversations.where(F.col("user_count") > 0)
-    without_others = conversations.where(F.col("other_senders") == 0)
+    stands_in = (F.col("others_count") == 0) & (F.col("own_count") == F.col("user_count"))
     return (
-        skew_join(others, answered, CONVERSATION, "left")
-        .unionByName(without_others, allowMissingColumns=True)
-        .drop("other_senders")
-        .fillna(0, ["from_count", "user_count"])
+        skew_join(counts, conversations, thread)
+        .where(F.col("from_name").isNotNull() | stands_in)
+        .select(*CONVERSATION, "from_name", "from_count", "user_count")
     )
 
 
@@ -124,7 +126,7 @@ def never_answered_senders(
     """Senders who reach the threshold over all their conversations, none of them answered."""
     counts = sender_counts(messages)
     senders = (
-        _with_answered(counts, counts, accounts)
+        _flag(_answered_in_counts(counts, accounts), counts)
         .groupBy(SENDER)
         .agg(
             F.sum("from_count").alias("message_count"),
@@ -184,11 +186,12 @@ def cross_account_senders(
     site: Site = DEFAULT_SITE,
 ) -> DataFrame:
     """Profiles that reach the threshold in an unreplied conversation of several accounts."""
-    counts = _profile_counts(attributed(messages), site)
-    others = skew_join(counts, accounts, ACCOUNT).where(F.col("from_name") != F.col("owner_name"))
+    received = skew_join(attributed(messages), accounts, ACCOUNT).where(
+        F.col("from_name") != F.col("owner_name")
+    )
     flagged = ~F.col("answered") & (F.col("from_count") >= min_messages)
     return (
-        _with_answered(_without_names(others), counts, accounts)
+        _flag(_answered(messages, accounts), _profile_counts(received, site))
         .groupBy(ACCOUNT_URL)
         .agg(F.bool_or(flagged).alias("flagged"), F.sum("from_count").alias("message_count"))
         .groupBy("url")
@@ -212,28 +215,28 @@ def _most_frequent(messages: DataFrame, column: str, count: int) -> DataFrame:
 
 
 def _profile_counts(messages: DataFrame, site: Site) -> DataFrame:
-    url = normalize_url(F.col("sender_url"), site).alias("url")
+    link = F.col("sender_url")
     return (
-        messages.where(F.col("conversation_id").isNotNull())
-        .groupBy(*CONVERSATION, "from_name", url)
+        messages.where(F.col("conversation_id").isNotNull() & is_profile_url(link, site))
+        .groupBy(*CONVERSATION, absolute_url(link, site).alias("url"))
         .agg(F.count("*").alias("from_count"))
     )
 
 
-def _without_names(profile_counts: DataFrame) -> DataFrame:
-    return (
-        profile_counts.where(F.col("url").isNotNull())
-        .groupBy(*CONVERSATION, "url")
-        .agg(F.sum("from_count").alias("from_count"))
-    )
+def _answered(messages: DataFrame, accounts: DataFrame) -> DataFrame:
+    return from_owner(attributed(messages), accounts).select(CONVERSATION).distinct()
+
+
+def _answered_in_counts(counts: DataFrame, accounts: DataFrame) -> DataFrame:
+    # Every count is positive. Using it keeps this branch's plan equal to that of the caller, so
+    # that Spark reuses one scan and shuffle of the messages for both.
+    return from_owner(counts.where(F.col("from_count") > 0), accounts).select(CONVERSATION)
 
 
-def _outside_answered(rows: DataFrame, counts: DataFrame, accounts: DataFrame) -> DataFrame:
-    answered = from_owner(counts, accounts).select(CONVERSATION)
+def _outside(answered: DataFrame, rows: DataFrame, accounts: DataFrame) -> DataFrame:
     return of_known_accounts(skew_join(rows, answered, CONVERSATION, "left_anti"), accounts)
 
 
-def _with_answered(rows: DataFrame, counts: DataFrame, accounts: DataFrame) -> DataFrame:
-    answered = from_owner(counts, accounts).select(CONVERSATION).distinct()
+def _flag(answered: DataFrame, rows: DataFrame) -> DataFrame:
     flagged = skew_join(rows, answered.withColumn("answered", F.lit(True)), CONVERSATION, "left")
     return flagged.fillna(False, "answered")

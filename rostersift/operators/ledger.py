@@ -20,6 +20,7 @@ from rostersift.functions.text import or_empty
 from rostersift.operators.keyed import last_per_key, skew_join
 from rostersift.operators.ordered import number_rows
 from rostersift.schemas import ACCOUNT, ACCOUNT_URL
+from rostersift.sources.scratch import materialize
 
 DRY_RUN_BATCH = 5
 TOTALLED_STATUSES = (SUCCESS, FAILED, NOT_CONNECTED, PENDING)
@@ -73,6 +74,22 @@ def merge_log(ledger: DataFrame, status_log: DataFrame) -> DataFrame:
     )
 
 
+def overrule(ledger: DataFrame, updates: DataFrame) -> DataFrame:
+    """The rows that set a ``status`` by hand, from ``updates`` with one row per account and URL.
+
+    The whole row is replaced: without a ``message`` it is empty, and without a ``ts`` it is now.
+    """
+    marks = ledger.select(*ACCOUNT_URL, "seq", "source_id", "attempt_seq", "writes")
+    message, ts = (F.col(name) if name in updates.columns else F.lit(None) for name in ("message", "ts"))
+    defaults = {
+        "message": or_empty(message),
+        "ts": F.coalesce(ts.cast("timestamp_ntz"), F.localtimestamp()),
+        "writes": F.zeroifnull("writes"),
+    }
+    rows = updates.where(F.col("url").isNotNull()).join(marks, ACCOUNT_URL, "left")
+    return rows.withColumns(defaults).select(*LEDGER_COLUMNS)
+
+
 def work_through(ledger: DataFrame, writes: DataFrame) -> DataFrame:
     """The rows that attempts rewrite, if an attempt counts only while its row is outstanding.
 
@@ -80,7 +97,7 @@ def work_through(ledger: DataFrame, writes: DataFrame) -> DataFrame:
     redone, and attempts on URLs outside the ledger change nothing.
     """
     open_rows = outstanding(ledger).select(*ACCOUNT_URL, *_kept_from_row())
-    fresh = skew_join(writes, open_rows, ACCOUNT_URL).where(_is_fresh())
+    fresh = materialize(skew_join(writes, open_rows, ACCOUNT_URL).where(_is_fresh()), "writes")
     finishes = (
         fresh.where(is_finished(F.col("status")))
         .groupBy(ACCOUNT_URL)

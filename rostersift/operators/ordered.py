@@ -116,13 +116,15 @@ def along_key(
         *(F.last(name, True).over(blocks_before).alias(name) for name in previous),
         *(F.last(name, True).over(blocks_after).alias(name) for name in following),
     )
+    carried = summaries.select(F.struct(*part).alias("_into"), carry.alias("_carry"))
+    same_block = [F.col(name).eqNullSafe(F.col("_into")[name]) for name in part]
     return (
-        within_blocks.join(summaries.select(*part, carry.alias("_carry")), part, "left")
+        within_blocks.join(carried, same_block, "left")
         .withColumns(
             {name: F.col(name) + F.zeroifnull(f"_carry.{name}") for name in totals}
             | {name: F.coalesce(name, f"_carry.{name}") for name in (*previous, *following)}
         )
-        .drop("_block", "_carry")
+        .drop("_block", "_into", "_carry")
     )
 
 

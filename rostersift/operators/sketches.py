@@ -61,6 +61,8 @@ def heavy_senders(
             F.expr(f"approx_top_k_accumulate(url, {tracked})").alias("sketch"),
             F.count("*").alias("total"),
         )
+        # Unlike a plain aggregate this gives no row for no input, which the merge would fail on.
+        .groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
             F.sum("total").alias("total"),

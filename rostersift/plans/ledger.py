@@ -7,27 +7,15 @@ from rostersift.functions.statuses import PENDING
 from rostersift.jobs import cleanup
 from rostersift.jobs import ledger as ledger_jobs
 from rostersift.operators import ledger, ledger_audit, ledger_history, queueing
+from rostersift.plans.starting_ledger import logged_ledger, stored_ledger
 from rostersift.schemas import ACCOUNT_URL
 from rostersift.sources.scratch import scratch_path
-from rostersift.sources.stored_table import StoredTable
 from rostersift.sources.tables import load_tables
 
 _ROW = (*ACCOUNT_URL, "status", "message", "ts")
 _LINE = ("load_id", "line_no")
 
 
-def logged_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger that the folder's ``status_log`` describes."""
-    return ledger.from_log(*load_tables(spark, data_dir, "status_log"))
-
-
-def stored_ledger(spark: SparkSession, data_dir: str) -> StoredTable:
-    """A new stored ledger in the scratch folder, filled from the folder's ``status_log``."""
-    stored = ledger_jobs.open_ledger(spark, scratch_path(spark, "ledger"))
-    ledger_jobs.import_log(stored, *load_tables(spark, data_dir, "status_log"))
-    return stored
-
-
 def ledger_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger as stored from its writes: the last write to each URL wins."""
     return stored_ledger(spark, data_dir).read().select(*_ROW, "seq")

@@ -7,7 +7,7 @@ from rostersift.jobs.extraction import open_profiles
 from rostersift.jobs.ingest import ExportStore
 from rostersift.jobs.ledger import open_ledger
 from rostersift.operators.exports import load_totals
-from rostersift.plans.ledger import stored_ledger
+from rostersift.plans.starting_ledger import stored_ledger
 from rostersift.schemas import ACCOUNT_URL, CRAWL_URL
 from rostersift.sources.scratch import scratch_path
 from rostersift.sources.tables import load_tables, stream_table

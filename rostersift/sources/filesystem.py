@@ -25,13 +25,22 @@ def touch(spark: SparkSession, path: str) -> None:
     filesystem.create(location, False).close()
 
 
-def temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new, uniquely named folder in ``parent`` that goes away when the application ends."""
-    folder = f"{parent.rstrip('/')}/rostersift-{uuid.uuid4().hex}"
-    filesystem, location = _resolve(spark, folder)
-    filesystem.mkdirs(location)
-    filesystem.deleteOnExit(location)
-    return folder
+class TemporaryFolder:
+    """A new, uniquely named folder in ``parent``, gone when closed or when the application ends.
+
+    Such a folder, made by the same run, is the only thing that this library ever deletes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/rostersift-{uuid.uuid4().hex}"
+        self._filesystem, self._location = _resolve(spark, self.path)
+        self._filesystem.mkdirs(self._location)
+        self._filesystem.deleteOnExit(self._location)
+
+    def close(self) -> None:
+        """Delete the folder now."""
+        self._filesystem.delete(self._location, True)
+        self._filesystem.cancelDeleteOnExit(self._location)
 
 
 def _resolve(spark: SparkSession, path: str):

@@ -1,22 +1,27 @@
 """Folders of raw files, read into the shape of the ``export_files`` and ``captures`` tables."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from rostersift.sources import filesystem
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-_UPLOAD_PATH = r"/(\d+)/([^/]+)/([^/]+)\.csv$"
+_UPLOAD_PATH = r"/([^/]+)/([^/]+)/([^/]+)\.csv$"
 _PAGE_PATH = r"/(\d+)/(\d+)\.html$"
 
 
-def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file ``<folder>/<account_id>/<kind>/<name>.csv``.
+def read_uploads(
+    spark: SparkSession, path: str, account_id: int | None = None, kind: str | None = None
+) -> DataFrame:
+    """One row per file ``<path>/<account_id>/<kind>/<name>.csv``.
+
+    With ``account_id`` and ``kind`` given, ``path`` may be any CSV file or folder of them.
 
     A file named by a number has that number as its ``file_id``. Any other gets an id that rises
     with its modification time, so that the newest upload of an account has the highest id.
     """
-    return _as_uploads(_read_files(spark, spark.read, folder, "*.csv"))
+    return _as_uploads(_read_files(spark, spark.read, path, "*.csv"), account_id, kind)
 
 
 def stream_uploads(
@@ -30,12 +35,14 @@ def stream_uploads(
 
 
 def read_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per search page saved as ``<folder>/<crawl_id>/<page_no>.html``."""
+    """One row per search page saved as ``<folder>/<crawl_id>/<page_no>.html``.
+
+    Other files, such as the frames that a browser saves beside a page, are passed over.
+    """
     files = _read_files(spark, spark.read, folder, "*.html")
-    layout = "<crawl_id>/<page_no>.html"
-    return files.select(
-        _path_part(_PAGE_PATH, 1, layout).cast("bigint").alias("crawl_id"),
-        _path_part(_PAGE_PATH, 2, layout).cast("int").alias("page_no"),
+    return files.where(F.col("path").rlike(_PAGE_PATH)).select(
+        F.regexp_extract("path", _PAGE_PATH, 1).cast("bigint").alias("crawl_id"),
+        F.regexp_extract("path", _PAGE_PATH, 2).cast("int").alias("page_no"),
         F.col("modificationTime").cast("timestamp_ntz").alias("captured_at"),
         F.lit(False).alias("timed_out"),
         F.col("path").alias("url"),
@@ -44,34 +51,32 @@ def read_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _read_files(spark: SparkSession, reader, folder: str, name_pattern: str) -> DataFrame:
-    if not filesystem.exists(spark, folder):
-        raise FileNotFoundError(f"Input not found: {folder}")
+def _read_files(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str, names: str
+) -> DataFrame:
+    if not filesystem.exists(spark, path):
+        raise FileNotFoundError(f"Input not found: {path}")
     reader = reader.format("binaryFile").schema(_FILE_SCHEMA)
-    return reader.load(folder, recursiveFileLookup=True, pathGlobFilter=name_pattern)
+    return reader.load(path, recursiveFileLookup=True, pathGlobFilter=names)
 
 
-def _as_uploads(files: DataFrame) -> DataFrame:
-    layout = "<account_id>/<kind>/<name>.csv"
-    account, kind, name = (_path_part(_UPLOAD_PATH, part, layout) for part in (1, 2, 3))
-    # Seconds in the high bits; the hash tells apart the files of one second.
-    id_by_time = F.shiftleft(F.unix_seconds("modificationTime"), 31) + F.shiftrightunsigned(
-        F.xxhash64(account, kind, name), 33
+def _as_uploads(
+    files: DataFrame, account_id: int | None = None, kind: str | None = None
+) -> DataFrame:
+    account_folder, kind_folder, name = (
+        F.regexp_extract("path", _UPLOAD_PATH, part) for part in (1, 2, 3)
     )
+    # Seconds in the high bits; the hash tells apart the files of one second.
+    seconds = F.shiftleft(F.unix_seconds("modificationTime"), 31)
+    id_by_time = seconds + F.shiftrightunsigned(F.xxhash64(account_folder, kind_folder, name), 33)
     return files.select(
         F.coalesce(name.try_cast("bigint"), id_by_time).alias("file_id"),
-        account.cast("bigint").alias("account_id"),
-        kind.alias("kind"),
+        F.coalesce(F.lit(account_id), account_folder.try_cast("bigint")).alias("account_id"),
+        F.coalesce(F.lit(kind), kind_folder).alias("kind"),
         F.col("modificationTime").cast("timestamp_ntz").alias("uploaded_at"),
         _text().alias("content"),
     )
 
 
-def _path_part(pattern: str, group: int, layout: str) -> Column:
-    path = F.col("path")
-    misplaced = F.raise_error(F.concat(path, F.lit(f" is not laid out as {layout}")))
-    return F.when(path.rlike(pattern), F.regexp_extract(path, pattern, group)).otherwise(misplaced)
-
-
 def _text() -> Column:
     return F.make_valid_utf8(F.col("content").cast("string"))

@@ -3,17 +3,19 @@
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rostersift.sources import filesystem
+from rostersift.sources.filesystem import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that every executor can reach. It lasts as long as the application."""
-    return f"{_application_folder(spark, _shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    return f"{_application_folder(spark, _shared_folder(spark)).path}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -24,6 +26,14 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_copy(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but read through ``spark`` and kept only until the block ends."""
+    with closing(TemporaryFolder(spark, _shared_folder(spark))) as folder:
+        rows.write.parquet(f"{folder.path}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -35,4 +45,4 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-_application_folder = functools.lru_cache(maxsize=8)(filesystem.temporary_folder)
+_application_folder = functools.lru_cache(maxsize=8)(TemporaryFolder)
