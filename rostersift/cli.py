@@ -121,7 +121,7 @@ def _cleanup(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _check(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Judge saved visits to single profiles, without the ledger."""
+    """Tell from saved profile visits whether each removal worked, without the ledger."""
     return profile_pages.check_visits(read_table(spark, args.visits, "profile_pages"), args.url)
 
 
@@ -136,6 +136,11 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     return named_queries()[args.name](spark, args.data)
 
 
+def _follow(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Let a streaming job catch up with the files that have arrived since its last run."""
+    return named_queries()[args.name](spark, args.data, args.store)
+
+
 def _is_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
@@ -210,5 +215,9 @@ def _parser() -> argparse.ArgumentParser:
 
     command("check", _check, "--visits").add_argument("--url", help="only this profile")
     command("status", _status, "--ledger").add_argument("--url", help="only this profile")
-    command("query", _query, "--data").add_argument("name", choices=sorted(named_queries()))
+
+    names = sorted(named_queries())
+    streams = [name for name in names if name.startswith("stream_")]
+    command("query", _query, "--data").add_argument("name", choices=names)
+    command("follow", _follow, "--data", "--store").add_argument("name", choices=streams)
     return parser

@@ -65,6 +65,6 @@ def open_profiles(spark: SparkSession, folder: str) -> StoredTable:
 
 
 def merge_pages(collection: StoredTable, pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """Add the profiles of ``pages`` that the collection lacks, and return those. Stored rows win."""
+    """Add and return the profiles of ``pages`` that the collection lacks. Stored rows win."""
     found = once_per_crawl(pages, site)
     return collection.add(found.join(collection.matching(found), CRAWL_URL, "left_anti"))

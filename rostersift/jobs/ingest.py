@@ -58,8 +58,8 @@ def check_files(files: DataFrame, folder: str) -> DataFrame:
 
 def newest_records(files: DataFrame, verdicts: DataFrame, kind: ExportKind) -> DataFrame:
     """The records of each account's newest readable file of one kind."""
-    newest = exports.newest_readable(verdicts, kind)
-    return exports.records(files.join(newest, UPLOAD, "left_semi"), kind)
+    # Joining the records, not the files, moves only the columns that the caller goes on to use.
+    return skew_join(exports.records(files, kind), exports.newest_readable(verdicts, kind), UPLOAD)
 
 
 def open_contacts(spark: SparkSession, folder: str) -> StoredTable:

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from rostersift.functions.statuses import FAILED, is_finished
 from rostersift.functions.text import or_empty
 from rostersift.models.classifier import term
-from rostersift.operators.ledger_history import distinct_writes
-from rostersift.operators.ordered import along_key, hot_key_blocks
+from rostersift.operators.ledger_history import write_history
 from rostersift.schemas import ACCOUNT_URL
 
 HASH_BUCKETS = 2**12
@@ -21,13 +20,11 @@ def failure_examples(status_log: DataFrame) -> DataFrame:
     The label is null without a next write. The terms come from the write and earlier ones only.
     """
     failed = F.col("status") == FAILED
-    order = [F.col("seq")]
-    writes = distinct_writes(status_log, "status", "logged_at", _cause().alias("cause"))
-    history = along_key(
-        writes,
-        ACCOUNT_URL,
-        order,
-        hot_key_blocks(status_log, ACCOUNT_URL, order),
+    history = write_history(
+        status_log,
+        "status",
+        "logged_at",
+        _cause().alias("cause"),
         totals={"failures": failed.cast("int")},
         previous={"previous_status": or_empty(F.col("status")), "previous_cause": F.col("cause")},
         following={"resolved": is_finished(F.col("status"))},

@@ -1,29 +1,19 @@
 """The themes of unanswered conversations, found by k-means over their TF-IDF vectors."""
 
-import math
-
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import (
-    CountVectorizerModel,
-    ElementwiseProduct,
-    Normalizer,
-    StopWordsRemover,
-)
+from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer, StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostersift.functions.text import distinct_words
 from rostersift.operators import inbox
-from rostersift.operators.keyed import skew_join
 from rostersift.schemas import CONVERSATION
 from rostersift.sources.scratch import materialize
 
 NO_THEME = 0
 NO_THEME_LABEL = "(no telling words)"
 WORDS_PER_LABEL = 6
-# A word in a larger share of all conversations, such as a greeting, tells none of them apart.
-MAX_WORD_SHARE = 0.7
 
 
 def unreplied_themes(
@@ -33,20 +23,25 @@ def unreplied_themes(
 
     ``theme`` lists the theme's most telling words. ``theme_size`` counts its conversations over
     all accounts, and ``persistent_share`` is the share of those in which a sender reached the
-    removal threshold. Conversations without any telling word have theme 0.
+    removal threshold. Conversations without any word of the vocabulary have theme 0.
     """
     top_sender = F.min(F.struct(-F.col("from_count"), "from_name"))["from_name"]
-    conversations = materialize(
+    conversations = (
         inbox.unreplied_senders(messages, accounts)
         .groupBy(CONVERSATION)
-        .agg(top_sender.alias("from_name"), F.max("from_count").alias("from_count")),
-        "unreplied",
+        .agg(top_sender.alias("from_name"), F.max("from_count").alias("from_count"))
     )
-    words = materialize(_words(messages, conversations), "conversation-words")
-    weights = _word_weights(words, conversations.count(), vocabulary_size)
-    assigned, labels = _cluster(words, weights, theme_count)
+    texts = materialize(_message_words(messages, accounts), "message-words")
+    vocabulary = _vocabulary(texts, vocabulary_size)
+    documents = conversations.join(_conversation_words(texts, vocabulary), CONVERSATION, "left")
+    documents = materialize(documents.sortWithinPartitions(CONVERSATION), "conversation-words")
 
-    themed = conversations.join(assigned, CONVERSATION, "left").fillna(NO_THEME, "theme_id")
+    themed = documents.where(F.col("words").isNull()).withColumn("theme_id", F.lit(NO_THEME))
+    labels = []
+    if vocabulary:
+        clustered, labels = _cluster(documents.dropna(subset="words"), vocabulary, theme_count)
+        themed = themed.union(clustered)
+    themed = materialize(themed.drop("words"), "conversation-themes")
     themes = themed.groupBy("theme_id").agg(
         F.get(F.lit([NO_THEME_LABEL, *labels]), "theme_id").alias("theme"),
         F.count("*").alias("theme_size"),
@@ -57,53 +52,45 @@ def unreplied_themes(
     return described.select(*conversations.columns, *themes.columns)
 
 
-def _words(messages: DataFrame, conversations: DataFrame) -> DataFrame:
-    """Each conversation's distinct words, one per row, from the whole text of every message."""
-    texts = skew_join(inbox.attributed(messages), conversations.select(CONVERSATION), CONVERSATION)
-    word = F.explode(distinct_words(F.concat_ws(" ", "subject", "content"))).alias("word")
+def _message_words(messages: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The distinct words of the whole text of each unreplied message."""
+    words = distinct_words(F.concat_ws(" ", "subject", "content")).alias("words")
+    return inbox.unreplied_messages(messages, accounts, words)
+
+
+def _vocabulary(texts: DataFrame, size: int) -> list[str]:
+    """The ``size`` commonest words, stop words aside, of those in more than one message."""
+    counts = texts.select(F.explode("words").alias("word")).groupBy("word").count()
     stop_words = StopWordsRemover.loadDefaultStopWords("english")
-    return texts.select(*CONVERSATION, word).where(~F.col("word").isin(stop_words)).distinct()
+    telling = counts.where((F.col("count") > 1) & ~F.col("word").isin(stop_words))
+    return [row.word for row in telling.orderBy(F.desc("count"), "word").take(size)]
 
 
-def _word_weights(words: DataFrame, conversation_count: int, size: int) -> dict[str, float]:
-    """The inverse document frequency of the ``size`` commonest words that can group anything."""
-    vocabulary = (
-        words.groupBy("word")
-        .count()
-        .where(F.col("count").between(2, MAX_WORD_SHARE * conversation_count))
-        .orderBy(F.desc("count"), "word")
-        .take(size)
+def _conversation_words(texts: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """Each conversation's set of words, which cannot outgrow the vocabulary however long it is."""
+    return (
+        texts.select(*CONVERSATION, F.explode("words").alias("word"))
+        .where(F.col("word").isin(vocabulary))
+        .groupBy(CONVERSATION)
+        .agg(F.collect_set("word").alias("words"))
     )
-    return {word: math.log(conversation_count / count) for word, count in vocabulary}
 
 
 def _cluster(
-    words: DataFrame, weights: dict[str, float], theme_count: int
+    documents: DataFrame, vocabulary: list[str], theme_count: int
 ) -> tuple[DataFrame, list[str]]:
-    """The ``theme_id`` of each conversation with a known word, and the labels of themes 1 on."""
-    if not weights:
-        return words.select(*CONVERSATION, F.lit(NO_THEME).alias("theme_id")).distinct(), []
-    vocabulary = list(weights)
-    # No list outgrows the vocabulary, however long its conversation.
-    documents = materialize(
-        words.where(F.col("word").isin(vocabulary))
-        .groupBy(CONVERSATION)
-        .agg(F.collect_list("word").alias("words"))
-        .sortWithinPartitions(CONVERSATION),
-        "theme-documents",
-    )
-    vectorizer = PipelineModel(
-        [
+    """The documents with their ``theme_id``, counted from 1, and the label of each theme."""
+    model = Pipeline(
+        stages=[
             CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts"),
-            ElementwiseProduct(scalingVec=list(weights.values()), inputCol="counts", outputCol="tfidf"),
-            Normalizer(inputCol="tfidf", outputCol="features"),
+            IDF(inputCol="counts", outputCol="weights"),
+            Normalizer(inputCol="weights", outputCol="features"),
+            KMeans(k=theme_count, seed=0, maxIter=15, tol=0.01),
         ]
-    )
-    vectors = vectorizer.transform(documents)
-    model = KMeans(k=theme_count, seed=0, maxIter=15, tol=0.01).fit(vectors)
+    ).fit(documents)
     labels = [
         ", ".join(vocabulary[at] for at in (-centre).argsort()[:WORDS_PER_LABEL] if centre[at] > 0)
-        for centre in model.clusterCenters()
+        for centre in model.stages[-1].clusterCenters()
     ]
     theme_id = (F.col("prediction") + 1).alias("theme_id")
-    return model.transform(vectors).select(*CONVERSATION, theme_id), labels
+    return model.transform(documents).select(*documents.columns, theme_id), labels

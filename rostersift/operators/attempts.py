@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rostersift.functions import decisions
 from rostersift.operators.keyed import skew_join
-from rostersift.operators.ordered import along_key, hot_key_blocks
+from rostersift.operators.ordered import along_key, hot_key_blocks, without_copies
 from rostersift.schemas import ACCOUNT_URL
 
 _RUN = ["run_id"]
@@ -115,14 +115,15 @@ def failure_reasons(attempts: DataFrame) -> DataFrame:
 def dry_run_vs_live(attempts: DataFrame) -> DataFrame:
     """How often each dry-run outcome was followed by each live outcome on the same profile."""
     order = [F.col("seq")]
+    block = hot_key_blocks(attempts, ACCOUNT_URL, order)
     judged = until_run_ends(attempts).select(
         *ACCOUNT_URL, "seq", "dry_run", decisions.outcome().alias("outcome")
     )
     paired = along_key(
-        judged.distinct(),
+        without_copies(judged, ACCOUNT_URL, block),
         ACCOUNT_URL,
         order,
-        hot_key_blocks(attempts, ACCOUNT_URL, order),
+        block,
         following={"live_outcome": F.when(~F.col("dry_run"), F.col("outcome"))},
     )
     return (

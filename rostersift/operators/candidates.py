@@ -54,15 +54,16 @@ def loose_name_matches(
     messages: DataFrame, contacts: DataFrame, accounts: DataFrame, min_messages: int = MIN_MESSAGES
 ) -> DataFrame:
     """Candidates whose name equals no contact's, except for case, spacing or Unicode form."""
-    known = named_urls(contacts).distinct()
+    known = named_urls(contacts)
     senders = _highest_counts(messages, accounts, min_messages)
     unmatched = senders.join(known.select(SENDER).distinct(), SENDER, "left_anti")
     loose = loose_name(F.col("from_name")).alias("loose_name")
-    return skew_join(
+    matches = skew_join(
         unmatched.select("*", loose),
         known.select("account_id", F.col("from_name").alias("full_name"), "url", loose),
         ["account_id", "loose_name"],
-    ).select(*SENDER, "full_name", "url", "from_count")
+    )
+    return matches.select(*SENDER, "full_name", "url", "from_count").distinct()
 
 
 def sender_matches(messages: DataFrame, contacts: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from rostersift.functions.http import http_error_message, is_http_error
 from rostersift.functions.page_rules import DEFAULT_RULES, PageRules, selectors_of
 from rostersift.functions.text import or_empty
 from rostersift.functions.urls import DEFAULT_SITE, Site
-from rostersift.operators.keyed import use_all_cores
 from rostersift.operators.profile_pages import with_controls
+from rostersift.operators.spreading import use_all_cores
 
 _SOURCE = ["source", "source_id", "page_no"]
 

@@ -43,9 +43,9 @@ def ambiguous_names(contacts: DataFrame) -> DataFrame:
     """Names that several contacts of one account share, each with its sorted URLs."""
     return (
         named_urls(contacts)
-        .distinct()
         .groupBy("account_id", F.col("from_name").alias("full_name"))
-        .agg(F.count("*").alias("url_count"), F.sort_array(F.collect_list("url")).alias("urls"))
+        .agg(F.sort_array(F.collect_set("url")).alias("urls"))
+        .select("account_id", "full_name", F.size("urls").cast("bigint").alias("url_count"), "urls")
         .where(F.col("url_count") > 1)
     )
 

@@ -78,7 +78,8 @@ def crawl_profiles(pages: DataFrame, crawls: DataFrame, site: Site = DEFAULT_SIT
     """Each crawl's distinct profiles, numbered in the order in which it first saw them."""
     first_seen = once_per_crawl(pages_read(pages, crawls, site), site)
     order = [F.col("page_no"), F.col("card_pos")]
-    numbered = along_key(first_seen, _CRAWL, order, _page_block(), totals={"ordinal": F.lit(1)})
+    block = _page_blocks(crawls)
+    numbered = along_key(first_seen, _CRAWL, order, block, totals={"ordinal": F.lit(1)})
     return numbered.select(*CRAWL_URL, "name", "location", "page_no", F.col("ordinal").cast("int"))
 
 
@@ -101,7 +102,7 @@ def crawl_progress(pages: DataFrame, crawls: DataFrame, site: Site = DEFAULT_SIT
         )
     )
     totals = {"total_profiles": F.col("new_profiles")}
-    return along_key(per_page, _CRAWL, [F.col("page_no")], _page_block(), totals=totals)
+    return along_key(per_page, _CRAWL, [F.col("page_no")], _page_blocks(crawls), totals=totals)
 
 
 def profiles_by_location(
@@ -192,9 +193,7 @@ def _first_stops(pages: DataFrame, site: Site) -> DataFrame:
         (F.col("page_no") >= 1) & reason.isNotNull(), F.struct("page_no", reason.alias("reason"))
     )
     return (
-        pages.select(
-            "crawl_id", F.col("page_no").cast("bigint").alias("saved_no"), own_reason.alias("reason")
-        )
+        pages.withColumns({"saved_no": F.col("page_no").cast("bigint"), "reason": own_reason})
         .withColumn("page_no", F.explode(F.array(saved_no, saved_no + 1, F.lit(1))))
         .groupBy(PAGE)
         .agg(
@@ -206,5 +205,8 @@ def _first_stops(pages: DataFrame, site: Site) -> DataFrame:
     )
 
 
-def _page_block() -> Column:
+def _page_blocks(crawls: DataFrame) -> Column | None:
+    """Blocks of consecutive pages, or None if no crawl's cap lets it outgrow one."""
+    if crawls.where(page_cap() > PAGES_PER_BLOCK).isEmpty():
+        return None
     return F.floor(F.col("page_no") / PAGES_PER_BLOCK)

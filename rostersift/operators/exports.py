@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostersift.functions import csv_text
-from rostersift.operators.keyed import use_all_cores
+from rostersift.operators.spreading import leaves_cores_idle, use_all_cores
 from rostersift.schemas import UPLOAD
 
 OK = "ok"
@@ -156,22 +156,25 @@ def records(
     Columns are found by heading, in any order. A value is null if its column is absent, its record
     is short, or it is empty or one of the ``null_markers``; pass none to keep the surname ``NA``.
 
-    Only finding where records end is sequential within a file. The records are then spread evenly,
-    so splitting, typing and writing those of a huge upload is shared among tasks.
+    Only finding where records end is sequential within a file. Where one upload could be a large
+    share of the input, the records are then spread, so that tasks share splitting, typing and
+    writing them. A larger input is not shuffled: no file exceeds the 2 GB that a value can hold.
     """
     places = [F.array_position("header", field.heading).cast("int") - 1 for field in kind.fields]
     lines = (
         _scan(of_kind(files, kind))
         .withColumn("places", F.array(*places))
         .select(*file_columns, "places", F.explode(_record_lines(F.size("lines"))).alias("line"))
-        .hint("rebalance")
     )
+    if leaves_cores_idle(files):
+        lines = lines.hint("rebalance")
+    no_values = F.lit(["", *null_markers])
 
     def typed(index: int, field: Field) -> Column:
         text = F.get("fields", F.col("places")[index])
         if field.data_type in _CONVERSIONS:
             return _CONVERSIONS[field.data_type](text).alias(field.name)
-        return F.when(~text.isin("", *null_markers), text).alias(field.name)
+        return F.when(~F.array_contains(no_values, text), text).alias(field.name)
 
     return lines.withColumn("fields", csv_text.record_fields(F.col("line"))).select(
         *file_columns, *(typed(index, field) for index, field in enumerate(kind.fields))
@@ -192,7 +195,9 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
             for name, data_type in table.drop("account_id").dtypes
         ]
         counts = table.groupBy("account_id").agg(F.array(*columns).alias("columns"))
-        return counts.select(F.lit(table_name).alias("table_name"), "account_id", F.inline("columns"))
+        return counts.select(
+            F.lit(table_name).alias("table_name"), "account_id", F.inline("columns")
+        )
 
     return reduce(DataFrame.union, (profile(name, table) for name, table in tables.items()))
 

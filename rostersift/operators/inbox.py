@@ -76,6 +76,12 @@ def unreplied_senders(
     return unreplied(sender_counts(messages), accounts, min_messages)
 
 
+def unreplied_messages(messages: DataFrame, accounts: DataFrame, *columns: Column) -> DataFrame:
+    """Conversation and ``columns`` of every message in an unreplied conversation."""
+    rows = attributed(messages).select(*CONVERSATION, *columns)
+    return _outside(_answered(messages, accounts), rows, accounts)
+
+
 def unreplied_profiles(
     messages: DataFrame, accounts: DataFrame, min_messages: int, site: Site = DEFAULT_SITE
 ) -> DataFrame:

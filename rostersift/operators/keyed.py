@@ -5,9 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# The usual size of a Parquet row group, which is the least that one task reads.
-SPLIT_BYTES = 128 * 2**20
-
 
 def skew_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -47,19 +44,3 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFram
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Each key's row with the highest ``order``."""
     return top_per_key(rows, keys, [F.desc(order)], 1).drop("ordinal")
-
-
-def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out an input that is too small to give every core a split, before costly work on it.
-
-    A larger one stays where it is read, so bulky text is not shuffled at scale. The batches of a
-    stream are taken to be small.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or _estimated_bytes(rows) < cores * SPLIT_BYTES:
-        return rows.repartition(cores)
-    return rows
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -80,14 +80,14 @@ def overrule(ledger: DataFrame, updates: DataFrame) -> DataFrame:
     The whole row is replaced: without a ``message`` it is empty, and without a ``ts`` it is now.
     """
     marks = ledger.select(*ACCOUNT_URL, "seq", "source_id", "attempt_seq", "writes")
-    message, ts = (F.col(name) if name in updates.columns else F.lit(None) for name in ("message", "ts"))
+    absent = {name: F.lit(None) for name in ("message", "ts") if name not in updates.columns}
     defaults = {
-        "message": or_empty(message),
-        "ts": F.coalesce(ts.cast("timestamp_ntz"), F.localtimestamp()),
+        "message": or_empty(F.col("message")),
+        "ts": F.coalesce(F.col("ts").cast("timestamp_ntz"), F.localtimestamp()),
         "writes": F.zeroifnull("writes"),
     }
     rows = updates.where(F.col("url").isNotNull()).join(marks, ACCOUNT_URL, "left")
-    return rows.withColumns(defaults).select(*LEDGER_COLUMNS)
+    return rows.withColumns(absent).withColumns(defaults).select(*LEDGER_COLUMNS)
 
 
 def work_through(ledger: DataFrame, writes: DataFrame) -> DataFrame:

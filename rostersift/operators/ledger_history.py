@@ -4,34 +4,35 @@ A URL's writes are ordered by ``seq``, never by time. Writes without a URL are i
 with the same ``seq`` are copies that count once.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rostersift.functions.statuses import FAILED, is_finished, is_outstanding, recognized
 from rostersift.functions.text import or_empty
 from rostersift.operators.keyed import skew_join
-from rostersift.operators.ordered import along_key, hot_key_blocks
+from rostersift.operators.ordered import along_key, hot_key_blocks, without_copies
 from rostersift.schemas import ACCOUNT_URL
 
 MIN_STREAK = 3
 
 
-def distinct_writes(status_log: DataFrame, *columns: Column | str) -> DataFrame:
-    """Account, URL, ``seq`` and the given columns of each write, once."""
-    writes = status_log.where(F.col("url").isNotNull())
-    return writes.select(*ACCOUNT_URL, "seq", *columns).distinct()
+def write_history(
+    status_log: DataFrame, *columns: Column | str, **measures: Mapping[str, Column]
+) -> DataFrame:
+    """Each write once, with ``columns`` and with ``measures`` (see ``along_key``) over its URL."""
+    order = [F.col("seq")]
+    block = hot_key_blocks(status_log, ACCOUNT_URL, order)
+    writes = without_copies(_writes(status_log, *columns), ACCOUNT_URL, block)
+    return along_key(writes, ACCOUNT_URL, order, block, **measures)
 
 
 def status_transitions(status_log: DataFrame) -> DataFrame:
     """How often rows moved from one status to another, and in how many accounts."""
     label = F.coalesce(recognized(F.col("status")), F.lit("unrecognized"))
-    order = [F.col("seq")]
-    moves = along_key(
-        distinct_writes(status_log, label.alias("to_status")),
-        ACCOUNT_URL,
-        order,
-        hot_key_blocks(status_log, ACCOUNT_URL, order),
-        previous={"from_status": F.col("to_status")},
+    moves = write_history(
+        status_log, label.alias("to_status"), previous={"from_status": F.col("to_status")}
     )
     return (
         moves.fillna("absent", "from_status")
@@ -46,7 +47,7 @@ def status_transitions(status_log: DataFrame) -> DataFrame:
 def stuck_urls(status_log: DataFrame, min_streak: int = MIN_STREAK) -> DataFrame:
     """URLs whose last ``min_streak`` or more writes all failed, and would be retried forever."""
     failed = F.col("status").eqNullSafe(FAILED)
-    failures = distinct_writes(status_log.where(failed), "logged_at", "message")
+    failures = _writes(status_log.where(failed), "logged_at", "message").distinct()
     breaks = status_log.where(~failed).groupBy(ACCOUNT_URL).agg(F.max("seq").alias("last_break"))
     in_streak = F.col("last_break").isNull() | (F.col("seq") > F.col("last_break"))
     return (
@@ -71,11 +72,12 @@ def daily_backlog(status_log: DataFrame) -> DataFrame:
     status = F.col("status")
     states = {"outstanding": is_outstanding(status), "finished": is_finished(status)}
     url_days = (
-        distinct_writes(
+        _writes(
             status_log,
             F.col("logged_at").cast("date").alias("log_date"),
             *(flag.cast("int").alias(name) for name, flag in states.items()),
         )
+        .distinct()
         .groupBy(*ACCOUNT_URL, "log_date")
         .agg(
             F.count("*").alias("write_count"),
@@ -101,3 +103,7 @@ def daily_backlog(status_log: DataFrame) -> DataFrame:
     )
     account_history = Window.partitionBy("account_id").orderBy("log_date")
     return changes.withColumns({name: F.sum(name).over(account_history) for name in counts})
+
+
+def _writes(status_log: DataFrame, *columns: Column | str) -> DataFrame:
+    return status_log.where(F.col("url").isNotNull()).select(*ACCOUNT_URL, "seq", *columns)

@@ -67,6 +67,11 @@ def hot_key_blocks(
     return F.when(key.isin(hot_keys), cuts_before)
 
 
+def without_copies(rows: DataFrame, keys: Sequence[str], block: Column | None) -> DataFrame:
+    """The distinct rows. If no key is hot, this shares its shuffle with ``along_key``."""
+    return (rows.repartition(*keys) if block is None else rows).distinct()
+
+
 def along_key(
     rows: DataFrame,
     keys: Sequence[str],

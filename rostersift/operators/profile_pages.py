@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rostersift.functions import decisions
 from rostersift.functions.html import page_outline
 from rostersift.functions.page_rules import DEFAULT_RULES, PageRules, selectors_of
-from rostersift.operators.keyed import use_all_cores
+from rostersift.operators.spreading import use_all_cores
 
 
 def with_controls(visits: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame:

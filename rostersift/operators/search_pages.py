@@ -17,7 +17,7 @@ from rostersift.functions.text import (
     without_badge,
 )
 from rostersift.functions.urls import DEFAULT_SITE, Site, absolute_url
-from rostersift.operators.keyed import use_all_cores
+from rostersift.operators.spreading import use_all_cores
 from rostersift.schemas import PAGE
 
 NO_RESULT_AREA = "No main element"
@@ -32,7 +32,8 @@ def card_links(
         .select(*PAGE, F.posexplode("outline.cards").alias("card_index", "card"))
         .withColumn("links", _profile_links(F.col("card"), rules, site))
         .withColumn("own_link_pos", _own_link(F.col("links"))["link_pos"])
-        .select(*PAGE, (F.col("card_index") + 1).alias("card_pos"), "own_link_pos", F.inline("links"))
+        .withColumn("card_pos", F.col("card_index") + 1)
+        .select(*PAGE, "card_pos", "own_link_pos", F.inline("links"))
         .withColumn("chosen", F.col("link_pos").eqNullSafe(F.col("own_link_pos")))
         .drop("own_link_pos")
         .distinct()

@@ -92,4 +92,6 @@ def unreplied_quantiles(
 
 
 def _distinct_estimate(column: str) -> Column:
-    return F.hll_sketch_estimate(F.hll_sketch_agg(column, HLL_PRECISION))
+    # A merged sketch estimates from its registers alone, so the order of the rows cannot matter.
+    sketch = F.hll_sketch_agg(column, HLL_PRECISION)
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

@@ -18,7 +18,8 @@ summary AS (
 def _top_five(column: str) -> str:
     return f"""
 SELECT account_id, {column}, count(*) AS message_count,
-       (row_number() OVER (PARTITION BY account_id ORDER BY count(*) DESC, {column}))::INT AS ordinal
+       (row_number() OVER (PARTITION BY account_id ORDER BY count(*) DESC, {column}))::INT
+           AS ordinal
 FROM messages WHERE {column} IS NOT NULL GROUP BY account_id, {column} QUALIFY ordinal <= 5"""
 
 
@@ -61,7 +62,8 @@ GROUP BY ALL HAVING count(*) >= 3"""
 
 CROSS_ACCOUNT_SENDERS = f"""WITH {UNREPLIED},
 by_profile AS (
-    SELECT {normalized("sender_url")} AS url, account_id, conversation_id, answered, count(*) AS sent
+    SELECT {normalized("sender_url")} AS url, account_id, conversation_id, answered,
+           count(*) AS sent
     FROM inbox WHERE sender <> owner_name GROUP BY ALL)
 SELECT url, count(DISTINCT account_id) FILTER (NOT answered AND sent >= 3) AS accounts_flagging,
        count(DISTINCT account_id) AS accounts_messaged, sum(sent)::BIGINT AS message_count,

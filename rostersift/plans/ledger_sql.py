@@ -133,16 +133,19 @@ GROUP BY ALL HAVING streak >= 3"""
 
 LEDGER_DAILY_BACKLOG = f"""WITH {_WRITES},
 days AS (
-    SELECT account_id, logged_at::DATE AS log_date, count(*) AS write_count FROM writes GROUP BY ALL)
+    SELECT account_id, logged_at::DATE AS log_date, count(*) AS write_count
+    FROM writes GROUP BY ALL)
 SELECT account_id, log_date, write_count, count(*) AS total,
-       count(*) FILTER ({IS_OUTSTANDING}) AS outstanding, count(*) FILTER ({IS_FINISHED}) AS finished
+       count(*) FILTER ({IS_OUTSTANDING}) AS outstanding,
+       count(*) FILTER ({IS_FINISHED}) AS finished
 FROM (SELECT * FROM days JOIN writes USING (account_id) WHERE logged_at::DATE <= log_date
       QUALIFY row_number() OVER (PARTITION BY account_id, log_date, url ORDER BY seq DESC) = 1)
 GROUP BY ALL"""
 
 LEDGER_URL_VARIANTS = f"""WITH {LEDGER}
 SELECT account_id, {normalized("url")} AS normalized_url, list(url ORDER BY url) AS variants,
-       count(*) FILTER ({IS_OUTSTANDING}) AS outstanding, count(*) FILTER ({IS_FINISHED}) AS finished
+       count(*) FILTER ({IS_OUTSTANDING}) AS outstanding,
+       count(*) FILTER ({IS_FINISHED}) AS finished
 FROM ledger WHERE normalized_url IS NOT NULL GROUP BY ALL HAVING count(*) >= 2"""
 
 LEDGER_CONTACT_AUDIT = f"""WITH {LEDGER},
@@ -150,9 +153,11 @@ checked AS (
     SELECT *, EXISTS (SELECT 1 FROM contacts c WHERE c.account_id = ledger.account_id
                       AND {normalized("c.url")} = {normalized("ledger.url")}) AS listed
     FROM ledger WHERE account_id IN (SELECT account_id FROM contacts))
-SELECT account_id, url, status, 'still_listed' AS finding FROM checked WHERE listed AND {IS_FINISHED}
+SELECT account_id, url, status, 'still_listed' AS finding
+FROM checked WHERE listed AND {IS_FINISHED}
 UNION ALL
-SELECT account_id, url, status, 'not_a_contact' FROM checked WHERE NOT listed AND {IS_OUTSTANDING}"""
+SELECT account_id, url, status, 'not_a_contact'
+FROM checked WHERE NOT listed AND {IS_OUTSTANDING}"""
 
 QUEUED_CONTACT_REVIEW = f"""WITH {LEDGER}, {UNREPLIED}
 SELECT account_id, url, status, count(DISTINCT conversation_id) AS conversation_count,

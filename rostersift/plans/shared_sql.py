@@ -20,7 +20,8 @@ LEDGER = """ledger AS (
     QUALIFY row_number() OVER (PARTITION BY account_id, url ORDER BY seq DESC) = 1)"""
 
 UNREPLIED = """inbox AS (
-    SELECT *, bool_or(sender = owner_name) OVER (PARTITION BY account_id, conversation_id) AS answered
+    SELECT *,
+           bool_or(sender = owner_name) OVER (PARTITION BY account_id, conversation_id) AS answered
     FROM messages JOIN accounts USING (account_id)
     WHERE conversation_id IS NOT NULL AND sender IS NOT NULL),
 unreplied AS (

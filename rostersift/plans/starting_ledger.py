@@ -14,8 +14,9 @@ def logged_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return from_log(*load_tables(spark, data_dir, "status_log"))
 
 
-def stored_ledger(spark: SparkSession, data_dir: str) -> StoredTable:
-    """A new stored ledger in the scratch folder, filled from the folder's ``status_log``."""
-    stored = open_ledger(spark, scratch_path(spark, "ledger"))
-    import_log(stored, *load_tables(spark, data_dir, "status_log"))
+def stored_ledger(spark: SparkSession, data_dir: str, folder: str | None = None) -> StoredTable:
+    """The ledger in ``folder`` or in scratch space, filled from ``status_log`` on first use."""
+    stored = open_ledger(spark, folder or scratch_path(spark, "ledger"))
+    if not stored.exists():
+        import_log(stored, *load_tables(spark, data_dir, "status_log"))
     return stored

@@ -1,4 +1,8 @@
-"""The final results of the streaming jobs, each run until it has caught up with its table."""
+"""The streaming jobs, each run until it has caught up with its table, and their results.
+
+``store`` is the folder for a job's tables and checkpoint. Called again with the same one, a job
+takes only the files that have arrived since. Without one it starts afresh in the scratch folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,73 +20,85 @@ from rostersift.streaming.candidates import LiveCandidates
 from rostersift.streaming.runs import RunProgress
 
 
-def stream_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_profiles(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Each profile once per crawl, collected as extractor results arrive."""
-    collection = open_profiles(spark, scratch_path(spark, "profiles"))
+    store, checkpoint = _folders(spark, store)
+    collection = open_profiles(spark, f"{store}/profiles")
     pages = stream_table(spark, data_dir, "page_results")
-    profiles.collect_profiles(pages, collection, _checkpoint(spark)).awaitTermination()
+    profiles.collect_profiles(pages, collection, checkpoint).awaitTermination()
     return collection.read().select(*CRAWL_URL, "name", "location", "page_no")
 
 
-def stream_page_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_page_extraction(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Each profile once per crawl, parsed from saved search pages as they arrive."""
-    collection = open_profiles(spark, scratch_path(spark, "profiles"))
+    store, checkpoint = _folders(spark, store)
+    collection = open_profiles(spark, f"{store}/profiles")
     captures = stream_table(spark, data_dir, "captures")
-    profiles.extract_profiles(captures, collection, _checkpoint(spark)).awaitTermination()
+    profiles.extract_profiles(captures, collection, checkpoint).awaitTermination()
     return collection.read().drop("card_pos")
 
 
-def stream_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_export_ingest(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """What was loaded and refused per account and kind, as uploads arrive."""
-    store = ExportStore(spark, scratch_path(spark, "exports"))
+    store, checkpoint = _folders(spark, store)
+    loaded = ExportStore(spark, store)
     files = stream_table(spark, data_dir, "export_files")
-    exports.ingest_uploads(files, store, _checkpoint(spark)).awaitTermination()
-    return load_totals(store.verdicts.read())
+    exports.ingest_uploads(files, loaded, checkpoint).awaitTermination()
+    return load_totals(loaded.verdicts.read())
 
 
-def stream_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ledger(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The ledger with the results of attempts recorded as they arrive."""
-    stored = stored_ledger(spark, data_dir)
+    store, checkpoint = _folders(spark, store)
+    stored = stored_ledger(spark, data_dir, f"{store}/ledger")
     attempts = stream_table(spark, data_dir, "attempts")
-    ledger.record_attempts(attempts, stored, _checkpoint(spark)).awaitTermination()
+    ledger.record_attempts(attempts, stored, checkpoint).awaitTermination()
     return stored.read().select(*ACCOUNT_URL, "status", "message", "attempt_seq")
 
 
-def stream_enqueue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_enqueue(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The URLs queued as lists arrive, each unknown one exactly once."""
-    stored = stored_ledger(spark, data_dir)
-    rejected = ledger.open_rejected(spark, scratch_path(spark, "rejected"))
+    store, checkpoint = _folders(spark, store)
+    stored = stored_ledger(spark, data_dir, f"{store}/ledger")
+    rejected = ledger.open_rejected(spark, f"{store}/rejected")
     url_lists = stream_table(spark, data_dir, "url_lists")
-    ledger.enqueue_lists(url_lists, stored, rejected, _checkpoint(spark)).awaitTermination()
+    ledger.enqueue_lists(url_lists, stored, rejected, checkpoint).awaitTermination()
     queued = stored.read().where(F.col("source_id").isNotNull())
     return queued.select(*ACCOUNT_URL, "status", F.col("source_id").alias("load_id"))
 
 
-def stream_ledger_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ledger_totals(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Each account's ledger totals, kept current as writes arrive."""
-    stored = open_ledger(spark, scratch_path(spark, "ledger"))
-    totals = ledger.open_totals(spark, scratch_path(spark, "totals"))
+    store, checkpoint = _folders(spark, store)
+    stored = open_ledger(spark, f"{store}/ledger")
+    totals = ledger.open_totals(spark, f"{store}/totals")
     status_log = stream_table(spark, data_dir, "status_log")
-    ledger.track_totals(status_log, stored, totals, _checkpoint(spark)).awaitTermination()
+    ledger.track_totals(status_log, stored, totals, checkpoint).awaitTermination()
     return totals.read().drop("other", "outstanding")
 
 
-def stream_removal_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_removal_candidates(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """The removal candidates, kept current as messages arrive."""
-    candidates = LiveCandidates(spark, scratch_path(spark, "candidates"))
+    store, checkpoint = _folders(spark, store)
+    candidates = LiveCandidates(spark, store)
     messages = stream_table(spark, data_dir, "messages")
     contacts, accounts = load_tables(spark, data_dir, "contacts", "accounts")
-    candidates.follow(messages, contacts, accounts, _checkpoint(spark)).awaitTermination()
+    candidates.follow(messages, contacts, accounts, checkpoint).awaitTermination()
     return candidates.read()
 
 
-def stream_run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_run_progress(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Each run's counters and the attempt that stopped it, kept current as attempts arrive."""
-    progress = RunProgress(spark, scratch_path(spark, "runs"))
-    attempts = stream_table(spark, data_dir, "attempts")
-    progress.follow(attempts, _checkpoint(spark)).awaitTermination()
+    store, checkpoint = _folders(spark, store)
+    progress = RunProgress(spark, store)
+    progress.follow(stream_table(spark, data_dir, "attempts"), checkpoint).awaitTermination()
     return progress.read().drop("dropped", "ended")
 
 
-def _checkpoint(spark: SparkSession) -> str:
-    return scratch_path(spark, "checkpoint")
+def _folders(spark: SparkSession, store: str | None) -> tuple[str, str]:
+    store = store or scratch_path(spark, "stream")
+    return store, f"{store}/checkpoint"

@@ -8,6 +8,10 @@ SETTINGS = {
     # The joins count on adaptive execution to split their hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # One batch of a stream can compile more than the 100 classes that are kept by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # No row is ever too late, so stream state only grows. RocksDB keeps it off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -15,7 +19,7 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A row may hold a whole file or page, so read fewer at a time than the default 4,096.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
-    # Recording the Python call site of every column expression doubles the time to build a plan.
+    # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",

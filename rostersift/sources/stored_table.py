@@ -1,9 +1,8 @@
 """A Parquet table that jobs append to, upsert into and replace, on any file system."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rostersift.operators.keyed import last_per_key, skew_join
 from rostersift.sources.versions import live_versions, new_version
@@ -40,28 +39,16 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change the DataFrame."""
-        versions = live_versions(self.spark, self.folder)
-        reader = self.spark.read.schema(self.schema)
-        if not versions:
-            # The limit tells the optimizer that there is nothing to join.
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        if not self.key or len(versions) == 1:
-            return reader.parquet(*versions)
-        base, *increments = versions
-        changed = reader.parquet(*increments)
-        unchanged = reader.parquet(base).join(changed, self.key, "left_anti")
-        if len(increments) > 1:
-            changed = changed.withColumn("written_in", F.col("_metadata.file_path"))
-            changed = last_per_key(changed, self.key, "written_in").drop("written_in")
-        return changed.unionByName(unchanged)
+        return self._resolve(lambda stored: stored)
 
     def matching(self, rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-        """The stored rows that share their key, or ``columns``, with any of ``rows``.
+        """The stored rows that share their key, or these ``columns`` of it, with any of ``rows``.
 
         For a small batch this filters the table as it is scanned, so the table is not shuffled.
         """
         columns = list(columns or self.key)
-        return skew_join(self.read(), rows.select(columns).distinct(), columns, "left_semi")
+        wanted = rows.select(columns).distinct()
+        return self._resolve(lambda stored: skew_join(stored, wanted, columns, "left_semi"))
 
     def add(self, rows: DataFrame) -> DataFrame:
         """Append the rows, at most one per key, and return them as stored."""
@@ -78,6 +65,21 @@ class StoredTable:
         """Rewrite the table as one version without the rows that were overwritten."""
         self.replace(self.read().hint("rebalance"))
 
+    def _resolve(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        versions = live_versions(self.spark, self.folder)
+        reader = self.spark.read.schema(self.schema)
+        if not versions:
+            # The limit tells the optimizer that there is nothing to join.
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        if not self.key or len(versions) == 1:
+            return narrow(reader.parquet(*versions))
+        base, *increments = versions
+        changed = narrow(reader.parquet(*increments).select("*", "_metadata.file_path"))
+        unchanged = narrow(reader.parquet(base)).join(changed, self.key, "left_anti")
+        if len(increments) > 1:
+            changed = last_per_key(changed, self.key, "file_path")
+        return unchanged.unionByName(changed.drop("file_path"))
+
     def _write(self, rows: DataFrame, increment: bool) -> DataFrame:
         with new_version(self.spark, self.folder, increment) as path:
             rows.write.parquet(path)

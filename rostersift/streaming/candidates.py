@@ -8,6 +8,7 @@ from rostersift.operators import inbox
 from rostersift.operators.contacts import named_urls
 from rostersift.operators.keyed import skew_join
 from rostersift.schemas import CONVERSATION, SENDER
+from rostersift.sources.scratch import temporary_copy
 from rostersift.sources.stored_table import StoredTable
 from rostersift.streaming.sink import for_each_batch
 
@@ -42,23 +43,29 @@ class LiveCandidates:
     ) -> StreamingQuery:
         """Start updating the list after each batch. ``contacts`` and ``accounts`` stand still."""
 
-        def update(counts: DataFrame) -> None:
-            answered = self._answered.add(inbox.from_owner(counts, accounts).select(CONVERSATION))
-            withdrawn = self._candidates.matching(answered, CONVERSATION).where(~F.col("withdrawn"))
+        def update(changed: DataFrame) -> None:
+            # The copy is read several times without redoing the state update. It also brings back
+            # adaptive execution, which Spark turns off inside a stateful stream.
+            with temporary_copy(self._candidates.spark, changed) as counts:
+                answered = inbox.from_owner(counts, accounts).select(CONVERSATION)
+                withdrawals = self._withdrawals(self._answered.add(answered))
+                persistent = counts.where(F.col("from_count") >= min_messages)
+                listings = self._listings(inbox.of_known_accounts(persistent, accounts), contacts)
+                self._candidates.add(listings.unionByName(withdrawals))
 
-            persistent = counts.where(F.col("from_count") >= min_messages)
-            senders = skew_join(
-                persistent, self._answered.matching(persistent), CONVERSATION, "left_anti"
-            )
-            senders = inbox.of_known_accounts(senders, accounts)
-            names = senders.select(SENDER).distinct()
-            urls = skew_join(named_urls(contacts), names, SENDER).distinct()
-            listed = skew_join(senders, urls, SENDER).withColumn("withdrawn", F.lit(False))
-            self._candidates.add(listed.unionByName(withdrawn.withColumn("withdrawn", F.lit(True))))
-
-        counts = inbox.sender_counts(messages)
-        return for_each_batch(counts, update, checkpoint, every, compute_once=True)
+        return for_each_batch(inbox.sender_counts(messages), update, checkpoint, every)
 
     def read(self) -> DataFrame:
         """The candidates as of the last finished batch."""
         return self._candidates.read().where(~F.col("withdrawn")).drop("withdrawn")
+
+    def _withdrawals(self, answered: DataFrame) -> DataFrame:
+        listed = self._candidates.matching(answered, CONVERSATION).where(~F.col("withdrawn"))
+        return listed.withColumn("withdrawn", F.lit(True))
+
+    def _listings(self, persistent: DataFrame, contacts: DataFrame) -> DataFrame:
+        answered = self._answered.matching(persistent)
+        senders = skew_join(persistent, answered, CONVERSATION, "left_anti")
+        names = persistent.select(SENDER).distinct()
+        urls = skew_join(named_urls(contacts), names, SENDER).distinct()
+        return skew_join(senders, urls, SENDER).withColumn("withdrawn", F.lit(False))

@@ -8,6 +8,7 @@ from rostersift.functions.urls import DEFAULT_SITE, Site
 from rostersift.jobs.extraction import merge_pages
 from rostersift.operators.profiles import once_per_crawl
 from rostersift.operators.search_pages import extract_results
+from rostersift.sources.scratch import temporary_copy
 from rostersift.sources.stored_table import StoredTable
 from rostersift.streaming.sink import for_each_batch
 
@@ -32,10 +33,9 @@ def extract_profiles(
     rules: PageRules = DEFAULT_RULES,
 ) -> StreamingQuery:
     """Parse saved pages, and append each profile once per crawl, never to be revised."""
-    return for_each_batch(
-        extract_results(captures, rules, site),
-        lambda pages: merge_pages(collection, pages, site),
-        checkpoint,
-        every,
-        compute_once=True,
-    )
+
+    def extract(batch: DataFrame) -> None:
+        with temporary_copy(collection.spark, extract_results(batch, rules, site)) as pages:
+            merge_pages(collection, pages, site)
+
+    return for_each_batch(captures, extract, checkpoint, every)

@@ -10,33 +10,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from rostersift.sources.scratch import temporary_copy
-
 
 def for_each_batch(
-    rows: DataFrame,
-    handle: Callable[[DataFrame], object],
-    checkpoint: str,
-    every: str | None = None,
-    compute_once: bool = False,
+    rows: DataFrame, handle: Callable[[DataFrame], object], checkpoint: str, every: str | None
 ) -> StreamingQuery:
     """Start handing the new or changed rows of each batch to ``handle``.
 
     The stream resumes from ``checkpoint``. It runs at an interval such as ``"1 minute"``, or
     without ``every`` until it has caught up.
-
-    With ``compute_once`` the handler gets a stored copy of the batch. It can then read the batch
-    several times without redoing a parse or a state update, and its joins run with adaptive
-    execution, which Spark turns off inside a stateful stream.
     """
+    writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
     def handle_batch(batch: DataFrame, _batch_id: int) -> None:
-        if compute_once:
-            with temporary_copy(rows.sparkSession, batch) as copy:
-                handle(copy)
-        else:
-            handle(batch)
+        handle(batch)
 
-    writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.foreachBatch(handle_batch).start()

@@ -8,6 +8,9 @@ from rostersift.session import build_session
 from tests.support.frames import settings, write_table
 from tests.support.odd_tables import odd_tables
 
+# On tables this small, the JVM's optimizing compiler costs more than it saves.
+QUICK_JIT = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -17,6 +20,8 @@ def spark():
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            "spark.driver.extraJavaOptions": QUICK_JIT,
+            "spark.driver.memory": "3g",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -83,7 +83,9 @@ class _Maker(random.Random):
             }
             for _ in range(self.choice([1, 1, 2, 3, 4, 12])):
                 content = self.choice(["buy now", "🌱", "～", "", None])
-                yield thread | {"sent_at": self.rarely(None, otherwise=self.time()), "content": content}
+                yield thread | {
+                    "sent_at": self.rarely(None, otherwise=self.time()), "content": content
+                }
 
     def contact(self):
         first_name, last_name = self.choice(PEOPLE)
@@ -118,7 +120,9 @@ class _Maker(random.Random):
         if kind == "contacts" and self.chance(0.9):
             lines = ["Notes:", 'an "odd quote', "", *lines]
         end = self.choice(["\n", "\r\n"])
-        tail = self.rarely(f'{end}"open', f"{end},,,,,,,,", otherwise=self.choice(["", end, end * 2]))
+        tail = self.rarely(
+            f'{end}"open', f"{end},,,,,,,,", otherwise=self.choice(["", end, end * 2])
+        )
         content = self.choice(["", "\ufeff"]) + end.join(lines) + tail
         return {
             "file_id": file_id,
@@ -132,7 +136,9 @@ class _Maker(random.Random):
         for load_id in range(12):
             load = {"load_id": load_id, "account_id": self.choice([*ACCOUNTS, 7])}
             for line_no in range(1, 13):
-                yield load | {"line_no": line_no, "url": self.choice(URLS), "loaded_at": self.time()}
+                yield load | {
+                    "line_no": line_no, "url": self.choice(URLS), "loaded_at": self.time()
+                }
 
     def ledger_key(self):
         if self.chance(0.3):
@@ -230,7 +236,8 @@ class _Maker(random.Random):
 
     def card(self):
         depth = self.choice([0, 1, 7, 8])
-        mutual = f"<div>{'<span>' * depth}{self.link()}{'</span>' * depth} <b>Mutual</b>\n connections</div>"
+        nested = "<span>" * depth + self.link() + "</span>" * depth
+        mutual = f"<div>{nested} <b>Mutual</b>\n connections</div>"
         place = self.choice(["Oslo,&nbsp; NO", "Rome<br>IT", " ", "<i style='display: none'>x</i>"])
         parts = [self.link(), mutual, f"<p>{self.link()}</p>", "<P>Boss", *[f"<p>{place}</p>"] * 2]
         inside = "".join(self.sample(parts, self.randrange(1, 7)))
@@ -243,7 +250,9 @@ class _Maker(random.Random):
         ]
         pager = "".join(f"{each}</button>" for each in self.sample(buttons, self.randrange(1, 5)))
         cards = "".join(self.card() for _ in range(self.randrange(9)))
-        area = self.rarely(cards, f"<main></main><main>{cards}</main>", otherwise=f"<main>{cards}</main>")
+        area = self.rarely(
+            cards, f"<main></main><main>{cards}</main>", otherwise=f"<main>{cards}</main>"
+        )
         return {
             "url": self.address(),
             "http_status": self.rarely(429, 404, None, otherwise=200),
@@ -254,7 +263,8 @@ class _Maker(random.Random):
         more = '<button class="x artdeco-dropdown__trigger"'
         controls = [
             f"{more}>MORE</button>", f"{more}><span>More</span></button>", f"{more}>Share</button>",
-            f"{more} hidden>More</button>", f"<div style='color:red;DISPLAY:none'>{more}>More</button></div>",
+            f"{more} hidden>More</button>",
+            f"<div style='color:red;DISPLAY:none'>{more}>More</button></div>",
             '<button class="artdeco-dropdown__trigger-icon">More</button>',
             "<button>Connected</button>", "<button>Disconnect</button>",
             '<div hidden><div role="button" aria-label="Remove your connection to A"></div></div>',

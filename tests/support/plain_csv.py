@@ -7,7 +7,8 @@ from rostersift.functions.csv_text import NULL_MARKERS
 
 HEADINGS = {
     "messages": [
-        "CONVERSATION ID", "FROM", "SENDER PROFILE URL", "TO", "DATE", "SUBJECT", "CONTENT", "FOLDER",
+        "CONVERSATION ID", "FROM", "SENDER PROFILE URL", "TO", "DATE",
+        "SUBJECT", "CONTENT", "FOLDER",
     ],
     "contacts": ["First Name", "Last Name", "URL", "Company", "Position", "Connected On"],
     "url_list": ["URL"],

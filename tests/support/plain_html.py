@@ -34,7 +34,9 @@ class Node:
         return "".join(each if isinstance(each, str) else each.all_text() for each in self.children)
 
     def text(self):
-        lines = (re.sub(r"[ \t\n\f\r]+", " ", line).strip(" ") for line in self._shown().split("\0"))
+        lines = (
+            re.sub(r"[ \t\n\f\r]+", " ", line).strip(" ") for line in self._shown().split("\0")
+        )
         return "\n".join(filter(None, lines))
 
     def _shown(self):
@@ -101,7 +103,8 @@ def people(page):
             if chosen:
                 url = (ORIGIN if href.startswith("/") else "") + href.split("?")[0]
                 third = "".join(paragraph.text() for paragraph in card.find("p")[2:3])
-                yield position, url, text.split("•")[0].strip(), " ".join(third.split()) or "Unknown"
+                location = " ".join(third.split()) or "Unknown"
+                yield position, url, text.split("•")[0].strip(), location
 
 
 def next_pattern(page):

@@ -2,6 +2,7 @@ from rostersift.operators import attempts
 from tests.support.frames import bag, table
 
 REMOVED = {"url": "a", "more_visible": True, "remove_found": True, "connect_after": True}
+UNCHANGED = REMOVED | {"connect_after": None, "more_after": True}
 NO_OPTION = {"more_visible": True, "remove_found": False}
 NOT_CONNECTED = {"more_visible": False, "connect_visible": True}
 DRY = {"dry_run": True}
@@ -20,7 +21,7 @@ CASES = [
     (REMOVED | DRY, ("connected", True, "success", None)),
     (REMOVED | {"more_after": True}, ("connected", True, "success", "success")),
     (REMOVED | {"connect_after": None}, ("connected", True, "success", "success")),
-    (REMOVED | {"connect_after": None, "more_after": True}, ("connected", False, "failed", "failed")),
+    (UNCHANGED, ("connected", False, "failed", "failed")),
 ]
 
 
@@ -34,7 +35,9 @@ def test_the_decision_table(spark):
 
 def test_a_timeout_is_written_but_not_counted_and_an_http_error_is_neither(spark):
     stops = {1: {"timed_out": True}, 2: {"http_status": 429}}
-    rows = [REMOVED | seen | {"run_id": run} for run, stop in stops.items() for seen in ({}, stop, {})]
+    rows = [
+        REMOVED | seen | {"run_id": run} for run, stop in stops.items() for seen in ({}, stop, {})
+    ]
     recorded = table(spark, "attempts", *rows)
     runs = table(spark, "cleanup_runs", *({"run_id": run} for run in (1, 2, 3)))
     assert bag(attempts.run_summary(runs, recorded)) == bag(

@@ -83,6 +83,13 @@ def test_a_missing_input_is_reported_and_changes_nothing(tmp_path, run, caplog,
     assert not (tmp_path / "ledger").exists()
 
 
+def test_a_stream_catches_up_from_where_it_stopped(spark, tmp_path, run):
+    for seq in (1, 2):
+        write_table(tmp_path / f"in/attempts.parquet/{seq}.parquet", "attempts", [{"seq": seq}])
+        assert run("follow stream_run_progress --data ~/in --store ~/store --save ~/out") == 0
+        assert bag(saved(spark, tmp_path / "out"), "failed") == bag([(seq,)])
+
+
 def test_a_named_query_can_be_run(spark, tmp_path, run, odd_dir):
     assert run(f"query top_senders --data {odd_dir} --save ~/out") == 0
     assert saved(spark, tmp_path / "out").count() == 20

@@ -21,7 +21,10 @@ def test_cards_are_cleaned_and_kept_once_per_page(spark):
     ]
     cleaned = profiles.once_per_page(table(spark, "page_results", {"profiles": entries}))
     assert bag(cleaned, "card_pos", "url", "name", "location") == bag(
-        [(1, f"{ORIGIN}/in/ann", "Ann Lee", "Oslo, NO"), (4, f"{ORIGIN}/in/ann/", "Bo Ray", "Unknown")]
+        [
+            (1, f"{ORIGIN}/in/ann", "Ann Lee", "Oslo, NO"),
+            (4, f"{ORIGIN}/in/ann/", "Bo Ray", "Unknown"),
+        ]
     )
 
 
@@ -42,7 +45,9 @@ def test_each_way_that_a_crawl_ends(spark):
     ]
     requests = [request | {"crawl_id": n} for n, (request, _, _) in enumerate(cases)]
     pages = [each | {"crawl_id": n} for n, (_, saved, _) in enumerate(cases) for each in saved]
-    stops = crawls.crawl_stops(table(spark, "page_results", *pages), table(spark, "crawls", *requests))
+    stops = crawls.crawl_stops(
+        table(spark, "page_results", *pages), table(spark, "crawls", *requests)
+    )
     assert bag(stops.drop("page_cap")) == bag((n, *case[2]) for n, case in enumerate(cases))
 
 
@@ -51,7 +56,9 @@ def test_a_crawl_of_several_blocks_is_numbered_and_totalled_throughout(spark):
     pages = table(spark, "page_results", *(page(n, "same", f"a{n}", f"b{n}") for n in numbers))
     request = table(spark, "crawls", {"max_pages": 10**6})
     people = ["same", *(f"{letter}{n}" for n in numbers for letter in "ab")]
-    assert bag(crawls.crawl_profiles(pages, request), "ordinal", "name") == bag(enumerate(people, 1))
+    assert bag(crawls.crawl_profiles(pages, request), "ordinal", "name") == bag(
+        enumerate(people, 1)
+    )
     progress = crawls.crawl_progress(pages, request)
     assert bag(progress, "page_no", "total_profiles") == bag((n, 2 * n + 1) for n in numbers)
 

@@ -1,4 +1,4 @@
-"""Uploads: exact cases on made-up files, and whole tables against a character-by-character reader."""
+"""Uploads: exact cases on made-up files, and whole tables against a plain reader."""
 
 import itertools
 import os
@@ -30,7 +30,8 @@ def url_list(content, **columns):
 def plain_verdicts(files):
     for file in files:
         verdict, header, records = plain_csv.check(file)
-        yield file["file_id"], file["kind"], verdict, header, len(records) if verdict == "ok" else None
+        count = len(records) if verdict == "ok" else None
+        yield file["file_id"], file["kind"], verdict, header, count
 
 
 def plain_preview(files):
@@ -106,7 +107,8 @@ def test_review_of_raw_exports(spark, data_dir, files):
     expected = [
         (account, sender, count, url)
         for (account, thread, sender), count in sent.items()
-        if thread and count >= 3 and account in owners and not sent[account, thread, owners[account]]
+        if thread and count >= 3 and account in owners
+        if not sent[account, thread, owners[account]]
         for url in urls[account, sender]
     ]
     assert expected

@@ -70,9 +70,8 @@ def test_report_lines_pad_by_code_points_and_never_cut(spark):
     expected = {
         name: f"   7. {name:40} | {'Oslo':30} | /in/a" for name in ("Ed 🌱", "", "100%s", "x" * 45)
     }
-    assert_maps(
-        spark, lambda name: text.report_line(F.lit(7), name, F.lit("Oslo"), F.lit("/in/a")), expected
-    )
+    location, url = F.lit("Oslo"), F.lit("/in/a")
+    assert_maps(spark, lambda name: text.report_line(F.lit(7), name, location, url), expected)
 
 
 def test_only_exact_statuses_are_recognized(spark):

@@ -35,9 +35,10 @@ def test_a_join_back_to_an_aggregate_is_split(spark, rows):
     }
     with settings(spark, small_tasks):
         lowest = rows.groupBy("key").agg(F.min("id").alias("lowest"))
+        joins = rows.join(lowest, "key", "left"), skew_join(rows, lowest, ["key"], "left")
         plain, split = (
             joined.groupBy("key", "label").agg(F.sum(F.col("id") - F.col("lowest")))
-            for joined in (rows.join(lowest, "key", "left"), skew_join(rows, lowest, ["key"], "left"))
+            for joined in joins
         )
         assert "skew=true" not in final_plan(plain)
         assert "skew=true" in final_plan(split)
@@ -64,8 +65,13 @@ def test_blocks_are_even_and_give_the_result_of_a_plain_window(spark, rows):
         F.last(rare, True).over(window.orderBy(order)).alias("before"),
         F.last(rare, True).over(window.orderBy([each.desc() for each in order])).alias("after"),
     )
-    measures = {"totals": {"number": F.lit(1)}, "previous": {"before": rare}, "following": {"after": rare}}
-    assert bag(along_key(rows, ["key"], order, block, **measures), *expected.columns) == bag(expected)
+    measures = {
+        "totals": {"number": F.lit(1)},
+        "previous": {"before": rare},
+        "following": {"after": rare},
+    }
+    in_blocks = along_key(rows, ["key"], order, block, **measures)
+    assert bag(in_blocks, *expected.columns) == bag(expected)
 
 
 def test_without_a_hot_key_nothing_is_cut(spark, rows):
@@ -78,10 +84,14 @@ def test_components_of_long_chains_hubs_and_cycles(spark, max_task_edges):
     nodes = [f"n{number}" for number in range(900)]
     random.Random(0).shuffle(nodes)
     chain, hub, cycle = nodes[:500], nodes[500:800], nodes[800:]
-    pairs = [*zip(chain, chain[1:]), *((hub[0], spoke) for spoke in hub), *zip(cycle, cycle[1:] + cycle)]
+    pairs = [
+        *zip(chain, chain[1:]), *((hub[0], spoke) for spoke in hub), *zip(cycle, cycle[1:] + cycle)
+    ]
     edges = [(1, *pair) for pair in pairs * 2] + [(2, chain[0], hub[0])]
     graph = spark.createDataFrame(edges, "account_id bigint, node string, neighbour string")
     labels = connected_components(graph, max_task_edges)
     groups = labels.groupBy("account_id", "component").agg(F.sort_array(F.collect_list("node")))
     expected = [(1, chain), (1, hub), (1, cycle), (2, [chain[0], hub[0]])]
-    assert bag(groups.drop("component")) == bag((account, sorted(each)) for account, each in expected)
+    assert bag(groups.drop("component")) == bag(
+        (account, sorted(each)) for account, each in expected
+    )

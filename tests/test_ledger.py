@@ -66,7 +66,9 @@ def test_a_load_resets_old_statuses_counts_repeats_once_and_can_be_rerun(spark,
     import_log(ledger, log_of(spark, a="success", b="legacy_done"))
     listed = list_of(spark, "a", "b", "c", "c", None)
     first, second = (load_url_lists(ledger, listed) for _ in range(2))
-    assert first.totals == {"new_count": 2, "existing_count": 2, "rejected_count": 1, "total_count": 4}
+    assert first.totals == {
+        "new_count": 2, "existing_count": 2, "rejected_count": 1, "total_count": 4
+    }
     assert bag(first.queued, "url", "was_reset") == bag([("b", True), ("c", False)])
     assert second.totals["new_count"] == 0
     assert second.queued.isEmpty()
@@ -79,14 +81,18 @@ def test_candidates_and_crawled_profiles_are_queued_only_once(spark, ledger):
         table(spark, "contacts", {"first_name": "Ann", "last_name": "Lee", "url": "a"}),
         table(spark, "accounts", {"owner_name": "Owner"}),
     )
-    crawled = table(spark, "page_results", {"profiles": [{"url": "/in/b"}]}), table(spark, "crawls", {})
+    crawled = table(spark, "page_results", {"profiles": [{"url": "/in/b"}]}), table(
+        spark, "crawls", {}
+    )
     assert [queue_candidates(ledger, *inbox).totals["new_count"] for _ in range(2)] == [1, 0]
     assert [queue_crawled(ledger, *crawled).totals["new_count"] for _ in range(2)] == [1, 0]
 
 
 def test_batches_keep_within_their_limits_and_invalid_requests_are_reported(spark, ledger):
     requests = {1: (True, 7), 2: (False, 7), 3: (False, None), 4: (True, 2), 5: (False, 0)}
-    writes = [{"account_id": n, "url": url, "status": "pending"} for n in requests for url in "hgfedcba"]
+    writes = [
+        {"account_id": n, "url": url, "status": "pending"} for n in requests for url in "hgfedcba"
+    ]
     import_log(ledger, table(spark, "status_log", *writes))
     runs = [
         {"run_id": n, "account_id": n, "dry_run": dry_run, "num_profiles": limit}

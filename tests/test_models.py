@@ -16,7 +16,9 @@ PITCH, CHAT = "Our platform discount ends soon", "Lunch picnic tomorrow friend"
 
 
 def message(conversation, sender, sent_at, content=None):
-    return {"conversation_id": conversation, "sender": sender, "sent_at": sent_at, "content": content}
+    return {
+        "conversation_id": conversation, "sender": sender, "sent_at": sent_at, "content": content
+    }
 
 
 def assert_accurate(prediction, label):
@@ -50,7 +52,9 @@ def test_only_the_opening_affects_a_score(spark, accounts, tmp_path):
     rows += [message("answered", "Owner", LATER, CHAT), message("answered", "Cy", LATER, CHAT)]
     rows += [message("tied", "Owner", RECENT), message("ignored", "Owner", None)]
     rows += [message("friendly", "Cy", RECENT, CHAT), message("blank", "Cy", RECENT)]
-    prediction = predict_unreplied(table(spark, "messages", *rows), accounts, str(tmp_path), "2025-01-01")
+    prediction = predict_unreplied(
+        table(spark, "messages", *rows), accounts, str(tmp_path), "2025-01-01"
+    )
     assert bag(prediction.scores, "conversation_id", "unreplied") == bag(
         [("ignored", True), ("answered", False), ("friendly", True), ("blank", True)]
     )
@@ -73,7 +77,9 @@ def test_a_failure_is_labelled_by_the_next_write(spark, odd_dir, small_blocks, t
         if write["status"] == "failed" and not is_past:
             expected.append((seq, *key, resolved))
         next_finishes[key] = write["status"] in ("success", "not_connected")
-    prediction = predict_retries(*load_tables(spark, odd_dir, "status_log"), str(tmp_path), "2025-08-31")
+    prediction = predict_retries(
+        *load_tables(spark, odd_dir, "status_log"), str(tmp_path), "2025-08-31"
+    )
     assert bag(prediction.scores.drop("score")) == bag(expected)
 
 

@@ -67,7 +67,9 @@ def test_the_own_link_of_a_card(spark):
 
 
 def test_card_rules_and_site_are_parameters(spark):
-    rules = replace(DEFAULT_RULES, card=Selector("li", "class", word="hit"), excluded_phrase="knows")
+    rules = replace(
+        DEFAULT_RULES, card=Selector("li", "class", word="hit"), excluded_phrase="knows"
+    )
     html = '<main><li class="big hit"><a href="/u/a">Al</a><i><a href="/u/b">Bobby</a> knows</i>'
     captures = table(spark, "captures", {"html": html})
     found = search_pages.cards(captures, rules, Site("https://people.test", "/u/"))
@@ -82,7 +84,9 @@ def test_control_patterns_are_parameters(spark):
 
 
 def test_cards(spark, data_dir, captures):
-    expected = [(*key, *each) for key, row in captures.items() for each in plain_html.people(row["page"])]
+    expected = [
+        (*key, *each) for key, row in captures.items() for each in plain_html.people(row["page"])
+    ]
     assert bag(pages.search_page_cards(spark, data_dir)) == bag(expected)
 
 
@@ -167,7 +171,8 @@ def test_extraction_follows_each_crawl_to_its_end(spark, data_dir, captures):
     expected = []
     for crawl in read_rows(data_dir, "crawls"):
         crawl_id, found = crawl["crawl_id"], {}
-        cap = crawl["max_pages"] if crawl["max_pages"] is not None else 2 if crawl["dry_run"] else 100
+        if (cap := crawl["max_pages"]) is None:
+            cap = 2 if crawl["dry_run"] else 100
         for page_no in count(1):
             capture = captures.get((crawl_id, page_no))
             profiles = profiles_of(capture)

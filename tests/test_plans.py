@@ -35,7 +35,9 @@ def test_messages_are_scanned_once_and_narrowly(spark, sample_dir, no_broadcast)
         assert scans == ["struct<account_id:bigint,conversation_id:string,sender:string>"]
 
 
-@pytest.mark.parametrize("query", [pages.search_page_cards, pages.card_links, pages.signed_in_flags])
+@pytest.mark.parametrize(
+    "query", [pages.search_page_cards, pages.card_links, pages.signed_in_flags]
+)
 def test_a_page_is_parsed_once(spark, odd_dir, query):
     assert final_plan(query(spark, odd_dir)).count("ArrowEvalPython") == 1
 

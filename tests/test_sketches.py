@@ -8,7 +8,7 @@ import pytest
 
 from rostersift.operators import sketches
 from rostersift.sources.tables import read_table
-from tests.support.frames import ORIGIN, table, write_table
+from tests.support.frames import ORIGIN, bag, table, write_table
 
 
 @pytest.fixture(scope="module")
@@ -53,15 +53,24 @@ def test_monthly_distinct_counts_are_within_five_percent(rows, messages):
     assert {each.month_start for each in estimates} == set(months)
     for month_start, message_count, *counts in estimates:
         month = months[month_start]
+        threads = {(row["account_id"], row["conversation_id"]) for row in month}
         exact = [
             {row["profile"] for row in month} - {None},
-            {(row["account_id"], row["conversation_id"]) for row in month if row["conversation_id"]},
+            {thread for thread in threads if None not in thread},
             {row["account_id"] for row in month},
         ]
         assert message_count == len(month)
         assert counts == pytest.approx([len(values) for values in exact], rel=0.05)
 
 
+def test_repeats_and_row_order_do_not_change_the_monthly_estimates(messages):
+    once, twice = messages.coalesce(1), messages.union(messages).repartition(3)
+    estimates = [
+        bag(sketches.monthly_activity(each).drop("message_count")) for each in (once, twice)
+    ]
+    assert estimates[0] == estimates[1]
+
+
 @pytest.mark.parametrize("min_share", [0.0005, 0.02])
 def test_heavy_senders_keep_their_guarantees(rows, messages, min_share):
     exact = Counter(ORIGIN + row["profile"] for row in rows if row["profile"])
@@ -80,7 +89,9 @@ def test_quantiles_are_within_a_thousandth_in_rank(spark, rows, messages):
         for (account, thread, sender), count in sent.items()
         if account < 2900 and thread and sender and not sent[account, thread, "Owner"]
     ]
-    accounts = table(spark, "accounts", *({"account_id": n, "owner_name": "Owner"} for n in range(2900)))
+    accounts = table(
+        spark, "accounts", *({"account_id": n, "owner_name": "Owner"} for n in range(2900))
+    )
     quantiles = sketches.unreplied_quantiles(messages, accounts).collect()
     assert [each.percent for each in quantiles] == [50, 75, 90, 95, 99]
     for percent, estimate, value_count in quantiles:

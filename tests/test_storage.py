@@ -7,7 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from rostersift.sources.csv_lists import CANDIDATE_LIST
-from rostersift.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_path, temporary_copy
+from rostersift.sources.scratch import (
+    SHARED_FOLDER_SETTING,
+    materialize,
+    scratch_path,
+    temporary_copy,
+)
 from rostersift.sources.stored_table import StoredTable
 from rostersift.sources.versions import current_version, live_versions, superseded_versions
 from tests.support.frames import bag
@@ -57,9 +62,13 @@ def test_a_folder_without_output_is_reported(spark, tmp_path):
 
 def test_every_short_text_survives_a_csv_list(spark, tmp_path):
     alphabet = ['"', ",", "\n", "\r", " ", "\\", "#", "\t", "\ufeff", "🌱"]
-    texts = ["".join(chars) for size in range(4) for chars in itertools.product(alphabet, repeat=size)]
+    texts = [
+        "".join(chars) for size in range(4) for chars in itertools.product(alphabet, repeat=size)
+    ]
     written = [(text, number, text, 1) for number, text in enumerate([*texts, "NA", "null"])]
-    frame = spark.createDataFrame(written, "from_name string, from_count long, url string, account_id long")
+    frame = spark.createDataFrame(
+        written, "from_name string, from_count long, url string, account_id long"
+    )
     CANDIDATE_LIST.write(frame, str(tmp_path), ["from_count"])
     assert bag(CANDIDATE_LIST.read(spark, str(tmp_path))) == bag(written)
 
