@@ -46,9 +46,8 @@ def scanned_to_end(scan: Column) -> Column:
 def record_fields(record: Column) -> Column:
     """The values of one record, with quoting undone and nothing else changed."""
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(record.contains('"'), F.transform(fields, _unquote)).otherwise(
-        F.split(record, ",")
-    )
+    unquoted = F.transform(fields, _unquote)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 
 def export_time(text: Column) -> Column:
@@ -65,6 +64,6 @@ def export_date(text: Column) -> Column:
 
 def _unquote(field: Column) -> Column:
     inside = F.regexp_extract(field, rf'\A"({_IN_QUOTES})"', 1)
-    after = F.regexp_replace(field, rf'\A"{_IN_QUOTES}"', "")
+    after = F.regexp_extract(field, rf'(?s)\A"{_IN_QUOTES}"(.*)', 1)
     unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
     return F.when(field.startswith('"'), unquoted).otherwise(field)

@@ -1,5 +1,6 @@
 """Column functions over HTML: one Arrow UDF that finds elements, and the text rules around it."""
 
+import re
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -20,6 +21,7 @@ OUTLINE_SCHEMA = """
         links: array<struct<href: string, text: string, context: string>>,
         paragraphs: array<string>>>,
     matches array<array<struct<text: string, visible: boolean, enabled: boolean>>>"""
+_SPACES = r"[ \t\f\r]+"
 
 
 def page_outline(
@@ -66,10 +68,16 @@ def page_outline(
 
 def rendered_text(text: Column) -> Column:
     """Text as a browser shows it: ASCII white space collapsed, lines trimmed, none empty."""
-    lines = F.regexp_replace(F.regexp_replace(text, r"[ \t\f\r]+", " "), r" ?\n[ \n]*", "\n")
+    lines = F.regexp_replace(F.regexp_replace(text, _SPACES, " "), r" ?\n[ \n]*", "\n")
     return F.btrim(lines, F.lit(" \n"))
 
 
+def shows_phrase(text: Column, phrase: str) -> Column:
+    """Whether the text, once rendered, holds the literal phrase in any case."""
+    words = (re.escape(word) for word in phrase.split())
+    return text.rlike("(?iu)" + _SPACES.join(words))
+
+
 def utf16_length(text: Column) -> Column:
     """The length that a browser reports, in which an emoji counts as two."""
     return F.shiftright(F.octet_length(F.encode(text, "UTF-16LE")), 1)

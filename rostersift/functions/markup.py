@@ -41,7 +41,7 @@ _IN_TAG = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])[^\s>]*+)[^>=]*+)*+"""
 _TOKEN = re.compile(
     rf"""<(?:
         (?i:(script|style|template|textarea|title|noscript|iframe)  # content that is no markup
-            (?=[\s>]).*?(?:</\1(?=[\s/>])[^>]*+>?|\Z))
+            (?=[\s>])[^<]*+(?:<(?!/\1[\s/>])[^<]*+)*+[^>]*+>?)
       | (/?)([a-zA-Z][^\s/>]*+)({_IN_TAG})>                         # a start or end tag
       | !--(?:-?>|.*?(?:--!?>|\Z))                                  # a comment
       | /?[a-zA-Z].*                                                # a tag that the page ends in

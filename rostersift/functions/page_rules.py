@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rostersift.functions.html import shows_phrase
 from rostersift.functions.markup import Selector
-from rostersift.functions.text import contains_any_case
 
 
 @dataclass(frozen=True)
@@ -20,7 +20,7 @@ class Pattern:
         """The first such element in a ``page_outline`` made for ``selectors``, or null."""
         elements = outline["matches"][selectors.index(self.selector)]
         if self.text is not None:
-            elements = F.filter(elements, lambda each: contains_any_case(each["text"], self.text))
+            elements = F.filter(elements, lambda each: shows_phrase(each["text"], self.text))
         return F.get(elements, 0)
 
 

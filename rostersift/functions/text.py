@@ -26,12 +26,6 @@ def collapse_space(text: Column) -> Column:
     return F.trim(F.regexp_replace(text, f"[{WHITE_SPACE}]+", " "))
 
 
-def contains_any_case(text: Column, phrase: str) -> Column:
-    """Whether the text holds the literal phrase, whatever the case of either."""
-    literal = phrase.replace("\\E", "\\E\\\\E\\Q")
-    return text.rlike(f"(?iu)\\Q{literal}\\E")
-
-
 def distinct_words(text: Column) -> Column:
     """The distinct lower-cased words of two or more letters, in any script."""
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]{2,}"), 0))

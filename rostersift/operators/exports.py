@@ -4,7 +4,7 @@
 fails its check gives no records and never affects another.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -168,17 +168,16 @@ def records(
     )
     if leaves_cores_idle(files):
         lines = lines.hint("rebalance")
-    no_values = F.lit(["", *null_markers])
-
-    def typed(index: int, field: Field) -> Column:
-        text = F.get("fields", F.col("places")[index])
-        if field.data_type in _CONVERSIONS:
-            return _CONVERSIONS[field.data_type](text).alias(field.name)
-        return F.when(~F.array_contains(no_values, text), text).alias(field.name)
-
-    return lines.withColumn("fields", csv_text.record_fields(F.col("line"))).select(
-        *file_columns, *(typed(index, field) for index, field in enumerate(kind.fields))
+    # Cleaning all fields in one array keeps the generated code small enough for the JIT compiler.
+    values = F.transform(
+        csv_text.record_fields(F.col("line")),
+        lambda text: F.when(~text.isin("", *null_markers), text),
     )
+    columns = [
+        _typed(F.get("values", F.get("places", index)), field)
+        for index, field in enumerate(kind.fields)
+    ]
+    return lines.withColumn("values", values).select(*file_columns, *columns)
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -226,7 +225,12 @@ def _scan(files: DataFrame) -> DataFrame:
     )
 
 
-def _by_kind(value) -> Column:
+def _typed(text: Column, field: Field) -> Column:
+    convert = _CONVERSIONS.get(field.data_type)
+    return (convert(text) if convert else text).alias(field.name)
+
+
+def _by_kind(value: Callable[[ExportKind], Column | int]) -> Column:
     kind = F.col("kind")
     return (
         F.when(kind == MESSAGES.name, value(MESSAGES))

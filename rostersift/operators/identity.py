@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostersift.functions.urls import DEFAULT_SITE, Site, normalize_url
+from rostersift.functions.urls import DEFAULT_SITE, Site, absolute_url, is_profile_url
 from rostersift.operators.components import MAX_TASK_EDGES, connected_components
 from rostersift.operators.contacts import named_urls
 from rostersift.operators.keyed import skew_join
@@ -23,30 +23,44 @@ def identity_groups(
     first URL, the anchor, and not to each other, so a name with n URLs costs n edges. A group goes
     by its first URL, and counts its distinct URLs and names.
     """
+    link = F.col("url")
     ties = (
         named_urls(contacts)
         .union(messages.select("account_id", "sender", "sender_url"))
-        .withColumn("url", normalize_url(F.col("url"), site))
-        .where("account_id IS NOT NULL AND from_name IS NOT NULL AND url IS NOT NULL")
-        .distinct()
+        .where(F.col("from_name").isNotNull() & is_profile_url(link, site))
+        .withColumn("url", absolute_url(link, site))
     )
-    anchors = ties.groupBy(SENDER).agg(F.min("url").alias("anchor"))
-    anchored = materialize(skew_join(ties, anchors, SENDER).drop("from_name"), "name-ties")
-    at_anchor = F.col("url") == F.col("anchor")
-
-    edges = anchored.where(~at_anchor).withColumnsRenamed({"url": "node", "anchor": "neighbour"})
+    names = ties.groupBy(SENDER).agg(
+        F.min(link).alias("anchor"), (F.min(link) < F.max(link)).alias("is_shared")
+    )
+    names = materialize(names, "name-anchors")
+    edges = (
+        skew_join(ties.distinct(), names.where("is_shared"), SENDER)
+        .where(link != F.col("anchor"))
+        .select("account_id", link.alias("node"), F.col("anchor").alias("neighbour"))
+    )
+    edges = materialize(edges.distinct(), "name-edges")
     components = connected_components(edges, max_task_edges).withColumnRenamed("node", "url")
-    members = materialize(
-        anchored.groupBy(ACCOUNT_URL)
-        .agg(F.count_if(at_anchor).alias("names_anchored"))
+
+    # Each name is counted at its anchor.
+    members = (
+        names.select("account_id", F.col("anchor").alias("url"), F.lit(1).alias("names"))
+        .union(edges.select("account_id", "node", F.lit(0)))
+        .groupBy(ACCOUNT_URL)
+        .agg(F.sum("names").alias("names"))
         .join(components, ACCOUNT_URL, "left")
-        .withColumn("component", F.coalesce("component", "url")),
-        "group-members",
     )
-    group = ["account_id", "component"]
-    groups = members.groupBy(group).agg(
+    return _describe_groups(materialize(members, "group-members"))
+
+
+def _describe_groups(members: DataFrame) -> DataFrame:
+    """Most URLs are in no component. They are groups of one, and need no further shuffle."""
+    group, is_linked = ["account_id", "component"], F.col("component").isNotNull()
+    linked = members.where(is_linked)
+    groups = linked.groupBy(group).agg(
         F.min("url").alias("group_url"),
         F.count("*").alias("url_count"),
-        F.sum("names_anchored").alias("name_count"),
+        F.sum("names").alias("name_count"),
     )
-    return skew_join(members, groups, group).drop("component", "names_anchored")
+    alone = members.where(~is_linked).select(*ACCOUNT_URL, "url", F.lit(1), "names")
+    return skew_join(linked, groups, group).drop("component", "names").union(alone)

@@ -7,15 +7,10 @@ the few extracted values are left to shuffle.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rostersift.functions.html import page_outline, rendered_text, utf16_length
+from rostersift.functions.html import page_outline, rendered_text, shows_phrase, utf16_length
 from rostersift.functions.http import http_error_message, is_http_error
 from rostersift.functions.page_rules import DEFAULT_RULES, PageRules, selectors_of
-from rostersift.functions.text import (
-    collapse_space,
-    contains_any_case,
-    location_or_unknown,
-    without_badge,
-)
+from rostersift.functions.text import collapse_space, location_or_unknown, without_badge
 from rostersift.functions.urls import DEFAULT_SITE, Site, absolute_url
 from rostersift.operators.spreading import use_all_cores
 from rostersift.schemas import PAGE
@@ -103,12 +98,11 @@ def _parsed(captures: DataFrame, rules: PageRules, with_next: bool = False) -> D
 
 def _profile_links(card: Column, rules: PageRules, site: Site) -> Column:
     def describe(link: Column, index: Column) -> Column:
-        is_mutual = contains_any_case(rendered_text(link["context"]), rules.excluded_phrase)
         return F.struct(
             (index + 1).alias("link_pos"),
             link["href"].alias("href"),
             rendered_text(link["text"]).alias("link_text"),
-            is_mutual.alias("is_mutual"),
+            shows_phrase(link["context"], rules.excluded_phrase).alias("is_mutual"),
         )
 
     links = F.filter(card["links"], lambda link: link["href"].contains(site.profile_marker))

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # One batch of a stream can compile more than the 100 classes that are kept by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only interprets longer methods, which is far slower than not fusing the operators.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # No row is ever too late, so stream state only grows. RocksDB keeps it off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

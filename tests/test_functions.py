@@ -61,9 +61,9 @@ def test_loose_names_ignore_case_spacing_and_composition_but_not_accents(spark):
     assert_maps(spark, text.loose_name, expected)
 
 
-def test_a_phrase_is_matched_literally(spark):
-    expected = {r"an A.\E(B here": True, r"axE(b": False}
-    assert_maps(spark, lambda value: text.contains_any_case(value, r"a.\E(b"), expected)
+def test_a_phrase_is_matched_literally_across_spaces_but_not_lines(spark):
+    expected = {"an A.\\E \t(É here": True, "ax\\E (é": False, "a.\\E\n(é": False}
+    assert_maps(spark, lambda value: html.shows_phrase(value, "a.\\E (é"), expected)
 
 
 def test_report_lines_pad_by_code_points_and_never_cut(spark):
