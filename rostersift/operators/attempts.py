@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rostersift.functions import decisions
+from rostersift.functions.statuses import is_finished, is_outstanding
 from rostersift.operators.keyed import skew_join
 from rostersift.operators.ordered import along_key, hot_key_blocks, without_copies
 from rostersift.schemas import ACCOUNT_URL
@@ -27,9 +28,7 @@ def classify(attempts: DataFrame) -> DataFrame:
 
 def until_run_ends(attempts: DataFrame) -> DataFrame:
     """Each run's attempts up to and including the one that ended it. Copies stay."""
-    stops = attempts.where(decisions.ends_run()).groupBy(_RUN).agg(F.min("seq").alias("stop_seq"))
-    in_time = F.col("stop_seq").isNull() | (F.col("seq") <= F.col("stop_seq"))
-    return skew_join(attempts, stops, _RUN, "left").where(in_time).drop("stop_seq")
+    return _mark_late(attempts).where(~F.col("after_run_end")).drop("after_run_end")
 
 
 def outcomes(attempts: DataFrame) -> DataFrame:
@@ -132,3 +131,38 @@ def dry_run_vs_live(attempts: DataFrame) -> DataFrame:
         .groupBy(F.col("outcome").alias("dry_outcome"), "live_outcome")
         .agg(F.count("*").alias("attempt_count"))
     )
+
+
+def fates(attempts: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Whether a cleanup of ``ledger`` has each attempt ``applied``, or the first reason why not.
+
+    This explains why a run's counters and the ledger's totals differ, and shows wasted visits.
+    """
+    tried = _mark_late(attempts).select(
+        "seq", "run_id", *ACCOUNT_URL, "after_run_end", decisions.ledger_write().alias("new_status")
+    )
+    finishes = (
+        tried.where(~F.col("after_run_end") & is_finished(F.col("new_status")))
+        .groupBy(ACCOUNT_URL)
+        .agg(F.min("seq").alias("finished_at"))
+    )
+    rows = ledger.select(*ACCOUNT_URL, is_outstanding(F.col("status")).alias("outstanding"))
+    fate = (
+        F.when(F.col("after_run_end"), "after_run_end")
+        .when(F.col("new_status").isNull(), "nothing_to_write")
+        .when(F.col("outstanding").isNull(), "not_in_ledger")
+        .when(~F.col("outstanding"), "not_outstanding")
+        .when(F.col("seq") > F.col("finished_at"), "finished_by_earlier_attempt")
+        .otherwise("applied")
+    )
+    known = rows.join(finishes, ACCOUNT_URL, "left")
+    return skew_join(tried.distinct(), known, ACCOUNT_URL, "left").select(
+        "seq", "run_id", *ACCOUNT_URL, fate.alias("fate")
+    )
+
+
+def _mark_late(attempts: DataFrame) -> DataFrame:
+    stops = attempts.where(decisions.ends_run()).groupBy(_RUN).agg(F.min("seq").alias("stop_seq"))
+    is_late = F.col("stop_seq").isNotNull() & (F.col("seq") > F.col("stop_seq"))
+    marked = skew_join(attempts, stops, _RUN, "left").withColumn("after_run_end", is_late)
+    return marked.drop("stop_seq")

@@ -13,7 +13,7 @@ from rostersift.functions.urls import DEFAULT_SITE, Site, is_profile_url, normal
 from rostersift.operators.keyed import skew_join
 from rostersift.operators.ordered import along_key, hot_key_blocks
 from rostersift.operators.profiles import once_per_crawl, sightings
-from rostersift.schemas import ACCOUNT_URL, CRAWL_URL, PAGE
+from rostersift.schemas import CRAWL_URL, PAGE
 from rostersift.sources.scratch import materialize
 
 DEFAULT_PAGE_CAP = 100
@@ -49,29 +49,14 @@ def crawl_stops(pages: DataFrame, crawls: DataFrame, site: Site = DEFAULT_SITE)
 
     The cap is tested after a page is read, so a cap of 0 still reads page 1.
     """
-    last_allowed = F.greatest("page_cap", F.lit(1))
-    readable = F.col("stop.page_no") - (F.col("stop.reason") != "last_page").cast("int")
-    pages_read = F.least(readable, last_allowed).cast("int")
-    return (
-        _first_stops(pages, site)
-        .join(crawls.select("crawl_id", page_cap().alias("page_cap")), _CRAWL)
-        .select(
-            "crawl_id",
-            "page_cap",
-            F.when(readable >= last_allowed, "cap")
-            .otherwise(F.col("stop.reason"))
-            .alias("stop_reason"),
-            pages_read.alias("pages_read"),
-            (F.col("pages_saved") - pages_read).cast("int").alias("pages_unused"),
-        )
-    )
+    columns = ["crawl_id", "page_cap", "stop_reason", "pages_read", "pages_unused"]
+    return _with_ends(pages, crawls, site).select(columns)
 
 
 def pages_read(pages: DataFrame, crawls: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """The pages up to the end of their crawl."""
-    ends = crawl_stops(pages, crawls, site).select("crawl_id", "pages_read")
-    with_end = skew_join(pages, ends, _CRAWL)
-    return with_end.where(F.col("page_no").between(1, F.col("pages_read"))).drop("pages_read")
+    """The pages up to the end of their crawl, each with the columns of that crawl."""
+    with_end = skew_join(pages, _with_ends(pages, crawls, site), _CRAWL)
+    return with_end.where(F.col("page_no").between(1, F.col("pages_read")))
 
 
 def crawl_profiles(pages: DataFrame, crawls: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
@@ -121,8 +106,8 @@ def profiles_by_location(
 
 def found_urls(pages: DataFrame, crawls: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Account, URL, crawl and its start each time a live crawl came across a profile."""
-    seen = sightings(pages_read(pages, live(crawls), site), site)
-    return skew_join(seen, live(crawls), _CRAWL).select(*ACCOUNT_URL, "crawl_id", "started_at")
+    crawl = ["account_id", "crawl_id", "started_at"]
+    return sightings(pages_read(pages, live(crawls), site), site, crawl).select(*crawl, "url")
 
 
 def report_lines(profiles: DataFrame) -> DataFrame:
@@ -173,6 +158,20 @@ def crawl_changes(pages: DataFrame, crawls: DataFrame, site: Site = DEFAULT_SITE
     )
 
 
+def _with_ends(pages: DataFrame, crawls: DataFrame, site: Site) -> DataFrame:
+    """The crawls that have saved pages, with the columns of ``crawl_stops`` added."""
+    last_allowed = F.greatest(page_cap(), F.lit(1))
+    readable = F.col("stop.page_no") - (F.col("stop.reason") != "last_page").cast("int")
+    read = F.least(readable, last_allowed)
+    end = {
+        "page_cap": page_cap(),
+        "stop_reason": F.when(readable >= last_allowed, "cap").otherwise(F.col("stop.reason")),
+        "pages_read": read.cast("int"),
+        "pages_unused": (F.col("pages_saved") - read).cast("int"),
+    }
+    return _first_stops(pages, site).join(crawls, _CRAWL).withColumns(end).drop("stop")
+
+
 def _first_stops(pages: DataFrame, site: Site) -> DataFrame:
     """Per crawl, its number of saved pages and the first ``stop`` if it had no cap.
 

@@ -66,7 +66,7 @@ def from_owner(rows: DataFrame, accounts: DataFrame) -> DataFrame:
 def unreplied(counts: DataFrame, accounts: DataFrame, min_messages: int = 1) -> DataFrame:
     """The rows of ``sender_counts`` that reach the threshold in an unreplied conversation."""
     persistent = counts.where(F.col("from_count") >= min_messages)
-    return _outside(_answered_in_counts(counts, accounts), persistent, accounts)
+    return _keep_unreplied(persistent, _answered_in_counts(counts, accounts), accounts)
 
 
 def unreplied_senders(
@@ -79,7 +79,7 @@ def unreplied_senders(
 def unreplied_messages(messages: DataFrame, accounts: DataFrame, *columns: Column) -> DataFrame:
     """Conversation and ``columns`` of every message in an unreplied conversation."""
     rows = attributed(messages).select(*CONVERSATION, *columns)
-    return _outside(_answered(messages, accounts), rows, accounts)
+    return _keep_unreplied(rows, _answered(messages, accounts), accounts)
 
 
 def unreplied_profiles(
@@ -87,7 +87,7 @@ def unreplied_profiles(
 ) -> DataFrame:
     """Like ``unreplied_senders``, by the normalized profile ``url`` and whatever the name."""
     persistent = _profile_counts(messages, site).where(F.col("from_count") >= min_messages)
-    return _outside(_answered(messages, accounts), persistent, accounts)
+    return _keep_unreplied(persistent, _answered(messages, accounts), accounts)
 
 
 def conversation_summary(messages: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -111,6 +111,7 @@ def conversation_summary(messages: DataFrame, accounts: DataFrame) -> DataFrame:
     conversations = counts.groupBy(thread).agg(
         F.sum("own_count").alias("user_count"), F.sum("from_count").alias("others_count")
     )
+    # Without other senders the owner's row stands in, or else that of the null senders.
     stands_in = (F.col("others_count") == 0) & (F.col("own_count") == F.col("user_count"))
     return (
         skew_join(counts, conversations, thread)
@@ -132,7 +133,7 @@ def never_answered_senders(
     """Senders who reach the threshold over all their conversations, none of them answered."""
     counts = sender_counts(messages)
     senders = (
-        _flag(_answered_in_counts(counts, accounts), counts)
+        _mark_answered(counts, _answered_in_counts(counts, accounts))
         .groupBy(SENDER)
         .agg(
             F.sum("from_count").alias("message_count"),
@@ -197,7 +198,7 @@ def cross_account_senders(
     )
     flagged = ~F.col("answered") & (F.col("from_count") >= min_messages)
     return (
-        _flag(_answered(messages, accounts), _profile_counts(received, site))
+        _mark_answered(_profile_counts(received, site), _answered(messages, accounts))
         .groupBy(ACCOUNT_URL)
         .agg(F.bool_or(flagged).alias("flagged"), F.sum("from_count").alias("message_count"))
         .groupBy("url")
@@ -239,10 +240,10 @@ def _answered_in_counts(counts: DataFrame, accounts: DataFrame) -> DataFrame:
     return from_owner(counts.where(F.col("from_count") > 0), accounts).select(CONVERSATION)
 
 
-def _outside(answered: DataFrame, rows: DataFrame, accounts: DataFrame) -> DataFrame:
+def _keep_unreplied(rows: DataFrame, answered: DataFrame, accounts: DataFrame) -> DataFrame:
     return of_known_accounts(skew_join(rows, answered, CONVERSATION, "left_anti"), accounts)
 
 
-def _flag(answered: DataFrame, rows: DataFrame) -> DataFrame:
+def _mark_answered(rows: DataFrame, answered: DataFrame) -> DataFrame:
     flagged = skew_join(rows, answered.withColumn("answered", F.lit(True)), CONVERSATION, "left")
     return flagged.fillna(False, "answered")

@@ -19,7 +19,8 @@ def skew_join(
 
     For the left outer, semi and anti joins, ``left`` is the side that may be hot.
     """
-    own_key = F.hash(keys[0]).alias("_own_key")
+    # Hashed as text, so that an int on one side still meets a bigint on the other.
+    own_key = F.hash(F.col(keys[0]).cast("string")).alias("_own_key")
     joined = left.select("*", own_key).join(right.select("*", own_key), [*keys, "_own_key"], how)
     return joined.drop("_own_key")
 
@@ -29,8 +30,8 @@ def top_per_key(
 ) -> DataFrame:
     """Each key's first ``count`` rows in the given order, numbered from 1 in ``ordinal``.
 
-    Spark applies the limit before the shuffle too (``WindowGroupLimit``), so a hot key sends at
-    most ``count`` rows from each task.
+    For a ``count`` of up to 1,000 Spark applies the limit before the shuffle too, so a hot key
+    sends at most that many rows from each task.
     """
     ordinal = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("ordinal", ordinal).where(F.col("ordinal") <= count)

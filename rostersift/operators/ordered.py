@@ -9,7 +9,7 @@ the cuts, and the result is exactly that of the plain window.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -17,7 +17,9 @@ from rostersift.sources.scratch import materialize
 
 MIN_BLOCK_ROWS_SETTING = "spark.rostersift.minBlockRows"
 DEFAULT_MIN_BLOCK_ROWS = 50_000
-MAX_CUTS = 4096
+# Many blocks per shuffle partition even out where hashing happens to put them.
+BLOCKS_PER_PARTITION = 16
+MAX_CUTS = 16_384
 SAMPLES_PER_BLOCK = 25
 
 
@@ -37,9 +39,8 @@ def hot_key_blocks(
     from it. The sample only chooses where to cut, about ``MAX_CUTS`` places at most, and never
     affects a result. The cuts are literals, so a retried task puts each row in the same block.
     """
-    min_rows = int(rows.sparkSession.conf.get(MIN_BLOCK_ROWS_SETTING, str(DEFAULT_MIN_BLOCK_ROWS)))
     row_count = rows.count()
-    block_rows = max(min_rows, row_count // MAX_CUTS)
+    block_rows = _block_rows(rows.sparkSession, row_count)
     if row_count <= 2 * block_rows:
         return None
 
@@ -58,13 +59,7 @@ def hot_key_blocks(
         return None
 
     cuts = F.from_json(F.lit(cuts_json), ArrayType(sample.schema["at"].dataType))
-    halves = F.lit([2**power for power in reversed(range(cut_count.bit_length()))])
-    cuts_before = F.aggregate(
-        halves,
-        F.lit(0),
-        lambda low, half: F.when(F.get(cuts, low + half - 1) < position, low + half).otherwise(low),
-    )
-    return F.when(key.isin(hot_keys), cuts_before)
+    return F.when(key.isin(hot_keys), _count_below(cuts, cut_count, position))
 
 
 def without_copies(rows: DataFrame, keys: Sequence[str], block: Column | None) -> DataFrame:
@@ -133,6 +128,22 @@ def along_key(
     )
 
 
+def _block_rows(spark: SparkSession, row_count: int) -> int:
+    smallest = int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(DEFAULT_MIN_BLOCK_ROWS)))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(smallest, row_count // min(BLOCKS_PER_PARTITION * partitions, MAX_CUTS))
+
+
+def _count_below(values: Column, size: int, limit: Column) -> Column:
+    """How many of ``size`` sorted values lie below ``limit``, by binary search."""
+    steps = F.lit([2**power for power in reversed(range(size.bit_length()))])
+    return F.aggregate(
+        steps,
+        F.lit(0),
+        lambda low, step: F.when(F.get(values, low + step - 1) < limit, low + step).otherwise(low),
+    )
+
+
 def _position(order: Sequence[Column]) -> Column:
     return F.struct(*(column.alias(f"order_{index}") for index, column in enumerate(order)))
 

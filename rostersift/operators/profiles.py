@@ -4,6 +4,8 @@
 never fail a job.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,15 +15,17 @@ from rostersift.operators.keyed import first_per_key
 from rostersift.schemas import CRAWL_URL, PAGE
 
 
-def sightings(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+def sightings(
+    pages: DataFrame, site: Site = DEFAULT_SITE, page_columns: Sequence[str] = PAGE
+) -> DataFrame:
     """One cleaned row each time a valid profile appears on a sound page. Works on streams too."""
     url = F.col("profile.url")
     return (
         pages.where(~F.col("timed_out") & F.col("error").isNull())
-        .select(*PAGE, F.posexplode_outer("profiles").alias("index", "profile"))
+        .select(*page_columns, F.posexplode_outer("profiles").alias("index", "profile"))
         .where(is_profile_url(url, site))
         .select(
-            *PAGE,
+            *page_columns,
             absolute_url(url, site).alias("url"),
             (F.col("index") + 1).alias("card_pos"),
             clean_name(F.col("profile.name")).alias("name"),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rostersift.operators import attempts
+from rostersift.plans.starting_ledger import logged_ledger
 from rostersift.sources.tables import load_tables
 
 
@@ -29,3 +30,9 @@ def failure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 def dry_run_vs_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well dry runs foretell the next live attempt on the same profile."""
     return attempts.dry_run_vs_live(*load_tables(spark, data_dir, "attempts"))
+
+
+def attempt_fates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each attempt reaches the ledger in a cleanup, and why not."""
+    (recorded,) = load_tables(spark, data_dir, "attempts")
+    return attempts.fates(recorded, logged_ledger(spark, data_dir))

@@ -1,6 +1,6 @@
 """The queries on attempts, stated in DuckDB SQL."""
 
-from rostersift.plans.shared_sql import JUDGED_ATTEMPTS, RUN_COUNTERS
+from rostersift.plans.shared_sql import JUDGED_ATTEMPTS, LEDGER, RUN_COUNTERS
 
 ATTEMPT_CLASSIFICATION = f"""WITH {JUDGED_ATTEMPTS}
 SELECT seq, status, CASE WHEN status IS NOT NULL THEN outcome = 'success' END AS success, message
@@ -27,3 +27,15 @@ FROM (SELECT * FROM kept WHERE dry_run) dry
 ASOF LEFT JOIN (SELECT * FROM kept WHERE NOT dry_run) live
     ON live.account_id = dry.account_id AND live.url = dry.url AND live.seq > dry.seq
 GROUP BY ALL"""
+
+ATTEMPT_FATES = f"""WITH {JUDGED_ATTEMPTS}, {LEDGER}
+SELECT judged.seq, run_id, account_id, url,
+       CASE WHEN judged.seq > stop_seq THEN 'after_run_end'
+            WHEN new_status IS NULL THEN 'nothing_to_write'
+            WHEN ledger.seq IS NULL THEN 'not_in_ledger'
+            WHEN ledger.status NOT IN ('pending', 'failed') THEN 'not_outstanding'
+            WHEN EXISTS (SELECT 1 FROM kept WHERE kept.account_id = judged.account_id
+                         AND kept.url = judged.url AND kept.seq < judged.seq
+                         AND kept.new_status <> 'failed') THEN 'finished_by_earlier_attempt'
+            ELSE 'applied' END AS fate
+FROM judged LEFT JOIN ledger USING (account_id, url)"""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rostersift.jobs.extraction import extract_searches
 from rostersift.operators import capture_health, profile_pages, search_pages
+from rostersift.operators.crawls import crawl_stops
 from rostersift.sources.scratch import scratch_path
 from rostersift.sources.tables import load_tables
 
@@ -14,6 +15,12 @@ def search_extraction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_searches(captures, crawls, scratch_path(spark, "profiles"))
 
 
+def saved_crawl_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where and why each crawl that saved HTML ended, to tell which searches must be redone."""
+    captures, requests = load_tables(spark, data_dir, "captures", "crawls")
+    return crawl_stops(search_pages.extract_results(captures), requests)
+
+
 def search_page_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile link, name and location of every result card."""
     return search_pages.cards(*load_tables(spark, data_dir, "captures"))

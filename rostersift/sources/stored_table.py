@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rostersift.operators.keyed import last_per_key, skew_join
 from rostersift.sources.versions import live_versions, new_version
@@ -29,7 +30,7 @@ class StoredTable:
     ):
         self.spark = spark
         self.folder = str(folder)
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema)
         self.key = list(key)
         self.max_increments = max_increments
 
@@ -81,6 +82,9 @@ class StoredTable:
         return unchanged.unionByName(changed.drop("file_path"))
 
     def _write(self, rows: DataFrame, increment: bool) -> DataFrame:
+        declared = {(field.name, field.dataType.simpleString()) for field in self.schema}
+        if missing := declared - set(rows.dtypes):
+            raise ValueError(f"Rows for {self.folder} lack the columns {sorted(missing)}")
         with new_version(self.spark, self.folder, increment) as path:
             rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)

@@ -45,6 +45,11 @@ def test_a_join_back_to_an_aggregate_is_split(spark, rows):
         assert bag(split) == bag(plain)
 
 
+def test_keys_of_different_widths_still_join(spark):
+    narrow = spark.range(3).select(F.col("id").cast("int"))
+    assert skew_join(spark.range(5), narrow, ["id"]).count() == 3
+
+
 def test_the_last_row_of_a_key_is_picked_before_the_shuffle_too(rows):
     plan = final_plan(last_per_key(rows, ["key"], "id"))
     assert plan.index("Exchange") < plan.index("row_number(), 1, Partial")

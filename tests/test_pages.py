@@ -47,6 +47,21 @@ def profiles_of(capture):
     ]
 
 
+def stop_reason(crawl, page_no, capture):
+    if (cap := crawl["max_pages"]) is None:
+        cap = 2 if crawl["dry_run"] else 100
+    if capture is None:
+        return "missing_page"
+    reasons = {
+        "timeout": capture["timed_out"],
+        "error": failed(capture) or plain_html.cards(capture["page"]) is None,
+        "empty": not profiles_of(capture),
+        "cap": page_no >= cap,
+        "last_page": not plain_html.next_pattern(capture["page"]),
+    }
+    return next((reason for reason, applies in reasons.items() if applies), None)
+
+
 def test_the_own_link_of_a_card(spark):
     contents = [
         f'<p><a href="/in/ann?x=1">Ann • 1st</a><p>Boss<p> Oslo,&nbsp;\nNO </p>{MUTUAL}',
@@ -171,19 +186,29 @@ def test_extraction_follows_each_crawl_to_its_end(spark, data_dir, captures):
     expected = []
     for crawl in read_rows(data_dir, "crawls"):
         crawl_id, found = crawl["crawl_id"], {}
-        if (cap := crawl["max_pages"]) is None:
-            cap = 2 if crawl["dry_run"] else 100
         for page_no in count(1):
             capture = captures.get((crawl_id, page_no))
             profiles = profiles_of(capture)
             for url, name, location in profiles:
                 found.setdefault(url, (crawl_id, url, name, location, page_no, len(found) + 1))
-            if not profiles or page_no >= cap or not plain_html.next_pattern(capture["page"]):
+            if stop_reason(crawl, page_no, capture):
                 break
         expected += found.values()
     assert bag(pages.search_extraction_job(spark, data_dir)) == bag(expected)
 
 
+def test_where_and_why_saved_crawls_end(spark, data_dir, captures):
+    saved, expected = {crawl_id for crawl_id, _ in captures}, []
+    for crawl in (row for row in read_rows(data_dir, "crawls") if row["crawl_id"] in saved):
+        for page_no in count(1):
+            if reason := stop_reason(crawl, page_no, captures.get((crawl["crawl_id"], page_no))):
+                pages_read = page_no if reason in ("cap", "last_page") else page_no - 1
+                expected.append((crawl["crawl_id"], reason, pages_read))
+                break
+    stops = pages.saved_crawl_stops(spark, data_dir)
+    assert bag(stops, "crawl_id", "stop_reason", "pages_read") == bag(expected)
+
+
 def test_streamed_extraction_ignores_stops_and_caps(spark, data_dir, captures):
     expected = {}
     for (crawl_id, page_no), capture in sorted(captures.items()):

@@ -55,6 +55,12 @@ def test_a_table_can_be_replaced_from_itself_and_earlier_readers_are_undisturbed
     assert bag(earlier.union(stored.read())) == bag([(0, "old"), (0, "OLD")])
 
 
+def test_rows_of_the_wrong_type_are_refused(spark, stored):
+    with pytest.raises(ValueError, match="value"):
+        stored.add(rows(spark, range(1), 7))
+    assert not stored.exists()
+
+
 def test_a_folder_without_output_is_reported(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         current_version(spark, str(tmp_path / "nothing"))
