@@ -62,6 +62,9 @@ class PageRules:
         Pattern(Selector("div", "data-test-id", equals="feed-container")),
         Pattern(Selector("main", role="main")),
     )
+    # Where the site sends visitors who are not signed in, and what only members can reach.
+    sign_in_paths: tuple[str, ...] = ("/login", "/uas/login")
+    member_paths: tuple[str, ...] = ("/feed", "/search")
 
 
 DEFAULT_RULES = PageRules()

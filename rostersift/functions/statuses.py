@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The status values as they are stored.
 CONNECTED = "connected"
 NOT_CONNECTED = "not_connected"
 UNKNOWN = "unknown"

@@ -1,5 +1,8 @@
 """Whether what was saved can be trusted: sessions, HTTP errors and changes of markup."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,13 +31,14 @@ def signed_in_flags(
     pages = captures.select(*_search_source(), F.col("url").alias("address"), "html").union(
         visits.select(*_source("profile", "visit_id"), or_empty(F.col("final_url")), "html")
     )
+    address = F.col("address")
 
-    def at(path: str) -> Column:
-        return F.col("address").contains(site.domain + path)
+    def at(*paths: str) -> Column:
+        return reduce(or_, (address.contains(site.domain + path) for path in paths), F.lit(False))
 
-    on_profile = at(site.profile_marker) & ~F.col("address").contains("login")
-    by_address = F.when(at("/login") | at("/uas/login"), False).when(
-        at("/feed") | at("/search") | on_profile, True
+    on_profile = at(site.profile_marker) & ~address.contains("login")
+    by_address = F.when(at(*rules.sign_in_paths), False).when(
+        at(*rules.member_paths) | on_profile, True
     )
     # Most addresses settle the question, and their pages need no parsing.
     pages = pages.select(

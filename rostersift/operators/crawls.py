@@ -16,6 +16,7 @@ from rostersift.operators.profiles import once_per_crawl, sightings
 from rostersift.schemas import CRAWL_URL, PAGE
 from rostersift.sources.scratch import materialize
 
+# The page limits of a crawl that names none.
 DEFAULT_PAGE_CAP = 100
 DRY_RUN_PAGE_CAP = 2
 # The most pages of one crawl that a task numbers or sums up.

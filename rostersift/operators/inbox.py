@@ -18,6 +18,7 @@ from rostersift.operators.keyed import skew_join, top_per_key
 from rostersift.operators.ordered import number_rows
 from rostersift.schemas import ACCOUNT, ACCOUNT_URL, CONVERSATION, SENDER, TABLES
 
+# This many messages in one unreplied conversation make a sender a removal candidate.
 MIN_MESSAGES = 3
 TOP_COUNT = 5
 

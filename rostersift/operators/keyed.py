@@ -20,9 +20,9 @@ def skew_join(
     For the left outer, semi and anti joins, ``left`` is the side that may be hot.
     """
     # Hashed as text, so that an int on one side still meets a bigint on the other.
-    own_key = F.hash(F.col(keys[0]).cast("string")).alias("_own_key")
-    joined = left.select("*", own_key).join(right.select("*", own_key), [*keys, "_own_key"], how)
-    return joined.drop("_own_key")
+    own_key = F.expr(f"hash(CAST(`{keys[0]}` AS STRING))")
+    left, right = (side.withColumn("_own_key", own_key) for side in (left, right))
+    return left.join(right, [*keys, "_own_key"], how).drop("_own_key")
 
 
 def top_per_key(

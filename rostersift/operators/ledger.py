@@ -22,6 +22,7 @@ from rostersift.operators.ordered import number_rows
 from rostersift.schemas import ACCOUNT, ACCOUNT_URL
 from rostersift.sources.scratch import materialize
 
+# The most profiles that a dry run visits.
 DRY_RUN_BATCH = 5
 TOTALLED_STATUSES = (SUCCESS, FAILED, NOT_CONNECTED, PENDING)
 

@@ -42,6 +42,7 @@ class CsvList:
         return reader.csv(current_version(spark, folder)).fillna("")
 
 
+# The headings that readers of the two lists expect, then the id that each row belongs to.
 CANDIDATE_LIST = CsvList(
     (
         ("from_name", "string", "from name"),

@@ -6,15 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rostersift.operators.keyed import last_per_key, skew_join
+from rostersift.sources import filesystem
 from rostersift.sources.versions import live_versions, new_version
 
+COMPACTION_SHARE = 0.1
+
 
 class StoredTable:
     """A versioned folder of Parquet files. A table that was never written reads as empty.
 
     With a ``key``, a row replaces the earlier row of the same key, so ``add`` is an upsert that
     writes only the changed rows, and adding the same rows again changes nothing. The increments
-    are folded into a full version once ``max_increments`` of them have piled up.
+    are folded into a full version once there are ``compact_after`` of them and they have grown to
+    a fair share of the table, so small batches never cause a huge table to be rewritten.
 
     Columns beyond the schema are notes on one write, such as what it changed. They stay in that
     write's files and are handed back to the writer, but are no part of the table.
@@ -26,13 +30,13 @@ class StoredTable:
         folder: str,
         schema: str,
         key: Sequence[str] = (),
-        max_increments: int = 32,
+        compact_after: int = 32,
     ):
         self.spark = spark
         self.folder = str(folder)
         self.schema = StructType.fromDDL(schema)
         self.key = list(key)
-        self.max_increments = max_increments
+        self.compact_after = compact_after
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
@@ -54,7 +58,7 @@ class StoredTable:
     def add(self, rows: DataFrame) -> DataFrame:
         """Append the rows, at most one per key, and return them as stored."""
         written = self._write(rows, increment=True)
-        if self.key and len(live_versions(self.spark, self.folder)) > self.max_increments:
+        if self.key and self._is_due_for_compaction():
             self.compact()
         return written
 
@@ -66,6 +70,13 @@ class StoredTable:
         """Rewrite the table as one version without the rows that were overwritten."""
         self.replace(self.read().hint("rebalance"))
 
+    def _is_due_for_compaction(self) -> bool:
+        base, *increments = live_versions(self.spark, self.folder)
+        if len(increments) < self.compact_after:
+            return False
+        added = sum(filesystem.size(self.spark, path) for path in increments)
+        return added >= COMPACTION_SHARE * filesystem.size(self.spark, base)
+
     def _resolve(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         versions = live_versions(self.spark, self.folder)
         reader = self.spark.read.schema(self.schema)

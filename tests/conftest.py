@@ -17,7 +17,8 @@ def spark():
     session = build_session(
         "rostersift tests",
         {
-            "spark.master": "local[*]",
+            # All cores, and a second attempt for every task.
+            "spark.master": "local[*,2]",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.extraJavaOptions": QUICK_JIT,

@@ -24,7 +24,7 @@ def rows(spark, keys, value):
 
 @pytest.fixture
 def stored(spark, tmp_path):
-    return StoredTable(spark, str(tmp_path), "id bigint, value string", ["id"], max_increments=3)
+    return StoredTable(spark, str(tmp_path), "id bigint, value string", ["id"], compact_after=3)
 
 
 def test_the_latest_upsert_wins_before_and_after_compaction(spark, stored):
@@ -39,6 +39,14 @@ def test_the_latest_upsert_wins_before_and_after_compaction(spark, stored):
     assert len(superseded_versions(spark, stored.folder)) == 4
 
 
+def test_small_upserts_do_not_rewrite_a_large_table(spark, stored):
+    stored.replace(rows(spark, range(100_000), "old"))
+    for turn in range(4):
+        stored.add(rows(spark, range(turn + 1), "new"))
+    assert superseded_versions(spark, stored.folder) == []
+    assert bag(stored.matching(spark.range(3, 5))) == bag([(3, "new"), (4, "old")])
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, stored):
     stored.replace(rows(spark, range(1), "old"))
     with pytest.raises(Exception, match="lost halfway"):
