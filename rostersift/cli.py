@@ -98,8 +98,8 @@ def _load(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _queue_reviewed(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Queue the candidate list that a review saved, each row for its own account."""
-    listed = queueing.listings(CANDIDATE_LIST.read(spark, f"{args.review}/candidates"))
+    """Queue a saved candidate list, or an edited copy of it, each row for its own account."""
+    listed = queueing.listings(CANDIDATE_LIST.read(spark, args.list).replace("", None, "url"))
     return ledger.enqueue(ledger.open_ledger(spark, args.ledger), listed).per_account
 
 
@@ -203,7 +203,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("load", _load, "--input", "--ledger")
     sub.add_argument("--account", type=int, help="take any CSV under --input as this account's")
 
-    command("queue-reviewed", _queue_reviewed, "--review", "--ledger")
+    command("queue-reviewed", _queue_reviewed, "--list", "--ledger")
 
     sub = command("batch", _batch, "--ledger")
     sub.add_argument("--runs", metavar="PATH", help="table of run requests, for the two below")

@@ -121,7 +121,6 @@ class Page:
     def __init__(self, html: str):
         self._elements: list[Element] = []
         self._all_text: list[str] = []
-        self._shown_text: list[str] = []
         self._root = self._current = Element("", "", None, 0, 0)
         self._open_tags: list[str] = []
         self._interrupted: dict[str, str] = {}
@@ -134,7 +133,8 @@ class Page:
             if text:
                 if self._interrupted:
                     self._resume_formatting()
-                self._add_text(unescape(text).replace("\n", " "))
+                self._all_text.append(unescape(text).replace("\n", " "))
+        self._shown_text = self._without_hidden()
 
     def select(self, selector: Selector, within: Element | None = None) -> list[Element]:
         """The matching descendants of an element or of the whole page, in document order."""
@@ -233,18 +233,22 @@ class Page:
         self._elements.append(self._current)
         self._open_tags.append(tag)
         if tag in _LINE_BREAKS:
-            self._add_text("\n")
+            self._all_text.append("\n")
 
     def _pop(self) -> None:
         element = self._current
         if self._open_tags.pop() in _LINE_BREAKS:
-            self._add_text("\n")
+            self._all_text.append("\n")
         element.text_to, element.stop = len(self._all_text), len(self._elements)
         self._current = element.parent
 
-    def _add_text(self, text: str) -> None:
-        self._all_text.append(text)
-        self._shown_text.append("" if self._current.hidden else text)
+    def _without_hidden(self) -> list[str]:
+        pieces = self._all_text.copy()
+        for element in self._elements:
+            if element.hidden and not element.parent.hidden:
+                span = slice(element.text_from, element.text_to)
+                pieces[span] = [""] * len(pieces[span])
+        return pieces
 
 
 def _decode_entity(match: re.Match) -> str:

@@ -11,7 +11,6 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from rostersift.sources.scratch import materialize
 
@@ -58,8 +57,9 @@ def hot_key_blocks(
     if not hot_keys:
         return None
 
-    cuts = F.from_json(F.lit(cuts_json), ArrayType(sample.schema["at"].dataType))
-    return F.when(key.isin(hot_keys), _count_below(cuts, cut_count, position))
+    position_type = sample.schema["at"].dataType.simpleString()
+    cuts = F.from_json(F.lit(cuts_json), f"array<{position_type}>")
+    return F.when(key.isin(hot_keys), _count_below(cuts, cut_count, position.cast(position_type)))
 
 
 def without_copies(rows: DataFrame, keys: Sequence[str], block: Column | None) -> DataFrame:
@@ -137,11 +137,15 @@ def _block_rows(spark: SparkSession, row_count: int) -> int:
 def _count_below(values: Column, size: int, limit: Column) -> Column:
     """How many of ``size`` sorted values lie below ``limit``, by binary search."""
     steps = F.lit([2**power for power in reversed(range(size.bit_length()))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda low, step: F.when(F.get(values, low + step - 1) < limit, low + step).otherwise(low),
-    )
+
+    def search(target: Column) -> Column:
+        def advance(low: Column, step: Column) -> Column:
+            return F.when(F.get(values, low + step - 1) < target, low + step).otherwise(low)
+
+        return F.aggregate(steps, F.lit(0), advance)
+
+    # Passed through a one-element array, the limit is computed once and not at every step.
+    return F.transform(F.array(limit), search)[0]
 
 
 def _position(order: Sequence[Column]) -> Column:

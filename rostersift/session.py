@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM only interprets longer methods, which is far slower than not fusing the operators.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One application runs one job, and a class loader per session doubles the time to compile.
+    "spark.sql.artifact.isolation.enabled": "false",
     # No row is ever too late, so stream state only grows. RocksDB keeps it off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -5,13 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostersift.sources.versions import current_version, new_version
+from rostersift.sources.versions import live_versions, new_version
 
 # Spark's defaults would escape with backslashes, trim values and split records at line breaks.
 _DIALECT = {
     "header": True,
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -34,12 +33,13 @@ class CsvList:
             rows.orderBy(*order).select(*headed).write.options(**_DIALECT).csv(path)
         return path
 
-    def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        """The list that was last written to ``folder``."""
-        schema = ", ".join(f"{name} {data_type}" for name, data_type, _ in self.columns)
-        reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True)
+    def read(self, spark: SparkSession, path: str) -> DataFrame:
+        """The list last written to the folder ``path``, or a copy of one edited by hand."""
+        schema = ", ".join(f"`{heading}` {data_type}" for _, data_type, heading in self.columns)
+        reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, enforceSchema=False)
+        rows = reader.csv(live_versions(spark, path) or path)
         # No list holds null text, and Spark reads empty text as null.
-        return reader.csv(current_version(spark, folder)).fillna("")
+        return rows.toDF(*(name for name, _, _ in self.columns)).fillna("")
 
 
 # The headings that readers of the two lists expect, then the id that each row belongs to.

@@ -36,7 +36,7 @@ def test_from_exports_to_a_worked_ledger(spark, tmp_path, run, write):
     write_table(tmp_path / "attempts.parquet", "attempts", [attempt])
 
     assert run("review --input ~/in --output ~/review --owner 1=Me --min-messages 2") == 0
-    assert run("queue-reviewed --review ~/review --ledger ~/ledger") == 0
+    assert run("queue-reviewed --list ~/review/candidates --ledger ~/ledger") == 0
     assert run("load --input ~/more.csv --account 1 --ledger ~/ledger") == 0
     assert run("batch --ledger ~/ledger --profiles 1 --save ~/batch") == 0
     assert run("cleanup --ledger ~/ledger --attempts ~/attempts.parquet") == 0
@@ -48,6 +48,15 @@ def test_from_exports_to_a_worked_ledger(spark, tmp_path, run, write):
     assert bag(ledger, "url", "status") == bag([("a", "success"), ("c", "pending")])
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_list_edited_by_hand_can_be_queued(spark, tmp_path, run, write, line_end):
+    lines = ["from name,from count,URL,account_id", "Ann Lee,3,a,7", "Bo Ray,4,,7", ""]
+    write("pruned.csv", line_end.join(lines))
+    assert run("queue-reviewed --list ~/pruned.csv --ledger ~/ledger") == 0
+    ledger = open_ledger(spark, f"{tmp_path}/ledger").read()
+    assert bag(ledger, "account_id", "url") == bag([(7, "a")])
+
+
 def test_extraction_from_a_folder_of_pages(spark, tmp_path, run, write, capsys):
     for number in (1, 2, 3, 4):
         card = f'<div data-view-name="people-search-result"><a href="/in/p{number}">P</a></div>'
