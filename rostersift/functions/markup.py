@@ -45,7 +45,7 @@ _TOKEN = re.compile(
       | (/?)([a-zA-Z][^\s/>]*+)({_IN_TAG})>                         # a start or end tag
       | !--(?:-?>|.*?(?:--!?>|\Z))                                  # a comment
       | /?[a-zA-Z].*                                                # a tag that the page ends in
-      | [!?/][^>]*+>?                                               # a declaration
+      | (?!/\Z)[!?/][^>]*+>?                                        # a declaration
     )""",
     re.ASCII | re.DOTALL | re.VERBOSE,
 )

@@ -27,8 +27,9 @@ def collapse_space(text: Column) -> Column:
 
 
 def distinct_words(text: Column) -> Column:
-    """The distinct lower-cased words of two or more letters, in any script."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]{2,}"), 0))
+    """The distinct lower-cased words of two or more letters. Any link is the word ``weblink``."""
+    plain = F.regexp_replace(F.lower(text), r"https?://\S+", " weblink ")
+    return F.array_distinct(F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{M}]{2,}"), 0))
 
 
 def or_empty(text: Column) -> Column:

@@ -1,6 +1,7 @@
 """Loading uploaded CSV files into typed tables."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +11,7 @@ from rostersift.operators.contacts import contact_changes
 from rostersift.operators.exports import CONTACTS, KINDS, ExportKind
 from rostersift.operators.keyed import skew_join
 from rostersift.schemas import ACCOUNT, UPLOAD
-from rostersift.sources.scratch import materialize
+from rostersift.sources.scratch import materialize, temporary_copy
 from rostersift.sources.stored_table import StoredTable
 
 # The log names a few refused files; the stored verdicts have them all.
@@ -34,11 +35,11 @@ class ExportStore:
         """
         if kinds is not None:
             files = exports.of_kind(files, *kinds)
-        unseen = _not_in(files, self.verdicts, [*UPLOAD, "kind"])
-        for kind in kinds or KINDS:
-            table = self.tables[kind]
-            table.add(exports.records(_not_in(unseen, table, UPLOAD), kind))
-        _warn_of_refused(self.verdicts.add(exports.validate(unseen)), self.verdicts.folder)
+        with _not_in(files, self.verdicts, [*UPLOAD, "kind"]) as unseen:
+            for kind in kinds or KINDS:
+                with _not_in(unseen, self.tables[kind], UPLOAD) as unloaded:
+                    self.tables[kind].add(exports.records(unloaded, kind))
+            _warn_of_refused(self.verdicts.add(exports.validate(unseen)), self.verdicts.folder)
 
     def records(self, kind: ExportKind) -> DataFrame:
         """The typed records of all loaded files of one kind."""
@@ -81,9 +82,17 @@ def refresh_contacts(files: DataFrame, contacts: DataFrame, output_folder: str)
     return contact_changes(contacts, exported, newest)
 
 
-def _not_in(files: DataFrame, table: StoredTable, key: list[str]) -> DataFrame:
-    stored = table.read().select(key).distinct()
-    return files.join(stored, [files[name].eqNullSafe(stored[name]) for name in key], "left_anti")
+@contextmanager
+def _not_in(files: DataFrame, table: StoredTable, key: list[str]) -> Iterator[DataFrame]:
+    """The files that the table lacks.
+
+    Their ids are stored first. Spark then knows if they are few, and need not shuffle any text.
+    """
+    if not table.exists():
+        yield files
+        return
+    with temporary_copy(table.spark, files.select(key).subtract(table.read().select(key))) as ids:
+        yield files.join(ids, [files[name].eqNullSafe(ids[name]) for name in key], "left_semi")
 
 
 def _warn_of_refused(verdicts: DataFrame, folder: str) -> None:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from rostersift.sources.versions import live_versions, new_version
 
-# Spark's defaults would escape with backslashes, trim values and split records at line breaks.
+# Spark's defaults would escape with backslashes, drop NUL characters and trim values.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -29,8 +30,10 @@ class CsvList:
         several files and are in order when those are read by name.
         """
         headed = [F.col(name).alias(heading) for name, _, heading in self.columns]
+        # The last key lets even a flood of equal rows spread over several parts.
+        ordered = rows.withColumn("came_from", F.spark_partition_id()).orderBy(*order, "came_from")
         with new_version(rows.sparkSession, folder) as path:
-            rows.orderBy(*order).select(*headed).write.options(**_DIALECT).csv(path)
+            ordered.select(*headed).write.options(**_DIALECT).csv(path)
         return path
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:

@@ -61,6 +61,11 @@ def test_loose_names_ignore_case_spacing_and_composition_but_not_accents(spark):
     assert_maps(spark, text.loose_name, expected)
 
 
+def test_words_are_distinct_and_links_count_as_one(spark):
+    expected = {"Café, café: a 2nd https://x.test/a?b": ["café", "nd", "weblink"], "": []}
+    assert_maps(spark, text.distinct_words, expected)
+
+
 def test_a_phrase_is_matched_literally_across_spaces_but_not_lines(spark):
     expected = {"an A.\\E \t(É here": True, "ax\\E (é": False, "a.\\E\n(é": False}
     assert_maps(spark, lambda value: html.shows_phrase(value, "a.\\E (é"), expected)

@@ -42,6 +42,7 @@ def texts(html, tag):
         ('<p title="a>b" x=y/>c', "p", ["c"]),
         ('<p>a<a href="/in/cut>b', "p", ["a"]),
         ("<p>a<!-- cut", "p", ["a"]),
+        ("<p>a</", "p", ["a</"]),
         ("<p>a<script>cut", "p", ["a"]),
         ("<p>a<b hidden>b<i>c</i></b>d", "p", ["ad"]),
         ('<p>a<b aria-hidden="true" class="hidden">b</b>', "p", ["ab"]),

@@ -15,7 +15,7 @@ from rostersift.sources.scratch import (
 )
 from rostersift.sources.stored_table import StoredTable
 from rostersift.sources.versions import current_version, live_versions, superseded_versions
-from tests.support.frames import bag
+from tests.support.frames import bag, settings
 
 
 def rows(spark, keys, value):
@@ -75,7 +75,7 @@ def test_a_folder_without_output_is_reported(spark, tmp_path):
 
 
 def test_every_short_text_survives_a_csv_list(spark, tmp_path):
-    alphabet = ['"', ",", "\n", "\r", " ", "\\", "#", "\t", "\ufeff", "🌱"]
+    alphabet = ['"', ",", "\n", "\r", " ", "\\", "#", "\t", "\0", "\ufeff", "🌱"]
     texts = [
         "".join(chars) for size in range(4) for chars in itertools.product(alphabet, repeat=size)
     ]
@@ -87,6 +87,15 @@ def test_every_short_text_survives_a_csv_list(spark, tmp_path):
     assert bag(CANDIDATE_LIST.read(spark, str(tmp_path))) == bag(written)
 
 
+def test_equal_rows_of_a_list_are_written_by_several_tasks(spark, tmp_path):
+    row = {"from_name": "Ann Lee", "from_count": 3, "url": "a", "account_id": 1}
+    copies = spark.range(80, numPartitions=8).withColumns({k: F.lit(v) for k, v in row.items()})
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        path = CANDIDATE_LIST.write(copies, str(tmp_path), list(row))
+    assert len(list(Path(path).glob("*.csv"))) > 4
+    assert CANDIDATE_LIST.read(spark, str(tmp_path)).count() == 80
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
