@@ -3,15 +3,16 @@
 An input path that ends in ``.parquet`` is read as a table, any other as raw CSV or HTML files.
 """
 
-import argparse
 import logging
-from argparse import Namespace
-from collections.abc import Sequence
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rostersift.functions.statuses import RECOGNIZED
 from rostersift.functions.urls import DEFAULT_SITE, Site
 from rostersift.jobs import cleanup, extraction, ingest, ledger, review
 from rostersift.jobs.reports import log, save_report
@@ -20,8 +21,10 @@ from rostersift.operators.ledger import totals
 from rostersift.plans.catalog import named_queries
 from rostersift.session import build_session
 from rostersift.sources.csv_lists import CANDIDATE_LIST
-from rostersift.sources.folders import read_saved_pages, read_uploads
+from rostersift.sources.folders import read_saved_pages, read_uploads, stream_uploads
 from rostersift.sources.tables import load_tables, read_table
+from rostersift.sources.versions import superseded_versions
+from rostersift.streaming.exports import ingest_uploads
 
 SHOWN_ROWS = 20
 
@@ -63,7 +66,10 @@ def _candidates(spark: SparkSession, args: Namespace) -> DataFrame:
 def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load new uploads into typed tables, and set bad files aside."""
     store = ingest.ExportStore(spark, args.store)
-    store.load(_uploads(spark, args.input))
+    if args.checkpoint:
+        ingest_uploads(stream_uploads(spark, args.input), store, args.checkpoint).awaitTermination()
+    else:
+        store.load(_uploads(spark, args.input))
     return exports.load_totals(store.verdicts.read())
 
 
@@ -131,6 +137,21 @@ def _status(spark: SparkSession, args: Namespace) -> DataFrame:
     return totals(rows) if args.url is None else rows.where(F.col("url") == args.url)
 
 
+def _set_status(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Set the status of one URL by hand, for instance to keep a queued contact."""
+    update = spark.createDataFrame(
+        [(args.account, args.url, args.status, args.message)],
+        "account_id bigint, url string, status string, message string",
+    )
+    return ledger.set_statuses(ledger.open_ledger(spark, args.ledger), update)
+
+
+def _superseded(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the old versions of an output, which a retention policy may expire."""
+    paths = superseded_versions(spark, args.folder)
+    return spark.createDataFrame([(path,) for path in paths], "path string")
+
+
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one of the named queries on a folder of tables."""
     return named_queries()[args.name](spark, args.data)
@@ -158,29 +179,40 @@ def _owners(spark: SparkSession, args: Namespace) -> DataFrame:
 def _pair(text: str) -> tuple[str, str]:
     key, separator, value = text.partition("=")
     if not separator:
-        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got {text!r}")
+        raise ArgumentTypeError(f"expected KEY=VALUE, got {text!r}")
     return key, value
 
 
 def _positive(text: str) -> int:
     if int(text) < 1:
-        raise argparse.ArgumentTypeError("must be at least 1")
+        raise ArgumentTypeError("must be at least 1")
     return int(text)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="rostersift", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="rostersift", description=__doc__)
+    command = partial(_add_command, parser.add_subparsers(dest="command", required=True))
+    _add_input_commands(command)
+    _add_ledger_commands(command)
+    names = sorted(named_queries())
+    streams = [name for name in names if name.startswith("stream_")]
+    command("query", _query, "--data").add_argument("name", choices=names)
+    command("follow", _follow, "--data", "--store").add_argument("name", choices=streams)
+    command("superseded", _superseded, "--folder")
+    return parser
+
+
+def _add_command(commands, name: str, run: Callable, *paths: str) -> ArgumentParser:
+    sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+    sub.set_defaults(run=run)
+    for path in paths:
+        sub.add_argument(path, required=True, metavar="PATH")
+    sub.add_argument("--save", metavar="PATH", help="also store the whole result as Parquet")
+    sub.add_argument("--conf", type=_pair, action="append", default=[], help="Spark KEY=VALUE")
+    return sub
 
-    def command(name: str, run, *paths: str) -> argparse.ArgumentParser:
-        sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        sub.set_defaults(run=run)
-        for path in paths:
-            sub.add_argument(path, required=True, metavar="PATH")
-        sub.add_argument("--save", metavar="PATH", help="also store the whole result as Parquet")
-        sub.add_argument("--conf", type=_pair, action="append", default=[], help="Spark KEY=VALUE")
-        return sub
 
+def _add_input_commands(command: Callable[..., ArgumentParser]) -> None:
     for sub in (
         command("review", _review, "--input", "--output"),
         command("candidates", _candidates, "--data", "--output"),
@@ -190,7 +222,8 @@ def _parser() -> argparse.ArgumentParser:
         owners.add_argument("--accounts", metavar="PATH", help="table of owner names")
         sub.add_argument("--min-messages", type=_positive, default=inbox.MIN_MESSAGES)
 
-    command("ingest", _ingest, "--input", "--store")
+    sub = command("ingest", _ingest, "--input", "--store")
+    sub.add_argument("--checkpoint", metavar="PATH", help="stream a folder: open only new files")
 
     sub = command("extract", _extract, "--input", "--output")
     sub.add_argument("--crawls", metavar="PATH", help="table of crawl requests")
@@ -198,6 +231,10 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--max-pages", type=int, help="page cap for every crawl")
     sub.add_argument("--origin", default=DEFAULT_SITE.origin, help="put before relative links")
 
+    command("check", _check, "--visits").add_argument("--url", help="only this profile")
+
+
+def _add_ledger_commands(command: Callable[..., ArgumentParser]) -> None:
     command("import-log", _import_log, "--status-log", "--ledger")
 
     sub = command("load", _load, "--input", "--ledger")
@@ -206,18 +243,17 @@ def _parser() -> argparse.ArgumentParser:
     command("queue-reviewed", _queue_reviewed, "--list", "--ledger")
 
     sub = command("batch", _batch, "--ledger")
-    sub.add_argument("--runs", metavar="PATH", help="table of run requests, for the two below")
+    sub.add_argument("--runs", metavar="PATH", help="table of requests, in place of the next two")
     sub.add_argument("--dry-run", action="store_true", help="at most five URLs per account")
     sub.add_argument("--profiles", type=_positive, help="at most this many URLs per account")
 
     sub = command("cleanup", _cleanup, "--ledger", "--attempts")
     sub.add_argument("--reports", metavar="PATH", help="default: reports in the ledger's folder")
 
-    command("check", _check, "--visits").add_argument("--url", help="only this profile")
     command("status", _status, "--ledger").add_argument("--url", help="only this profile")
 
-    names = sorted(named_queries())
-    streams = [name for name in names if name.startswith("stream_")]
-    command("query", _query, "--data").add_argument("name", choices=names)
-    command("follow", _follow, "--data", "--store").add_argument("name", choices=streams)
-    return parser
+    sub = command("set-status", _set_status, "--ledger")
+    sub.add_argument("--account", type=int, required=True)
+    sub.add_argument("--url", required=True)
+    sub.add_argument("--status", choices=RECOGNIZED, required=True)
+    sub.add_argument("--message")

@@ -59,11 +59,6 @@ MESSAGES = {
 LEDGER_WRITES = {SUCCESS: SUCCESS, SKIPPED: NOT_CONNECTED, FAILED: FAILED, TIMEOUT: FAILED}
 
 
-def case_name() -> Column:
-    """The name of the case that applies."""
-    return _decide(lambda case: case.name)
-
-
 def connection_status() -> Column:
     """Whether the person was connected before the attempt; null if it never got that far."""
     return _decide(lambda case: case.status)

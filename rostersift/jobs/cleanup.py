@@ -62,7 +62,7 @@ def apply_attempts(ledger: StoredTable, attempts: DataFrame) -> DataFrame:
     """Record the results of the attempts on outstanding rows, and return the rewritten rows.
 
     They are stored in one commit, and each remembers the last attempt applied to it. So a restart
-    loses no write and applies none twice, whether or not more attempts have come in since.
+    loses no write and applies none twice, and a later run takes up only each row's newer attempts.
     """
     return ledger.add(work_through(ledger.read(), ledger_writes(until_run_ends(attempts))))
 

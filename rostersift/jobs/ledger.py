@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rostersift.functions.urls import DEFAULT_SITE, Site
 from rostersift.jobs.ingest import check_files
@@ -11,7 +12,7 @@ from rostersift.operators import exports, queueing
 from rostersift.operators.candidates import candidate_urls
 from rostersift.operators.crawls import found_urls
 from rostersift.operators.inbox import MIN_MESSAGES
-from rostersift.operators.ledger import LEDGER_SCHEMA, merge_log, overrule
+from rostersift.operators.ledger import LEDGER_SCHEMA, from_log, merge_log, overrule
 from rostersift.schemas import ACCOUNT_URL, UPLOAD
 from rostersift.sources.scratch import materialize
 from rostersift.sources.stored_table import StoredTable
@@ -37,6 +38,8 @@ def import_log(ledger: StoredTable, status_log: DataFrame) -> DataFrame:
 
     The new ledger holds no overwritten writes, and the old one stays readable until it is done.
     """
+    if not ledger.exists():
+        return ledger.replace(from_log(status_log).withColumn("change", F.lit("inserted")))
     return ledger.replace(merge_log(ledger.read(), status_log))
 
 

@@ -56,8 +56,9 @@ def crawl_stops(pages: DataFrame, crawls: DataFrame, site: Site = DEFAULT_SITE)
 
 def pages_read(pages: DataFrame, crawls: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """The pages up to the end of their crawl, each with the columns of that crawl."""
-    with_end = skew_join(pages, _with_ends(pages, crawls, site), _CRAWL)
-    return with_end.where(F.col("page_no").between(1, F.col("pages_read")))
+    # As an outer join this cannot broadcast the pages, which are far larger than their files.
+    with_end = skew_join(pages, _with_ends(pages, crawls, site), _CRAWL, "left")
+    return with_end.where(F.col("page_no").between(1, F.zeroifnull("pages_read")))
 
 
 def crawl_profiles(pages: DataFrame, crawls: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:

@@ -29,9 +29,7 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
     return along_key(rows, keys, order, block, totals={"ordinal": F.lit(1)})
 
 
-def hot_key_blocks(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column]
-) -> Column | None:
+def hot_key_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> Column | None:
     """A column that cuts the hot keys of ``rows`` into even blocks, or None if no key is hot.
 
     This counts and samples ``rows``, so pass a plain scan; the column also fits any rows derived

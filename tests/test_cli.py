@@ -71,6 +71,24 @@ def test_extraction_from_a_folder_of_pages(spark, tmp_path, run, write, capsys):
     assert urls == [f"https://x.test/in/p{number}" for number in (1, 2, 3)]
 
 
+def test_an_imported_status_can_be_overruled_and_old_versions_listed(spark, tmp_path, run):
+    write_table(tmp_path / "log.parquet", "status_log", [{"url": "a", "status": "pending"}])
+    assert run("import-log --status-log ~/log.parquet --ledger ~/ledger") == 0
+    assert run("set-status --ledger ~/ledger --account 1 --url a --status connected") == 0
+    assert run("import-log --status-log ~/log.parquet --ledger ~/ledger") == 0
+    assert run("superseded --folder ~/ledger --save ~/out") == 0
+    assert bag(open_ledger(spark, f"{tmp_path}/ledger").read(), "status") == bag([("connected",)])
+    assert saved(spark, tmp_path / "out").count() == 2
+
+
+def test_a_file_is_ingested_once_by_batch_and_stream_alike(spark, tmp_path, run, write):
+    write("in/7/url_list/3.csv", "URL\na\nb\n")
+    assert run("ingest --input ~/in --store ~/store") == 0
+    write("in/7/url_list/4.csv", "URL\nc\n")
+    assert run("ingest --input ~/in --store ~/store --checkpoint ~/seen --save ~/out") == 0
+    assert bag(saved(spark, tmp_path / "out")) == bag([(7, "url_list", 2, 0, 3, 4)])
+
+
 def test_a_check_can_be_limited_to_one_url(spark, tmp_path, run):
     visits = [{"url": url, "html": "<button>Connect</button>"} for url in "ab"]
     write_table(tmp_path / "visits.parquet", "profile_pages", visits)

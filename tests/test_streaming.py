@@ -11,12 +11,11 @@ import pytest
 from rostersift.jobs.extraction import open_profiles
 from rostersift.jobs.ingest import ExportStore
 from rostersift.jobs.ledger import open_ledger
-from rostersift.operators.exports import KINDS, load_totals
+from rostersift.operators.exports import KINDS
 from rostersift.operators.profiles import once_per_page
 from rostersift.operators.search_pages import extract_results
 from rostersift.plans import streams
 from rostersift.plans.starting_ledger import stored_ledger
-from rostersift.sources.folders import stream_uploads
 from rostersift.sources.tables import load_tables, stream_table
 from rostersift.streaming import exports, ledger, profiles
 from rostersift.streaming.candidates import LiveCandidates
@@ -77,14 +76,6 @@ def test_export_ingest(spark, odd_dir, tmp_path, feed):
     assert bag(store.verdicts.read(), "file_id", "verdict") == bag(verdicts)
 
 
-def test_uploads_can_arrive_in_a_folder(spark, tmp_path):
-    (tmp_path / "in/7/url_list").mkdir(parents=True)
-    (tmp_path / "in/7/url_list/3.csv").write_text("URL\na\nb\n")
-    store, files = ExportStore(spark, f"{tmp_path}/out"), stream_uploads(spark, f"{tmp_path}/in")
-    exports.ingest_uploads(files, store, f"{tmp_path}/checkpoint").awaitTermination()
-    assert bag(load_totals(store.verdicts.read())) == bag([(7, "url_list", 1, 0, 2, 3)])
-
-
 def test_ledger(spark, odd_dir, feed):
     stored = stored_ledger(spark, odd_dir)
     feed("attempts", lambda attempts, at: ledger.record_attempts(attempts, stored, at))
