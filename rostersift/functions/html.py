@@ -63,7 +63,7 @@ def page_outline(
         return pa.array([describe(text.as_py()) for text in pages], arrow_type)
 
     # Keeps the optimizer from copying the parse into the filters that follow it.
-    return outline.asNondeterministic()(html)
+    return outline.asNondeterministic()(F.make_valid_utf8(html))
 
 
 def rendered_text(text: Column) -> Column:

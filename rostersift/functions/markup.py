@@ -51,6 +51,8 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(?:#\w+;?|([a-zA-Z0-9]++(?:;|(?!=))))", re.ASCII)
+# Eight digits are already beyond Unicode, and Python refuses to convert thousands of them.
+_CHARACTER_NUMBER = re.compile(r"&#0*(\d{1,8})\d*", re.ASCII)
 _DISPLAY = re.compile(r"(?:^|;)\s*display\s*:\s*([\w-]+)")
 
 
@@ -124,7 +126,7 @@ class Page:
         self._root = self._current = Element("", "", None, 0, 0)
         self._open_tags: list[str] = []
         self._interrupted: dict[str, str] = {}
-        tokens = iter(_TOKEN.split(html)[1:])
+        tokens = iter(_TOKEN.split(_CHARACTER_NUMBER.sub(r"&#\1", html))[1:])
         for _, is_end, tag, markup, text in zip(*[tokens] * 5):
             if is_end:
                 self._end_tag(tag.lower())

@@ -52,7 +52,7 @@ def loose_name(name: Column) -> Column:
         return pa.array(folded, pa.string())
 
     # Keeps the optimizer from running the UDF a second time for the null check of a join.
-    return collapse_space(fold.asNondeterministic()(name))
+    return collapse_space(fold.asNondeterministic()(F.make_valid_utf8(name)))
 
 
 def without_badge(text: Column) -> Column:

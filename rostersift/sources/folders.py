@@ -8,7 +8,7 @@ from rostersift.sources import filesystem
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _UPLOAD_PATH = r"/([^/]+)/([^/]+)/([^/]+)\.csv$"
-_PAGE_PATH = r"/(\d+)/(\d+)\.html$"
+_PAGE_PATH = r"/(\d{1,18})/(\d{1,9})\.html$"
 
 
 def read_uploads(

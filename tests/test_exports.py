@@ -3,6 +3,7 @@
 import itertools
 import os
 from collections import Counter, defaultdict
+from datetime import date
 
 import pytest
 
@@ -56,6 +57,18 @@ def test_a_huge_field_and_a_huge_file_are_read_whole(spark):
     assert dict(urls.groupBy("url").count().collect()) == {value: 1, "/in/a": 100_000}
 
 
+def test_hostile_files_stop_no_other(spark, tmp_path):
+    ancient = CONTACT_HEAD.replace("URL", "URL,Connected On") + "A,B,a,05 Mar 1021\n"
+    hostile = [CONTACT_HEAD + piece * 500_001 for piece in (",", '"', "\r\n", "\0")]
+    files = [{"kind": "contacts", "content": content} for content in (ancient, *hostile)]
+    store = ExportStore(spark, str(tmp_path))
+    store.load(table(spark, "export_files", *files), [exports.CONTACTS])
+    assert bag(store.refused(), "file_id", "verdict") == bag([(2, "malformed"), (3, "malformed")])
+    assert bag(store.records(exports.CONTACTS), "file_id", "connected_on") == bag(
+        [(1, date(1021, 3, 5)), (5, None)]
+    )
+
+
 def test_null_markers_can_be_turned_off(spark):
     files = table(spark, "export_files", {"kind": "contacts", "content": f"{CONTACT_HEAD}Li,NA,\n"})
     names = ["first_name", "last_name", "url"]

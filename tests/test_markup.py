@@ -72,6 +72,10 @@ def test_attributes(markup, href):
     assert link.get("href") == href
 
 
+def test_a_character_number_of_any_length_is_decoded():
+    assert texts(f"<p>&#{'0' * 5000}65;&#{'9' * 5000};&#0;", "p") == ["A\ufffd\ufffd"]
+
+
 TAGS = "a b p div li ul td tr table button span br h1 script main".split()
 PIECES = [f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")] + list("x<>\"'=&") + ["<!--"]
 

@@ -5,6 +5,7 @@ from dataclasses import replace
 from itertools import count
 
 import pytest
+from pyspark.sql import functions as F
 
 from rostersift.functions.markup import Selector
 from rostersift.functions.page_rules import DEFAULT_RULES, Pattern
@@ -81,6 +82,12 @@ def test_the_own_link_of_a_card(spark):
     )
 
 
+def test_bytes_that_are_no_text_do_not_fail_a_page(spark):
+    corrupted = f'<main>{CARD}<a href="/in/a">A'.encode() + b"\xff"
+    captures = table(spark, "captures", {}).withColumn("html", F.lit(corrupted).cast("string"))
+    assert bag(search_pages.cards(captures), "name") == bag([("A\ufffd",)])
+
+
 def test_card_rules_and_site_are_parameters(spark):
     rules = replace(
         DEFAULT_RULES, card=Selector("li", "class", word="hit"), excluded_phrase="knows"

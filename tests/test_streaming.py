@@ -110,6 +110,24 @@ def test_removal_candidates(spark, odd_dir, tmp_path, feed):
     assert_same(candidates.read(), streams.stream_removal_candidates(spark, odd_dir))
 
 
+def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
+    progress, folder = RunProgress(spark, f"{tmp_path}/out"), tmp_path / "in/attempts.parquet"
+    folder.mkdir(parents=True)
+    attempts = stream_table(spark, f"{tmp_path}/in", "attempts")
+    query = progress.follow(attempts, f"{tmp_path}/checkpoint", every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        write_table(tmp_path / "arriving.parquet", "attempts", [{}, {}])
+        (tmp_path / "arriving.parquet").rename(folder / "1.parquet")
+        # The first wait may be ended by a look at the folder that began before the file arrived.
+        query.processAllAvailable()
+        query.processAllAvailable()
+        assert query.isActive
+        assert bag(progress.read(), "failed") == bag([(2,)])
+    finally:
+        query.stop()
+
+
 def test_a_late_reply_withdraws_a_candidate_for_good(spark, tmp_path):
     candidates = LiveCandidates(spark, f"{tmp_path}/out")
     contacts = table(spark, "contacts", {"first_name": "Ann", "last_name": "Lee", "url": "a"})
