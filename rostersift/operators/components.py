@@ -1,101 +1,60 @@
-"""Connected components of the graphs of many accounts at once."""
+"""Connected components of graphs that no single task could hold."""
 
-import itertools
-from collections.abc import Iterator
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostersift.operators.keyed import skew_join
-from rostersift.sources.scratch import materialize
+from rostersift.sources.scratch import materialize, scratch_scope
 
-MAX_TASK_EDGES = 200_000
-_NODE = ["account_id", "node"]
 
+def connected_components(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Label the nodes of ``edges`` (``keys``, node, neighbour) with the smallest node they reach.
 
-def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
-    """Label each node of ``edges`` (account_id, node, neighbour) with a node of its component.
+    Each value of ``keys`` is a graph of its own. The graph is contracted pass by pass: every node
+    hooks onto its smallest neighbour, and the trees that this makes become the nodes of the next
+    pass. Two passes at least halve the nodes, and no step gathers the edges of a node or graph.
 
-    The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, 2020): every node
-    merges into the neighbour with the lowest hash. Each pass takes a constant share of the nodes
-    away, so even a long chain needs a logarithmic number of passes. As soon as no account has more
-    than ``max_task_edges`` edges left, tasks finish the accounts with union-find.
-
-    ``edges`` is read several times. Returns account_id, node and component.
+    Returns ``keys``, node and component. The smallest node of a component has no row.
     """
-    merges = []
-    while not _fits_tasks(edges, max_task_edges):
-        merged_into = materialize(_lowest_neighbours(edges, seed=len(merges)), "merged-nodes")
-        edges = materialize(_merge_nodes(edges, merged_into), "merged-edges")
-        merges.append(merged_into)
-
-    labels = _finish_in_tasks(edges)
-    for merged_into in reversed(merges):
-        of_target = labels.withColumnRenamed("node", "target")
-        labels = skew_join(merged_into, of_target, ["account_id", "target"], "left").select(
-            *_NODE, F.coalesce("component", "target").alias("component")
-        )
-    return labels
-
-
-def _fits_tasks(edges: DataFrame, max_task_edges: int) -> bool:
-    return edges.groupBy("account_id").count().where(F.col("count") > max_task_edges).isEmpty()
-
-
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node the ``target`` with the lowest hash among itself and its neighbours."""
+    with scratch_scope(edges.sparkSession) as keep:
+        edges = materialize(_pointing_down(edges, keys), "edges")
+        labels = roots = _tree_roots(edges, keys)
+        while True:
+            merged = _follow(_follow(edges, "node", roots, keys), "neighbour", roots, keys)
+            edges = materialize(_pointing_down(merged, keys), "edges")
+            if edges.isEmpty():
+                return keep(labels, "components")
+            roots = _tree_roots(edges, keys)
+            labels = _follow(labels, "component", roots, keys).drop("moved").unionByName(roots)
+
+
+def _pointing_down(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each edge from its larger to its smaller end, without loops."""
+    return edges.where(F.col("node") != F.col("neighbour")).select(
+        *keys,
+        F.greatest("node", "neighbour").alias("node"),
+        F.least("node", "neighbour").alias("neighbour"),
+    )
 
-    def rank(node: str):
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("target"))
 
-    ends = edges.select(
-        "account_id",
-        F.explode(F.array("node", "neighbour")).alias("node"),
-        F.least(rank("node"), rank("neighbour")).alias("lower_end"),
-    )
-    return ends.groupBy(_NODE).agg(F.min("lower_end")["target"].alias("target"))
+def _tree_roots(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Where the path along smallest neighbours ends. Each join doubles the distance covered."""
+    parents = edges.groupBy(*keys, "node").agg(F.min("neighbour").alias("component"))
+    parents = materialize(parents, "parents")
+    while True:
+        jumped = materialize(_follow(parents, "component", parents, keys), "parents")
+        parents = jumped.select(*keys, "node", "component")
+        if jumped.where("moved").isEmpty():
+            return parents
 
 
-def _merge_nodes(edges: DataFrame, merged_into: DataFrame) -> DataFrame:
-    """The edges between the targets, without loops and repeats."""
-    for end in ("node", "neighbour"):
-        edges = skew_join(edges, merged_into.withColumnRenamed("node", end), ["account_id", end])
-        edges = edges.drop(end).withColumnRenamed("target", end)
+def _follow(rows: DataFrame, column: str, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Replace the nodes in ``column`` by their parents. ``moved`` tells which of them had one."""
+    parents = parents.select(*keys, F.col("node").alias(column), F.col("component").alias("parent"))
     return (
-        edges.where(F.col("node") != F.col("neighbour"))
-        .select(
-            "account_id",
-            F.greatest("node", "neighbour").alias("node"),
-            F.least("node", "neighbour").alias("neighbour"),
-        )
-        .distinct()
+        skew_join(rows, parents, [*keys, column], "left")
+        .withColumns({column: F.coalesce("parent", column), "moved": F.isnotnull("parent")})
+        .drop("parent")
     )
-
-
-def _finish_in_tasks(edges: DataFrame) -> DataFrame:
-    """Union-find over each account's edges, with one account in memory at a time."""
-
-    def label_account(account_id, account_edges) -> Iterator[tuple]:
-        parents = {}
-
-        def root(node):
-            while (parent := parents.setdefault(node, node)) != node:
-                parents[node] = node = parents[parent]
-            return node
-
-        for _, node, neighbour in account_edges:
-            parents[root(node)] = root(neighbour)
-        return ((account_id, node, root(node)) for node in parents)
-
-    def label_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        accounts = itertools.groupby(rows, key=lambda row: row[0])
-        labels = itertools.chain.from_iterable(itertools.starmap(label_account, accounts))
-        while chunk := list(itertools.islice(labels, 10_000)):
-            yield pa.record_batch(list(zip(*chunk)), names=["account_id", "node", "component"])
-
-    edges = edges.select(*_NODE, "neighbour")
-    schema = edges.withColumnRenamed("neighbour", "component").schema
-    by_account = edges.repartition("account_id").sortWithinPartitions("account_id")
-    return by_account.mapInArrow(label_partition, schema)

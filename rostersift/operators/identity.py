@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostersift.functions.urls import DEFAULT_SITE, Site, absolute_url, is_profile_url
-from rostersift.operators.components import MAX_TASK_EDGES, connected_components
+from rostersift.operators.components import connected_components
 from rostersift.operators.contacts import named_urls
 from rostersift.operators.keyed import skew_join
 from rostersift.schemas import ACCOUNT_URL, SENDER
@@ -12,10 +12,7 @@ from rostersift.sources.scratch import materialize
 
 
 def identity_groups(
-    messages: DataFrame,
-    contacts: DataFrame,
-    site: Site = DEFAULT_SITE,
-    max_task_edges: int = MAX_TASK_EDGES,
+    messages: DataFrame, contacts: DataFrame, site: Site = DEFAULT_SITE
 ) -> DataFrame:
     """Group each account's URLs that any chain of shared names links, for review as one person.
 
@@ -39,28 +36,25 @@ def identity_groups(
         .where(link != F.col("anchor"))
         .select("account_id", link.alias("node"), F.col("anchor").alias("neighbour"))
     )
-    edges = materialize(edges.distinct(), "name-edges")
-    components = connected_components(edges, max_task_edges).withColumnRenamed("node", "url")
+    components = connected_components(edges, ["account_id"]).withColumnRenamed("node", "url")
 
     # Each name is counted at its anchor.
+    anchors = names.select("account_id", F.col("anchor").alias("url"), F.lit(1).alias("names"))
     members = (
-        names.select("account_id", F.col("anchor").alias("url"), F.lit(1).alias("names"))
-        .union(edges.select("account_id", "node", F.lit(0)))
+        anchors.unionByName(components, allowMissingColumns=True)
         .groupBy(ACCOUNT_URL)
-        .agg(F.sum("names").alias("names"))
-        .join(components, ACCOUNT_URL, "left")
+        .agg(
+            F.count("names").alias("names"),
+            F.coalesce(F.min("component"), link).alias("group_url"),
+        )
     )
     return _describe_groups(materialize(members, "group-members"))
 
 
 def _describe_groups(members: DataFrame) -> DataFrame:
-    """Most URLs are in no component. They are groups of one, and need no further shuffle."""
-    group, is_linked = ["account_id", "component"], F.col("component").isNotNull()
-    linked = members.where(is_linked)
-    groups = linked.groupBy(group).agg(
-        F.min("url").alias("group_url"),
-        F.count("*").alias("url_count"),
-        F.sum("names").alias("name_count"),
+    group = ["account_id", "group_url"]
+    groups = members.groupBy(group).agg(
+        F.count("*").alias("url_count"), F.sum("names").alias("name_count")
     )
-    alone = members.where(~is_linked).select(*ACCOUNT_URL, "url", F.lit(1), "names")
-    return skew_join(linked, groups, group).drop("component", "names").union(alone)
+    described = skew_join(members, groups, group)
+    return described.select(*ACCOUNT_URL, "group_url", "url_count", "name_count")

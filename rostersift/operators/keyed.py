@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS_SETTING = "spark.rostersift.maxBroadcastRows"
+DEFAULT_MAX_BROADCAST_ROWS = 500_000
+
 
 def skew_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -25,6 +28,16 @@ def skew_join(
     return left.join(right, [*keys, "_own_key"], how).drop("_own_key")
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Mark stored rows of a few fixed-width columns for broadcast if they are counted to be few.
+
+    Adaptive execution makes the same choice, but only after it has shuffled the other side, which
+    is wasteful when that side holds whole texts. With more rows the join shuffles as usual.
+    """
+    limit = rows.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, str(DEFAULT_MAX_BROADCAST_ROWS))
+    return F.broadcast(rows) if rows.count() <= int(limit) else rows
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:

@@ -13,7 +13,8 @@ def leaves_cores_idle(rows: DataFrame) -> bool:
     if rows.isStreaming:
         return False
     size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return TRIVIAL_BYTES < size < _cores(rows) * SPLIT_BYTES
+    cores = _cores(rows)
+    return TRIVIAL_BYTES < size < cores * SPLIT_BYTES and len(rows.inputFiles()) < cores
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:

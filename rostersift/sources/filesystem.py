@@ -1,6 +1,7 @@
 """The few file operations that DataFrames lack, on whatever file system Spark can reach."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -27,8 +28,20 @@ def size(spark: SparkSession, path: str) -> int:
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file and its parent folders. Fails if the file is there already."""
+    write_bytes(spark, path, b"")
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file and its parent folders. Fails if the file is there already."""
+    filesystem, location = _resolve(spark, path)
+    with closing(filesystem.create(location, False)) as stream:
+        stream.write(content)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI that Spark takes a path to mean."""
     filesystem, location = _resolve(spark, path)
-    filesystem.create(location, False).close()
+    return filesystem.makeQualified(location).toUri().toASCIIString()
 
 
 class TemporaryFolder:

@@ -1,10 +1,12 @@
 """Intermediate results in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import functools
+import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,26 +14,57 @@ from rostersift.sources.filesystem import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scope_folder", default=None)
+_application_folder = functools.lru_cache(maxsize=8)(TemporaryFolder)
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that every executor can reach. It lasts as long as the application."""
-    return f"{_application_folder(spark, _shared_folder(spark)).path}/{label}-{uuid.uuid4().hex}"
+    return _unused_path(_application_folder(spark, _shared_folder(spark)), label)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute the rows once, for several readers. The copy outlives the loss of any executor."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    """Compute the rows once, for several readers. The copy outlives the loss of any executor.
+
+    It lasts until the enclosing ``scratch_scope`` ends, or else as long as the application.
+    """
+    return _copy(rows.sparkSession, _current_folder(rows.sparkSession), rows, label)
 
 
 @contextmanager
-def temporary_copy(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, but read through ``spark`` and kept only until the block ends."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Delete whatever is materialized inside the block when it ends.
+
+    Yields a function like ``materialize`` for the results that must outlast the block.
+    """
+    outer = _current_folder(spark)
     with closing(TemporaryFolder(spark, _shared_folder(spark))) as folder:
-        rows.write.parquet(f"{folder.path}/rows")
-        yield spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+        token = _scope_folder.set(folder)
+        try:
+            yield functools.partial(_copy, spark, outer)
+        finally:
+            _scope_folder.reset(token)
+
+
+@contextmanager
+def temporary_copy(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """A ``scratch_scope`` that starts with a copy of ``rows``, read through ``spark``."""
+    with scratch_scope(spark):
+        yield _copy(spark, _current_folder(spark), rows, "rows")
+
+
+def _copy(spark: SparkSession, folder: TemporaryFolder, rows: DataFrame, label: str) -> DataFrame:
+    path = _unused_path(folder, label)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _unused_path(folder: TemporaryFolder, label: str) -> str:
+    return f"{folder.path}/{label}-{uuid.uuid4().hex}"
+
+
+def _current_folder(spark: SparkSession) -> TemporaryFolder:
+    return _scope_folder.get() or _application_folder(spark, _shared_folder(spark))
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -39,10 +72,6 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rostersift-"))
-    return context.getCheckpointDir()
-
-
-_application_folder = functools.lru_cache(maxsize=8)(TemporaryFolder)
+    return tempfile.gettempdir()
