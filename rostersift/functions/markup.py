@@ -6,6 +6,7 @@ It needs nothing but the standard library, and travels to the executors with the
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Collection, Iterator
 from html import unescape
 from html.entities import html5
@@ -25,6 +26,10 @@ _TABLE_PARTS = set("caption table tbody td tfoot th thead tr".split())
 _SCOPE = set("applet caption marquee object table td th".split())
 _BUTTON_SCOPE = _SCOPE | {"button"}
 _SPECIAL = _BLOCKS | _TABLE_PARTS | _BUTTON_SCOPE
+_RAW_TEXT = set("iframe noembed noframes noscript script style textarea title xmp".split())
+_FOREIGN = {"math", "svg"}
+# Content that is no part of a table cannot stand directly in these.
+_TABLE_FRAME = {"table", "tbody", "tfoot", "thead", "tr"}
 _LINE_BREAKS = {"br", "div", "p"}
 # A start tag ends these open elements, unless one of the second group is open inside them.
 _IMPLIED_ENDS = {
@@ -39,16 +44,17 @@ _IMPLIED_ENDS = {
 
 _IN_TAG = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])[^\s>]*+)[^>=]*+)*+"""
 _TOKEN = re.compile(
-    rf"""<(?:
-        (?i:(script|style|template|textarea|title|noscript|iframe)  # content that is no markup
-            (?=[\s>])[^<]*+(?:<(?!/\1[\s/>])[^<]*+)*+[^>]*+>?)
-      | (/?)([a-zA-Z][^\s/>]*+)({_IN_TAG})>                         # a start or end tag
+    rf"""(?:<(?:
+        (/?)([a-zA-Z][^\s/>]*+)({_IN_TAG})>                         # a start or end tag
       | !--(?:-?>|.*?(?:--!?>|\Z))                                  # a comment
       | /?[a-zA-Z].*                                                # a tag that the page ends in
       | (?!/\Z)[!?/][^>]*+>?                                        # a declaration
-    )""",
+    ))?([^<]*+(?:<(?![a-zA-Z!?]|/.)[^<]*+)*+)                       # and the text after it""",
     re.ASCII | re.DOTALL | re.VERBOSE,
 )
+_RAW_TEXT_END = {tag: re.compile(rf"(?ai)</{tag}(?=[\s/>])[^>]*+>?|\Z") for tag in _RAW_TEXT}
+# Browsers, too, give up on a formatting element that ends around very many open ones.
+_MAX_MISNESTING = 64
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(?:#\w+;?|([a-zA-Z0-9]++(?:;|(?!=))))", re.ASCII)
 # Eight digits are already beyond Unicode, and Python refuses to convert thousands of them.
@@ -89,12 +95,14 @@ class Selector(NamedTuple):
 class Element:
     """An element, with the ranges that its content takes in the page's lists."""
 
-    __slots__ = ("tag", "markup", "parent", "hidden", "text_from", "text_to", "first", "stop")
+    __slots__ = "tag markup parent hidden text_from text_to first stop place".split()
 
     def __init__(self, tag: str, markup: str, parent: "Element | None", text_from: int, first: int):
         self.tag, self.markup, self.parent = tag, markup, parent
         self.text_from, self.first = text_from, first
         self.text_to = self.stop = None
+        # What was moved in front of a table takes its content along in document order.
+        self.place = parent.place if parent is not None and parent.place < parent.first else first
         self.hidden = parent is not None and parent.hidden
         if markup and ("hidden" in (lowered := markup.lower()) or "none" in lowered):
             display = _DISPLAY.findall((self.get("style") or "").lower())
@@ -123,15 +131,14 @@ class Page:
     def __init__(self, html: str):
         self._elements: list[Element] = []
         self._all_text: list[str] = []
-        self._root = self._current = Element("", "", None, 0, 0)
-        self._open_tags: list[str] = []
+        self._open = [Element("", "", None, 0, 0)]
+        self._depths: dict[str, list[int]] = defaultdict(list)
         self._interrupted: dict[str, str] = {}
-        tokens = iter(_TOKEN.split(_CHARACTER_NUMBER.sub(r"&#\1", html))[1:])
-        for _, is_end, tag, markup, text in zip(*[tokens] * 5):
+        for is_end, tag, markup, text in self._tokens(_CHARACTER_NUMBER.sub(r"&#\1", html)):
             if is_end:
-                self._end_tag(tag.lower())
+                self._end_tag(tag)
             elif tag:
-                self._start_tag(tag.lower(), markup)
+                self._start_tag(tag, markup)
             if text:
                 if self._interrupted:
                     self._resume_formatting()
@@ -140,9 +147,10 @@ class Page:
 
     def select(self, selector: Selector, within: Element | None = None) -> list[Element]:
         """The matching descendants of an element or of the whole page, in document order."""
-        within, tag = within or self._root, selector.tag
+        within, tag = within or self._open[0], selector.tag
         descendants = self._elements[within.first : within.stop]
-        return [each for each in descendants if each.tag == tag and selector.matches(each)]
+        found = [each for each in descendants if each.tag == tag and selector.matches(each)]
+        return sorted(found, key=lambda each: each.place)
 
     def text(self, element: Element, hidden_too: bool = False) -> str:
         """The element's text, with line feeds only where the markup breaks the line."""
@@ -154,24 +162,49 @@ class Page:
         around = list(islice(element.ancestors(below), levels))
         return self.text(around[-1]) if around else ""
 
+    def _tokens(self, html: str) -> Iterator[tuple[str, str, str, str]]:
+        """Each tag with the text after it, leaving out templates and content that is no markup."""
+        position, open_templates = 0, 0
+        while position < len(html):
+            match = _TOKEN.match(html, position)
+            is_end, tag, markup, text = match.groups("")
+            position, tag = match.end(), tag.lower()
+            if tag in _RAW_TEXT and not is_end and not self._closes_itself(tag, markup):
+                position = _RAW_TEXT_END[tag].search(html, match.start(4)).end()
+                continue
+            if tag == "template":
+                open_templates, is_end, tag = max(open_templates + (-1 if is_end else 1), 0), "", ""
+            if not open_templates:
+                yield is_end, tag, markup, text
+
+    def _closes_itself(self, tag: str, markup: str) -> bool:
+        return markup.endswith("/") and (tag in _FOREIGN or self._depth_of(_FOREIGN, _BLOCKS) > 0)
+
     def _start_tag(self, tag: str, markup: str) -> None:
+        if tag in _TABLE_PARTS and tag != "table" and not self._depths["table"]:
+            return
         if tag == "a":
             self._end_formatting(tag)
         elif tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
         if tag in _BLOCKS:
-            if "p" in self._open_tags:
+            if self._depths["p"]:
                 self._close({"p"}, _BUTTON_SCOPE)
+        elif tag in ("tr", "td", "th"):
+            if self._open[-1].tag == "table":
+                self._push("tbody", "")
+            if tag != "tr" and self._open[-1].tag != "tr":
+                self._push("tr", "")
         elif self._interrupted:
             self._resume_formatting()
         self._push(tag, markup)
-        if tag in _VOID:
+        if tag in _VOID or (markup and self._closes_itself(tag, markup)):
             self._pop()
 
     def _end_tag(self, tag: str) -> None:
         if tag in ("body", "html"):
             return
-        if tag == self._current.tag:
+        if tag == self._open[-1].tag:
             self._pop()
         elif tag in _FORMATTING:
             self._end_formatting(tag)
@@ -187,19 +220,22 @@ class Page:
 
     def _end_formatting(self, tag: str) -> None:
         """End a link or the like. Blocks open inside it move out, each with its own copy of it."""
-        if self._interrupted.pop(tag, None) is not None:
+        if self._interrupted.pop(tag, None) is not None or not self._depths[tag]:
             return
-        if not (path := self._path_to({tag}, _SCOPE)):
+        depth = self._depth_of({tag}, _SCOPE)
+        if not depth or len(self._open) - depth > _MAX_MISNESTING:
             return
-        blocks = [each for each in reversed(path) if each.tag in _SPECIAL]
-        element, text_end = path[-1], len(self._all_text)
-        for inline in set(path) - set(blocks):
-            inline.text_to, inline.stop = text_end, len(self._elements)
-        self._open_tags[-len(path) :] = [block.tag for block in blocks]
-        self._current = element.parent
-        for block in blocks:
-            element.text_to, block.parent, self._current = block.text_from, self._current, block
-            element = Element(tag, element.markup, block, block.text_from, 0)
+        path, text_end = self._open[depth:], len(self._all_text)
+        del self._open[depth:]
+        for each in path:
+            self._depths[each.tag].pop()
+            if each.tag not in _SPECIAL:
+                each.text_to, each.stop = text_end, len(self._elements)
+        element = path[0]
+        for block in (each for each in path if each.tag in _SPECIAL):
+            element.text_to, block.parent = block.text_from, self._open[-1]
+            self._enter(block)
+            element = Element(tag, element.markup, block, block.text_from, len(self._elements) + 1)
             element.text_to, element.stop = text_end, 0
             self._elements.append(element)
 
@@ -209,40 +245,48 @@ class Page:
             self._push(*self._interrupted.popitem())
 
     def _close(self, tags: set[str], barriers: Collection[str]) -> bool:
-        path = self._path_to(tags, barriers)
-        for element in path:
+        depth = self._depth_of(tags, barriers)
+        while 0 < depth < len(self._open):
+            element = self._open[-1]
             if element.tag in _FORMATTING:
                 self._interrupted[element.tag] = element.markup
             elif element.tag in _SCOPE:
                 self._interrupted.clear()
             self._pop()
-        return bool(path)
-
-    def _path_to(self, tags: set[str], barriers: Collection[str]) -> list[Element]:
-        """The open elements out to the nearest of ``tags``; none if a barrier comes first."""
-        if tags.isdisjoint(self._open_tags):
-            return []
-        path = [self._current]
-        while path[-1].tag not in tags:
-            if path[-1].tag in barriers:
-                return []
-            path.append(path[-1].parent)
-        return path
+        return depth > 0
+
+    def _depth_of(self, tags: set[str], barriers: Collection[str]) -> int:
+        """The depth of the innermost open one of ``tags``; 0 if a barrier is open inside it."""
+
+        def innermost(some_tags: Collection[str]) -> int:
+            return max((found[-1] for found in map(self._depths.get, some_tags) if found), default=0)
+
+        depth = innermost(tags)
+        return depth if depth and depth >= innermost(barriers) else 0
 
     def _push(self, tag: str, markup: str) -> None:
-        first = len(self._elements) + 1
-        self._current = Element(tag, markup, self._current, len(self._all_text), first)
-        self._elements.append(self._current)
-        self._open_tags.append(tag)
+        parent, table = self._open[-1], None
+        if parent.tag in _TABLE_FRAME and tag not in _TABLE_PARTS:
+            table = self._open[self._depths["table"][-1]]
+            parent = table.parent
+        element = Element(tag, markup, parent, len(self._all_text), len(self._elements) + 1)
+        if table:
+            element.place = table.place - 0.5
+        self._elements.append(element)
+        self._enter(element)
         if tag in _LINE_BREAKS:
             self._all_text.append("\n")
 
+    def _enter(self, element: Element) -> None:
+        self._depths[element.tag].append(len(self._open))
+        self._open.append(element)
+
     def _pop(self) -> None:
-        element = self._current
-        if self._open_tags.pop() in _LINE_BREAKS:
+        element = self._open.pop()
+        self._depths[element.tag].pop()
+        if element.tag in _LINE_BREAKS:
             self._all_text.append("\n")
         element.text_to, element.stop = len(self._all_text), len(self._elements)
-        self._current = element.parent
 
     def _without_hidden(self) -> list[str]:
         pieces = self._all_text.copy()

@@ -39,6 +39,16 @@ def texts(html, tag):
         ("<p>a<!-- <p>b -->c<!-->d<?php ?>e", "p", ["acde"]),
         ("<p>a<SCRIPT>'<p>b</p>'</script >c<style>p{}</style>", "p", ["ac"]),
         ("<template><p>a</p></template>", "p", []),
+        ("<template><template></template><p>a</p></template><p>b", "p", ["b"]),
+        ("<template><script></template></script><p>a</template><p>b", "p", ["b"]),
+        ("<script/><p>a</script><p>b", "p", ["b"]),
+        ("<xmp><p>a</xmp><noframes><p>b</noframes><noembed><p>c</noembed><p>d", "p", ["d"]),
+        ("<svg><title /></svg><p>a", "p", ["a"]),
+        ('<svg><style type="text/css"/></svg><p>a', "p", ["a"]),
+        ("<p><svg hidden/>a<math><mi hidden/>b</math>", "p", ["ab"]),
+        ("<svg></svg><title/><p>a", "p", []),
+        ("<div>a<td>b</div><div>c<tr></div>", "div", ["ab", "c"]),
+        ("<table><tr><td><a>1</a></td></tr><a>2</a></table><a>3", "a", ["2", "1", "3"]),
         ('<p title="a>b" x=y/>c', "p", ["c"]),
         ('<p>a<a href="/in/cut>b', "p", ["a"]),
         ("<p>a<!-- cut", "p", ["a"]),
@@ -76,7 +86,7 @@ def test_a_character_number_of_any_length_is_decoded():
     assert texts(f"<p>&#{'0' * 5000}65;&#{'9' * 5000};&#0;", "p") == ["A\ufffd\ufffd"]
 
 
-TAGS = "a b p div li ul td tr table button span br h1 script main".split()
+TAGS = "a b p div li ul td tr table button span br h1 script main svg template tbody".split()
 PIECES = [f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")] + list("x<>\"'=&") + ["<!--"]
 
 
@@ -86,8 +96,27 @@ def test_any_text_is_a_page(html):
         assert all(isinstance(text, str) for text in texts(html, tag))
 
 
-@pytest.mark.parametrize("piece", ["<div>", "<a ", "<!--", '<a b="', "<script>", "<b><p>x", "</i>"])
-def test_hostile_pages_do_not_stall_a_task(piece):
-    started = time.process_time()
-    Page(piece * 10_000)
-    assert time.process_time() - started < 10
+def test_a_link_directly_in_a_table_moves_out_of_it():
+    html = "<div><table><td><a>in</a></td></tr></tbody><a>out</a></table>"
+    moved, inside = Page(html).select(Selector("a"))
+    assert moved.parent.tag == "div"
+    assert [each.tag for each in inside.ancestors(moved.parent)] == ["td", "tr", "tbody", "table"]
+
+
+@pytest.mark.parametrize(
+    "pieces",
+    [
+        *zip(["<div>", "<a ", "<!--", '<a b="', "<script>", "<b><p>x", "</i>", "<table><td>"]),
+        ("<b>", "<div>", "</b>"),
+        ("<span>", "<div>", "</span>"),
+        ("<p><button>", "<div>", "<li>"),
+        ("<svg>", "<g>", "<path/>"),
+    ],
+)
+def test_time_grows_linearly_on_hostile_pages(pieces):
+    def seconds(repeats):
+        html, started = "".join(piece * repeats for piece in pieces), time.process_time()
+        Page(html)
+        return time.process_time() - started
+
+    assert seconds(40_000) < 20 * seconds(5_000) + 0.5
