@@ -34,6 +34,11 @@ def term(name: str, value: Column) -> Column:
     return F.concat_ws("=", F.lit(name), value.cast("string"))
 
 
+def term_set(value: Column) -> Column:
+    """An aggregate of a group's distinct terms. Hashed, they stay bounded however many it has."""
+    return F.sort_array(F.collect_set(F.pmod(F.hash(value), F.lit(2**18)))).cast("array<string>")
+
+
 def train(examples: DataFrame, label: str, folder: str, hash_buckets: int) -> None:
     """Fit a model and make it the current one in ``folder``.
 

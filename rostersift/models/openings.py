@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostersift.functions.text import distinct_words
-from rostersift.models.classifier import term
+from rostersift.models.classifier import term, term_set
 from rostersift.operators import inbox
+from rostersift.operators.keyed import skew_join
 from rostersift.schemas import CONVERSATION
 
 HASH_BUCKETS = 2**14
@@ -14,38 +15,36 @@ HASH_BUCKETS = 2**14
 def opening_examples(messages: DataFrame, accounts: DataFrame) -> DataFrame:
     """One example per conversation that someone else opened, labelled ``unreplied``.
 
-    The terms come from the opening message alone, since that is all there is to go by when it
-    arrives. Its folder is left out: the owner files a conversation later.
+    The opening is every message with the earliest time. The terms come from it alone, since that is
+    all there is to go by when it arrives. Its folder is left out: the owner files a conversation
+    later.
     """
     dated = inbox.attributed(messages).dropna(subset="sent_at")
-    opening = F.struct(
-        "sent_at",
-        F.col("content").isNull().alias("is_blank"),
-        "content",
-        "subject",
-        F.col("recipients").contains(",").alias("to_several"),
-        F.col("sender_url").isNull().alias("no_profile"),
-    )
-    openings = dated.groupBy(CONVERSATION).agg(F.min(opening).alias("opening"))
     replies = (
         inbox.from_owner(dated, accounts)
         .groupBy(CONVERSATION)
         .agg(F.min("sent_at").alias("replied_at"))
     )
-    unreplied = F.col("replied_at").isNull()
-    incoming = openings.join(replies, CONVERSATION, "left").where(
-        unreplied | (F.col("replied_at") > F.col("opening.sent_at"))
+    incoming = (
+        dated.groupBy(CONVERSATION)
+        .agg(F.min("sent_at").alias("opened_at"))
+        .join(replies, CONVERSATION, "left")
+        .withColumn("unreplied", F.col("replied_at").isNull())
+        .where(F.col("unreplied") | (F.col("replied_at") > F.col("opened_at")))
     )
     terms = F.concat(
-        distinct_words(F.concat_ws(" ", "opening.subject", "opening.content")),
+        distinct_words(F.concat_ws(" ", "subject", "content")),
         F.array(
-            term("has_subject", F.col("opening.subject").isNotNull()),
-            *(term(name, F.col("opening")[name]) for name in ("to_several", "no_profile")),
+            term("has_subject", F.col("subject").isNotNull()),
+            term("to_several", F.col("recipients").contains(",")),
+            term("no_profile", F.col("sender_url").isNull()),
         ),
     )
-    return inbox.of_known_accounts(incoming, accounts).select(
-        *CONVERSATION,
-        unreplied.alias("unreplied"),
-        F.col("opening.sent_at").alias("opened_at"),
-        terms.alias("terms"),
+    opening = [*CONVERSATION, "opened_at"]
+    sent = dated.withColumnRenamed("sent_at", "opened_at")
+    return (
+        skew_join(sent, inbox.of_known_accounts(incoming, accounts), opening)
+        .withColumn("term", F.explode(terms))
+        .groupBy(*CONVERSATION, "unreplied", "opened_at")
+        .agg(term_set(F.col("term")).alias("terms"))
     )

@@ -2,28 +2,30 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer, StopWordsRemover
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import IDF, HashingTF, Normalizer, StopWordsRemover
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rostersift.functions.text import distinct_words
+from rostersift.models.classifier import term_set
 from rostersift.operators import inbox
+from rostersift.operators.keyed import skew_join, top_per_key
 from rostersift.schemas import CONVERSATION
-from rostersift.sources.scratch import materialize
+from rostersift.sources.scratch import materialize, scratch_scope
 
 NO_THEME = 0
 NO_THEME_LABEL = "(no telling words)"
 WORDS_PER_LABEL = 6
+HASH_BUCKETS = 2**15
 
 
-def unreplied_themes(
-    messages: DataFrame, accounts: DataFrame, theme_count: int = 10, vocabulary_size: int = 1000
-) -> DataFrame:
+def unreplied_themes(messages: DataFrame, accounts: DataFrame, theme_count: int = 10) -> DataFrame:
     """One row per unreplied conversation, with its most persistent sender and its theme.
 
-    ``theme`` lists the theme's most telling words. ``theme_size`` counts its conversations over
-    all accounts, and ``persistent_share`` is the share of those in which a sender reached the
-    removal threshold. Conversations without any word of the vocabulary have theme 0.
+    Every word but the stop words counts, however rare. ``theme`` lists the theme's most telling
+    words. ``theme_size`` counts its conversations over all accounts, and ``persistent_share`` is
+    the share of those in which a sender reached the removal threshold. Conversations without any
+    word have theme 0. There are fewer than ``theme_count`` themes if fewer texts differ.
     """
     top_sender = F.min(F.struct(-F.col("from_count"), "from_name"))["from_name"]
     conversations = (
@@ -31,66 +33,64 @@ def unreplied_themes(
         .groupBy(CONVERSATION)
         .agg(top_sender.alias("from_name"), F.max("from_count").alias("from_count"))
     )
-    texts = materialize(_message_words(messages, accounts), "message-words")
-    vocabulary = _vocabulary(texts, vocabulary_size)
-    documents = conversations.join(_conversation_words(texts, vocabulary), CONVERSATION, "left")
-    documents = materialize(documents.sortWithinPartitions(CONVERSATION), "conversation-words")
+    with scratch_scope(messages.sparkSession) as keep:
+        words = materialize(_conversation_words(messages, accounts), "conversation-words")
+        clustered = materialize(_cluster(words, theme_count), "clustered")
+        themed = conversations.join(clustered, CONVERSATION, "left").fillna(NO_THEME, "theme_id")
+        themed = keep(themed, "conversation-themes")
+        labels = keep(_labels(words, clustered), "theme-labels")
 
-    themed = documents.where(F.col("words").isNull()).withColumn("theme_id", F.lit(NO_THEME))
-    labels = []
-    if vocabulary:
-        clustered, labels = _cluster(documents.dropna(subset="words"), vocabulary, theme_count)
-        themed = themed.union(clustered)
-    themed = materialize(themed.drop("words"), "conversation-themes")
-    themes = themed.groupBy("theme_id").agg(
-        F.get(F.lit([NO_THEME_LABEL, *labels]), "theme_id").alias("theme"),
+    sizes = themed.groupBy("theme_id").agg(
         F.count("*").alias("theme_size"),
         F.avg((F.col("from_count") >= inbox.MIN_MESSAGES).cast("int")).alias("persistent_share"),
     )
     # At most theme_count + 1 rows.
-    described = themed.join(F.broadcast(themes), "theme_id")
-    return described.select(*conversations.columns, *themes.columns)
+    themes = F.broadcast(labels.join(sizes, "theme_id", "right").fillna(NO_THEME_LABEL, "theme"))
+    return themed.join(themes, "theme_id").select(*conversations.columns, *themes.columns)
 
 
-def _message_words(messages: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The distinct words of the whole text of each unreplied message."""
+def _conversation_words(messages: DataFrame, accounts: DataFrame) -> DataFrame:
+    """One row for each word of each unreplied conversation, from the whole of all its texts."""
     words = distinct_words(F.concat_ws(" ", "subject", "content")).alias("words")
-    return inbox.unreplied_messages(messages, accounts, words)
-
-
-def _vocabulary(texts: DataFrame, size: int) -> list[str]:
-    """The ``size`` commonest words, stop words aside, of those in more than one message."""
-    counts = texts.select(F.explode("words").alias("word")).groupBy("word").count()
-    stop_words = StopWordsRemover.loadDefaultStopWords("english")
-    telling = counts.where((F.col("count") > 1) & ~F.col("word").isin(stop_words))
-    return [row.word for row in telling.orderBy(F.desc("count"), "word").take(size)]
-
-
-def _conversation_words(texts: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Each conversation's set of words, which cannot outgrow the vocabulary however long it is."""
     return (
-        texts.select(*CONVERSATION, F.explode("words").alias("word"))
-        .where(F.col("word").isin(vocabulary))
-        .groupBy(CONVERSATION)
-        .agg(F.collect_set("word").alias("words"))
+        inbox.unreplied_messages(messages, accounts, words)
+        .select(*CONVERSATION, F.explode_outer("words").alias("word"))
+        .where(~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english")))
+        .distinct()
     )
 
 
-def _cluster(
-    documents: DataFrame, vocabulary: list[str], theme_count: int
-) -> tuple[DataFrame, list[str]]:
-    """The documents with their ``theme_id``, counted from 1, and the label of each theme."""
+def _cluster(words: DataFrame, theme_count: int) -> DataFrame:
+    """The ``theme_id``, counted from 1, of each conversation that has words."""
+    documents = words.groupBy(CONVERSATION).agg(term_set(F.col("word")).alias("terms"))
+    documents = materialize(documents.sortWithinPartitions(CONVERSATION), "conversation-terms")
+    if theme_count == 1 or documents.isEmpty():
+        return documents.select(*CONVERSATION, F.lit(1).alias("theme_id"))
     model = Pipeline(
         stages=[
-            CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts"),
+            HashingTF(inputCol="terms", outputCol="counts", numFeatures=HASH_BUCKETS),
             IDF(inputCol="counts", outputCol="weights"),
             Normalizer(inputCol="weights", outputCol="features"),
-            KMeans(k=theme_count, seed=0, maxIter=15, tol=0.01),
+            # The block solver fails on fewer distinct vectors than clusters.
+            KMeans(k=theme_count, seed=0, maxIter=15, tol=0.01, solver="row"),
         ]
     ).fit(documents)
-    labels = [
-        ", ".join(vocabulary[at] for at in (-centre).argsort()[:WORDS_PER_LABEL] if centre[at] > 0)
-        for centre in model.stages[-1].clusterCenters()
-    ]
     theme_id = (F.col("prediction") + 1).alias("theme_id")
-    return model.transform(documents).select(*documents.columns, theme_id), labels
+    return model.transform(documents).select(*CONVERSATION, theme_id)
+
+
+def _labels(words: DataFrame, clustered: DataFrame) -> DataFrame:
+    """Each theme's heaviest words. Those of all conversations serve only if it has no others."""
+    # A word has at most one row per theme here.
+    rarity = F.log(clustered.count() / F.sum("count").over(Window.partitionBy("word")))
+    weighted = (
+        skew_join(words, clustered, CONVERSATION)
+        .groupBy("theme_id", "word")
+        .count()
+        .withColumn("weight", F.col("count") * rarity)
+    )
+    heaviest = top_per_key(weighted, ["theme_id"], [F.desc("weight"), "word"], WORDS_PER_LABEL)
+    ranked = F.sort_array(F.collect_list(F.struct("ordinal", "word", "weight")))
+    telling = F.filter(ranked, lambda each: each["weight"] > 0)
+    chosen = F.when(F.max("weight") > 0, telling).otherwise(ranked)
+    return heaviest.groupBy("theme_id").agg(F.array_join(chosen["word"], ", ").alias("theme"))

@@ -1,11 +1,14 @@
 """Held-out accuracy on the sample tables, and what may influence a score on made-up rows."""
 
+import itertools
+import string
 from datetime import datetime
 
 import numpy as np
 import pytest
 
 from rostersift.jobs.prediction import predict_retries, predict_unreplied
+from rostersift.models.openings import opening_examples
 from rostersift.models.themes import NO_THEME, unreplied_themes
 from rostersift.sources.tables import load_tables
 from tests.support.frames import bag, read_rows, table
@@ -95,3 +98,26 @@ def test_planted_themes_are_found_and_named(spark, accounts):
         ("Bo", frozenset(CHAT.lower().split()), 9, 0.0),
     }
     assert [row.conversation_id for row in themed if row.theme_id == NO_THEME] == ["blank"]
+
+
+@pytest.mark.parametrize("copies", [1, 3])
+def test_one_text_alone_is_one_theme_named_by_its_words(spark, accounts, copies):
+    rows = [message(f"pitch {n}", "Ann", PAST, PITCH) for n in range(copies)]
+    themed = unreplied_themes(table(spark, "messages", *rows), accounts)
+    assert bag(themed, "theme") == bag([("discount, ends, platform, soon",)] * copies)
+
+
+def test_a_theme_is_found_although_a_thousand_words_are_commoner(spark, accounts):
+    letters = itertools.product(string.ascii_lowercase[:11], repeat=3)
+    filler = " ".join(f"x{''.join(each)}" for each in letters)
+    rows = [message(f"filler {n}", "Bo", PAST, filler) for n in range(40)]
+    rows += [message(f"pitch {n}", "Ann", PAST, "crypto wallet offer") for n in range(25)]
+    themed = unreplied_themes(table(spark, "messages", *rows), accounts).where("from_name = 'Ann'")
+    assert bag(themed, "theme", "theme_size") == bag([("crypto, offer, wallet", 25)] * 25)
+
+
+def test_all_messages_at_the_earliest_time_make_the_opening(spark, accounts):
+    rows = [message("split", "Ann", PAST, text) for text in (PITCH, CHAT)]
+    rows += [message("split", "Ann", LATER, "later"), message("one", "Bo", PAST, f"{PITCH} {CHAT}")]
+    one, other = opening_examples(table(spark, "messages", *rows), accounts).collect()
+    assert one.terms == other.terms
