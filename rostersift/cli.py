@@ -1,9 +1,12 @@
 """The command line: one subcommand per job.
 
 An input path that ends in ``.parquet`` is read as a table, any other as raw CSV or HTML files.
+The whole result is printed with tabs between its columns, or stored with ``--save``.
 """
 
+import csv
 import logging
+import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -14,20 +17,18 @@ from pyspark.sql import functions as F
 
 from rostersift.functions.statuses import RECOGNIZED
 from rostersift.functions.urls import DEFAULT_SITE, Site
-from rostersift.jobs import cleanup, extraction, ingest, ledger, review
+from rostersift.jobs import cleanup, extraction, ingest, ledger, review, saved_lists
 from rostersift.jobs.reports import log, save_report
-from rostersift.operators import crawls, exports, inbox, profile_pages, queueing
-from rostersift.operators.ledger import totals
+from rostersift.operators import crawls, exports, inbox, profile_pages
+from rostersift.operators.ledger import remaining_work, totals
 from rostersift.plans.catalog import named_queries
+from rostersift.plans.ledger import work_queue_job
 from rostersift.session import build_session
-from rostersift.sources.csv_lists import CANDIDATE_LIST
 from rostersift.sources.folders import read_saved_pages, read_uploads, stream_uploads
 from rostersift.sources.tables import load_tables, read_table
 from rostersift.sources.versions import superseded_versions
 from rostersift.streaming.exports import ingest_uploads
 
-SHOWN_ROWS = 20
-
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job, and return the exit status. A missing input is reported and changes nothing."""
@@ -46,11 +47,19 @@ def main(argv: Sequence[str] | None = None) -> int:
         log.error("Input not found: %s", error.getMessageParameters()["path"])
         return 1
     if args.save:
-        result = save_report(result, args.save)
-    result.show(SHOWN_ROWS, truncate=False)
+        log.info("%d rows saved to %s", save_report(result, args.save).count(), args.save)
+    else:
+        _print(result)
     return 0
 
 
+def _print(result: DataFrame) -> None:
+    """Print every row, holding one partition at a time."""
+    writer = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+    writer.writerow(result.columns)
+    writer.writerows(result.toLocalIterator())
+
+
 def _review(spark: SparkSession, args: Namespace) -> DataFrame:
     """Save the contacts who kept writing without a reply, from raw exports."""
     files = _uploads(spark, args.input)
@@ -83,6 +92,7 @@ def _extract(spark: SparkSession, args: Namespace) -> DataFrame:
     profiles = extraction.extract_searches(
         captures, requests, args.output, args.dry_run, args.max_pages, Site(args.origin)
     )
+    log.info("Profiles found: %d", profiles.count())
     return crawls.report_lines(profiles).orderBy("crawl_id", "ordinal")
 
 
@@ -105,8 +115,35 @@ def _load(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _queue_reviewed(spark: SparkSession, args: Namespace) -> DataFrame:
     """Queue a saved candidate list, or an edited copy of it, each row for its own account."""
-    listed = queueing.listings(CANDIDATE_LIST.read(spark, args.list).replace("", None, "url"))
-    return ledger.enqueue(ledger.open_ledger(spark, args.ledger), listed).per_account
+    return ledger.queue_reviewed(ledger.open_ledger(spark, args.ledger), args.list).per_account
+
+
+def _queue_extracted(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Queue a saved profile list, or an edited copy of it, each row for its crawl's account."""
+    requests = read_table(spark, args.crawls, "crawls")
+    stored = ledger.open_ledger(spark, args.ledger)
+    return ledger.queue_saved_profiles(stored, args.list, requests).per_account
+
+
+def _queue_searches(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Extract and save the list of every crawl, and queue the newest list of each search."""
+    tables = load_tables(spark, args.data, "captures", "crawls")
+    stored = ledger.open_ledger(spark, args.ledger)
+    return saved_lists.queue_current_lists(stored, *tables, args.output)
+
+
+def _work_queue(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Queue from inboxes, crawls and lists, apply the attempts, and list the work that is left."""
+    # Opening every table first reports a missing one before the ledger is touched.
+    sources = ["messages", "contacts", "accounts", "page_results", "crawls", "url_lists"]
+    load_tables(spark, args.data, *sources, "attempts")
+    return work_queue_job(spark, args.data, args.ledger).orderBy("account_id", "ordinal")
+
+
+def _remaining(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List all the work that is left, longest-waiting first."""
+    rows = ledger.open_ledger(spark, args.ledger).read()
+    return remaining_work(rows).orderBy("account_id", "ordinal")
 
 
 def _batch(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -126,6 +163,12 @@ def _cleanup(spark: SparkSession, args: Namespace) -> DataFrame:
     return cleanup.run_cleanup(stored, attempts, args.reports or f"{args.ledger}/reports").accounts
 
 
+def _cleanup_by_run(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Record the results of attempts, and report the ledger before and after each run."""
+    attempts = read_table(spark, args.attempts, "attempts")
+    return cleanup.report_runs(ledger.open_ledger(spark, args.ledger), attempts)
+
+
 def _check(spark: SparkSession, args: Namespace) -> DataFrame:
     """Tell from saved profile visits whether each removal worked, without the ledger."""
     return profile_pages.check_visits(read_table(spark, args.visits, "profile_pages"), args.url)
@@ -207,7 +250,7 @@ def _add_command(commands, name: str, run: Callable, *paths: str) -> ArgumentPar
     sub.set_defaults(run=run)
     for path in paths:
         sub.add_argument(path, required=True, metavar="PATH")
-    sub.add_argument("--save", metavar="PATH", help="also store the whole result as Parquet")
+    sub.add_argument("--save", metavar="PATH", help="store the result as Parquet, not print it")
     sub.add_argument("--conf", type=_pair, action="append", default=[], help="Spark KEY=VALUE")
     return sub
 
@@ -241,6 +284,10 @@ def _add_ledger_commands(command: Callable[..., ArgumentParser]) -> None:
     sub.add_argument("--account", type=int, help="take any CSV under --input as this account's")
 
     command("queue-reviewed", _queue_reviewed, "--list", "--ledger")
+    command("queue-extracted", _queue_extracted, "--list", "--crawls", "--ledger")
+    command("queue-searches", _queue_searches, "--data", "--output", "--ledger")
+    command("work-queue", _work_queue, "--data", "--ledger")
+    command("remaining", _remaining, "--ledger")
 
     sub = command("batch", _batch, "--ledger")
     sub.add_argument("--runs", metavar="PATH", help="table of requests, in place of the next two")
@@ -250,6 +297,7 @@ def _add_ledger_commands(command: Callable[..., ArgumentParser]) -> None:
     sub = command("cleanup", _cleanup, "--ledger", "--attempts")
     sub.add_argument("--reports", metavar="PATH", help="default: reports in the ledger's folder")
 
+    command("cleanup-by-run", _cleanup_by_run, "--ledger", "--attempts")
     command("status", _status, "--ledger").add_argument("--url", help="only this profile")
 
     sub = command("set-status", _set_status, "--ledger")

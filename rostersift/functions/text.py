@@ -51,8 +51,9 @@ def loose_name(name: Column) -> Column:
         folded = [text and unicodedata.normalize("NFC", text).lower() for text in names.to_pylist()]
         return pa.array(folded, pa.string())
 
+    beyond_ascii = F.when(name.rlike(r"\P{ASCII}"), F.make_valid_utf8(name))
     # Keeps the optimizer from running the UDF a second time for the null check of a join.
-    return collapse_space(fold.asNondeterministic()(F.make_valid_utf8(name)))
+    return collapse_space(F.coalesce(fold.asNondeterministic()(beyond_ascii), F.lower(name)))
 
 
 def without_badge(text: Column) -> Column:

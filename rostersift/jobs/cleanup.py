@@ -6,19 +6,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostersift.functions.decisions import COUNTED_OUTCOMES
-from rostersift.jobs.ledger import load_url_lists
+from rostersift.jobs.ledger import load_url_lists, queue_candidates, queue_crawled
 from rostersift.jobs.reports import log, log_totals, save_report
-from rostersift.operators.attempts import ledger_writes, run_counters, run_steps, until_run_ends
-from rostersift.operators.keyed import skew_join
+from rostersift.operators.attempts import (
+    STOP_SCHEMA,
+    ledger_writes,
+    run_counters,
+    run_steps,
+    run_stops,
+    until_run_ends,
+)
+from rostersift.operators.keyed import first_per_key, skew_join
 from rostersift.operators.ledger import (
     TOTALLED_STATUSES,
+    applied_writes,
     newest_requests,
+    remaining_work,
+    rewritten_rows,
     totals,
     work_batches,
-    work_through,
 )
+from rostersift.operators.run_reports import RUN_ACCOUNT, RUN_REPORT_SCHEMA, run_reports
 from rostersift.schemas import ACCOUNT
+from rostersift.sources.scratch import scratch_scope
 from rostersift.sources.stored_table import StoredTable
+from rostersift.sources.tables import load_tables
 
 
 @dataclass(frozen=True)
@@ -62,15 +74,35 @@ def apply_attempts(ledger: StoredTable, attempts: DataFrame) -> DataFrame:
     """Record the results of the attempts on outstanding rows, and return the rewritten rows.
 
     They are stored in one commit, and each remembers the last attempt applied to it. So a restart
-    loses no write and applies none twice, and a later run takes up only each row's newer attempts.
+    loses no write and applies none twice. The ledger's folder also keeps where each run stopped, so
+    attempts may come in ``seq`` order over any number of calls.
+    """
+    return _apply(ledger, attempts, _record_stops(ledger, attempts))
+
+
+def report_runs(ledger: StoredTable, attempts: DataFrame) -> DataFrame:
+    """``apply_attempts``, and keep a report on the ledger before and after each run.
+
+    Returns the report on the runs of all calls so far: per run and account the work that it found
+    outstanding, its ``writes``, and the account's totals just after its last attempt.
     """
-    return ledger.add(work_through(ledger.read(), ledger_writes(until_run_ends(attempts))))
+    folder = f"{ledger.folder}/run_reports"
+    reports = StoredTable(ledger.spark, folder, RUN_REPORT_SCHEMA, RUN_ACCOUNT)
+    kept = until_run_ends(attempts, _record_stops(ledger, attempts))
+    with scratch_scope(ledger.spark):
+        rows = ledger.near(attempts, ACCOUNT)
+        applied = applied_writes(rows, ledger_writes(kept))
+        # The report goes first, as it can be made only from the ledger as it was.
+        reports.add(run_reports(kept, applied, totals(rows), reports.near(attempts, ["run_id"])))
+        ledger.add(rewritten_rows(applied))
+    return reports.read().drop("last_seq")
 
 
 def run_cleanup(ledger: StoredTable, attempts: DataFrame, report_folder: str) -> CleanupReport:
     """``apply_attempts``, then save the reports ``runs`` and ``accounts`` in ``report_folder``."""
-    apply_attempts(ledger, attempts)
-    runs = save_report(run_counters(run_steps(attempts)), f"{report_folder}/runs")
+    stops = _record_stops(ledger, attempts)
+    _apply(ledger, attempts, stops)
+    runs = save_report(run_counters(run_steps(attempts), stops), f"{report_folder}/runs")
     accounts = save_report(totals(ledger.read()), f"{report_folder}/accounts")
     log_totals("Attempts", runs, COUNTED_OUTCOMES)
     log_totals("Ledger", accounts, [*TOTALLED_STATUSES, "outstanding"])
@@ -90,3 +122,40 @@ def run_cycle(ledger: StoredTable, url_lists: DataFrame, attempts: DataFrame) ->
     )
     rows = skew_join(ledger.read(), loads.distinct(), [*ACCOUNT, "source_id"], "left")
     return totals(rows, F.count("enqueued").alias("enqueued"))
+
+
+def run_work_queue(ledger: StoredTable, data_dir: str) -> DataFrame:
+    """Queue from the inboxes, crawls and lists of a data folder, and apply its attempts.
+
+    Returns the ``remaining_work``, and saves each account's totals in the ledger's folder. As in
+    ``run_cycle``, each stage is one commit, and after a stop the whole is simply run again.
+    """
+
+    def tables(*names: str) -> list[DataFrame]:
+        return load_tables(ledger.spark, data_dir, *names)
+
+    with scratch_scope(ledger.spark):
+        queue_candidates(ledger, *tables("messages", "contacts", "accounts"))
+        queue_crawled(ledger, *tables("page_results", "crawls"))
+        load_url_lists(ledger, *tables("url_lists"))
+    apply_attempts(ledger, *tables("attempts"))
+    accounts = save_report(totals(ledger.read()), f"{ledger.folder}/reports/accounts")
+    log_totals("Ledger", accounts, [*TOTALLED_STATUSES, "outstanding"])
+    return remaining_work(ledger.read())
+
+
+def _record_stops(ledger: StoredTable, attempts: DataFrame) -> DataFrame:
+    """Store and return the stops of the attempts' runs, those of earlier calls included."""
+    stored = StoredTable(ledger.spark, f"{ledger.folder}/run_stops", STOP_SCHEMA, ["run_id"])
+    if not stored.exists():
+        return stored.add(run_stops(attempts))
+    known = stored.matching(attempts)
+    stops = first_per_key(known.unionByName(run_stops(attempts)), ["run_id"], "stop_seq")
+    stored.add(stops.subtract(known))
+    return stored.near(attempts)
+
+
+def _apply(ledger: StoredTable, attempts: DataFrame, stops: DataFrame) -> DataFrame:
+    writes = ledger_writes(until_run_ends(attempts, stops))
+    with scratch_scope(ledger.spark):
+        return ledger.add(rewritten_rows(applied_writes(ledger.near(attempts), writes)))

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from rostersift.functions.page_rules import DEFAULT_RULES, PageRules
 from rostersift.functions.urls import DEFAULT_SITE, Site
 from rostersift.jobs.reports import log
-from rostersift.operators.crawls import crawl_profiles, live
+from rostersift.operators.crawls import blank_beyond_caps, crawl_profiles, live
 from rostersift.operators.keyed import skew_join
 from rostersift.operators.profiles import once_per_crawl
 from rostersift.operators.search_pages import extract_results
+from rostersift.operators.spreading import use_all_cores
 from rostersift.schemas import CRAWL_URL
 from rostersift.sources.csv_lists import PROFILE_LIST
-from rostersift.sources.scratch import materialize
+from rostersift.sources.scratch import materialize, scratch_scope
 from rostersift.sources.stored_table import StoredTable
 
 PROFILE_SCHEMA = """
@@ -28,14 +29,21 @@ def save_crawl_profiles(
     runs the output folder is not touched.
     """
     profiles = materialize(crawl_profiles(pages, crawls, site), "crawl-profiles")
-    live_crawls = live(crawls).select("crawl_id")
-    if not live_crawls.isEmpty():
-        to_save = skew_join(profiles, live_crawls, ["crawl_id"])
-        path = PROFILE_LIST.write(to_save, output_folder, ["crawl_id", "ordinal"])
-        log.info("Profiles saved to %s", path)
+    _save_live(profiles, crawls, output_folder)
     return profiles
 
 
+def parse_pages(
+    captures: DataFrame,
+    crawls: DataFrame,
+    site: Site = DEFAULT_SITE,
+    rules: PageRules = DEFAULT_RULES,
+) -> DataFrame:
+    """The captures as extractor results. Each is parsed once, and only if its crawl may read it."""
+    readable = blank_beyond_caps(use_all_cores(captures), crawls)
+    return materialize(extract_results(readable, rules, site), "page-results")
+
+
 def extract_searches(
     captures: DataFrame,
     crawls: DataFrame,
@@ -45,7 +53,7 @@ def extract_searches(
     site: Site = DEFAULT_SITE,
     rules: PageRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """``save_crawl_profiles`` from saved HTML, which is parsed once.
+    """``save_crawl_profiles`` from saved HTML.
 
     ``dry_run`` makes every crawl a dry run, and ``max_pages`` replaces every crawl's page cap.
     """
@@ -55,8 +63,11 @@ def extract_searches(
             "max_pages": F.coalesce(F.lit(max_pages), "max_pages"),
         }
     )
-    pages = materialize(extract_results(captures, rules, site), "page-results")
-    return save_crawl_profiles(pages, crawls, output_folder, site)
+    with scratch_scope(captures.sparkSession) as keep:
+        pages = parse_pages(captures, crawls, site, rules)
+        profiles = keep(crawl_profiles(pages, crawls, site), "crawl-profiles")
+    _save_live(profiles, crawls, output_folder)
+    return profiles
 
 
 def open_profiles(spark: SparkSession, folder: str) -> StoredTable:
@@ -67,4 +78,13 @@ def open_profiles(spark: SparkSession, folder: str) -> StoredTable:
 def merge_pages(collection: StoredTable, pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Add and return the profiles of ``pages`` that the collection lacks. Stored rows win."""
     found = once_per_crawl(pages, site)
-    return collection.add(found.join(collection.matching(found), CRAWL_URL, "left_anti"))
+    stored = collection.matching(pages, ["crawl_id"])
+    return collection.add(found.join(stored, CRAWL_URL, "left_anti"))
+
+
+def _save_live(profiles: DataFrame, crawls: DataFrame, output_folder: str) -> None:
+    live_crawls = live(crawls).select("crawl_id")
+    if not live_crawls.isEmpty():
+        to_save = skew_join(profiles, live_crawls, ["crawl_id"])
+        path = PROFILE_LIST.write(to_save, output_folder, ["crawl_id", "ordinal"])
+        log.info("Profiles saved to %s", path)

@@ -1,7 +1,6 @@
 """Loading uploaded CSV files into typed tables."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,58 +8,62 @@ from rostersift.jobs.reports import log, save_report
 from rostersift.operators import exports
 from rostersift.operators.contacts import contact_changes
 from rostersift.operators.exports import CONTACTS, KINDS, ExportKind
-from rostersift.operators.keyed import skew_join
+from rostersift.operators.keyed import broadcast_if_few, skew_join
 from rostersift.schemas import ACCOUNT, UPLOAD
-from rostersift.sources.scratch import materialize, temporary_copy
+from rostersift.sources.scratch import materialize, scratch_scope
 from rostersift.sources.stored_table import StoredTable
 
 # The log names a few refused files; the stored verdicts have them all.
 REFUSALS_LOGGED = 3
 
+_FILE = ["fingerprint"]
+
 
 class ExportStore:
     """A folder with one typed table per kind of upload, and the verdict on every file seen."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.verdicts = StoredTable(spark, f"{folder}/verdicts", exports.VERDICT_SCHEMA)
+        self.verdicts = StoredTable(spark, f"{folder}/verdicts", exports.VERDICT_SCHEMA, _FILE)
         self.tables = {
-            kind: StoredTable(spark, f"{folder}/{kind.name}", kind.schema) for kind in KINDS
+            kind: StoredTable(spark, f"{folder}/{kind.name}", f"{kind.schema}, fingerprint string")
+            for kind in KINDS
         }
 
     def load(self, files: DataFrame, kinds: Sequence[ExportKind] | None = None) -> None:
         """Append the records of the files not seen before, optionally of some kinds only.
 
-        The verdicts are written last and mark a file as done. A table that got a file's records
-        before a stop is not given them again.
+        Files are known by their fingerprint. The verdicts are written last and mark a file as done.
+        A table that got a file's records before a stop is not given them again.
         """
         if kinds is not None:
             files = exports.of_kind(files, *kinds)
-        with _not_in(files, self.verdicts, [*UPLOAD, "kind"]) as unseen:
+        with scratch_scope(self.verdicts.spark):
+            scanned = exports.scan(_not_in(exports.with_fingerprint(files), self.verdicts))
             for kind in kinds or KINDS:
-                with _not_in(unseen, self.tables[kind], UPLOAD) as unloaded:
-                    self.tables[kind].add(exports.records(unloaded, kind))
-            _warn_of_refused(self.verdicts.add(exports.validate(unseen)), self.verdicts.folder)
+                unloaded = _not_in(exports.of_kind(scanned, kind), self.tables[kind])
+                self.tables[kind].add(exports.typed_records(unloaded, kind, (*UPLOAD, *_FILE)))
+            _warn_of_refused(self.verdicts.add(exports.verdicts(scanned)), self.verdicts.folder)
 
     def records(self, kind: ExportKind) -> DataFrame:
         """The typed records of all loaded files of one kind."""
-        return self.tables[kind].read()
+        return self.tables[kind].read().drop(*_FILE)
 
     def refused(self) -> DataFrame:
         """The files that were set aside, with their verdict, columns and text."""
         return exports.refused(self.verdicts.read())
 
 
-def check_files(files: DataFrame, folder: str) -> DataFrame:
+def save_verdicts(verdicts: DataFrame, folder: str) -> DataFrame:
     """Store every file's verdict in ``folder``, with the text of refused ones, and return it."""
-    verdicts = save_report(exports.validate(files), folder)
+    verdicts = save_report(verdicts, folder)
     _warn_of_refused(verdicts, folder)
     return verdicts
 
 
-def newest_records(files: DataFrame, verdicts: DataFrame, kind: ExportKind) -> DataFrame:
-    """The records of each account's newest readable file of one kind."""
-    # Joining the records, not the files, moves only the columns that the caller goes on to use.
-    return skew_join(exports.records(files, kind), exports.newest_readable(verdicts, kind), UPLOAD)
+def newest_records(scanned: DataFrame, kind: ExportKind) -> DataFrame:
+    """The records of each account's newest readable file of one kind. No others are split."""
+    newest = exports.newest_readable(exports.verdicts(scanned), kind)
+    return exports.typed_records(skew_join(scanned, newest, UPLOAD, "left_semi"), kind)
 
 
 def open_contacts(spark: SparkSession, folder: str) -> StoredTable:
@@ -73,26 +76,23 @@ def refresh_contacts(files: DataFrame, contacts: DataFrame, output_folder: str)
 
     Accounts without one keep their rows. Returns who was added, removed or kept.
     """
-    verdicts = check_files(exports.of_kind(files, CONTACTS), f"{output_folder}/verdicts")
-    newest = exports.newest_readable(verdicts, CONTACTS)
-    exported = materialize(newest_records(files, verdicts, CONTACTS), "exported-contacts")
-    untouched = skew_join(contacts, newest, ACCOUNT, "left_anti")
-    refreshed = exported.unionByName(untouched, allowMissingColumns=True)
-    open_contacts(files.sparkSession, output_folder).replace(refreshed)
-    return contact_changes(contacts, exported, newest)
-
-
-@contextmanager
-def _not_in(files: DataFrame, table: StoredTable, key: list[str]) -> Iterator[DataFrame]:
-    """The files that the table lacks.
-
-    Their ids are stored first. Spark then knows if they are few, and need not shuffle any text.
-    """
+    with scratch_scope(files.sparkSession):
+        scanned = exports.scan(exports.of_kind(files, CONTACTS))
+        verdicts = save_verdicts(exports.verdicts(scanned), f"{output_folder}/verdicts")
+        newest = exports.newest_readable(verdicts, CONTACTS)
+        untouched = skew_join(contacts, newest, ACCOUNT, "left_anti")
+        refreshed = open_contacts(files.sparkSession, output_folder).replace(
+            newest_records(scanned, CONTACTS).unionByName(untouched, allowMissingColumns=True)
+        )
+    return contact_changes(contacts, skew_join(refreshed, newest, UPLOAD, "left_semi"), newest)
+
+
+def _not_in(files: DataFrame, table: StoredTable) -> DataFrame:
+    """The files that the table lacks. Unless it has very many of them, no text is shuffled."""
     if not table.exists():
-        yield files
-        return
-    with temporary_copy(table.spark, files.select(key).subtract(table.read().select(key))) as ids:
-        yield files.join(ids, [files[name].eqNullSafe(ids[name]) for name in key], "left_semi")
+        return files
+    known = materialize(table.matching(files, _FILE).select(_FILE).distinct(), "known-files")
+    return files.join(broadcast_if_few(known), _FILE, "left_anti")
 
 
 def _warn_of_refused(verdicts: DataFrame, folder: str) -> None:

@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostersift.functions.urls import DEFAULT_SITE, Site
-from rostersift.jobs.ingest import check_files
+from rostersift.jobs.ingest import save_verdicts
 from rostersift.jobs.reports import log_totals
 from rostersift.operators import exports, queueing
 from rostersift.operators.candidates import candidate_urls
 from rostersift.operators.crawls import found_urls
 from rostersift.operators.inbox import MIN_MESSAGES
+from rostersift.operators.keyed import skew_join
 from rostersift.operators.ledger import LEDGER_SCHEMA, from_log, merge_log, overrule
 from rostersift.schemas import ACCOUNT_URL, UPLOAD
-from rostersift.sources.scratch import materialize
+from rostersift.sources.csv_lists import CANDIDATE_LIST, PROFILE_LIST
+from rostersift.sources.scratch import materialize, scratch_scope
 from rostersift.sources.stored_table import StoredTable
 
 
@@ -30,7 +32,7 @@ class LoadResult:
 
 def open_ledger(spark: SparkSession, folder: str) -> StoredTable:
     """The ledger in ``folder``. It reads as empty until its first write creates it."""
-    return StoredTable(spark, folder, LEDGER_SCHEMA, ACCOUNT_URL)
+    return StoredTable(spark, folder, LEDGER_SCHEMA, ACCOUNT_URL, stamp="commit_no")
 
 
 def import_log(ledger: StoredTable, status_log: DataFrame) -> DataFrame:
@@ -48,30 +50,24 @@ def set_statuses(ledger: StoredTable, updates: DataFrame) -> DataFrame:
     return ledger.add(overrule(ledger.matching(updates), updates))
 
 
-def enqueue(ledger: StoredTable, listed: DataFrame) -> LoadResult:
-    """Queue the unknown URLs among ``queueing.listings``; null URLs are counted as rejected."""
-    decisions = materialize(queueing.decide(listed, ledger.read()), "load-decisions")
-    per_account = queueing.account_report(decisions)
-    totals = log_totals("URLs listed", per_account, per_account.columns[1:])
-    queued = queueing.pending_rows(decisions)
-    if totals["new_count"] or not ledger.exists():
-        queued = ledger.add(queued)
-    return LoadResult(decisions, queued, per_account, totals)
-
-
 def load_url_lists(ledger: StoredTable, url_lists: DataFrame) -> LoadResult:
-    """Queue the lines of the ``url_lists`` table."""
-    return enqueue(ledger, queueing.listings(url_lists, "load_id", "loaded_at"))
+    """Queue the unknown URLs of the ``url_lists`` table, line by line. Null URLs are rejected."""
+    decided = _decide(ledger, queueing.list_lines(url_lists))
+    return _enqueue(ledger, materialize(decided, "load-decisions"), "URLs listed")
 
 
 def load_url_files(ledger: StoredTable, files: DataFrame, verdict_folder: str) -> LoadResult:
-    """Queue the URL column of uploaded lists.
+    """Queue the URL column of uploaded lists, line by line.
 
     A list without that column is set aside in ``verdict_folder``, with the columns it does have.
     """
-    check_files(exports.of_kind(files, exports.URL_LIST), verdict_folder)
-    urls = exports.records(files, exports.URL_LIST, (*UPLOAD, "uploaded_at"))
-    return enqueue(ledger, queueing.listings(urls, "file_id", "uploaded_at"))
+    with scratch_scope(ledger.spark) as keep:
+        scanned = exports.scan(exports.of_kind(files, exports.URL_LIST))
+        save_verdicts(exports.verdicts(scanned), verdict_folder)
+        urls = exports.typed_records(scanned, exports.URL_LIST, (*UPLOAD, "uploaded_at", "line_no"))
+        listed = queueing.listings(urls, "list", ["file_id", "line_no"], "file_id", "uploaded_at")
+        decisions = keep(_decide(ledger, listed), "load-decisions")
+    return _enqueue(ledger, decisions, "URLs listed")
 
 
 def queue_candidates(
@@ -81,14 +77,52 @@ def queue_candidates(
     accounts: DataFrame,
     min_messages: int = MIN_MESSAGES,
 ) -> LoadResult:
-    """Queue the removal candidates of the inbox analysis."""
-    urls = candidate_urls(messages, contacts, accounts, min_messages)
-    return enqueue(ledger, queueing.listings(urls))
+    """Queue the removal candidates of the inbox analysis, the most persistent first."""
+    return _queue_by_count(ledger, candidate_urls(messages, contacts, accounts, min_messages))
+
+
+def queue_reviewed(ledger: StoredTable, path: str) -> LoadResult:
+    """Queue a saved candidate list, or an edited copy of it, each row for its own account."""
+    return _queue_by_count(ledger, CANDIDATE_LIST.read(ledger.spark, path).replace("", None, "url"))
 
 
 def queue_crawled(
     ledger: StoredTable, pages: DataFrame, crawls: DataFrame, site: Site = DEFAULT_SITE
 ) -> LoadResult:
-    """Queue the profiles that live crawls found, each under the lowest crawl that found it."""
-    urls = found_urls(pages, crawls, site)
-    return enqueue(ledger, queueing.listings(urls, "crawl_id", "started_at"))
+    """Queue the profiles that live crawls found, in the order of the first crawl to find each."""
+    urls, order = found_urls(pages, crawls, site), ["crawl_id", "page_no", "card_pos"]
+    listed = queueing.listings(urls, "crawl", order, "crawl_id", "started_at")
+    return _queue_computed(ledger, listed, "URLs crawled")
+
+
+def queue_saved_profiles(ledger: StoredTable, path: str, crawls: DataFrame) -> LoadResult:
+    """Queue a saved profile list, each row for the account of its crawl.
+
+    ``path`` is the extractor's output folder, of which only the current list is read, or any file.
+    """
+    saved = PROFILE_LIST.read(ledger.spark, path).replace("", None, "url")
+    urls = skew_join(saved, crawls, ["crawl_id"])
+    listed = queueing.listings(urls, "crawl", ["crawl_id"], "crawl_id", "started_at")
+    return _queue_computed(ledger, listed, "URLs on saved lists")
+
+
+def _queue_by_count(ledger: StoredTable, candidates: DataFrame) -> LoadResult:
+    listed = queueing.listings(candidates, "inbox", [-F.col("from_count")])
+    return _queue_computed(ledger, listed, "URLs from inboxes")
+
+
+def _queue_computed(ledger: StoredTable, listed: DataFrame, title: str) -> LoadResult:
+    """For listings that are too costly to compute once for the lookup and again for the join."""
+    with scratch_scope(ledger.spark) as keep:
+        decisions = keep(_decide(ledger, materialize(listed, "listed")), "load-decisions")
+    return _enqueue(ledger, decisions, title)
+
+
+def _decide(ledger: StoredTable, listed: DataFrame) -> DataFrame:
+    return queueing.decide(listed, ledger.near(listed))
+
+
+def _enqueue(ledger: StoredTable, decisions: DataFrame, title: str) -> LoadResult:
+    per_account = queueing.account_report(decisions)
+    totals = log_totals(title, per_account, per_account.columns[1:])
+    return LoadResult(decisions, ledger.add(queueing.pending_rows(decisions)), per_account, totals)

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostersift.jobs.ingest import check_files, newest_records
+from rostersift.jobs.ingest import newest_records, save_verdicts
 from rostersift.jobs.reports import log
 from rostersift.operators.candidates import removal_candidates
-from rostersift.operators.exports import CONTACTS, MESSAGES, of_kind
+from rostersift.operators.exports import CONTACTS, MESSAGES, of_kind, scan, verdicts
 from rostersift.operators.inbox import MIN_MESSAGES
 from rostersift.sources.csv_lists import CANDIDATE_LIST
-from rostersift.sources.scratch import materialize
+from rostersift.sources.scratch import scratch_scope
 
 
 def review_inboxes(
@@ -38,10 +38,8 @@ def review_uploads(
 
     Unreadable files are set aside in ``<output_folder>/verdicts``, and the job goes on.
     """
-    verdicts = check_files(of_kind(files, MESSAGES, CONTACTS), f"{output_folder}/verdicts")
-    senders = newest_records(files, verdicts, MESSAGES).select(
-        "account_id", "conversation_id", "sender"
-    )
-    contacts = newest_records(files, verdicts, CONTACTS)
-    messages = materialize(senders, "exported-messages")
-    return review_inboxes(messages, contacts, accounts, output_folder, min_messages)
+    with scratch_scope(files.sparkSession):
+        scanned = scan(of_kind(files, MESSAGES, CONTACTS))
+        save_verdicts(verdicts(scanned), f"{output_folder}/verdicts")
+        messages, contacts = (newest_records(scanned, kind) for kind in (MESSAGES, CONTACTS))
+        return review_inboxes(messages, contacts, accounts, output_folder, min_messages)

@@ -4,7 +4,7 @@ A run ends with its first timeout or HTTP error in ``seq`` order; attempts recor
 not count. Rows with the same ``seq`` are copies and count once.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rostersift.functions import decisions
@@ -13,6 +13,8 @@ from rostersift.operators.keyed import skew_join
 from rostersift.operators.ordered import along_key, hot_key_blocks, without_copies
 from rostersift.schemas import ACCOUNT_URL
 
+STOP_SCHEMA = "run_id bigint, stop_seq bigint, ended string"
+
 _RUN = ["run_id"]
 
 
@@ -26,9 +28,17 @@ def classify(attempts: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def until_run_ends(attempts: DataFrame) -> DataFrame:
-    """Each run's attempts up to and including the one that ended it. Copies stay."""
-    return _mark_late(attempts).where(~F.col("after_run_end")).drop("after_run_end")
+def run_stops(attempts: DataFrame) -> DataFrame:
+    """For each run that was stopped, the ``stop_seq`` at which and how it ``ended``."""
+    return _first_stops(attempts.where(decisions.ends_run()), decisions.outcome())
+
+
+def until_run_ends(attempts: DataFrame, stops: DataFrame | None = None) -> DataFrame:
+    """Each run's attempts up to and including the one that ended it. Copies stay.
+
+    Pass ``stops`` if the attempts may go on from earlier ones.
+    """
+    return _mark_late(attempts, stops).where(~F.col("after_run_end")).drop("after_run_end")
 
 
 def outcomes(attempts: DataFrame) -> DataFrame:
@@ -45,14 +55,15 @@ def outcomes(attempts: DataFrame) -> DataFrame:
 
 def ledger_writes(attempts: DataFrame) -> DataFrame:
     """What the attempts want written to the ledger, one row for each that writes."""
-    writes = attempts.select(
+    # Copies are dropped while the messages are still a few flags.
+    writes = attempts.where(decisions.ledger_write().isNotNull()).distinct()
+    return writes.select(
         *ACCOUNT_URL,
         decisions.ledger_write().alias("status"),
         decisions.message().alias("message"),
         "ts",
         F.col("seq").alias("attempt_seq"),
     )
-    return writes.where(F.col("status").isNotNull()).distinct()
 
 
 def run_steps(attempts: DataFrame) -> DataFrame:
@@ -60,32 +71,27 @@ def run_steps(attempts: DataFrame) -> DataFrame:
     return attempts.select("run_id", "seq", decisions.outcome().alias("outcome")).distinct()
 
 
-def run_counters(steps: DataFrame) -> DataFrame:
+def run_counters(steps: DataFrame, stops: DataFrame | None = None) -> DataFrame:
     """Per run of ``run_steps``: its counters, where and how it ended, and what came too late.
 
     The attempt that ends a run is in no counter, although a timeout is written to the ledger.
     """
     outcome, stop_seq = F.col("outcome"), F.col("stop_seq")
-    stops = (
-        steps.where(outcome.isin(decisions.ABORTED, decisions.TIMEOUT))
-        .groupBy(_RUN)
-        .agg(F.min("seq").alias("stop_seq"))
-    )
+    if stops is None:
+        stopping = steps.where(outcome.isin(decisions.ABORTED, decisions.TIMEOUT))
+        stops = _first_stops(stopping, outcome)
     counts = stop_seq.isNull() | (F.col("seq") < stop_seq)
-    aborted = F.bool_or((F.col("seq") == stop_seq) & (outcome == decisions.ABORTED))
-    ended = F.when(aborted, "http_error").when(F.max(stop_seq).isNotNull(), "timeout")
     return (
         skew_join(steps, stops, _RUN, "left")
-        .groupBy(_RUN)
+        .groupBy(*_RUN, F.coalesce("ended", F.lit("completed")).alias("ended"), stop_seq)
         .agg(
             *(
                 F.count_if(counts & (outcome == name)).alias(name)
                 for name in decisions.COUNTED_OUTCOMES
             ),
             F.count_if(F.col("seq") > stop_seq).alias("dropped"),
-            ended.otherwise("completed").alias("ended"),
-            F.max(stop_seq).alias("stop_seq"),
         )
+        .select(*_RUN, *decisions.COUNTED_OUTCOMES, "dropped", "ended", stop_seq)
     )
 
 
@@ -161,8 +167,14 @@ def fates(attempts: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def _mark_late(attempts: DataFrame) -> DataFrame:
-    stops = attempts.where(decisions.ends_run()).groupBy(_RUN).agg(F.min("seq").alias("stop_seq"))
+def _first_stops(stopping: DataFrame, outcome: Column) -> DataFrame:
+    is_aborted = F.min_by(outcome == decisions.ABORTED, "seq")
+    ended = F.when(is_aborted, "http_error").otherwise("timeout")
+    return stopping.groupBy(_RUN).agg(F.min("seq").alias("stop_seq"), ended.alias("ended"))
+
+
+def _mark_late(attempts: DataFrame, stops: DataFrame | None = None) -> DataFrame:
+    stops = (run_stops(attempts) if stops is None else stops).select(*_RUN, "stop_seq")
     is_late = F.col("stop_seq").isNotNull() & (F.col("seq") > F.col("stop_seq"))
     marked = skew_join(attempts, stops, _RUN, "left").withColumn("after_run_end", is_late)
     return marked.drop("stop_seq")

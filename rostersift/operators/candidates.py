@@ -32,9 +32,9 @@ def removal_candidates(
 def candidate_urls(
     messages: DataFrame, contacts: DataFrame, accounts: DataFrame, min_messages: int = MIN_MESSAGES
 ) -> DataFrame:
-    """Account and URL of each contact row that is a candidate, in however many conversations."""
+    """Account, URL and highest count of each contact row that is a candidate."""
     senders = _highest_counts(messages, accounts, min_messages)
-    return skew_join(named_urls(contacts), senders, SENDER).select(ACCOUNT_URL)
+    return skew_join(named_urls(contacts), senders, SENDER).select(*ACCOUNT_URL, "from_count")
 
 
 def candidates_by_profile_url(
@@ -54,7 +54,7 @@ def loose_name_matches(
     messages: DataFrame, contacts: DataFrame, accounts: DataFrame, min_messages: int = MIN_MESSAGES
 ) -> DataFrame:
     """Candidates whose name equals no contact's, except for case, spacing or Unicode form."""
-    known = named_urls(contacts)
+    known = named_urls(contacts).distinct()
     senders = _highest_counts(messages, accounts, min_messages)
     unmatched = senders.join(known.select(SENDER).distinct(), SENDER, "left_anti")
     loose = loose_name(F.col("from_name")).alias("loose_name")
@@ -63,7 +63,7 @@ def loose_name_matches(
         known.select("account_id", F.col("from_name").alias("full_name"), "url", loose),
         ["account_id", "loose_name"],
     )
-    return matches.select(*SENDER, "full_name", "url", "from_count").distinct()
+    return matches.select(*SENDER, "full_name", "url", "from_count")
 
 
 def sender_matches(messages: DataFrame, contacts: DataFrame, accounts: DataFrame) -> DataFrame:

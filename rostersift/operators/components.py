@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame, keys: Sequence[str] = ()) -> DataFram
             merged = _follow(_follow(edges, "node", roots, keys), "neighbour", roots, keys)
             edges = materialize(_pointing_down(merged, keys), "edges")
             if edges.isEmpty():
-                return keep(labels, "components")
+                return keep(labels.select(*keys, "node", "component"), "components")
             roots = _tree_roots(edges, keys)
             labels = _follow(labels, "component", roots, keys).drop("moved").unionByName(roots)
 

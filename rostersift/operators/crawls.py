@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rostersift.functions.text import report_line
 from rostersift.functions.urls import DEFAULT_SITE, Site, is_profile_url, normalize_url
-from rostersift.operators.keyed import skew_join
+from rostersift.operators.keyed import are_few, skew_join
 from rostersift.operators.ordered import along_key, hot_key_blocks
 from rostersift.operators.profiles import once_per_crawl, sightings
 from rostersift.schemas import CRAWL_URL, PAGE
@@ -45,6 +45,21 @@ def live(crawls: DataFrame) -> DataFrame:
     return crawls.where(~F.col("dry_run"))
 
 
+def blank_beyond_caps(captures: DataFrame, crawls: DataFrame) -> DataFrame:
+    """The captures, without the HTML of pages that no cap lets a crawl reach.
+
+    The HTML is not shuffled for this. If the crawls are too many to broadcast, their highest cap
+    stands for all. It only saves parsing: the caps themselves are applied when the pages are read.
+    """
+    caps = crawls.select("crawl_id", F.greatest(page_cap(), F.lit(1)).alias("last_page"))
+    count, highest = caps.agg(F.count("*"), F.max("last_page")).first()
+    last_page = F.lit(highest)
+    if are_few(crawls.sparkSession, count):
+        captures, last_page = captures.join(F.broadcast(caps), _CRAWL, "left"), F.col("last_page")
+    html = F.when(F.col("page_no").between(1, last_page), F.col("html"))
+    return captures.withColumn("html", html).drop("last_page")
+
+
 def crawl_stops(pages: DataFrame, crawls: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """For each crawl with saved pages: why it ended, and how many pages it read and left unused.
 
@@ -107,9 +122,16 @@ def profiles_by_location(
 
 
 def found_urls(pages: DataFrame, crawls: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """Account, URL, crawl and its start each time a live crawl came across a profile."""
-    crawl = ["account_id", "crawl_id", "started_at"]
-    return sightings(pages_read(pages, live(crawls), site), site, crawl).select(*crawl, "url")
+    """Account, URL, crawl, its start, page and card each time a live crawl saw a profile."""
+    page = ["account_id", *PAGE, "started_at"]
+    found = sightings(pages_read(pages, live(crawls), site), site, page)
+    return found.select(*page, "card_pos", "url")
+
+
+def profile_totals(profiles: DataFrame, crawls: DataFrame) -> DataFrame:
+    """How many rows of ``crawl_profiles`` each crawl has, 0 included."""
+    counts = profiles.groupBy(_CRAWL).agg(F.count("*").alias("profiles"))
+    return crawls.select(_CRAWL).join(counts, _CRAWL, "left").fillna(0, "profiles")
 
 
 def report_lines(profiles: DataFrame) -> DataFrame:

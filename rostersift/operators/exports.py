@@ -12,14 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostersift.functions import csv_text
-from rostersift.operators.spreading import leaves_cores_idle, use_all_cores
+from rostersift.operators.spreading import use_all_cores
 from rostersift.schemas import UPLOAD
+from rostersift.sources.scratch import materialize
 
 OK = "ok"
 PREVIEW_RECORDS = 5
+RECORDS_PER_PART = 10_000
 VERDICT_SCHEMA = """
     file_id bigint, account_id bigint, kind string, uploaded_at timestamp_ntz, verdict string,
-    columns_found array<string>, records bigint, refused_content string"""
+    columns_found array<string>, records bigint, refused_content string, fingerprint string"""
 
 
 @dataclass(frozen=True)
@@ -92,16 +94,34 @@ def validate(files: DataFrame) -> DataFrame:
     file of an unknown kind is checked as a URL list. A refused file keeps its text in
     ``refused_content``, so that it can be set aside and repaired.
     """
-    verdict = F.col("verdict")
-    return _scan(files).select(
-        *UPLOAD,
-        "kind",
-        "uploaded_at",
-        "verdict",
-        F.when(verdict.isin(OK, "missing_column"), F.col("header")).alias("columns_found"),
-        F.when(verdict == OK, F.size("lines") - 1).cast("bigint").alias("records"),
-        F.when(verdict != OK, F.col("content")).alias("refused_content"),
+    return _checked(with_fingerprint(files)).select(*_verdict_columns())
+
+
+def scan(files: DataFrame) -> DataFrame:
+    """Go through the text of each file once, for both its ``verdicts`` and its ``typed_records``.
+
+    The result is a scratch table with one row for each ``part`` of a file's ``lines`` of CSV.
+    """
+    last_part = F.when(F.col("verdict") == OK, (F.size("lines") - 2) / RECORDS_PER_PART)
+    parts = F.transform(
+        F.sequence(F.lit(0), F.zeroifnull(last_part.cast("int"))),
+        lambda part: _record_lines(part * RECORDS_PER_PART, RECORDS_PER_PART),
     )
+    scanned = _checked(with_fingerprint(files)).select(*_verdict_columns(), parts.alias("parts"))
+    in_parts = scanned.select("*", F.posexplode_outer("parts").alias("part", "lines"))
+    return materialize(in_parts.drop("parts"), "scanned-files")
+
+
+def verdicts(scanned: DataFrame) -> DataFrame:
+    """What ``validate`` gives, from a ``scan``."""
+    return scanned.where(F.col("part") == 0).drop("part", "lines")
+
+
+def with_fingerprint(files: DataFrame) -> DataFrame:
+    """Add what a file is recognized by. Files from a folder have that; in a table it is the id."""
+    if "fingerprint" in files.columns:
+        return files
+    return files.withColumn("fingerprint", F.col("file_id").cast("string"))
 
 
 def refused(verdicts: DataFrame) -> DataFrame:
@@ -133,9 +153,9 @@ def of_kind(files: DataFrame, *kinds: ExportKind) -> DataFrame:
 
 def preview(files: DataFrame, count: int = PREVIEW_RECORDS) -> DataFrame:
     """The first records of each readable file, as they are: nothing trimmed, typed or nulled."""
-    first_lines = F.posexplode(_record_lines(F.lit(count))).alias("index", "line")
+    first_lines = F.posexplode(_record_lines(F.lit(0), count)).alias("index", "line")
     return (
-        _scan(files)
+        _checked(files)
         .select("file_id", first_lines)
         .select(
             "file_id",
@@ -146,28 +166,35 @@ def preview(files: DataFrame, count: int = PREVIEW_RECORDS) -> DataFrame:
 
 
 def records(
-    files: DataFrame,
+    files: DataFrame, kind: ExportKind, null_markers: tuple[str, ...] = csv_text.NULL_MARKERS
+) -> DataFrame:
+    """The ``typed_records`` of files whose verdicts are of no interest."""
+    return typed_records(scan(of_kind(files, kind)), kind, null_markers=null_markers)
+
+
+def typed_records(
+    scanned: DataFrame,
     kind: ExportKind,
     file_columns: tuple[str, ...] = tuple(UPLOAD),
     null_markers: tuple[str, ...] = csv_text.NULL_MARKERS,
 ) -> DataFrame:
-    """The typed records of the readable files of one kind, each with its file's ``file_columns``.
+    """The records of the readable files of one kind, with ``file_columns``, such as ``line_no``.
 
     Columns are found by heading, in any order. A value is null if its column is absent, its record
     is short, or it is empty or one of the ``null_markers``; pass none to keep the surname ``NA``.
 
-    Only finding where records end is sequential within a file. Where one upload could be a large
-    share of the input, the records are then spread, so that tasks share splitting, typing and
-    writing them. A larger input is not shuffled: no file exceeds the 2 GB that a value can hold.
+    Only finding where records end is sequential within a file. The later parts of a large file are
+    spread, so that tasks share splitting, typing and writing them. Small files are not shuffled.
     """
-    places = [F.array_position("header", field.heading).cast("int") - 1 for field in kind.fields]
+    parts, is_first = of_kind(scanned, kind), F.col("part") == 0
+    places = [F.array_position("columns_found", field.heading) - 1 for field in kind.fields]
     lines = (
-        _scan(of_kind(files, kind))
-        .withColumn("places", F.array(*places))
-        .select(*file_columns, "places", F.explode(_record_lines(F.size("lines"))).alias("line"))
+        parts.where(is_first)
+        .union(parts.where(~is_first).hint("rebalance"))
+        .withColumn("places", F.array(*places).cast("array<int>"))
+        .select("*", F.posexplode("lines").alias("index", "line"))
+        .withColumn("line_no", F.col("part") * RECORDS_PER_PART + F.col("index") + 1)
     )
-    if leaves_cores_idle(files):
-        lines = lines.hint("rebalance")
     # Cleaning all fields in one array keeps the generated code small enough for the JIT compiler.
     values = F.transform(
         csv_text.record_fields(F.col("line")),
@@ -201,7 +228,21 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, (profile(name, table) for name, table in tables.items()))
 
 
-def _scan(files: DataFrame) -> DataFrame:
+def _verdict_columns() -> list[Column | str]:
+    verdict = F.col("verdict")
+    return [
+        *UPLOAD,
+        "kind",
+        "uploaded_at",
+        "verdict",
+        F.when(verdict.isin(OK, "missing_column"), F.col("header")).alias("columns_found"),
+        F.when(verdict == OK, F.size("lines") - 1).cast("bigint").alias("records"),
+        F.when(verdict != OK, F.col("content")).alias("refused_content"),
+        "fingerprint",
+    ]
+
+
+def _checked(files: DataFrame) -> DataFrame:
     """Add the fields of the ``header``, the text of all ``lines`` of CSV and the ``verdict``."""
     content = F.col("content")
     header_line = _by_kind(lambda kind: csv_text.first_record(content, kind.preamble_lines))
@@ -239,6 +280,6 @@ def _by_kind(value: Callable[[ExportKind], Column | int]) -> Column:
     )
 
 
-def _record_lines(count: Column) -> Column:
+def _record_lines(skipped: Column, count: int) -> Column:
     # A filter on the verdict would be pushed below the scan, which would then run twice.
-    return F.when(F.col("verdict") == OK, F.slice("lines", 2, count))
+    return F.when(F.col("verdict") == OK, F.slice("lines", skipped + 2, count))

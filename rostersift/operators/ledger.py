@@ -17,18 +17,21 @@ from rostersift.functions.statuses import (
     recognized,
 )
 from rostersift.functions.text import or_empty
-from rostersift.operators.keyed import last_per_key, skew_join
+from rostersift.operators.keyed import last_per_key, skew_join, top_per_key
 from rostersift.operators.ordered import number_rows
 from rostersift.schemas import ACCOUNT, ACCOUNT_URL
 from rostersift.sources.scratch import materialize
 
 # The most profiles that a dry run visits.
 DRY_RUN_BATCH = 5
+# The largest limit that Spark applies before a shuffle.
+MAX_EARLY_LIMIT = 1000
 TOTALLED_STATUSES = (SUCCESS, FAILED, NOT_CONNECTED, PENDING)
 
 # ``seq`` and ``attempt_seq`` are the last log write and the last attempt that a row has taken in.
-# They are what makes applying the same input twice harmless. ``source_id`` is the file, list or
-# crawl that queued the URL, and ``writes`` counts the attempts applied to it.
+# They are what makes applying the same input twice harmless. ``source`` and ``source_id`` say what
+# queued the URL, and ``writes`` counts the attempts applied to it. The row's last write is placed
+# by ``commit_no``, which the stored ledger fills in, and by its ``place`` within that commit.
 LEDGER_COLUMNS = {
     "account_id": "bigint",
     "url": "string",
@@ -36,12 +39,23 @@ LEDGER_COLUMNS = {
     "message": "string",
     "ts": "timestamp_ntz",
     "seq": "bigint",
+    "source": "string",
     "source_id": "bigint",
     "attempt_seq": "bigint",
     "writes": "bigint",
+    "commit_no": "bigint",
+    "place": "array<bigint>",
 }
 LEDGER_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in LEDGER_COLUMNS.items())
 
+_WRITE_ORDER = ["commit_no", "place", "url"]
+
+
+def as_new_rows(rows: DataFrame, place: Column) -> DataFrame:
+    """The ledger columns of rows that are about to be written, in the order of ``place``."""
+    order = {"commit_no": F.lit(None).cast("bigint"), "place": place.cast("array<bigint>")}
+    return rows.withColumns(order).select(*LEDGER_COLUMNS)
+
 
 def from_log(status_log: DataFrame) -> DataFrame:
     """The ledger that a log of writes leaves behind.
@@ -49,19 +63,24 @@ def from_log(status_log: DataFrame) -> DataFrame:
     The write with the highest ``seq`` wins, whatever its time, and replaces the whole row.
     """
     last = last_per_key(status_log.where(F.col("url").isNotNull()), ACCOUNT_URL, "seq")
-    return last.withColumns(
+    rows = last.withColumns(
         {
             "message": or_empty(F.col("message")),
             "ts": F.coalesce("ts", "logged_at"),
+            "source": F.lit("log"),
             "source_id": F.lit(None).cast("bigint"),
             "attempt_seq": F.lit(None).cast("bigint"),
             "writes": F.lit(0).cast("bigint"),
         }
-    ).select(*LEDGER_COLUMNS)
+    )
+    return as_new_rows(rows, F.array("seq"))
 
 
 def merge_log(ledger: DataFrame, status_log: DataFrame) -> DataFrame:
-    """The whole ledger after more writes, each row ``inserted``, ``replaced`` or ``kept``."""
+    """The whole ledger after more writes, each row ``inserted``, ``replaced`` or ``kept``.
+
+    ``previous_status`` is the status that a row had before.
+    """
     values = F.struct(*(name for name in LEDGER_COLUMNS if name not in ACCOUNT_URL))
     old, new = F.col("old"), F.col("new")
     wins = new.isNotNull() & (old["seq"].isNull() | (new["seq"] > old["seq"]))
@@ -70,8 +89,8 @@ def merge_log(ledger: DataFrame, status_log: DataFrame) -> DataFrame:
     return (
         ledger.select(*ACCOUNT_URL, values.alias("old"))
         .join(from_log(status_log).select(*ACCOUNT_URL, values.alias("new")), ACCOUNT_URL, "full")
-        .select(*ACCOUNT_URL, row.alias("row"), change.alias("change"))
-        .select(*ACCOUNT_URL, "row.*", "change")
+        .select(*ACCOUNT_URL, row.alias("row"), change.alias("change"), old)
+        .select(*ACCOUNT_URL, "row.*", "change", old["status"].alias("previous_status"))
     )
 
 
@@ -80,38 +99,53 @@ def overrule(ledger: DataFrame, updates: DataFrame) -> DataFrame:
 
     The whole row is replaced: without a ``message`` it is empty, and without a ``ts`` it is now.
     """
-    marks = ledger.select(*ACCOUNT_URL, "seq", "source_id", "attempt_seq", "writes")
+    marks = ledger.select(*ACCOUNT_URL, "seq", "source", "source_id", "attempt_seq", "writes")
     absent = {name: F.lit(None) for name in ("message", "ts") if name not in updates.columns}
     defaults = {
         "message": or_empty(F.col("message")),
         "ts": F.coalesce(F.col("ts").cast("timestamp_ntz"), F.localtimestamp()),
+        "source": F.coalesce("source", F.lit("hand")),
         "writes": F.zeroifnull("writes"),
     }
     rows = updates.where(F.col("url").isNotNull()).join(marks, ACCOUNT_URL, "left")
-    return rows.withColumns(absent).withColumns(defaults).select(*LEDGER_COLUMNS)
+    return as_new_rows(rows.withColumns(absent).withColumns(defaults), F.array())
 
 
-def work_through(ledger: DataFrame, writes: DataFrame) -> DataFrame:
-    """The rows that attempts rewrite, if an attempt counts only while its row is outstanding.
+def applied_writes(ledger: DataFrame, writes: DataFrame) -> DataFrame:
+    """The writes that count if an attempt does so only while its row is outstanding.
 
     So failures are retried up to the first attempt that finishes the row, finished work is never
-    redone, and attempts on URLs outside the ledger change nothing.
+    redone, and attempts on URLs outside the ledger change nothing. Each write comes with its
+    ``replaced_status``.
     """
-    open_rows = outstanding(ledger).select(*ACCOUNT_URL, *_kept_from_row())
+    found = F.col("status").alias("found_status")
+    open_rows = outstanding(ledger).select(*ACCOUNT_URL, found, *_kept_from_row())
     fresh = materialize(skew_join(writes, open_rows, ACCOUNT_URL).where(_is_fresh()), "writes")
-    finishes = (
-        fresh.where(is_finished(F.col("status")))
-        .groupBy(ACCOUNT_URL)
-        .agg(F.min("attempt_seq").alias("finished_at"))
+    seq = F.col("attempt_seq")
+    bounds = fresh.groupBy(ACCOUNT_URL).agg(
+        F.min(seq).alias("started_at"),
+        F.min(F.when(is_finished(F.col("status")), seq)).alias("finished_at"),
     )
-    in_time = F.col("finished_at").isNull() | (F.col("attempt_seq") <= F.col("finished_at"))
-    return _rewritten(skew_join(fresh, finishes, ACCOUNT_URL, "left").where(in_time))
+    in_time = F.col("finished_at").isNull() | (seq <= F.col("finished_at"))
+    # Only a failure leaves a row open for another write.
+    replaced = F.when(seq == F.col("started_at"), F.col("found_status")).otherwise(FAILED)
+    applied = skew_join(fresh, bounds, ACCOUNT_URL).where(in_time)
+    return applied.withColumn("replaced_status", replaced)
+
+
+def rewritten_rows(applied: DataFrame) -> DataFrame:
+    """The ledger rows as the last of their applied writes leaves them."""
+    last = F.max(F.struct("attempt_seq", "status", "message", "ts", "seq", "source", "source_id"))
+    writes = F.zeroifnull(F.max("writes")) + F.count("*")
+    rows = applied.groupBy(ACCOUNT_URL).agg(last.alias("last"), writes.alias("writes"))
+    return as_new_rows(rows.select(*ACCOUNT_URL, "last.*", "writes"), F.array("attempt_seq"))
 
 
 def record_results(ledger: DataFrame, writes: DataFrame) -> DataFrame:
     """The rows that attempts rewrite or add, if the latest attempt wins whatever the status."""
     rows = ledger.select(*ACCOUNT_URL, *_kept_from_row())
-    return _rewritten(skew_join(writes, rows, ACCOUNT_URL, "left").where(_is_fresh()))
+    fresh = skew_join(writes, rows, ACCOUNT_URL, "left").where(_is_fresh())
+    return rewritten_rows(fresh).fillna("attempt", "source")
 
 
 def outstanding(ledger: DataFrame) -> DataFrame:
@@ -129,16 +163,25 @@ def status_lookup(listed: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def totals(ledger: DataFrame, *measures: Column) -> DataFrame:
     """Each account's rows by status, in all and still ``outstanding``, with any other measures."""
-    status = F.col("status")
-    return ledger.groupBy(ACCOUNT).agg(
-        *(F.count_if(status == name).alias(name) for name in TOTALLED_STATUSES),
-        (F.count("*") - F.count_if(status.isin(*TOTALLED_STATUSES))).alias("other"),
-        F.count("*").alias("total"),
-        F.count_if(is_outstanding(status)).alias("outstanding"),
-        *measures,
+    counts = (F.count_if(holds).alias(name) for name, holds in _counted(F.col("status")).items())
+    return ledger.groupBy(ACCOUNT).agg(*counts, *measures)
+
+
+def changes_of_totals(merged: DataFrame) -> DataFrame:
+    """By how much the rows of ``merge_log`` change each account's ``totals``."""
+    now, before = _counted(F.col("status")), _counted(F.col("previous_status"))
+    had_row = F.col("change") != "inserted"
+    return merged.groupBy(ACCOUNT).agg(
+        *((F.count_if(now[name]) - F.count_if(had_row & before[name])).alias(name) for name in now)
     )
 
 
+def remaining_work(ledger: DataFrame) -> DataFrame:
+    """All outstanding rows, numbered within their account from the one written longest ago."""
+    waiting = outstanding(ledger).select("account_id", "status", "source", *_WRITE_ORDER)
+    return _in_write_order(waiting).select(*ACCOUNT_URL, "status", "source", "ordinal")
+
+
 def newest_requests(runs: DataFrame) -> DataFrame:
     """Each account's newest run request, with its ``batch_size`` (null for no limit).
 
@@ -153,28 +196,35 @@ def newest_requests(runs: DataFrame) -> DataFrame:
 def work_batches(ledger: DataFrame, requests: DataFrame) -> DataFrame:
     """The numbered batch of each valid one of the ``newest_requests``, longest-waiting URL first.
 
-    Rows from the log come first, in its order; then those queued since; then those tried since.
+    A row waits from its last write, whether that came from the log, a load or an attempt.
     """
     wanted = requests.where("valid").select("account_id", "run_id", "batch_size")
-    order = ["attempt_seq", "source_id", "seq", "url"]
-    waiting = skew_join(outstanding(ledger).select("account_id", *order), wanted, ACCOUNT)
-    return (
-        number_rows(waiting, ACCOUNT, [F.col(name) for name in order])
-        .where(F.col("batch_size").isNull() | (F.col("ordinal") <= F.col("batch_size")))
-        .select("run_id", "url", "account_id", "ordinal")
-    )
+    waiting = skew_join(outstanding(ledger).select("account_id", *_WRITE_ORDER), wanted, ACCOUNT)
+    fits = F.col("batch_size").isNull() | (F.col("ordinal") <= F.col("batch_size"))
+    is_small = (F.col("batch_size") <= MAX_EARLY_LIMIT).eqNullSafe(True)
+    # Small batches are cut before the shuffle, so only the rows that they keep are numbered.
+    cut = top_per_key(waiting.where(is_small), ACCOUNT, _WRITE_ORDER, MAX_EARLY_LIMIT).where(fits)
+    numbered = _in_write_order(waiting.where(~is_small).union(cut.drop("ordinal")))
+    return numbered.where(fits).select("run_id", "url", "account_id", "ordinal")
+
+
+def _in_write_order(rows: DataFrame) -> DataFrame:
+    return number_rows(rows, ACCOUNT, [F.col(name) for name in _WRITE_ORDER])
+
+
+def _counted(status: Column) -> dict[str, Column]:
+    """For each total, whether a row with this status is in it."""
+    return {
+        **{name: status == name for name in TOTALLED_STATUSES},
+        "other": status.isNull() | ~status.isin(*TOTALLED_STATUSES),
+        "total": F.lit(True),
+        "outstanding": is_outstanding(status),
+    }
 
 
 def _kept_from_row() -> list[Column | str]:
-    return ["seq", "source_id", F.col("attempt_seq").alias("applied_up_to"), "writes"]
+    return ["seq", "source", "source_id", F.col("attempt_seq").alias("applied_up_to"), "writes"]
 
 
 def _is_fresh() -> Column:
     return F.col("applied_up_to").isNull() | (F.col("attempt_seq") > F.col("applied_up_to"))
-
-
-def _rewritten(applied: DataFrame) -> DataFrame:
-    last = F.max(F.struct("attempt_seq", "status", "message", "ts", "seq", "source_id"))
-    writes = F.zeroifnull(F.max("writes")) + F.count("*")
-    rows = applied.groupBy(ACCOUNT_URL).agg(last.alias("last"), writes.alias("writes"))
-    return rows.select(*ACCOUNT_URL, "last.*", "writes").select(*LEDGER_COLUMNS)

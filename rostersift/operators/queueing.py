@@ -4,6 +4,8 @@ A URL is new unless its ledger row has a recognized status, so rows with a null
 are reset. URLs are taken exactly as listed; ``check_urls`` is there to vet a list beforehand.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,35 +23,47 @@ def check_urls(listed: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     )
 
 
-def listings(rows: DataFrame, source_id: str | None = None, ts: str | None = None) -> DataFrame:
-    """The URLs in ``rows`` as input for ``decide``, given the columns of their source and time.
+def listings(
+    rows: DataFrame,
+    source: str,
+    order: Sequence[Column | str],
+    source_id: str | None = None,
+    ts: str | None = None,
+) -> DataFrame:
+    """The URLs in ``rows`` as input for ``decide``, to be queued by the whole numbers in ``order``.
 
-    Without a time column they are listed as of now.
+    ``source`` says what they come from; ``source_id`` and ``ts`` name the columns of its id and
+    time. Without a time column they are listed as of now.
     """
     return rows.select(
         *ACCOUNT_URL,
+        F.array(*order).cast("array<bigint>").alias("place"),
+        F.lit(source).alias("source"),
         (F.col(source_id) if source_id else F.lit(None)).cast("bigint").alias("source_id"),
         (F.col(ts) if ts else F.localtimestamp()).alias("ts"),
-        (F.col("line_no") if "line_no" in rows.columns else F.lit(0)).alias("line_no"),
     )
 
 
+def list_lines(url_lists: DataFrame) -> DataFrame:
+    """The ``listings`` of the ``url_lists`` table."""
+    return listings(url_lists, "list", ["load_id", "line_no"], "load_id", "loaded_at")
+
+
 def decide(listed: DataFrame, ledger: DataFrame) -> DataFrame:
     """One row per account and listed URL that says whether it is ``enqueued``.
 
-    ``source_id`` and ``ts`` are those of its first listing. An account's null URLs share one row,
+    Source, time and place are those of its first listing. An account's null URLs share one row,
     which is never enqueued.
     """
     offers = listed.groupBy(ACCOUNT_URL).agg(
-        F.min(F.struct("source_id", "line_no", "ts")).alias("first"),
+        F.min(F.struct("place", "source", "source_id", "ts")).alias("first"),
         F.count("*").alias("times_listed"),
     )
     known = ledger.select(*ACCOUNT_URL, F.struct("status", "seq", "attempt_seq").alias("row"))
     is_new = F.col("url").isNotNull() & recognized(F.col("row.status")).isNull()
     return offers.join(known, ACCOUNT_URL, "left").select(
         *ACCOUNT_URL,
-        "first.source_id",
-        "first.ts",
+        "first.*",
         "times_listed",
         F.col("row").isNotNull().alias("in_ledger"),
         F.col("row.status").alias("previous_status"),
@@ -61,7 +75,12 @@ def decide(listed: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def pending_rows(decided: DataFrame) -> DataFrame:
     """The ledger rows of the enqueued URLs; ``was_reset`` marks those that replace a row."""
-    fresh = {"status": F.lit(PENDING), "message": F.lit(""), "writes": F.lit(0).cast("bigint")}
+    fresh = {
+        "status": F.lit(PENDING),
+        "message": F.lit(""),
+        "writes": F.lit(0).cast("bigint"),
+        "commit_no": F.lit(None).cast("bigint"),
+    }
     rows = decided.where("enqueued").withColumns(fresh)
     return rows.select(*LEDGER_COLUMNS, F.col("in_ledger").alias("was_reset"))
 
@@ -73,7 +92,7 @@ def account_report(decided: DataFrame) -> DataFrame:
 
 def load_report(url_lists: DataFrame, ledger: DataFrame) -> DataFrame:
     """The counts of ``account_report`` per list. A URL is new only in the first that has it."""
-    new = decide(listings(url_lists, "load_id", "loaded_at"), ledger).where("enqueued")
+    new = decide(list_lines(url_lists), ledger).where("enqueued")
     lines = url_lists.select(
         "load_id", *ACCOUNT_URL, F.lit(1).alias("times_listed"), F.lit(False).alias("enqueued")
     )

@@ -75,13 +75,15 @@ def extract_results(
 ) -> DataFrame:
     """Turn each capture into a row like those of ``page_results``, for the crawl operators.
 
-    Copies stay, since those operators count a page once. Works on streams too.
+    A page that timed out or has an HTTP error is not parsed. Copies stay, since those operators
+    count a page once. Works on streams too.
     """
     status = F.col("http_status")
+    html = F.when(F.col("timed_out") | is_http_error(status), None).otherwise(F.col("html"))
     error = F.when(is_http_error(status), http_error_message(status, F.col("url"))).when(
         F.col("outline.cards").isNull(), NO_RESULT_AREA
     )
-    return _parsed(captures, rules, with_next=True).select(
+    return _parsed(captures.withColumn("html", html), rules, with_next=True).select(
         *PAGE,
         "timed_out",
         _next_pattern_no(rules).isNotNull().alias("has_next"),

@@ -8,19 +8,11 @@ SPLIT_BYTES = 128 * 2**20
 TRIVIAL_BYTES = 256 * 2**10
 
 
-def leaves_cores_idle(rows: DataFrame) -> bool:
-    """Whether an input is too small to give every core a split, yet large enough to matter."""
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out an input of too few splits for all cores. Bulky text is never shuffled at scale."""
     if rows.isStreaming:
-        return False
+        return rows
     size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    cores = _cores(rows)
-    return TRIVIAL_BYTES < size < cores * SPLIT_BYTES and len(rows.inputFiles()) < cores
-
-
-def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out an input that would leave cores idle. Bulky text is never shuffled at scale."""
-    return rows.repartition(_cores(rows)) if leaves_cores_idle(rows) else rows
-
-
-def _cores(rows: DataFrame) -> int:
-    return rows.sparkSession.sparkContext.defaultParallelism
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    has_few_splits = size < cores * SPLIT_BYTES and len(rows.inputFiles()) < cores
+    return rows.repartition(cores) if size > TRIVIAL_BYTES and has_few_splits else rows

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rostersift.jobs.ingest import ExportStore, check_files, refresh_contacts
+from rostersift.jobs.ingest import ExportStore, refresh_contacts, save_verdicts
 from rostersift.jobs.review import review_uploads
 from rostersift.operators import exports
 from rostersift.sources.scratch import scratch_path
@@ -18,7 +18,7 @@ def inbox_review_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each upload can be loaded, why not, and which columns it has."""
     (files,) = load_tables(spark, data_dir, "export_files")
-    verdicts = check_files(files, scratch_path(spark, "verdicts"))
+    verdicts = save_verdicts(exports.validate(files), scratch_path(spark, "verdicts"))
     return verdicts.select("file_id", "kind", "verdict", "columns_found", "records")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rostersift.functions.statuses import PENDING
 from rostersift.jobs import cleanup
 from rostersift.jobs import ledger as ledger_jobs
+from rostersift.jobs.saved_lists import queue_current_lists
 from rostersift.operators import ledger, ledger_audit, ledger_history, queueing
 from rostersift.plans.starting_ledger import logged_ledger, stored_ledger
 from rostersift.schemas import ACCOUNT_URL
@@ -111,6 +112,24 @@ def cleanup_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return closing.select("account_id", "total", "enqueued", *ledger.TOTALLED_STATUSES, "other")
 
 
+def work_queue_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The work left, longest-waiting first, after queueing from all sources and all attempts."""
+    return cleanup.run_work_queue(stored_ledger(spark, data_dir, folder), data_dir)
+
+
+def saved_lists_to_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queue the current list of each search, and say what became of everyone on any list."""
+    tables = load_tables(spark, data_dir, "captures", "crawls")
+    stored = stored_ledger(spark, data_dir)
+    return queue_current_lists(stored, *tables, scratch_path(spark, "lists"))
+
+
+def run_ledger_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every run, the work it found waiting, its writes, and the account's totals at its end."""
+    tables = load_tables(spark, data_dir, "attempts")
+    return cleanup.report_runs(stored_ledger(spark, data_dir), *tables)
+
+
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How ledger rows move between statuses."""
     return ledger_history.status_transitions(*load_tables(spark, data_dir, "status_log"))

@@ -26,16 +26,17 @@ new_lines AS (
 
 def _applied_to(table: str) -> str:
     return f"""{JUDGED_ATTEMPTS},
+applied_writes AS (
+    SELECT * FROM kept
+    SEMI JOIN (SELECT * FROM {table} WHERE {IS_OUTSTANDING}) USING (account_id, url)
+    WHERE new_status IS NOT NULL
+    QUALIFY count(*) FILTER (new_status <> 'failed') OVER (
+        PARTITION BY account_id, url ORDER BY seq
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) = 0),
 applied AS (
     SELECT account_id, url, arg_max(new_status, seq) AS status, arg_max(message, seq) AS message,
-           arg_max(ts, seq) AS ts, count(*) AS writes
-    FROM (SELECT * FROM kept
-          SEMI JOIN (SELECT * FROM {table} WHERE {IS_OUTSTANDING}) USING (account_id, url)
-          WHERE new_status IS NOT NULL
-          QUALIFY count(*) FILTER (new_status <> 'failed') OVER (
-              PARTITION BY account_id, url ORDER BY seq
-              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) = 0)
-    GROUP BY account_id, url)"""
+           arg_max(ts, seq) AS ts, count(*) AS writes, max(seq) AS attempt_seq
+    FROM applied_writes GROUP BY account_id, url)"""
 
 
 LEDGER_CURRENT = f"WITH {LEDGER} SELECT account_id, url, status, message, ts, seq FROM ledger"
@@ -112,6 +113,51 @@ FROM (SELECT account_id, is_new, coalesce(applied.status, loaded.status) AS stat
       FROM loaded LEFT JOIN applied USING (account_id, url))
 GROUP BY account_id"""
 
+WORK_QUEUE_JOB = f"""WITH {LEDGER}, {UNREPLIED}, {CRAWLED},
+offers AS (
+    SELECT account_id, url, 'inbox' AS source, [1, -from_count, 0] AS place
+    FROM matched WHERE from_count >= 3
+    UNION ALL SELECT account_id, url, 'crawl', [2, crawl_id, ordinal]
+    FROM crawled JOIN crawls USING (crawl_id) WHERE NOT dry_run
+    UNION ALL SELECT account_id, url, 'list', [3, load_id, line_no]
+    FROM url_lists WHERE url IS NOT NULL),
+taken AS (
+    SELECT offers.* FROM offers LEFT JOIN ledger USING (account_id, url) WHERE {_IS_UNKNOWN}
+    QUALIFY row_number() OVER (PARTITION BY account_id, url ORDER BY place) = 1),
+queued AS (
+    SELECT account_id, url, CASE WHEN place IS NULL THEN ledger.status ELSE 'pending' END AS status,
+           coalesce(source, 'log') AS source, coalesce(place, [0, seq, 0]) AS queued_at
+    FROM ledger FULL JOIN taken USING (account_id, url)),
+{_applied_to("queued")},
+worked AS (
+    SELECT account_id, url, coalesce(applied.status, queued.status) AS status, source,
+           attempt_seq, queued_at
+    FROM queued LEFT JOIN applied USING (account_id, url))
+SELECT account_id, url, status, source, row_number() OVER (
+    PARTITION BY account_id ORDER BY attempt_seq NULLS FIRST, queued_at, url) AS ordinal
+FROM worked WHERE {IS_OUTSTANDING}"""
+
+RUN_LEDGER_REPORT = f"""WITH {LEDGER}, {_applied_to("ledger")},
+spans AS (
+    SELECT kept.run_id, kept.account_id, min(seq) AS first_seq, max(seq) AS last_seq,
+           count(applied_writes.url) AS writes
+    FROM kept LEFT JOIN applied_writes USING (seq) GROUP BY ALL),
+states AS (
+    SELECT spans.run_id, account_id, url,
+           coalesce(arg_max(new_status, step.seq) FILTER (step.seq < first_seq),
+                    any_value(ledger.status), 'pending') AS at_start,
+           coalesce(arg_max(new_status, step.seq) FILTER (step.seq <= last_seq),
+                    any_value(ledger.status), 'pending') AS at_end
+    FROM spans JOIN ledger USING (account_id) LEFT JOIN applied_writes step USING (account_id, url)
+    GROUP BY ALL)
+SELECT run_id, account_id,
+       count(*) FILTER (at_start IN ('pending', 'failed')) AS outstanding_before, writes,
+       count(*) FILTER (at_end IN ('pending', 'failed')) AS outstanding_after,
+       count(*) FILTER (at_end = 'success') AS success,
+       count(*) FILTER (at_end = 'failed') AS failed,
+       count(*) FILTER (at_end = 'not_connected') AS not_connected
+FROM spans LEFT JOIN states USING (run_id, account_id) GROUP BY ALL"""
+
 STATUS_TRANSITIONS = f"""WITH {_WRITES}
 SELECT from_status, to_status, count(*) AS write_count, count(DISTINCT account_id) AS account_count
 FROM (SELECT account_id,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rostersift.jobs.extraction import extract_searches
+from rostersift.jobs.extraction import extract_searches, parse_pages
 from rostersift.operators import capture_health, profile_pages, search_pages
 from rostersift.operators.crawls import crawl_stops
 from rostersift.sources.scratch import scratch_path
@@ -18,7 +18,7 @@ def search_extraction_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_crawl_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and why each crawl that saved HTML ended, to tell which searches must be redone."""
     captures, requests = load_tables(spark, data_dir, "captures", "crawls")
-    return crawl_stops(search_pages.extract_results(captures), requests)
+    return crawl_stops(parse_pages(captures, requests), requests)
 
 
 def search_page_cards(spark: SparkSession, data_dir: str) -> DataFrame:

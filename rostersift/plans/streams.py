@@ -76,7 +76,7 @@ def stream_ledger_totals(spark: SparkSession, data_dir: str, store: str | None =
     totals = ledger.open_totals(spark, f"{store}/totals")
     status_log = stream_table(spark, data_dir, "status_log")
     ledger.track_totals(status_log, stored, totals, checkpoint).awaitTermination()
-    return totals.read().drop("other", "outstanding")
+    return totals.read().drop("other", "outstanding", "based_on")
 
 
 def stream_removal_candidates(

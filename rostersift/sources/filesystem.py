@@ -12,6 +12,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a folder."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.getFileStatus(location).isDirectory()
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder is missing."""
     filesystem, location = _resolve(spark, folder)
@@ -38,6 +44,14 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not taken."""
+    filesystem, location = _resolve(spark, path)
+    _, target = _resolve(spark, new_path)
+    if filesystem.exists(target) or not filesystem.rename(location, target):
+        raise OSError(f"Cannot rename {path} to {new_path}")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The full URI that Spark takes a path to mean."""
     filesystem, location = _resolve(spark, path)

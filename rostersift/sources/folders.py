@@ -1,37 +1,57 @@
 """Folders of raw files, read into the shape of the ``export_files`` and ``captures`` tables."""
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from rostersift.sources import filesystem
+from rostersift.sources.versions import VERSION_NAME, live_versions
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-_UPLOAD_PATH = r"/([^/]+)/([^/]+)/([^/]+)\.csv$"
-_PAGE_PATH = r"/(\d{1,18})/(\d{1,9})\.html$"
+_UPLOAD_PATH = r"(?:/([^/]+)/([^/]+))?/([^/]+)$"
+_PAGE_PATH = r"(?i)/(\d{1,18})/(\d{1,9})\.html$"
 
 
 def read_uploads(
     spark: SparkSession, path: str, account_id: int | None = None, kind: str | None = None
 ) -> DataFrame:
-    """One row per file ``<path>/<account_id>/<kind>/<name>.csv``.
+    """One row per file ``<path>/<account_id>/<kind>/<name>.csv``, with the suffix in any case.
 
-    With ``account_id`` and ``kind`` given, ``path`` may be any CSV file or folder of them.
+    With ``account_id`` and ``kind`` given, ``path`` may be any folder of CSV files, or one file
+    with any suffix. Of a job's output folder, only the current version is read. Finding no file is
+    an error.
 
     A file named by a number has that number as its ``file_id``. Any other gets an id that rises
-    with its modification time, so that the newest upload of an account has the highest id.
+    with its modification time, so that the newest upload of an account has the highest id. Its
+    ``fingerprint``, from account, kind, name and content, is the same however often it is copied.
     """
-    return _as_uploads(_read_files(spark, spark.read, path, "*.csv"), account_id, kind)
+    files = _read_files(spark, spark.read, path, "csv")
+    listed = [_as_hadoop_path(uri) for uri in files.inputFiles()]
+    root = _as_hadoop_path(filesystem.qualified(spark, path))
+    stale = _stale_versions(spark, root, listed)
+    listed = [file for file in listed if _version_of(root, file) not in stale]
+    if not listed:
+        raise FileNotFoundError(f"Input has no CSV file to read: {path}")
+    if stale:
+        version = F.regexp_extract("path", f"^(.{{{len(root)},}}?/{VERSION_NAME})/", 1)
+        files = files.where(~version.isin(*stale))
+    return _as_uploads(files.union(_zero_byte_files(files, listed)), account_id, kind)
 
 
 def stream_uploads(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Like ``read_uploads``, as a stream of the files that arrive."""
+    """A folder laid out as for ``read_uploads``, as a stream of the files that arrive.
+
+    Spark's file stream passes over files of zero bytes.
+    """
     reader = spark.readStream
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_uploads(_read_files(spark, reader, folder, "*.csv"))
+    return _as_uploads(_read_files(spark, reader, folder, "csv"))
 
 
 def read_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,7 +59,7 @@ def read_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
 
     Other files, such as the frames that a browser saves beside a page, are passed over.
     """
-    files = _read_files(spark, spark.read, folder, "*.html")
+    files = _read_files(spark, spark.read, folder, "html")
     return files.where(F.col("path").rlike(_PAGE_PATH)).select(
         F.regexp_extract("path", _PAGE_PATH, 1).cast("bigint").alias("crawl_id"),
         F.regexp_extract("path", _PAGE_PATH, 2).cast("int").alias("page_no"),
@@ -52,29 +72,62 @@ def read_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _read_files(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str, names: str
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str, suffix: str
 ) -> DataFrame:
     if not filesystem.exists(spark, path):
         raise FileNotFoundError(f"Input not found: {path}")
+    in_any_case = "".join(f"[{letter}{letter.upper()}]" for letter in suffix)
+    names = f"*.{in_any_case}" if filesystem.is_folder(spark, path) else "*"
     reader = reader.format("binaryFile").schema(_FILE_SCHEMA)
     return reader.load(path, recursiveFileLookup=True, pathGlobFilter=names)
 
 
+def _as_hadoop_path(uri: str) -> str:
+    """A URI in the form of the ``path`` column."""
+    return unquote(uri).replace(":///", ":/", 1).rstrip("/")
+
+
+def _version_of(root: str, file: str) -> str | None:
+    """The version folder below ``root`` that holds a file, if any."""
+    found = re.compile(f"/{VERSION_NAME}(?=/)").search(file, len(root))
+    return found and file[: found.end()]
+
+
+def _stale_versions(spark: SparkSession, root: str, listed: list[str]) -> set[str]:
+    """The version folders among these files that were replaced or never finished."""
+    found = {_version_of(root, file) for file in listed} - {None}
+    outputs = {version.rpartition("/")[0] for version in found}
+    return found.difference(*(live_versions(spark, output) for output in outputs))
+
+
+def _zero_byte_files(files: DataFrame, listed: list[str]) -> DataFrame:
+    """Spark lists these files, but gives no row for them. They count as the oldest."""
+    paths = files.sparkSession.createDataFrame(zip(listed), "path string")
+    return paths.join(files.select("path"), "path", "left_anti").select(
+        "path", F.timestamp_seconds(F.lit(0)), F.lit(0), F.lit(b"")
+    )
+
+
 def _as_uploads(
     files: DataFrame, account_id: int | None = None, kind: str | None = None
 ) -> DataFrame:
     account_folder, kind_folder, name = (
         F.regexp_extract("path", _UPLOAD_PATH, part) for part in (1, 2, 3)
     )
+    account = F.coalesce(F.lit(account_id), account_folder.try_cast("bigint"))
+    kind = F.coalesce(F.lit(kind), kind_folder)
+    number = F.regexp_replace(name, r"\.[^.]*$", "").try_cast("bigint")
     # Seconds in the high bits; the hash tells apart the files of one second.
     seconds = F.shiftleft(F.unix_seconds("modificationTime"), 31)
     id_by_time = seconds + F.shiftrightunsigned(F.xxhash64(account_folder, kind_folder, name), 33)
+    identity = F.concat_ws("/", account.cast("string"), kind, name, F.sha2("content", 256))
     return files.select(
-        F.coalesce(name.try_cast("bigint"), id_by_time).alias("file_id"),
-        F.coalesce(F.lit(account_id), account_folder.try_cast("bigint")).alias("account_id"),
-        F.coalesce(F.lit(kind), kind_folder).alias("kind"),
+        F.coalesce(number, id_by_time).alias("file_id"),
+        account.alias("account_id"),
+        kind.alias("kind"),
         F.col("modificationTime").cast("timestamp_ntz").alias("uploaded_at"),
         _text().alias("content"),
+        identity.alias("fingerprint"),
     )
 
 

@@ -1,27 +1,34 @@
 """A Parquet table that jobs append to, upsert into and replace, on any file system."""
 
 from collections.abc import Callable, Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rostersift.operators.keyed import last_per_key, skew_join
-from rostersift.sources import filesystem
-from rostersift.sources.versions import live_versions, new_version
+from rostersift.operators.keyed import last_per_key, scan_filter, skew_join
+from rostersift.sources import filesystem, versions
+from rostersift.sources.filesystem import TemporaryFolder
 
 COMPACTION_SHARE = 0.1
+# A lookup reads whole pages, and these are 40 times smaller than Parquet's default.
+PAGE_ROWS = 512
 
 
 class StoredTable:
     """A versioned folder of Parquet files. A table that was never written reads as empty.
 
     With a ``key``, a row replaces the earlier row of the same key, so ``add`` is an upsert that
-    writes only the changed rows, and adding the same rows again changes nothing. The increments
-    are folded into a full version once there are ``compact_after`` of them and they have grown to
-    a fair share of the table, so small batches never cause a huge table to be rewritten.
+    writes only the changed rows, and adding the same rows again changes nothing. Files are sorted
+    by the key, so that Parquet's statistics lead a lookup to the few pages that it needs.
 
-    Columns beyond the schema are notes on one write, such as what it changed. They stay in that
-    write's files and are handed back to the writer, but are no part of the table.
+    There are never more than ``compact_after`` live versions. The newest are then folded into one,
+    and an older one is rewritten only once those after it have grown to a fair share of it.
+
+    Null values of the column ``stamp`` become the number of the write. Columns beyond the schema
+    are notes on one write, such as what it changed. They stay in that write's files and are handed
+    back to the writer, but are no part of the table.
     """
 
     def __init__(
@@ -31,71 +38,119 @@ class StoredTable:
         schema: str,
         key: Sequence[str] = (),
         compact_after: int = 32,
+        stamp: str | None = None,
     ):
         self.spark = spark
         self.folder = str(folder)
         self.schema = StructType.fromDDL(schema)
         self.key = list(key)
         self.compact_after = compact_after
+        self.stamp = stamp
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
-        return bool(live_versions(self.spark, self.folder))
+        return bool(self._live())
+
+    def version(self) -> int:
+        """The number of the last committed write; 0 before the first."""
+        return max(map(versions.number_of, self._live()), default=0)
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change the DataFrame."""
-        return self._resolve(lambda stored: stored)
+        return self._resolve(self._live())
+
+    def near(self, rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+        """The ``matching`` rows and possibly others, for a caller that joins with them anyway."""
+        live = self._live()
+        may_match = scan_filter(rows, columns or self.key) if live else F.lit(True)
+        return self._resolve(live, lambda stored: stored.where(may_match))
 
     def matching(self, rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-        """The stored rows that share their key, or these ``columns`` of it, with any of ``rows``.
+        """The stored rows that share their key, or these ``columns``, with any of ``rows``.
 
-        For a small batch this filters the table as it is scanned, so the table is not shuffled.
+        A small batch reads a few pages of each file, and does not shuffle the table.
         """
-        columns = list(columns or self.key)
+        live, columns = self._live(), list(columns or self.key)
+        may_match = scan_filter(rows, columns) if live else F.lit(True)
         wanted = rows.select(columns).distinct()
-        return self._resolve(lambda stored: skew_join(stored, wanted, columns, "left_semi"))
+        return self._resolve(
+            live, lambda stored: skew_join(stored.where(may_match), wanted, columns, "left_semi")
+        )
 
     def add(self, rows: DataFrame) -> DataFrame:
-        """Append the rows, at most one per key, and return them as stored."""
-        written = self._write(rows, increment=True)
-        if self.key and self._is_due_for_compaction():
-            self.compact()
-        return written
+        """Append the rows, at most one per key, and return them as stored.
+
+        Adding no rows creates a new table, and leaves an existing one as it is.
+        """
+        live = self._live()
+        if not live:
+            return self._commit(rows, versions.INCREMENT)
+        with closing(TemporaryFolder(self.spark, self.folder)) as staging:
+            staged = self._write(rows, f"{staging.path}/rows")
+            if staged.isEmpty():
+                return self._empty(staged.schema)
+            with versions.new_version(self.spark, self.folder, versions.INCREMENT) as path:
+                filesystem.rename(self.spark, f"{staging.path}/rows", path)
+        if len(live) >= self.compact_after:
+            self._fold([*live, path])
+        return self.spark.read.schema(staged.schema).parquet(path)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make the rows the whole table, and return them as stored."""
-        return self._write(rows, increment=False)
+        return self._commit(rows, versions.FULL)
 
     def compact(self) -> None:
         """Rewrite the table as one version without the rows that were overwritten."""
-        self.replace(self.read().hint("rebalance"))
-
-    def _is_due_for_compaction(self) -> bool:
-        base, *increments = live_versions(self.spark, self.folder)
-        if len(increments) < self.compact_after:
-            return False
-        added = sum(filesystem.size(self.spark, path) for path in increments)
-        return added >= COMPACTION_SHARE * filesystem.size(self.spark, base)
-
-    def _resolve(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        versions = live_versions(self.spark, self.folder)
+        self.replace(self._laid_out(self.read()))
+
+    def _fold(self, live: list[str]) -> None:
+        sizes = [filesystem.size(self.spark, path) for path in live]
+        first = 0
+        while first < len(live) - 2 and sum(sizes[first + 1 :]) < COMPACTION_SHARE * sizes[first]:
+            first += 1
+        kind = versions.since(live[first]) if first else versions.FULL
+        self._commit(self._laid_out(self._resolve(live[first:])), kind)
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """In files of even size, each with a range of keys to itself."""
+        return rows.repartitionByRange(*self.key) if self.key else rows.hint("rebalance")
+
+    def _live(self) -> list[str]:
+        return versions.live_versions(self.spark, self.folder)
+
+    def _resolve(
+        self, paths: list[str], narrow: Callable[[DataFrame], DataFrame] = lambda stored: stored
+    ) -> DataFrame:
         reader = self.spark.read.schema(self.schema)
-        if not versions:
-            # The limit tells the optimizer that there is nothing to join.
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        if not self.key or len(versions) == 1:
-            return narrow(reader.parquet(*versions))
-        base, *increments = versions
+        if not paths:
+            return self._empty(self.schema)
+        if not self.key or len(paths) == 1:
+            return narrow(reader.parquet(*paths))
+        base, *increments = paths
         changed = narrow(reader.parquet(*increments).select("*", "_metadata.file_path"))
         unchanged = narrow(reader.parquet(base)).join(changed, self.key, "left_anti")
         if len(increments) > 1:
             changed = last_per_key(changed, self.key, "file_path")
         return unchanged.unionByName(changed.drop("file_path"))
 
-    def _write(self, rows: DataFrame, increment: bool) -> DataFrame:
+    def _empty(self, schema: StructType) -> DataFrame:
+        # The limit tells the optimizer that there is nothing to join.
+        return self.spark.createDataFrame([], schema).limit(0)
+
+    def _commit(self, rows: DataFrame, kind: str) -> DataFrame:
+        with versions.new_version(self.spark, self.folder, kind) as path:
+            return self._write(rows, path)
+
+    def _write(self, rows: DataFrame, path: str) -> DataFrame:
         declared = {(field.name, field.dataType.simpleString()) for field in self.schema}
         if missing := declared - set(rows.dtypes):
             raise ValueError(f"Rows for {self.folder} lack the columns {sorted(missing)}")
-        with new_version(self.spark, self.folder, increment) as path:
+        if self.stamp:
+            number = versions.next_number(self.spark, self.folder)
+            rows = rows.withColumn(self.stamp, F.coalesce(self.stamp, F.lit(number)))
+        if self.key:
+            writer = rows.sortWithinPartitions(self.key).write
+            writer.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(path)
+        else:
             rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)

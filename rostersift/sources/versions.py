@@ -3,6 +3,9 @@
 Every write goes to a new numbered subfolder, which counts only once its marker file is there.
 Nothing is overwritten or deleted, so a job that stops halfway leaves the previous output whole,
 and a job may read the very output that it replaces. One job at a time may write to a folder.
+
+A ``full`` version replaces all earlier ones, an ``increment`` adds to them, and one that is marked
+``since`` a number replaces the increments from that number on.
 """
 
 import re
@@ -14,30 +17,41 @@ from pyspark.sql import SparkSession
 from rostersift.sources import filesystem
 
 MARKER = "_COMMITTED"
-_VERSION_NAME = re.compile(r"v(\d{9})-(full|increment)")
+FULL, INCREMENT = "full", "increment"
+VERSION_NAME = r"v(\d{9})-(?:full|increment|since-(\d{9}))"
 
 
 @contextmanager
-def new_version(spark: SparkSession, folder: str, increment: bool = False) -> Iterator[str]:
-    """Yield the path to write to, and commit it if the block ends without an error.
-
-    A full version replaces all earlier ones; an increment adds to them.
-    """
-    names = _version_names(spark, folder)
-    number = int(_VERSION_NAME.fullmatch(names[-1])[1]) + 1 if names else 1
-    path = f"{folder}/v{number:09d}-{'increment' if increment else 'full'}"
+def new_version(spark: SparkSession, folder: str, kind: str = FULL) -> Iterator[str]:
+    """Yield the path to write to, and commit it if the block ends without an error."""
+    path = f"{folder}/v{next_number(spark, folder):09d}-{kind}"
     yield path
     filesystem.touch(spark, f"{path}/{MARKER}")
 
 
+def since(path: str) -> str:
+    """The kind of a version that replaces the live increments from ``path`` on."""
+    return f"since-{_first_covered(path):09d}"
+
+
+def number_of(path: str) -> int:
+    """The number of a version, which rises with every write."""
+    return int(_parse(path)[1])
+
+
+def next_number(spark: SparkSession, folder: str) -> int:
+    """The number that the next write will get."""
+    names = _version_names(spark, folder)
+    return number_of(names[-1]) + 1 if names else 1
+
+
 def live_versions(spark: SparkSession, folder: str) -> list[str]:
-    """The paths of the newest committed full version and the increments after it, oldest first."""
+    """The paths of the committed versions that no later one replaces, oldest first."""
     live = []
     for name in reversed(_version_names(spark, folder)):
-        if filesystem.exists(spark, f"{folder}/{name}/{MARKER}"):
+        is_replaced = live and number_of(name) >= _first_covered(live[-1])
+        if not is_replaced and filesystem.exists(spark, f"{folder}/{name}/{MARKER}"):
             live.append(f"{folder}/{name}")
-            if name.endswith("full"):
-                break
     return live[::-1]
 
 
@@ -53,8 +67,17 @@ def superseded_versions(spark: SparkSession, folder: str) -> list[str]:
     """The paths that no new reader needs, for a retention policy to expire."""
     live = live_versions(spark, folder)
     paths = (f"{folder}/{name}" for name in _version_names(spark, folder))
-    return [path for path in paths if live and path < live[0]]
+    return [path for path in paths if live and path < live[-1] and path not in live]
+
+
+def _first_covered(path: str) -> int:
+    """The lowest number among the writes that a version stands for."""
+    return 0 if path.endswith(FULL) else int(_parse(path)[2] or _parse(path)[1])
+
+
+def _parse(path: str) -> re.Match | None:
+    return re.fullmatch(VERSION_NAME, path.rpartition("/")[2])
 
 
 def _version_names(spark: SparkSession, folder: str) -> list[str]:
-    return [name for name in filesystem.children(spark, folder) if _VERSION_NAME.fullmatch(name)]
+    return [name for name in filesystem.children(spark, folder) if _parse(name)]

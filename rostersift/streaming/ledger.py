@@ -1,6 +1,7 @@
 """Keeping the stored ledger and its totals current.
 
-A batch reads only the ledger rows that it touches, and writes only those that it changes.
+A batch writes only the rows that it changes. It reads only the pages of the ledger that can hold
+its accounts and URLs, unless it has too many accounts for ``scan_filter``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +11,16 @@ from pyspark.sql.streaming import StreamingQuery
 from rostersift.jobs.reports import log
 from rostersift.operators import queueing
 from rostersift.operators.attempts import ledger_writes
-from rostersift.operators.ledger import merge_log, record_results, totals
+from rostersift.operators.ledger import changes_of_totals, merge_log, record_results, totals
 from rostersift.schemas import ACCOUNT, TABLES
+from rostersift.sources.scratch import temporary_copy
 from rostersift.sources.stored_table import StoredTable
 from rostersift.streaming.sink import for_each_batch
 
+# ``based_on`` is the version of the ledger that the last batch to change the row started from.
 TOTALS_SCHEMA = """
     account_id bigint, success bigint, failed bigint, not_connected bigint, pending bigint,
-    other bigint, total bigint, outstanding bigint"""
+    other bigint, total bigint, outstanding bigint, based_on bigint"""
 
 
 def open_totals(spark: SparkSession, folder: str) -> StoredTable:
@@ -54,7 +57,7 @@ def enqueue_lists(
     """Queue each unknown URL once. Lines without a URL go to ``rejected`` and are counted."""
 
     def enqueue(batch: DataFrame) -> None:
-        listed = queueing.listings(batch, "load_id", "loaded_at")
+        listed = queueing.list_lines(batch)
         ledger.add(queueing.pending_rows(queueing.decide(listed, ledger.matching(batch))))
         without_url = rejected.add(batch.where(F.col("url").isNull()).distinct())
         log.info("%d lines rejected for want of a URL", without_url.count())
@@ -69,11 +72,36 @@ def track_totals(
     checkpoint: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Merge logged writes into the ledger, and recount the accounts that they belong to."""
+    """Merge logged writes into the ledger, and move the totals by what each write changed.
+
+    An account is counted once, when it first turns up. So nothing else may write to the ledger
+    while these totals are kept.
+    """
 
     def track(batch: DataFrame) -> None:
         merged = merge_log(ledger.matching(batch), batch)
-        ledger.add(merged.where(F.col("change") != "kept"))
-        account_totals.add(totals(ledger.matching(batch, ACCOUNT)))
+        with temporary_copy(ledger.spark, merged.where(F.col("change") != "kept")) as changed:
+            # The totals go first: once the ledger has the rows, a replay finds no change.
+            account_totals.add(_moved_totals(changed, ledger, account_totals))
+            ledger.add(changed)
 
     return for_each_batch(status_log, track, checkpoint, every)
+
+
+def _moved_totals(
+    changed: DataFrame, ledger: StoredTable, account_totals: StoredTable
+) -> DataFrame:
+    """The new totals of the accounts whose stored ones do not have these changes yet."""
+    based_on, stored = ledger.version(), account_totals.matching(changed)
+    uncounted = changed.select(ACCOUNT).distinct().join(stored, ACCOUNT, "left_anti")
+    parts = (
+        changes_of_totals(changed)
+        .unionByName(stored.drop("based_on"))
+        .unionByName(totals(ledger.matching(uncounted, ACCOUNT)))
+    )
+    return (
+        parts.groupBy(ACCOUNT)
+        .agg(*(F.sum(name).alias(name) for name in parts.drop(*ACCOUNT).columns))
+        .join(stored.where(F.col("based_on") == based_on), ACCOUNT, "left_anti")
+        .withColumn("based_on", F.lit(based_on).cast("bigint"))
+    )

@@ -1,11 +1,13 @@
 """Getting rows into and out of Spark."""
 
-from collections import Counter
+import re
+from collections import Counter, namedtuple
 from contextlib import contextmanager
 from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -13,6 +15,10 @@ from rostersift.schemas import TABLES
 
 ORIGIN = "https://example.com"
 NOON = datetime(2025, 10, 1, 12)
+# Operators that pair all rows or call Python row by row.
+UNSCALABLE = "CartesianProduct|NestedLoopJoin|BatchEvalPython"
+
+Execution = namedtuple("Execution", "plan rows_read")
 
 # What a row holds in the columns that are never null, unless a test says otherwise.
 _DEFAULTS = {
@@ -53,12 +59,45 @@ def bag(rows, *columns):
     return Counter(tuple(map(_comparable, row)) for row in rows)
 
 
+def flaky(rows):
+    """The same rows, from tasks that fail on their first attempt after giving half of them."""
+
+    def lose_first_attempt(batches):
+        for batch in batches:
+            if TaskContext.get().attemptNumber() == 0:
+                yield batch.slice(0, len(batch) // 2)
+                raise OSError("executor lost")
+            yield batch
+
+    return rows.mapInArrow(lose_first_attempt, rows.schema)
+
+
 def final_plan(frame):
     """The physical plan as it was run."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def executions(spark):
+    """Yield a list that, after the block, holds the plan and the scanned rows of all it ran."""
+    store, found = spark._jsparkSession.sharedState().statusStore(), []
+
+    def newest_id():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        count = store.executionsCount()
+        return store.executionsList(count - 1, 1).head().executionId() if count else -1
+
+    first = newest_id() + 1
+    yield found
+    for number in range(first, newest_id() + 1):
+        if store.execution(number).isDefined():
+            graph = store.planGraph(number).makeDotFile(store.executionMetrics(number))
+            counts = re.findall(r"<b>Scan parquet.*?number of output rows: ([\d,]+)", graph)
+            rows = sum(int(count.replace(",", "")) for count in counts)
+            found.append(Execution(store.execution(number).get().physicalPlanDescription(), rows))
+
+
 @contextmanager
 def settings(spark, values):
     before = {key: spark.conf.get(key, None) for key in values}

@@ -120,3 +120,28 @@ def test_a_stream_catches_up_from_where_it_stopped(spark, tmp_path, run):
 def test_a_named_query_can_be_run(spark, tmp_path, run, odd_dir):
     assert run(f"query top_senders --data {odd_dir} --save ~/out") == 0
     assert saved(spark, tmp_path / "out").count() == 20
+
+
+def test_every_row_of_a_result_is_printed(run, write, capsys):
+    urls = [f"u{number}" for number in range(45)]
+    write("list.txt", "\n".join(["URL", *urls]))
+    assert run("load --input ~/list.txt --account 1 --ledger ~/ledger") == 0
+    for command in ("batch", "remaining"):
+        capsys.readouterr()
+        assert run(f"{command} --ledger ~/ledger") == 0
+        printed = capsys.readouterr().out.splitlines()
+        assert [line.split("\t")[1] for line in printed] == ["url", *urls]
+
+
+@pytest.mark.parametrize(
+    "load", ["load --account 1 --input", "queue-extracted --crawls ~/crawls.parquet --list"]
+)
+def test_people_whom_a_later_extraction_dropped_are_not_queued(spark, tmp_path, run, write, load):
+    write_table(tmp_path / "crawls.parquet", "crawls", [{"crawl_id": 9}])
+    for name in ("dropped", "kept"):
+        card = f'<div data-view-name="people-search-result"><a href="/in/{name}">P</a></div>'
+        write("pages/9/1.html", f"<main>{card}</main>")
+        assert run("extract --input ~/pages --output ~/out") == 0
+    assert run(f"{load} ~/out --ledger ~/ledger") == 0
+    ledger = open_ledger(spark, f"{tmp_path}/ledger").read()
+    assert bag(ledger, "url") == bag([("https://example.com/in/kept",)])

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from rostersift.functions.statuses import RECOGNIZED
 from rostersift.jobs.ingest import ExportStore, open_contacts, refresh_contacts
@@ -14,7 +15,7 @@ from rostersift.plans import exports as queries
 from rostersift.plans import ledger, streams
 from rostersift.sources.folders import read_uploads
 from tests.support import plain_csv
-from tests.support.frames import bag, read_rows, table
+from tests.support.frames import bag, read_rows, settings, table
 
 CONTACT_HEAD = 'Notes:\n"Some, ""fields"" are blank"\n\nFirst Name,Last Name,URL\n'
 
@@ -205,3 +206,58 @@ def test_uploads_are_read_from_a_folder(spark, tmp_path):
     ]
     assert records[0].file_id == 41
     assert bag(exports.refused(exports.validate(files)), "verdict") == bag([("no_account",)])
+
+
+def test_a_file_is_known_by_its_name_and_content_and_not_by_its_time(spark, tmp_path):
+    upload, store = tmp_path / "in/7/url_list/list.csv", ExportStore(spark, f"{tmp_path}/store")
+    upload.parent.mkdir(parents=True)
+    for age, content in enumerate(["URL\na\n", "URL\na\n", "URL\nb\n"]):
+        upload.write_text(content)
+        os.utime(upload, (1_700_000_000 + age,) * 2)
+        store.load(read_uploads(spark, f"{tmp_path}/in"), [exports.URL_LIST])
+    assert bag(store.records(exports.URL_LIST), "url") == bag([("a",), ("b",)])
+
+
+def test_no_file_is_passed_over_for_its_case_size_or_suffix(spark, tmp_path):
+    folder = tmp_path / "50% off+é"
+    folder.mkdir()
+    for name, content in {"X.CSV": "URL\na", "zero.csv": "", "list.txt": "URL\nb\nc"}.items():
+        (folder / name).write_text(content)
+
+    def verdicts(path):
+        files = read_uploads(spark, str(path), 7, "url_list")
+        return bag(exports.validate(files), "verdict", "records")
+
+    assert verdicts(folder) == bag([("ok", 1), ("empty", None)])
+    assert verdicts(folder / "list.txt") == bag([("ok", 2)])
+    assert verdicts(folder / "zero.csv") == bag([("empty", None)])
+
+
+def test_only_the_current_version_of_an_output_is_read(spark, tmp_path):
+    for number, url in enumerate(["replaced", "current", "unfinished"], 1):
+        version = tmp_path / f"lists/v{number:09d}-full"
+        version.mkdir(parents=True)
+        (version / "part-0.csv").write_text(f"URL\n{url}\n")
+        if url != "unfinished":
+            (version / "_COMMITTED").touch()
+    for path in (tmp_path, tmp_path / "lists"):
+        files = read_uploads(spark, str(path), 7, "url_list")
+        assert bag(exports.records(files, exports.URL_LIST), "url") == bag([("current",)])
+
+
+def test_a_folder_without_a_usable_file_is_reported(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("URL\na")
+    with pytest.raises(FileNotFoundError, match="no CSV file"):
+        read_uploads(spark, str(tmp_path))
+
+
+def test_a_large_upload_is_typed_by_several_tasks_and_keeps_its_line_numbers(spark):
+    count = 4 * exports.RECORDS_PER_PART + 1
+    content = "\n".join(["URL", *map(str, range(1, count + 1))])
+    scanned = exports.scan(table(spark, "export_files", url_list(content)))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        typed = exports.typed_records(scanned, exports.URL_LIST, ("line_no",))
+        rows = typed.withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.task for row in rows}) >= 4
+    assert sorted(row.line_no for row in rows) == list(range(1, count + 1))
+    assert all(row.url == str(row.line_no) for row in rows)

@@ -84,8 +84,7 @@ def test_without_a_hot_key_nothing_is_cut(spark, rows):
         assert hot_key_blocks(rows.where("key > 0"), ["key"], [F.col("id")]) is None
 
 
-@pytest.mark.parametrize("max_task_edges", [40, 10_000])
-def test_components_of_long_chains_hubs_and_cycles(spark, max_task_edges):
+def test_components_of_long_chains_hubs_and_cycles(spark):
     nodes = [f"n{number}" for number in range(900)]
     random.Random(0).shuffle(nodes)
     chain, hub, cycle = nodes[:500], nodes[500:800], nodes[800:]
@@ -94,9 +93,7 @@ def test_components_of_long_chains_hubs_and_cycles(spark, max_task_edges):
     ]
     edges = [(1, *pair) for pair in pairs * 2] + [(2, chain[0], hub[0])]
     graph = spark.createDataFrame(edges, "account_id bigint, node string, neighbour string")
-    labels = connected_components(graph, max_task_edges)
-    groups = labels.groupBy("account_id", "component").agg(F.sort_array(F.collect_list("node")))
     expected = [(1, chain), (1, hub), (1, cycle), (2, [chain[0], hub[0]])]
-    assert bag(groups.drop("component")) == bag(
-        (account, sorted(each)) for account, each in expected
+    assert bag(connected_components(graph, ["account_id"])) == bag(
+        (account, node, min(group)) for account, group in expected for node in sorted(group)[1:]
     )

@@ -1,6 +1,7 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from rostersift.jobs import cleanup
 from rostersift.jobs.ledger import (
@@ -11,8 +12,11 @@ from rostersift.jobs.ledger import (
     queue_crawled,
     set_statuses,
 )
-from rostersift.operators.ledger import LEDGER_COLUMNS
-from tests.support.frames import NOON, bag, table
+from rostersift.operators.ledger import LEDGER_COLUMNS, remaining_work
+from rostersift.plans.ledger import run_ledger_report, work_queue_job
+from rostersift.plans.starting_ledger import stored_ledger
+from rostersift.sources.tables import load_tables
+from tests.support.frames import NOON, ORIGIN, bag, executions, table
 
 REMOVED = {"more_visible": True, "remove_found": True, "connect_after": True}
 FAILS = {"step_error": "tab closed"}
@@ -128,3 +132,73 @@ def test_a_cycle_that_is_run_again_closes_with_the_same_totals(spark, ledger):
     for _ in range(2):
         closing = cleanup.run_cycle(ledger, listed, recorded)
         assert bag(closing, "enqueued", "success", "failed", "pending") == bag([(2, 1, 1, 1)])
+
+
+def test_work_waits_in_the_order_of_its_last_write_whatever_wrote_it(spark, ledger):
+    import_log(ledger, log_of(spark, tried="pending", z="failed", y=None, reset="done"))
+    load_url_lists(ledger, list_of(spark, "x", "reset", "w", "x"))
+    messages = [{"conversation_id": "c", "sender": name} for name in ["A A"] * 3 + ["B B"] * 4]
+    contacts = [{"first_name": name, "last_name": name, "url": name} for name in "AB"]
+    accounts = table(spark, "accounts", {"owner_name": "Owner"})
+    queue_candidates(
+        ledger, table(spark, "messages", *messages), table(spark, "contacts", *contacts), accounts
+    )
+    pages = table(spark, "page_results", {"profiles": [{"url": "/in/2"}, {"url": "/in/1"}]})
+    queue_crawled(ledger, pages, table(spark, "crawls", {}))
+    cleanup.apply_attempts(ledger, table(spark, "attempts", FAILS | {"url": "tried"}))
+    set_statuses(ledger, log_of(spark, last="pending").select("account_id", "url", "status"))
+    ledger.compact()
+
+    crawled = [f"{ORIGIN}/in/2", f"{ORIGIN}/in/1"]
+    expected = list(enumerate([*"zyx", "reset", *"wBA", *crawled, "tried", "last"], 1))
+    assert bag(remaining_work(ledger.read()), "ordinal", "url") == bag(expected)
+    plan = cleanup.pick_batches(ledger.read(), table(spark, "cleanup_runs", {"num_profiles": 8}))
+    assert bag(plan.batches, "ordinal", "url") == bag(expected[:8])
+
+
+def test_a_small_batch_is_cut_before_the_shuffle(spark, ledger):
+    import_log(ledger, log_of(spark, a="pending"))
+    with executions(spark) as ran:
+        cleanup.pick_batches(ledger.read(), table(spark, "cleanup_runs", {"dry_run": True}))
+    assert any("row_number(), 1000, Partial" in execution.plan for execution in ran)
+
+
+def test_a_run_that_stopped_in_one_call_stays_stopped_in_the_next(spark, ledger, tmp_path):
+    import_log(ledger, log_of(spark, a="pending", b="pending"))
+    cleanup.apply_attempts(ledger, table(spark, "attempts", {"url": "a", "timed_out": True}))
+    too_late = table(spark, "attempts", REMOVED | {"url": "b", "seq": 2})
+    report = cleanup.run_cleanup(ledger, too_late, str(tmp_path))
+    assert statuses(ledger) == [("a", "failed"), ("b", "pending")]
+    assert bag(report.runs, "success", "dropped", "ended") == bag([(0, 1, "timeout")])
+
+
+def test_overlapping_runs_are_reported_as_of_their_own_ends(spark, ledger):
+    import_log(ledger, log_of(spark, a="pending", b="failed", c=None, d="success"))
+    steps = [(1, "a", FAILS), (2, "b", REMOVED), (1, "d", FAILS), (2, "a", REMOVED)]
+    recorded = [seen | {"run_id": run, "url": url} for run, url, seen in steps]
+    recorded += [recorded[0] | {"seq": 1}, {"run_id": 3, "account_id": 9, "url": "a"}]
+    assert bag(cleanup.report_runs(ledger, table(spark, "attempts", *recorded))) == bag(
+        [(1, 1, 3, 1, 2, 2, 1, 0), (2, 1, 3, 2, 1, 3, 0, 0), (3, 9, 0, 0, 0, 0, 0, 0)]
+    )
+
+
+def test_attempts_over_several_calls_end_like_one_call_despite_a_stop(spark, odd_dir, monkeypatch):
+    (attempts,) = load_tables(spark, odd_dir, "attempts")
+    is_early = F.col("seq") <= attempts.agg(F.median("seq")).first()[0]
+    at_once, in_parts = stored_ledger(spark, odd_dir), stored_ledger(spark, odd_dir)
+    cleanup.apply_attempts(at_once, attempts)
+
+    cleanup.report_runs(in_parts, attempts.where(is_early))
+    with monkeypatch.context() as stopping, pytest.raises(ZeroDivisionError):
+        stopping.setattr(in_parts, "add", lambda rows: 1 / 0)
+        cleanup.report_runs(in_parts, attempts.where(~is_early))
+    report = cleanup.report_runs(in_parts, attempts.where(~is_early))
+    assert bag(report) == bag(run_ledger_report(spark, odd_dir))
+    assert bag(in_parts.read().drop("commit_no")) == bag(at_once.read().drop("commit_no"))
+
+
+def test_the_work_queue_is_the_same_when_run_again(spark, odd_dir, ledger):
+    first = bag(work_queue_job(spark, odd_dir, ledger.folder))
+    version = ledger.version()
+    assert bag(work_queue_job(spark, odd_dir, ledger.folder)) == first
+    assert ledger.version() == version

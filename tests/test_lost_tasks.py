@@ -1,27 +1,12 @@
 """Jobs give the same stored result when their tasks die partway and are run again."""
 
-from pyspark import TaskContext
-
 from rostersift.jobs.cleanup import run_cycle
 from rostersift.jobs.extraction import extract_searches
 from rostersift.jobs.ledger import import_log, open_ledger
 from rostersift.jobs.review import review_uploads
 from rostersift.sources.csv_lists import PROFILE_LIST
 from rostersift.sources.tables import load_tables
-from tests.support.frames import bag
-
-
-def flaky(rows):
-    """The same rows, from tasks that fail on their first attempt after giving half of them."""
-
-    def lose_first_attempt(batches):
-        for batch in batches:
-            if TaskContext.get().attemptNumber() == 0:
-                yield batch.slice(0, len(batch) // 2)
-                raise OSError("executor lost")
-            yield batch
-
-    return rows.mapInArrow(lose_first_attempt, rows.schema)
+from tests.support.frames import bag, flaky
 
 
 def assert_survives(job, tables, folder):

@@ -8,7 +8,7 @@ from rostersift.operators.candidates import removal_candidates
 from rostersift.plans import inbox, ledger, pages
 from rostersift.plans.catalog import named_queries
 from rostersift.sources.tables import load_tables
-from tests.support.frames import final_plan, settings
+from tests.support.frames import UNSCALABLE, executions, final_plan, settings
 
 QUERIES = named_queries()
 
@@ -22,10 +22,20 @@ def no_broadcast(spark):
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_every_query_runs_on_empty_tables_and_pairs_no_rows(spark, empty_dir, no_broadcast, name):
-    result = QUERIES[name](spark, empty_dir)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
-    assert len(result.collect()) == (10 if name == "candidate_threshold_sweep" else 0)
+    with executions(spark) as ran:
+        rows = QUERIES[name](spark, empty_dir).collect()
+    assert ran
+    assert not any(re.search(UNSCALABLE, execution.plan) for execution in ran)
+    assert len(rows) == (10 if name == "candidate_threshold_sweep" else 0)
+
+
+@pytest.mark.parametrize(
+    "name", ["inbox_review_job", "url_load_job", "contact_export_refresh", "message_export_ingest"]
+)
+def test_the_text_of_uploads_is_scanned_once(spark, odd_dir, name):
+    with executions(spark) as ran:
+        QUERIES[name](spark, odd_dir).collect()
+    assert sum("regexp_extract_all(content" in execution.plan for execution in ran) == 1
 
 
 def test_messages_are_scanned_once_and_narrowly(spark, sample_dir, no_broadcast):

@@ -11,11 +11,12 @@ from rostersift.sources.scratch import (
     SHARED_FOLDER_SETTING,
     materialize,
     scratch_path,
+    scratch_scope,
     temporary_copy,
 )
 from rostersift.sources.stored_table import StoredTable
 from rostersift.sources.versions import current_version, live_versions, superseded_versions
-from tests.support.frames import bag, settings
+from tests.support.frames import bag, executions, settings
 
 
 def rows(spark, keys, value):
@@ -39,12 +40,38 @@ def test_the_latest_upsert_wins_before_and_after_compaction(spark, stored):
     assert len(superseded_versions(spark, stored.folder)) == 4
 
 
-def test_small_upserts_do_not_rewrite_a_large_table(spark, stored):
+def test_small_upserts_are_folded_together_and_do_not_rewrite_a_large_table(spark, stored):
     stored.replace(rows(spark, range(100_000), "old"))
-    for turn in range(4):
-        stored.add(rows(spark, range(turn + 1), "new"))
-    assert superseded_versions(spark, stored.folder) == []
-    assert bag(stored.matching(spark.range(3, 5))) == bag([(3, "new"), (4, "old")])
+    (base,) = live_versions(spark, stored.folder)
+    for turn in range(8):
+        stored.add(rows(spark, range(turn, turn + 2), f"turn {turn}"))
+        live = live_versions(spark, stored.folder)
+        assert live[0] == base
+        assert len(live) <= stored.compact_after
+    expected = [*((key, f"turn {key}") for key in range(8)), (8, "turn 7"), (9, "old")]
+    assert bag(stored.matching(spark.range(10))) == bag(expected)
+    assert set(superseded_versions(spark, stored.folder)).isdisjoint(live)
+
+
+def test_a_table_without_a_key_is_folded_too(spark, tmp_path):
+    appended = StoredTable(spark, str(tmp_path), "id bigint, value string", compact_after=2)
+    for _ in range(5):
+        appended.add(rows(spark, range(2), "same"))
+    assert len(live_versions(spark, appended.folder)) <= 2
+    assert appended.read().count() == 10
+
+
+def test_adding_nothing_commits_nothing(spark, stored, tmp_path):
+    stored.add(rows(spark, range(1), "old"))
+    assert stored.add(rows(spark, range(0), "new")).isEmpty()
+    assert len(list(tmp_path.iterdir())) == 1
+
+
+def test_a_lookup_of_scattered_keys_reads_a_small_part_of_the_table(spark, stored):
+    stored.replace(rows(spark, range(200_000), "old").orderBy(F.hash("id")).coalesce(1))
+    with executions(spark) as ran:
+        assert stored.matching(spark.range(0, 200_000, 10_000)).count() == 20
+    assert 20 <= sum(execution.rows_read for execution in ran) < 15_000
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, stored):
@@ -98,8 +125,17 @@ def test_equal_rows_of_a_list_are_written_by_several_tasks(spark, tmp_path):
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    assert all(urlparse(file).path.startswith(urlparse(shared).path) for file in files)
+    shared = spark.conf.get(SHARED_FOLDER_SETTING)
+    assert all(urlparse(file).path.startswith(shared) for file in files)
+
+
+def test_a_scope_releases_its_copies_but_not_its_result(spark):
+    with scratch_scope(spark) as keep:
+        inner = materialize(spark.range(3), "inner")
+        file = Path(urlparse(inner.inputFiles()[0]).path)
+        result = keep(inner, "result")
+    assert not file.exists()
+    assert result.count() == 3
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

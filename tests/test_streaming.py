@@ -7,10 +7,11 @@ then made to replay, and must end like the run that saw all rows at once.
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from rostersift.jobs.extraction import open_profiles
 from rostersift.jobs.ingest import ExportStore
-from rostersift.jobs.ledger import open_ledger
+from rostersift.jobs.ledger import import_log, load_url_lists, open_ledger
 from rostersift.operators.exports import KINDS
 from rostersift.operators.profiles import once_per_page
 from rostersift.operators.search_pages import extract_results
@@ -21,7 +22,7 @@ from rostersift.streaming import exports, ledger, profiles
 from rostersift.streaming.candidates import LiveCandidates
 from rostersift.streaming.runs import RunProgress
 from tests.support import plain_csv
-from tests.support.frames import bag, read_rows, table, write_table
+from tests.support.frames import bag, executions, read_rows, table, write_table
 
 
 @pytest.fixture
@@ -140,3 +141,26 @@ def test_a_late_reply_withdraws_a_candidate_for_good(spark, tmp_path):
         candidates.follow(messages, contacts, accounts, f"{tmp_path}/checkpoint").awaitTermination()
         listed.append(candidates.read().count())
     assert listed == [1, 0, 0]
+
+
+def test_a_batch_of_one_row_reads_a_small_part_of_a_large_ledger(spark, tmp_path):
+    stored, totals = open_ledger(spark, f"{tmp_path}/a"), ledger.open_totals(spark, f"{tmp_path}/b")
+    urls = F.explode(F.sequence(F.lit(1), F.lit(100_000)).cast("array<string>"))
+    import_log(stored, table(spark, "status_log", {"status": "pending"}).withColumn("url", urls))
+
+    def arrive(name, row):
+        write_table(tmp_path / f"in/{name}.parquet/{row['seq']}.parquet", name, [row])
+        return stream_table(spark, f"{tmp_path}/in", name)
+
+    def log_success(seq):
+        writes = arrive("status_log", {"seq": seq, "url": str(seq), "status": "success"})
+        ledger.track_totals(writes, stored, totals, f"{tmp_path}/log").awaitTermination()
+
+    log_success(2)
+    with executions(spark) as ran:
+        log_success(3)
+        attempts = arrive("attempts", {"seq": 1, "url": "4"})
+        ledger.record_attempts(attempts, stored, f"{tmp_path}/attempts").awaitTermination()
+        load_url_lists(stored, table(spark, "url_lists", {"url": "5"}))
+    assert 0 < sum(execution.rows_read for execution in ran) < 5_000
+    assert bag(totals.read(), "success", "pending", "total") == bag([(2, 99_998, 100_000)])
