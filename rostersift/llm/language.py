@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rostersift.llm import arrays
 from rostersift.llm.arrays import Words
 from rostersift.llm.tasks import (
+    SLICE_BYTES,
     Batches,
     map_batches,
     per_text,
@@ -115,7 +116,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     if not len(model.languages):
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    found = per_text(lambda texts: shared.value.predict(texts), "lang_pred string, score double")
+    # Every word of a slice has a score for each language.
+    slice_bytes = min(SLICE_BYTES, 8 * SLICE_BYTES // len(model.languages))
+    found = per_text(
+        lambda texts: shared.value.predict(texts), "lang_pred string, score double", slice_bytes
+    )
     has_letter = F.col("text").rlike(r"\p{L}")
     return docs.withColumns(
         {

@@ -78,8 +78,8 @@ class PieceCodec:
         self._byte_ids = np.flatnonzero(types == BYTE).astype(np.int32)
         self._is_control = types == CONTROL
         self._surfaces = pa.array(map(_surface, model.pieces, model.types), pa.large_binary())
-        # A model that adds or trims a leading space drops one when decoding.
-        drops_space = self._normalize(" a") != f"{SPACE_MARK}a"
+        # A model that adds or trims leading spaces drops one when decoding.
+        drops_space = self._normalize("  a").count(SPACE_MARK) != 2
         self._drops_space = np.array([drops_space and each[0] == " " for each in model.pieces])
 
         # No path can cross between two characters that stand side by side in no piece.

@@ -21,7 +21,7 @@ from rostersift.sources.scratch import scratch_path
 
 # Working arrays take some tens of bytes for each byte of text.
 SLICE_BYTES = 2 * 2**20
-ROWS_AT_ONCE = 256
+ROWS_AT_ONCE = 64
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -31,21 +31,25 @@ def valid_text(column: Column | str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(column, F.lit("")))
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
+def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole texts that are small enough to work on at once."""
-    return even_slices(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
+    return even_slices(pc.binary_length(texts).to_numpy(), slice_bytes)
 
 
-def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+def per_text(
+    compute: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES
+) -> Column:
     """A column that ``compute`` derives from slices of ``valid_text``."""
 
-    def compute_batch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part]) for part in text_slices(texts)])
+    def compute_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for part in text_slices(texts, slice_bytes):
+                yield compute(texts[part])
 
-    return arrow_function(compute_batch, result_type)(valid_text())
+    return arrow_function(compute_slices, result_type)(valid_text())
 
 
-def arrow_function(compute: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
+def arrow_function(compute: Callable, result_type: str) -> Callable[..., Column]:
     """An Arrow UDF that may use this package."""
     ship_package(SparkSession.active())
     return F.arrow_udf(compute, result_type)
