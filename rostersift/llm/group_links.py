@@ -2,8 +2,9 @@
 
 Most documents that share a bucket with another group merely share a stock passage with it. Prefix
 filtering (Chaudhuri, Ganti and Kaushik, 2006) rules those out in linear time: with all shingles in
-one order, rarest first, two similar sets have a shingle in common among the first few of each.
-Documents that such shingles connect form a cell, and only cells are compared, tile by tile.
+one order, rarest first, two similar sets have a shingle in common among the first few of each, and
+enough shingles from there on (Xiao, Wang, Lin and Yu, 2008). Documents that such shingles connect
+form a cell, and only cells are compared, tile by tile.
 """
 
 import numpy as np
@@ -33,6 +34,7 @@ def links_between_groups(
     """
     docs = docs.withColumn("member", F.xxhash64("doc_id", "text"))
     prefixes = materialize(_shared_prefixes(docs, settings), "prefixes")
+    prefixes = materialize(_within_reach(prefixes, settings), "promising-prefixes")
     members = skew_join(docs, _cells(prefixes), ["member"])
     members = materialize(members.select("cell", "group", "member", "text"), "cell-members")
 
@@ -44,7 +46,7 @@ def links_between_groups(
 
 
 def _shared_prefixes(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """member, group and shingle, for the shingles of each prefix that another group has too.
+    """The shingles of each prefix that another group has too, with how many are ``left`` from each.
 
     Shingles of a single group come first in the order. They use up a prefix, but link nothing.
     """
@@ -66,15 +68,28 @@ def _shared_prefixes(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
     )
     least_overlap = F.ceil(F.col("size").cast("long") * settings.min_similarity_percent / 100)
     length = F.greatest(F.size("shared") - least_overlap + 1, F.lit(0)).cast("int")
-    prefix = F.slice("shared.shingle", 1, length)
-    return by_rarity.select("member", "group", F.explode(prefix).alias("shingle"))
+    prefix = F.posexplode(F.slice("shared.shingle", 1, length)).alias("position", "shingle")
+    return (
+        by_rarity.select("member", "group", "size", F.size("shared").alias("left"), prefix)
+        .withColumn("left", F.col("left") - F.col("position"))
+        .drop("position")
+    )
+
+
+def _within_reach(prefixes: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """Without the entries that leave too little to be similar even to the smallest holder."""
+    smallest = prefixes.groupBy("shingle").agg(F.min("size").cast("long").alias("smallest"))
+    left, size_sum = F.col("left").cast("long"), F.col("size") + F.col("smallest")
+    entries = skew_join(prefixes, smallest, ["shingle"]).where(settings.is_similar(left, size_sum))
+    return entries.select("member", "group", "shingle")
 
 
 def _cells(prefixes: DataFrame) -> DataFrame:
     """member and cell, for the documents whose prefix meets a prefix of another group."""
     hubs = prefixes.groupBy("shingle").agg(F.min("member").alias("hub"), _has_several_groups())
     edges = skew_join(prefixes, hubs.where("has_several_groups"), ["shingle"])
-    labels = connected_components(edges.select("member", "hub").distinct().toDF("node", "neighbour"))
+    edges = edges.select("member", "hub").distinct()
+    labels = connected_components(edges.toDF("node", "neighbour"))
     member = F.explode(F.array("node", "component"))
     return labels.select(member.alias("member"), F.col("component").alias("cell")).distinct()
 

@@ -33,8 +33,8 @@ class MinHashSettings:
     band_rows: int = 4
     seed: int = 0
 
-    def is_similar(self, shared: np.ndarray, size_sum: np.ndarray) -> np.ndarray:
-        """The Jaccard test, in whole numbers."""
+    def is_similar[Counts](self, shared: Counts, size_sum: Counts) -> Counts:
+        """The Jaccard test in whole numbers, on numbers, arrays or columns alike."""
         return 100 * shared >= self.min_similarity_percent * (size_sum - shared)
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from rostersift.llm import queries
+from rostersift.llm import group_links, queries
 from rostersift.llm.group_links import links_between_groups
 from rostersift.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from rostersift.llm.shingles import MinHashSettings, shingle_sets, signature
@@ -78,11 +78,25 @@ def test_cells_that_are_cut_into_many_tiles_lose_no_link(spark):
     assert smallest_reachable(texts, links) == {row[0]: row[2] for row in brute_force(texts)}
 
 
+def test_documents_that_just_fall_short_through_one_passage_are_never_compared(spark, monkeypatch):
+    passage = random_words(60, 0)
+    rows = [(n, " ".join(passage + random_words(10 + n % 5, n)), n) for n in range(1, 2000)]
+    tiles, compared = group_links._tiles, []
+
+    def counting(members, block_bytes):
+        compared.append(members.count())
+        return tiles(members, block_bytes)
+
+    monkeypatch.setattr(group_links, "_tiles", counting)
+    docs = frame(spark, f"{DOCUMENTS}, group long", rows)
+    assert links_between_groups(docs, MinHashSettings()).isEmpty()
+    assert compared == [0]
+
+
 def test_one_row_of_each_group_stays_even_if_ids_repeat(spark):
     rows = [(1, "a"), (1, "a"), (2, "b"), (3, "a"), (3, "b"), (None, "a"), (4, None), (5, None)]
-    docs = frame(spark, DOCUMENTS, rows, row="stays", ordinal=7).select("row", "*").toDF(
-        "kept", "doc_id", "text", "row", "ordinal"
-    )
+    docs = frame(spark, DOCUMENTS, rows, row="stays", ordinal=7, kept="stays")
+    docs = docs.select(docs.columns[::-1])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert bag(kept, "doc_id", "text") == bag([(1, "a"), (None, "a"), (4, None), (5, None)])
