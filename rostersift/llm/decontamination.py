@@ -11,7 +11,7 @@ Everything here is a built-in Spark function; no Python runs on the executors.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rostersift.operators.keyed import broadcast_if_few
+from rostersift.operators.keyed import broadcast_if_few, skew_join
 from rostersift.sources.scratch import materialize, scratch_scope
 
 NUMBER, UNIT, NAME, PRONOUN = "<number>", "<unit>", "<name>", "<pronoun>"
@@ -74,15 +74,12 @@ def flag_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     by_document = leaks.groupBy(_identity(F.col("text_hash")).alias("document")).agg(
         F.count("*").alias("n_items"), worst.alias("worst")
     )
-    return (
-        docs.select("doc_id", _identity(F.xxhash64("text")).alias("document"))
-        .join(by_document, "document", "left")
-        .select(
-            "doc_id",
-            F.isnotnull("n_items").alias("contaminated"),
-            F.zeroifnull("n_items").alias("n_items"),
-            *(F.col("worst")[name].alias(name) for name in _FINDINGS),
-        )
+    rows = docs.select("doc_id", _identity(F.xxhash64("text")).alias("document"))
+    return skew_join(rows, by_document, ["document"], "left").select(
+        "doc_id",
+        F.isnotnull("n_items").alias("contaminated"),
+        F.zeroifnull("n_items").alias("n_items"),
+        *(F.col("worst")[name].alias(name) for name in _FINDINGS),
     )
 
 

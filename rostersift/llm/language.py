@@ -5,8 +5,6 @@ backs off to its longest character n-grams of which any is known, and takes thei
 that lacks a feature gets the log of ``UNSEEN_FREQUENCY`` for it.
 """
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc

@@ -10,7 +10,6 @@ import itertools
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 

@@ -52,7 +52,8 @@ def test_the_sample_conversations_are_read_back(spark, sample_dir):
 
 def test_odd_rows_and_a_huge_conversation_in_segments(spark, small_blocks):
     rows = [(1, 3 * n, ["user", "assistant"][n % 2], f"line {n}") for n in range(200)]
-    rows += [(2, None, "user", "late"), (2, 1, None, None), (2, 0, "user", "b"), (2, 0, "user", "a")]
+    rows += [(2, None, "user", "late"), (2, 1, None, None)]
+    rows += [(2, 0, "user", "b"), (2, 0, "user", "a")]
     rows += [(None, 0, "assistant", "<|im_end|>\\")] * 2 + [(3, 0, "assistant", LONG_TEXT)]
     turns = frame(spark, TURNS, rows, ordinal="clash", segment=1)
     examples = format_conversations(turns, segment_turns=16)

@@ -26,7 +26,8 @@ def plain_gains(word):
 
     def features(word, order):
         padded = f" {word} " if order > 1 else word
-        return [padded[at : at + order] for at in range(len(padded) - order + 1)] if order else [word]
+        ngrams = [padded[at : at + order] for at in range(len(padded) - order + 1)]
+        return ngrams if order else [word]
 
     for order in (0, 5, 4, 3, 2, 1):
         counts = {
@@ -65,7 +66,8 @@ def test_held_out_documents_are_identified(spark, sample_dir):
 def test_odd_texts(spark, model):
     ends_in_german = "the " * 300_000 + "die " * 400_000
     texts = [None, "", "12 %!", "\u0301", "漢字", "THE", "THE", ends_in_german]
-    rows = sorted(identify_languages(documents(spark, texts, lang="de", score="x"), model).collect())
+    docs = documents(spark, texts, lang="de", score="clash")
+    rows = sorted(identify_languages(docs, model).collect())
     assert [row.lang_pred for row in rows] == [*["und"] * 4, "de", "en", "en", "de"]
     assert [round(row.score) for row in rows] == [0, 0, 0, 0, 0, 1, 1, 1]
 

@@ -33,15 +33,15 @@ def test_held_out_documents_are_judged_like_their_labels(spark, sample_dir):
 
 
 def test_the_compiled_rules_score_odd_texts_like_the_rules_themselves(spark, model):
-    def holds(statistics, name, comparison, bound):
-        return (statistics[name] <= bound) == (comparison == "<=")
+    def holds(rule, statistics):
+        return all((statistics[name] <= bound) == (sign == "<=") for name, sign, bound in rule)
 
     texts = [*ODD_TEXTS, LONG_TEXT, "### ".join(random_words(30, 0)), " ".join(random_words(30, 0))]
     docs = documents(spark, texts, statistics="clash", score="clash", words=1)
     rows = sorted(score_quality(docs, model).drop("text").collect())
     assert 0 < len(model.weights) < 30
     for row in rows:
-        met = [w for rule, w in model.weights.items() if all(holds(row.statistics, *c) for c in rule)]
+        met = [weight for rule, weight in model.weights.items() if holds(rule, row.statistics)]
         assert row.score == pytest.approx(1 / (1 + math.exp(-model.intercept - sum(met))))
     assert [row.predicted for row in rows[-2:]] == [0, 1]
 
