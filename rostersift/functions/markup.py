@@ -259,7 +259,7 @@ class Page:
         """The depth of the innermost open one of ``tags``; 0 if a barrier is open inside it."""
 
         def innermost(some_tags: Collection[str]) -> int:
-            return max((found[-1] for found in map(self._depths.get, some_tags) if found), default=0)
+            return max((each[-1] for each in map(self._depths.get, some_tags) if each), default=0)
 
         depth = innermost(tags)
         return depth if depth and depth >= innermost(barriers) else 0

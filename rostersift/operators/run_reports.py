@@ -33,7 +33,8 @@ def run_reports(
     moves = materialize(_moves(kept, applied), "ledger-moves")
     order = [F.col("seq")]
     running = {f"{name}_so_far": F.col(name) for name in _COUNTS}
-    moments = along_key(moves, ACCOUNT, order, hot_key_blocks(moves, ACCOUNT, order), totals=running)
+    block = hot_key_blocks(moves, ACCOUNT, order)
+    moments = along_key(moves, ACCOUNT, order, block, totals=running)
 
     earlier = reported.select(*RUN_ACCOUNT, F.struct("*").alias("earlier"))
     before_it = F.col("outstanding_so_far") - F.col("outstanding")

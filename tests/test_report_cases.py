@@ -153,7 +153,8 @@ def test_changes_pass_over_dry_and_empty_crawls(run):
 
 
 def test_a_profile_counts_at_its_first_location(run):
-    places = [(A, None), (B, ""), (C, "Oslo"), ("/in/c?x", "Rome"), ("/in/d", "oslo"), ("x", "Rome")]
+    places = [(A, None), (B, ""), (C, "Oslo"), ("/in/c?x", "Rome")]
+    places += [("/in/d", "oslo"), ("invalid", "Rome")]
     pages = [{"profiles": [{"url": url, "location": place} for url, place in places]}]
     assert run(crawls.profiles_by_location, page_results=pages, crawls=[{}]) == bag(
         [(1, "Unknown", 2, 0.5), (1, "Oslo", 1, 0.25), (1, "oslo", 1, 0.25)]
