@@ -61,6 +61,7 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, tmp_path, tables
 def test_empty_tables_give_no_rows(spark, tmp_path, tables):
     for name, rows in tables.items():
         pq.write_table(pa.Table.from_pylist(rows)[:0], tmp_path / f"{name}.parquet")
-    result = corpus_pipeline.run(spark, str(tmp_path))
+    corpus_pipeline.main([str(tmp_path), f"{tmp_path}/out"])
+    result = spark.read.parquet(f"{tmp_path}/out")
     assert result.columns[-3:] == ["ids", "n_tokens", "round_trip"]
     assert result.isEmpty()
