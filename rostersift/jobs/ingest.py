@@ -91,7 +91,8 @@ def _not_in(files: DataFrame, table: StoredTable) -> DataFrame:
     """The files that the table lacks. Unless it has very many of them, no text is shuffled."""
     if not table.exists():
         return files
-    known = materialize(table.matching(files, _FILE).select(_FILE).distinct(), "known-files")
+    offered = materialize(files.select(_FILE), "offered-files")
+    known = materialize(table.matching(offered, _FILE).select(_FILE).distinct(), "known-files")
     return files.join(broadcast_if_few(known), _FILE, "left_anti")
 
 
