@@ -145,3 +145,15 @@ def test_people_whom_a_later_extraction_dropped_are_not_queued(spark, tmp_path,
     assert run(f"{load} ~/out --ledger ~/ledger") == 0
     ledger = open_ledger(spark, f"{tmp_path}/ledger").read()
     assert bag(ledger, "url") == bag([("https://example.com/in/kept",)])
+
+
+def test_the_jobs_over_a_data_folder_share_one_ledger(spark, tmp_path, run, odd_dir):
+    assert run("work-queue --data ~/missing --ledger ~/ledger") == 1
+    assert not (tmp_path / "ledger").exists()
+    for command in (
+        f"work-queue --data {odd_dir}",
+        f"queue-searches --data {odd_dir} --output ~/lists",
+        f"cleanup-by-run --attempts {odd_dir}/attempts.parquet",
+    ):
+        assert run(f"{command} --ledger ~/ledger --save ~/out") == 0
+        assert not saved(spark, tmp_path / "out").isEmpty()

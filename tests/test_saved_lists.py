@@ -1,12 +1,15 @@
 """From saved search pages to the ledger. The markup here is made up."""
 
+from rostersift.functions.statuses import RECOGNIZED
 from rostersift.jobs.ledger import import_log, open_ledger
 from rostersift.jobs.saved_lists import queue_current_lists
 from rostersift.operators import search_pages
 from rostersift.operators.crawls import blank_beyond_caps
 from rostersift.operators.keyed import MAX_BROADCAST_ROWS_SETTING
+from rostersift.plans.ledger import saved_lists_to_ledger
+from rostersift.plans.pages import search_extraction_job
 from rostersift.sources.versions import current_version
-from tests.support.frames import ORIGIN, bag, settings, table
+from tests.support.frames import ORIGIN, bag, read_rows, settings, table
 
 CARD = '<div data-view-name="people-search-result"><a href="/in/{0}">{0}</a></div>'
 
@@ -46,6 +49,32 @@ def test_only_the_newest_list_of_each_search_is_queued(spark, tmp_path):
     assert ledger.version() == version
 
 
+def test_the_sample_lists_are_handed_over_as_a_plain_loop_would(spark, sample_dir):
+    crawls = {row["crawl_id"]: row for row in read_rows(sample_dir, "crawls") if not row["dry_run"]}
+    saving = crawls.keys() & {
+        row["crawl_id"]
+        for row in read_rows(sample_dir, "captures")
+        if row["page_no"] == 1 and (row["http_status"] or 0) < 400
+    }
+    newest = {(crawls[n]["account_id"], crawls[n]["search_url"]): n for n in sorted(saving)}
+    writes = sorted(read_rows(sample_dir, "status_log"), key=lambda write: write["seq"])
+    statuses = {(write["account_id"], write["url"]): write["status"] for write in writes}
+    lists = {}
+    for row in search_extraction_job(spark, sample_dir).collect():
+        if row.crawl_id in saving:
+            lists.setdefault((crawls[row.crawl_id]["account_id"], row.url), set()).add(row.crawl_id)
+
+    def outcome(key):
+        if lists[key].isdisjoint(newest.values()):
+            return "dropped", statuses.get(key)
+        is_known = statuses.get(key) in RECOGNIZED
+        return ("known", statuses[key]) if is_known else ("enqueued", "pending")
+
+    expected = [(*key, max(crawl_ids), *outcome(key)) for key, crawl_ids in lists.items()]
+    assert {row[3] for row in expected} == {"dropped", "known", "enqueued"}
+    assert bag(saved_lists_to_ledger(spark, sample_dir)) == bag(expected)
+
+
 def test_capped_and_failed_pages_are_not_parsed(spark):
     faults = [{}, {"timed_out": True}, {"http_status": 500}, {}, {}, {}]
     rows = [page(1, "a", page_no=number, **fault) for number, fault in enumerate(faults, 1)]
