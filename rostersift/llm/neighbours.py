@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostersift.llm.kd_tree import KdTree
-from rostersift.llm.tasks import ship_package
+from rostersift.llm.tasks import prepare_session
 from rostersift.operators.keyed import top_per_key
 from rostersift.sources.scratch import materialize, scratch_scope
 
@@ -60,7 +60,7 @@ def nearest_neighbours(
     ranking. A row takes no part if its id or vector is null, or the vector is zero or holds a null
     or non-finite value. Empty inputs give no rows.
     """
-    ship_package(vectors.sparkSession)
+    prepare_session(vectors.sparkSession)
 
     def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
         return search_shard(shard, block, k, settings)

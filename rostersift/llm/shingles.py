@@ -109,6 +109,9 @@ def _distinct(values: np.ndarray) -> np.ndarray:
 @functools.lru_cache(maxsize=1)
 def _permutations(coordinates: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     random = np.random.default_rng(seed)
-    scatter, circulant = (random.permutation(np.arange(UNIVERSE, dtype=np.int32)) for _ in range(2))
-    wrapped = np.concatenate([circulant, circulant[: coordinates - 1]])
-    return scatter, sliding_window_view(wrapped, coordinates)
+    scatter = np.arange(UNIVERSE, dtype=np.int32)
+    circulant = np.arange(UNIVERSE + coordinates - 1, dtype=np.int32)
+    random.shuffle(scatter)
+    random.shuffle(circulant[:UNIVERSE])
+    circulant[UNIVERSE:] = circulant[: coordinates - 1]
+    return scatter, sliding_window_view(circulant, coordinates)

@@ -19,8 +19,11 @@ from rostersift.llm.arrays import even_slices
 from rostersift.sources import filesystem
 from rostersift.sources.scratch import scratch_path
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# The JVM and Python each hold several copies of a batch, which by default may have 64 MB.
+BATCH_BYTES = 2 * 2**20
 # Working arrays take some tens of bytes for each byte of text.
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 2**20
 ROWS_AT_ONCE = 64
 
 Batches = Iterator[pa.RecordBatch]
@@ -45,19 +48,20 @@ def per_text(
         for texts in batches:
             for part in text_slices(texts, slice_bytes):
                 yield compute(texts[part])
+            pa.default_memory_pool().release_unused()
 
     return arrow_function(compute_slices, result_type)(valid_text())
 
 
 def arrow_function(compute: Callable, result_type: str) -> Callable[..., Column]:
     """An Arrow UDF that may use this package."""
-    ship_package(SparkSession.active())
+    prepare_session(SparkSession.active())
     return F.arrow_udf(compute, result_type)
 
 
 def map_batches(rows: DataFrame, compute: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` with a function that may use this package."""
-    ship_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     return rows.mapInArrow(compute, schema)
 
 
@@ -85,8 +89,10 @@ def struct_array(fields: Mapping[str, np.ndarray | pa.Array]) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Send the package to the executors once, so that they need not have it installed."""
+def prepare_session(spark: SparkSession) -> None:
+    """Ask for small Arrow batches unless a size is set, and send executors the package once."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     _ship_package(spark.sparkContext.applicationId)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rostersift.llm import arrays, grammar, task_files
 from rostersift.llm.byte_bpe import ByteBpe, load_byte_bpe
-from rostersift.llm.tasks import Batches, map_batches, rows_of, text_slices, valid_text
+from rostersift.llm.tasks import BATCH_BYTES, Batches, map_batches, rows_of, text_slices, valid_text
 from rostersift.llm.tokenizer_files import read_tokenizer_file
 from rostersift.operators.keyed import skew_join
 from rostersift.sources import filesystem
@@ -113,7 +113,7 @@ def read_tokens(selected: DataFrame, folder: str) -> DataFrame:
 def _encode(batches: Batches, bpe: ByteBpe, end_id: int) -> Iterator[tuple]:
     """Runs of documents as their doc_ids, their lengths and all their ids."""
     for batch in batches:
-        for part in text_slices(batch["text"]):
+        for part in text_slices(batch["text"], BATCH_BYTES):
             ids, offsets = bpe.encode(batch["text"][part])
             yield batch["doc_id"][part], np.diff(offsets) + 1, np.insert(ids, offsets[1:], end_id)
 
