@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rostersift.functions.decisions import COUNTED_OUTCOMES
 from rostersift.jobs.ledger import load_url_lists, queue_candidates, queue_crawled
-from rostersift.jobs.reports import log, log_totals, save_report
+from rostersift.jobs.reports import alongside, log, log_totals, save_report
 from rostersift.operators.attempts import (
     STOP_SCHEMA,
     ledger_writes,
@@ -101,12 +101,10 @@ def report_runs(ledger: StoredTable, attempts: DataFrame) -> DataFrame:
 def run_cleanup(ledger: StoredTable, attempts: DataFrame, report_folder: str) -> CleanupReport:
     """``apply_attempts``, then save the reports ``runs`` and ``accounts`` in ``report_folder``."""
     stops = _record_stops(ledger, attempts)
-    _apply(ledger, attempts, stops)
-    runs = save_report(run_counters(run_steps(attempts), stops), f"{report_folder}/runs")
-    accounts = save_report(totals(ledger.read()), f"{report_folder}/accounts")
-    log_totals("Attempts", runs, COUNTED_OUTCOMES)
-    log_totals("Ledger", accounts, [*TOTALLED_STATUSES, "outstanding"])
-    return CleanupReport(runs, accounts)
+    with alongside(ledger.spark, _report_counters, attempts, stops, report_folder) as runs:
+        _apply(ledger, attempts, stops)
+        accounts = _report_totals(ledger, report_folder)
+    return CleanupReport(runs.result(), accounts)
 
 
 def run_cycle(ledger: StoredTable, url_lists: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -139,11 +137,22 @@ def run_work_queue(ledger: StoredTable, data_dir: str) -> DataFrame:
         queue_crawled(ledger, *tables("page_results", "crawls"))
         load_url_lists(ledger, *tables("url_lists"))
     apply_attempts(ledger, *tables("attempts"))
-    accounts = save_report(totals(ledger.read()), f"{ledger.folder}/reports/accounts")
-    log_totals("Ledger", accounts, [*TOTALLED_STATUSES, "outstanding"])
+    _report_totals(ledger, f"{ledger.folder}/reports")
     return remaining_work(ledger.read())
 
 
+def _report_counters(attempts: DataFrame, stops: DataFrame, report_folder: str) -> DataFrame:
+    runs = save_report(run_counters(run_steps(attempts), stops), f"{report_folder}/runs")
+    log_totals("Attempts", runs, COUNTED_OUTCOMES)
+    return runs
+
+
+def _report_totals(ledger: StoredTable, report_folder: str) -> DataFrame:
+    accounts = save_report(totals(ledger.read()), f"{report_folder}/accounts")
+    log_totals("Ledger", accounts, [*TOTALLED_STATUSES, "outstanding"])
+    return accounts
+
+
 def _record_stops(ledger: StoredTable, attempts: DataFrame) -> DataFrame:
     """Store and return the stops of the attempts' runs, those of earlier calls included."""
     stored = StoredTable(ledger.spark, f"{ledger.folder}/run_stops", STOP_SCHEMA, ["run_id"])

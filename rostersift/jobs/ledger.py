@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rostersift.functions.urls import DEFAULT_SITE, Site
 from rostersift.jobs.ingest import save_verdicts
-from rostersift.jobs.reports import log_totals
+from rostersift.jobs.reports import alongside, log_totals
 from rostersift.operators import exports, queueing
 from rostersift.operators.candidates import candidate_urls
 from rostersift.operators.crawls import found_urls
@@ -63,11 +63,9 @@ def load_url_files(ledger: StoredTable, files: DataFrame, verdict_folder: str) -
     """
     with scratch_scope(ledger.spark) as keep:
         scanned = exports.scan(exports.of_kind(files, exports.URL_LIST))
-        save_verdicts(exports.verdicts(scanned), verdict_folder)
-        urls = exports.typed_records(scanned, exports.URL_LIST, (*UPLOAD, "uploaded_at", "line_no"))
-        listed = queueing.listings(urls, "list", ["file_id", "line_no"], "file_id", "uploaded_at")
-        decisions = keep(_decide(ledger, listed), "load-decisions")
-    return _enqueue(ledger, decisions, "URLs listed")
+        with alongside(ledger.spark, save_verdicts, exports.verdicts(scanned), verdict_folder):
+            decisions = keep(_decide(ledger, _file_lines(scanned)), "load-decisions")
+            return _enqueue(ledger, decisions, "URLs listed")
 
 
 def queue_candidates(
@@ -106,6 +104,11 @@ def queue_saved_profiles(ledger: StoredTable, path: str, crawls: DataFrame) -> L
     return _queue_computed(ledger, listed, "URLs on saved lists")
 
 
+def _file_lines(scanned: DataFrame) -> DataFrame:
+    urls = exports.typed_records(scanned, exports.URL_LIST, (*UPLOAD, "uploaded_at", "line_no"))
+    return queueing.listings(urls, "list", ["file_id", "line_no"], "file_id", "uploaded_at")
+
+
 def _queue_by_count(ledger: StoredTable, candidates: DataFrame) -> LoadResult:
     listed = queueing.listings(candidates, "inbox", [-F.col("from_count")])
     return _queue_computed(ledger, listed, "URLs from inboxes")
@@ -124,5 +127,6 @@ def _decide(ledger: StoredTable, listed: DataFrame) -> DataFrame:
 
 def _enqueue(ledger: StoredTable, decisions: DataFrame, title: str) -> LoadResult:
     per_account = queueing.account_report(decisions)
-    totals = log_totals(title, per_account, per_account.columns[1:])
-    return LoadResult(decisions, ledger.add(queueing.pending_rows(decisions)), per_account, totals)
+    with alongside(ledger.spark, log_totals, title, per_account, per_account.columns[1:]) as totals:
+        queued = ledger.add(queueing.pending_rows(decisions))
+    return LoadResult(decisions, queued, per_account, totals.result())

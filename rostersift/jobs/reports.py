@@ -1,9 +1,12 @@
 """What a job tells its operator: report tables in storage, and their totals in the log."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostersift.sources.stored_table import StoredTable
@@ -11,6 +14,15 @@ from rostersift.sources.stored_table import StoredTable
 log = logging.getLogger("rostersift")
 
 
+@contextmanager
+def alongside(spark: SparkSession, report: Callable, *args) -> Iterator[Future]:
+    """Make a report while the block does work that does not depend on it, and wait for both."""
+    with ThreadPoolExecutor(1) as pool:
+        result = pool.submit(inheritable_thread_target(spark)(report), *args)
+        yield result
+        result.result()
+
+
 def save_report(report: DataFrame, folder: str) -> DataFrame:
     """Replace the report table in ``folder``, and return it as stored."""
     return StoredTable(report.sparkSession, folder, report.schema.toDDL()).replace(report)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostersift.jobs.ingest import newest_records, save_verdicts
-from rostersift.jobs.reports import log
+from rostersift.jobs.reports import alongside, log
 from rostersift.operators.candidates import removal_candidates
 from rostersift.operators.exports import CONTACTS, MESSAGES, of_kind, scan, verdicts
 from rostersift.operators.inbox import MIN_MESSAGES
@@ -38,8 +38,9 @@ def review_uploads(
 
     Unreadable files are set aside in ``<output_folder>/verdicts``, and the job goes on.
     """
-    with scratch_scope(files.sparkSession):
+    spark = files.sparkSession
+    with scratch_scope(spark):
         scanned = scan(of_kind(files, MESSAGES, CONTACTS))
-        save_verdicts(verdicts(scanned), f"{output_folder}/verdicts")
-        messages, contacts = (newest_records(scanned, kind) for kind in (MESSAGES, CONTACTS))
-        return review_inboxes(messages, contacts, accounts, output_folder, min_messages)
+        with alongside(spark, save_verdicts, verdicts(scanned), f"{output_folder}/verdicts"):
+            messages, contacts = (newest_records(scanned, kind) for kind in (MESSAGES, CONTACTS))
+            return review_inboxes(messages, contacts, accounts, output_folder, min_messages)

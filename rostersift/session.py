@@ -14,6 +14,12 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # One batch of a stream can compile more than the 100 classes that are kept by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Without the stage's number in its name, a compiled class serves every stage with its code.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Adaptive execution prints the plan for listeners after each stage, by default at great length.
+    "spark.sql.ui.explainMode": "simple",
+    # Every sort and aggregation starts by clearing one page, which by default may have 64 MB.
+    "spark.buffer.pageSize": "2m",
     # The JVM only interprets longer methods, which is far slower than not fusing the operators.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # One application runs one job, and a class loader per session doubles the time to compile.
