@@ -37,7 +37,7 @@ class SearchSettings:
 
     projections: int = 12
     confidence: float = 0.97
-    shard_rows: int = 32_768
+    shard_rows: int = 8_192
     block_rows: int = 2_048
     seed: int = 0
 
