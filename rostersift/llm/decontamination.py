@@ -33,6 +33,9 @@ WORD = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|[$€£¥%°]"
 
 _UNITS = [*UNIT_SIGNS, *IRREGULAR_UNIT_NOUNS, *UNIT_NOUNS, *(f"{noun}s" for noun in UNIT_NOUNS)]
 _ITEM = ["item_id", "item_key", "item_words"]
+_LEAK = ["doc_id", "text_hash", *_ITEM]
+# Matched words are kept as bit masks, each for one stretch of so many words of an item.
+_STRETCH = 32
 _FINDINGS = ["item_id", "matched_words", "coverage", "reparameterised"]
 
 
@@ -54,11 +57,13 @@ def find_leaks(
     equal or null ids are told apart by their texts. Other columns are ignored. If either table is
     empty, there are no rows.
     """
+    if not 0 < window_words <= _STRETCH:
+        raise ValueError(f"window_words must be from 1 to {_STRETCH}.")
     with scratch_scope(docs.sparkSession) as keep:
         wanted = materialize(_item_windows(benchmark, window_words, min_item_words), "item-windows")
         widths = wanted.agg(F.sort_array(F.collect_set("width"))).first()[0] or [window_words]
         hits = _document_windows(docs, widths).join(broadcast_if_few(wanted), "window")
-        leaks = _coverage(_alignments(hits)).where(
+        leaks = _coverage(_alignments(_bindings(hits))).where(
             F.col("matched_words") >= F.least("item_words", F.lit(min_matched_words))
         )
         leaks = leaks.withColumn("coverage", F.col("matched_words") / F.col("item_words"))
@@ -152,6 +157,7 @@ def _item_windows(benchmark: DataFrame, window_words: int, min_item_words: int)
         .withColumn("at", F.explode(F.sequence(F.lit(0), F.col("item_words") - F.col("width"))))
         .withColumn("expected", F.slice("words", F.col("at") + 1, "width"))
         .withColumn("slots", F.slice("types", F.col("at") + 1, "width"))
+        .withColumn("checked_steps", F.array_compact(F.transform("slots", _step_if_checked)))
     )
 
     def windows_of(view: str) -> DataFrame:
@@ -160,49 +166,77 @@ def _item_windows(benchmark: DataFrame, window_words: int, min_item_words: int)
         return items.select(
             F.coalesce(*by_width).alias("window"),
             F.col("at").alias("item_at"),
-            *(*_ITEM, "width", "expected", "slots"),
+            *(*_ITEM, "width", "expected", "slots", "checked_steps"),
         )
 
-    # A window of little but placeholders would match any table of numbers or list of names.
-    is_telling = 2 * F.size(F.array_compact("slots")) <= F.col("width")
+    # With few different words between its placeholders, a window would match any table or list.
+    ordinary = F.filter("expected", lambda _, step: F.isnull(F.get("slots", step)))
+    is_telling = 2 * F.size(F.array_distinct(ordinary)) >= F.col("width")
     return windows_of("plain").union(windows_of("template").where(is_telling))
 
 
-def _alignments(hits: DataFrame) -> DataFrame:
-    """The item's word positions that count, for each place where a document lines up with it.
+def _step_if_checked(slot: Column, step: Column) -> Column:
+    return F.when(slot.isin(NUMBER, UNIT, NAME), step)
 
-    Where the slots are inconsistent, only the windows that match word for word count.
+
+def _bindings(hits: DataFrame) -> DataFrame:
+    """How each value of an item is ``filled``, and which words are matched, at each ``shift``.
+
+    A leak has many overlapping windows. All columns here have a fixed width, so that a hash
+    aggregate merges them as they are found, even if most documents leak.
     """
-    words = hits.select(
-        *("doc_id", "text_hash", *_ITEM, "item_at", "found", "slots"),
-        (F.col("at") - F.col("item_at")).alias("shift"),
-        (F.slice("found", 1, "width") == F.col("expected")).alias("is_verbatim"),
-        F.posexplode("expected").alias("step", "value"),
+    words = F.expr(f"shiftleft(shiftleft(1L, width) - 1, item_at % {_STRETCH})")
+    return (
+        hits.withColumn("is_verbatim", F.slice("found", 1, "width") == F.col("expected"))
+        .withColumn("step", F.explode_outer("checked_steps"))
+        .groupBy(
+            *_LEAK,
+            (F.col("at") - F.col("item_at")).alias("shift"),
+            F.expr(f"item_at div {_STRETCH}").alias("stretch"),
+            (F.get("slots", "step") == NAME).alias("is_name"),
+            F.xxhash64(F.get("expected", "step")).alias("value"),
+            F.xxhash64(F.get("found", "step")).alias("filled"),
+        )
+        .agg(
+            F.bit_or(words).alias("matched"),
+            F.bit_or(F.when(F.col("is_verbatim"), words)).alias("verbatim"),
+            F.bool_and("is_verbatim").alias("is_verbatim"),
+        )
     )
-    position = F.col("item_at") + F.col("step")
-    slot, value, filled = F.get("slots", "step"), F.col("value"), F.get("found", "step")
 
-    def distinct(types: list[str], *parts: Column) -> Column:
-        return F.size(F.collect_set(F.when(slot.isin(types), F.xxhash64(*parts))))
 
-    checked = [NUMBER, UNIT, NAME]
-    values_keep_together = distinct(checked, value, filled) == distinct(checked, value)
-    names_keep_apart = distinct([NAME], value, filled) == distinct([NAME], filled)
+def _alignments(bindings: DataFrame) -> DataFrame:
+    """The ``masks`` of the words that count, for each place where a document meets an item.
+
+    Where the slots are inconsistent, only the windows that match word for word count.
+    """
+
+    def distinct(among: Column, *parts: str) -> Column:
+        return F.size(F.collect_set(F.when(among, F.xxhash64(*parts))))
+
+    def masks(column: str) -> Column:
+        return F.collect_set(F.struct("stretch", F.col(column).alias("mask")))
+
+    slots, names = F.lit(True), F.col("is_name")
+    values_keep_together = distinct(slots, "value", "filled") == distinct(slots, "value")
+    names_keep_apart = distinct(names, "value", "filled") == distinct(names, "filled")
     is_consistent = values_keep_together & names_keep_apart
-    verbatim = F.collect_set(F.when(F.col("is_verbatim"), position))
-    return words.groupBy("doc_id", "text_hash", *_ITEM, "shift").agg(
-        F.when(is_consistent, F.collect_set(position)).otherwise(verbatim).alias("positions"),
-        (is_consistent & F.bool_or(value != filled)).alias("reparameterised"),
+    return bindings.groupBy(*_LEAK, "shift").agg(
+        F.when(is_consistent, masks("matched")).otherwise(masks("verbatim")).alias("masks"),
+        (is_consistent & ~F.bool_and("is_verbatim")).alias("reparameterised"),
     )
 
 
 def _coverage(alignments: DataFrame) -> DataFrame:
     """Add up a document's alignments with an item, of which each inserted word starts a new one."""
+    # A window may reach into the next stretch, whose words are the upper half of the mask.
+    half = F.expr(f"shiftright(mask, {_STRETCH} * beyond) & {2**_STRETCH - 1}")
+    reparameterised = F.bool_or("reparameterised").alias("reparameterised")
     return (
-        alignments.withColumn("position", F.explode("positions"))
-        .groupBy("doc_id", "text_hash", *_ITEM)
-        .agg(
-            F.count_distinct("position").alias("matched_words"),
-            F.bool_or("reparameterised").alias("reparameterised"),
-        )
+        alignments.select(*_LEAK, "reparameterised", F.inline("masks"))
+        .withColumn("beyond", F.explode(F.lit([0, 1])))
+        .groupBy(*_LEAK, F.col("stretch") + F.col("beyond"))
+        .agg(F.bit_count(F.bit_or(half)).alias("words"), reparameterised)
+        .groupBy(_LEAK)
+        .agg(F.sum("words").alias("matched_words"), reparameterised)
     )
