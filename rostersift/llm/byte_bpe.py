@@ -1,7 +1,6 @@
 """A byte-level BPE tokenizer of the tokenizers library, applied once to each distinct word."""
 
 import functools
-import itertools
 import json
 import os
 import re
@@ -41,12 +40,15 @@ class ByteBpe:
         return words.join(self._memo(words.distinct), np.uint32)
 
     def cut(self, texts: pa.Array) -> Words:
-        """The texts as words that have the same tokens alone as in their place.
+        """The texts as words that have the same tokens alone as in their place."""
+        data, offsets = arrays.flat_bytes(texts)
+        return Words.cut(data, offsets, self._sure_boundaries(data))
+
+    def _sure_boundaries(self, data: np.ndarray) -> np.ndarray:
+        """After which bytes the byte-level split pattern has a boundary, whatever stands around.
 
-        Cuts lie only where the byte-level split pattern has a boundary whatever stands around them:
-        where white space begins, and between an ASCII letter and other ASCII.
+        That is so where white space begins, and between an ASCII letter and other ASCII.
         """
-        data, offsets = arrays.flat_bytes(texts)
         is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
         # In UTF-8, white space beyond ASCII is C2 and one more byte, or E1 to E3 and two more.
         may_end_space = data <= ord(" ")
@@ -59,18 +61,21 @@ class ByteBpe:
         for special in self.specials:
             for match in re.finditer(re.escape(special.encode()), data.data):
                 cut_after[match.start() : match.end() - 1] = False
-        return Words.cut(data, offsets, cut_after)
+        return cut_after
 
     def _encode_words(self, words: pa.BinaryArray) -> pa.BinaryArray:
         """The packed ids of each word. The lengths of the tokens tell where each word ends."""
-        strings, encoded = words.cast(pa.string()).to_numpy(zero_copy_only=False), []
-        for sequence in itertools.batched(strings, _WORDS_PER_CALL):
-            encoded += self.tokenizer.encode_batch_fast(
-                [list(sequence)], is_pretokenized=True, add_special_tokens=False
-            )[0].ids
+        data, offsets = arrays.flat_bytes(words)
+        # Calls are costly, so words that the library is sure to split again go in as one text.
+        starts_text = np.ones(len(offsets), bool)
+        starts_text[1:-1] = ~self._sure_boundaries(data)[offsets[1:-1] - 1]
+        starts_text[::_WORDS_PER_CALL] = True
+        encoded = []
+        for text in arrays.binary_array(data, offsets[starts_text]).cast(pa.string()).to_pylist():
+            encoded += self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
         ids = np.array(encoded, np.uint32)
         token_bounds = arrays.offsets_of(self._token_bytes[ids])
-        return arrays.binary_array(ids, np.searchsorted(token_bounds, arrays.flat_bytes(words)[1]))
+        return arrays.binary_array(ids, np.searchsorted(token_bounds, offsets))
 
 
 @functools.lru_cache(maxsize=1)
