@@ -16,6 +16,7 @@ from rostersift.llm.chat_templates import (
     unescape_chatml,
 )
 from rostersift.llm.tasks import Batches, batches_of, map_batches, rows_of, valid_text
+from rostersift.operators.keyed import broadcast_if_few
 from rostersift.operators.ordered import along_key, hot_key_blocks
 
 EXAMPLES = """conv_id long, segment long, formatted string,
@@ -64,18 +65,18 @@ def format_conversations(
     by_turn = [F.isnull("turn"), F.col("turn")]
     block = hot_key_blocks(rows, ["conv_id"], by_turn)
     order = [*by_turn, F.col("role"), F.col("text")]
-    segments = (
-        along_key(rows, ["conv_id"], order, block, totals={"ordinal": F.lit(1)})
-        .withColumn("segment", F.floor((F.col("ordinal") - 1) / segment_turns))
-        .repartition("conv_id", "segment")
-        .sortWithinPartitions("conv_id", "ordinal")
-        .select("conv_id", "segment", "role", "text")
-    )
+    numbered = along_key(rows, ["conv_id"], order, block, totals={"ordinal": F.lit(1)})
+    numbered = numbered.withColumn("segment", F.floor((F.col("ordinal") - 1) / segment_turns))
+    # Unless some were cut into blocks, numbering has brought each conversation together already.
+    if block is not None:
+        numbered = numbered.repartition("conv_id", "segment")
+    in_order = numbered.sortWithinPartitions("conv_id", "ordinal")
+    segments = in_order.select("conv_id", "segment", "role", "text")
     return map_batches(segments, lambda batches: to_batches(render(batches)), EXAMPLES)
 
 
 def digest_conversations(examples: DataFrame) -> DataFrame:
-    """Parse ChatML examples back into one row of ``DIGESTS`` per conversation, to audit them.
+    """Parse stored ChatML examples back into one row of ``DIGESTS`` per conversation, as an audit.
 
     turns_sha256 covers role, line feed, text and line feed of each turn. loss_chars and loss_sha256
     cover the unescaped text under the loss mask. SHA-256 cannot be split, so the segments of one
@@ -87,12 +88,14 @@ def digest_conversations(examples: DataFrame) -> DataFrame:
         conversations = itertools.groupby(rows_of(batches), key=lambda row: row[0])
         return to_batches((conv_id, *_digests(segments)) for conv_id, segments in conversations)
 
-    in_order = (
-        examples.repartition("conv_id")
-        .sortWithinPartitions("conv_id", "segment")
-        .select("conv_id", "formatted", "loss_mask", "rewrites_history")
-    )
-    return map_batches(in_order, digest, DIGESTS)
+    # Most conversations are one segment, and are digested where they are read.
+    continued = broadcast_if_few(examples.where("segment = 1").selectExpr("conv_id AS long_id"))
+    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
+    whole, parts = (examples.join(continued, is_long, how) for how in ("left_anti", "left_semi"))
+    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
+    columns = ["conv_id", "formatted", "loss_mask", "rewrites_history"]
+    short, long = (map_batches(each.select(columns), digest, DIGESTS) for each in (whole, in_order))
+    return short.union(long)
 
 
 def _digests(segments: Iterable[tuple]) -> tuple:
