@@ -17,6 +17,10 @@ SPACE_MARK = "▁"
 
 _NO_PIECE = -1
 _VERDICT_SLOTS = 1_048_573
+# A longer word is searched in stretches of so many characters, which advance side by side.
+_STRETCH = 256
+# How many characters on each side of a seam between stretches are searched again at first.
+_FIRST_REACH = 8
 
 
 class PieceModel:
@@ -52,12 +56,56 @@ class PieceModel:
         steps = scores if self._kind == UNIGRAM else [0] * len(scores)
         self._step_scores = np.array([*steps, -np.inf], np.float32)
         self._verdicts = np.full(_VERDICT_SLOTS, -1, np.int64)
+        # The seams of a run that repeats a few characters all look alike.
+        self._search_seam = functools.lru_cache(maxsize=1024)(self._search_packed)
 
-    def segment(self, words: np.ndarray) -> np.ndarray:
-        """Segment equally long words, given as rows of code points, one position at a time.
+    def segment(self, points: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Segment words, given as their code points end to end and the offsets of the words.
 
-        Returns, in the same shape, the id of the piece that ends with each character, or -1.
+        Returns the id of the piece that ends with each character, or -1.
         """
+        is_cut = (np.diff(offsets) > _STRETCH) & (self._kind == BPE)
+        seams = {
+            seam: slice(start, min(seam + _STRETCH, stop))
+            for start, stop in zip(offsets[:-1][is_cut].tolist(), offsets[1:][is_cut].tolist())
+            for seam in range(start + _STRETCH, stop, _STRETCH)
+        }
+        bounds = np.sort(np.append(offsets, np.fromiter(seams, np.int64)))
+        lengths, path = np.diff(bounds), np.empty(len(points), np.int32)
+        for length in np.unique(lengths):
+            positions = bounds[:-1][lengths == length, None] + np.arange(length)
+            path[positions] = self._search(points[positions])
+        for seam, so_far in seams.items():
+            self._close_seam(points[so_far], path[so_far], seam - so_far.start)
+        return path
+
+    def _close_seam(self, points: np.ndarray, path: np.ndarray, seam: int) -> None:
+        """Turn the BPE paths before and after ``seam`` into the path of the whole, in place.
+
+        Ever more around the seam is searched again, until its outermost pieces come out as they
+        were. Then all neighbours stay apart, which only the right path achieves.
+        """
+        reach = _FIRST_REACH
+        while True:
+            start, stop = max(seam - reach, 0), min(seam + reach, len(path))
+            while start and path[start - 1] == _NO_PIECE:
+                start -= 1
+            while path[stop - 1] == _NO_PIECE:
+                stop += 1
+            old, new = path[start:stop], self._search_seam(points[start:stop].tobytes())
+            first = np.argmax(old != _NO_PIECE)
+            fits_left = start == 0 or new[first] == old[first]
+            fits_right = stop == len(path) or new[-1] == old[-1]
+            if fits_left and fits_right:
+                path[start:stop] = new
+                return
+            reach *= 4
+
+    def _search_packed(self, word: bytes) -> np.ndarray:
+        return self._search(np.frombuffer(word, "<u4")[None])[0]
+
+    def _search(self, words: np.ndarray) -> np.ndarray:
+        """The paths of equally long words, given as rows of code points, one position at a time."""
         count, length = words.shape
         rows = np.arange(count)
         best = np.zeros((count, length + 1), np.float32)

@@ -113,12 +113,7 @@ class PieceCodec:
     def _segment(self, words: pa.BinaryArray) -> pa.BinaryArray:
         """The packed ids of each word."""
         strings = words.cast(pa.string())
-        points, offsets = arrays.code_points(strings)
-        lengths = np.diff(offsets)
-        piece_ending = np.empty(len(points), np.int32)
-        for length in np.unique(lengths):
-            positions = offsets[:-1][lengths == length, None] + np.arange(length)
-            piece_ending[positions] = self._model.segment(points[positions])
+        piece_ending = self._model.segment(*arrays.code_points(strings))
 
         # Laid out by byte, so that an unknown character has room for its byte pieces.
         data, byte_offsets = arrays.flat_bytes(strings)

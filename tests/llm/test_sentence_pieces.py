@@ -1,3 +1,4 @@
+import random
 import struct
 
 import pyarrow as pa
@@ -7,7 +8,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from rostersift.llm import queries
-from rostersift.llm.piece_model import NORMAL, UNKNOWN, USER_DEFINED
+from rostersift.llm.piece_model import NORMAL, UNKNOWN, USER_DEFINED, PieceModel
 from rostersift.llm.queries import PIECE_MODEL_FILE
 from rostersift.llm.sentence_pieces import PieceCodec, decode_pieces, encode_pieces, load_codec
 from rostersift.llm.tokenizer_files import read_tokenizer_file
@@ -56,6 +57,31 @@ def test_any_texts_get_the_ids_of_the_library(library, texts):
     assert_like(library, load_codec(read_tokenizer_file(PIECE_MODEL_FILE)), texts)
 
 
+@settings(deadline=None, max_examples=40)
+@given(st.lists(st.tuples(st.text("ab =-é▁ѿ", min_size=1, max_size=3), st.integers(1, 400))))
+def test_runs_across_stretches_get_the_ids_of_the_library(library, runs):
+    text = "".join(unit * times for unit, times in runs)
+    assert_like(library, load_codec(read_tokenizer_file(PIECE_MODEL_FILE)), [text, text[1:]])
+
+
+@pytest.mark.parametrize(
+    "unit",
+    ["a", " ", "=", "abc", "".join(random.Random(0).choices("acgt", k=100_000))],
+    ids=["letter", "space", "rule", "period", "random"],
+)
+def test_an_unbroken_run_does_not_advance_character_by_character(library, monkeypatch, unit):
+    search, steps = PieceModel._search, []
+
+    def counting(model, words):
+        steps.append(words.shape[1])
+        return search(model, words)
+
+    monkeypatch.setattr(PieceModel, "_search", counting)
+    text = unit * (100_000 // len(unit))
+    assert_like(library, load_codec(read_tokenizer_file(PIECE_MODEL_FILE)), [text])
+    assert 0 < sum(steps) < len(text) / 5
+
+
 @settings(deadline=None)
 @given(st.lists(st.text("abc é")))
 def test_a_unigram_model_takes_the_best_path(texts):
