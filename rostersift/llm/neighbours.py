@@ -8,6 +8,7 @@ when the chi-square test says that a vector nearer than its k-th best would have
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +20,15 @@ from rostersift.llm.tasks import prepare_session
 from rostersift.operators.keyed import top_per_key
 from rostersift.sources.scratch import materialize, scratch_scope
 
+# About the most numbers on each side of a tile, whatever the vectors' length: 32 MB of doubles.
+TILE_VALUES = 2**22
+
 _TILE = ["dimensions", "shard", "block"]
 _FIRST_SHELL = 0.1
 _SHELL_GROWTH = 3.0
 # More than the rounding error of a squared distance, so that all copies of a vector are seen.
 _ROUNDING_SLACK = 1e-9
+_QUERIES_AT_ONCE = 2048
 _PAIRS_AT_ONCE = 1024
 
 
@@ -33,12 +38,13 @@ class SearchSettings:
 
     Each true neighbour is found with a probability of at least ``confidence``. ``projections``
     must be even; more of them mean fewer vectors to verify but a less selective tree.
+    ``tile_counts`` says how the two sizes are used.
     """
 
     projections: int = 12
     confidence: float = 0.97
     shard_rows: int = 8_192
-    block_rows: int = 2_048
+    block_rows: int = 65_536
     seed: int = 0
 
     def __post_init__(self):
@@ -46,6 +52,13 @@ class SearchSettings:
             raise ValueError("projections must be even, and confidence between 0 and 1.")
 
 
+class TableSize(NamedTuple):
+    """How many vectors a table has, and how many numbers they hold together."""
+
+    rows: int
+    values: int
+
+
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int, settings: SearchSettings = SearchSettings()
 ) -> DataFrame:
@@ -68,8 +81,7 @@ def nearest_neighbours(
     with scratch_scope(vectors.sparkSession) as keep:
         vectors = materialize(_usable(vectors), "vectors")
         queries = materialize(_usable(queries), "queries")
-        shards = max(1, math.ceil(vectors.count() / settings.shard_rows))
-        blocks = max(1, math.ceil(queries.count() / settings.block_rows))
+        shards, blocks = tile_counts(_size(vectors), _size(queries), settings)
         indexed = vectors.withColumn("shard", _one_of(shards)).withColumn("block", _all_of(blocks))
         asking = queries.withColumn("block", _one_of(blocks)).withColumn("shard", _all_of(shards))
         found = (
@@ -82,17 +94,42 @@ def nearest_neighbours(
         return keep(ranked, "neighbours")
 
 
+def tile_counts(
+    vectors: TableSize, queries: TableSize, settings: SearchSettings
+) -> tuple[int, int]:
+    """How many shards of vectors and blocks of queries to make.
+
+    Every vector is shuffled once for each block, and every query once for each shard. So a block is
+    as large as ``block_rows`` and ``TILE_VALUES`` allow, and a shard has ``shard_rows``, or as many
+    as a block if that is more.
+    """
+
+    def parts(size: TableSize, part_rows: int) -> int:
+        return max(math.ceil(size.rows / part_rows), math.ceil(size.values / TILE_VALUES), 1)
+
+    shard_rows = max(settings.shard_rows, min(queries.rows, settings.block_rows))
+    return parts(vectors, shard_rows), parts(queries, settings.block_rows)
+
+
 def search_shard(shard: pa.Table, block: pa.Table, k: int, settings: SearchSettings) -> pa.Table:
     """The best ``k`` vectors of one shard for each query of one block."""
     if not len(shard) or not len(block):
         no_ids = np.empty(0, np.int64)
         return pa.table({"query_id": no_ids, "vec_id": no_ids, "score": np.empty(0)})
-    indexed, asking = _Vectors(shard, settings), _Vectors(block, settings)
-    tree, best = KdTree(indexed.projected), _BestSoFar(len(block), k)
+    indexed = _Vectors(shard, settings)
+    tree = KdTree(indexed.projected)
+    parts = (block.slice(at, _QUERIES_AT_ONCE) for at in range(0, len(block), _QUERIES_AT_ONCE))
+    return pa.concat_tables(_search_tree(indexed, tree, part, k, settings) for part in parts)
+
+
+def _search_tree(
+    indexed: "_Vectors", tree: KdTree, queries: pa.Table, k: int, settings: SearchSettings
+) -> pa.Table:
+    asking, best = _Vectors(queries, settings), _BestSoFar(len(queries), k)
     stop_ratio = chi_square_quantile(settings.confidence, settings.projections)
 
-    active = np.arange(len(block))
-    inner, outer = np.full(len(block), -np.inf), np.full(len(block), _FIRST_SHELL)
+    active = np.arange(len(queries))
+    inner, outer = np.full(len(queries), -np.inf), np.full(len(queries), _FIRST_SHELL)
     while active.size:
         for query, row in tree.in_shells(asking.projected, inner, outer, active):
             is_other = asking.ids[query] != indexed.ids[row]
@@ -176,6 +213,10 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
+def _size(vectors: DataFrame) -> TableSize:
+    return TableSize(*vectors.agg(F.count("*"), F.zeroifnull(F.sum("dimensions"))).first())
+
+
 def _one_of(parts: int) -> Column:
     return F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(parts)).cast("int")
 

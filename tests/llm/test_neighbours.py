@@ -6,7 +6,14 @@ import pytest
 
 from rostersift.llm import neighbours, queries
 from rostersift.llm.kd_tree import KdTree
-from rostersift.llm.neighbours import SearchSettings, chi_square_quantile, nearest_neighbours
+from rostersift.llm.neighbours import (
+    TILE_VALUES,
+    SearchSettings,
+    TableSize,
+    chi_square_quantile,
+    nearest_neighbours,
+    tile_counts,
+)
 from tests.llm.support import frame
 from tests.support.frames import bag, read_rows
 
@@ -71,6 +78,21 @@ def test_the_search_stops_early_where_neighbours_are_close(monkeypatch):
     assert len(found) == 500 <= sum(verified) < 0.01 * 100 * 3000
 
 
+def test_a_block_finds_the_same_however_many_queries_advance_together(monkeypatch):
+    values = np.random.default_rng(0).normal(size=(500, 16))
+    shard = pa.table({"vec_id": range(500), "embedding": values.tolist()})
+    together = neighbours.search_shard(shard, shard[:50], 5, SearchSettings())
+    monkeypatch.setattr(neighbours, "_QUERIES_AT_ONCE", 7)
+    assert neighbours.search_shard(shard, shard[:50], 5, SearchSettings()) == together
+
+
+@pytest.mark.parametrize("dimensions", [64, 4096])
+def test_the_tiles_of_a_large_search_are_as_full_as_a_task_may_be(dimensions):
+    sides = [TableSize(rows, rows * dimensions) for rows in (10**8, 2 * 10**6)]
+    for side, parts in zip(sides, tile_counts(*sides, SearchSettings())):
+        assert 0.9 * TILE_VALUES < side.values / parts <= TILE_VALUES
+
+
 def test_shells_hold_exactly_the_points_at_their_distance():
     points = np.random.default_rng(0).standard_normal((1000, 4))
     inner, outer = np.full(9, 0.5), np.full(9, 2.0)
