@@ -11,7 +11,8 @@ Everything here is a built-in Spark function; no Python runs on the executors.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rostersift.operators.keyed import broadcast_if_few, skew_join
+from rostersift.llm.sieve import sieve
+from rostersift.operators.keyed import are_few, broadcast_if_few, skew_join
 from rostersift.sources.scratch import materialize, scratch_scope
 
 NUMBER, UNIT, NAME, PRONOUN = "<number>", "<unit>", "<name>", "<pronoun>"
@@ -36,6 +37,8 @@ _ITEM = ["item_id", "item_key", "item_words"]
 _LEAK = ["doc_id", "text_hash", *_ITEM]
 # Matched words are kept as bit masks, each for one stretch of so many words of an item.
 _STRETCH = 32
+# With its words and slots, a window of an item takes as much room as so many narrow rows.
+_WINDOW_ROWS = 8
 _FINDINGS = ["item_id", "matched_words", "coverage", "reparameterised"]
 
 
@@ -62,7 +65,7 @@ def find_leaks(
     with scratch_scope(docs.sparkSession) as keep:
         wanted = materialize(_item_windows(benchmark, window_words, min_item_words), "item-windows")
         widths = wanted.agg(F.sort_array(F.collect_set("width"))).first()[0] or [window_words]
-        hits = _document_windows(docs, widths).join(broadcast_if_few(wanted), "window")
+        hits = _hits(_document_windows(docs, widths), wanted)
         leaks = _coverage(_alignments(_bindings(hits))).where(
             F.col("matched_words") >= F.least("item_words", F.lit(min_matched_words))
         )
@@ -179,6 +182,16 @@ def _step_if_checked(slot: Column, step: Column) -> Column:
     return F.when(slot.isin(NUMBER, UNIT, NAME), step)
 
 
+def _hits(windows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Join the windows of the documents, which are many times the corpus, with those of the items.
+
+    If the benchmark is too large to broadcast, only windows that are likely to match are shuffled.
+    """
+    if are_few(wanted.sparkSession, _WINDOW_ROWS * wanted.count()):
+        return windows.join(F.broadcast(wanted), "window")
+    return skew_join(sieve(windows, wanted, "window"), wanted, ["window"])
+
+
 def _bindings(hits: DataFrame) -> DataFrame:
     """How each value of an item is ``filled``, and which words are matched, at each ``shift``.
 
