@@ -5,10 +5,13 @@ templates are hash-joined with those of the items. A match counts if its slots a
 is one value in the item is one value in the document, and different names stay different. Windows
 of the plain words go through the same join, which finds copies whose case was changed.
 
+A template window that is mostly placeholders would match any table or list, so it is not searched
+for everywhere. It is compared where a more telling window of its item has matched: at an anchor.
+
 Everything here is a built-in Spark function; no Python runs on the executors.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rostersift.llm.sieve import sieve
@@ -39,6 +42,8 @@ _LEAK = ["doc_id", "text_hash", *_ITEM]
 _STRETCH = 32
 # With its words and slots, a window of an item takes as much room as so many narrow rows.
 _WINDOW_ROWS = 8
+# With fewer different words between its values, a text is a bare list and has no wording to copy.
+_LEAST_WORDING = 2
 _FINDINGS = ["item_id", "matched_words", "coverage", "reparameterised"]
 
 
@@ -55,6 +60,10 @@ def find_leaks(
     An item shorter than a window is one window. Returns doc_id, text_hash, item_id, matched_words,
     coverage (their share of the item) and reparameterised (whether some slot has another value).
 
+    Windows that are mostly slots count if they match word for word, or in line with a window that
+    is not, or if the item's whole template matches. An item with next to no words but capitalised
+    ones is known by those, and a bare list of numbers and units by its values.
+
     Null and empty texts match nothing, nor do items under ``min_item_words``, which clean text
     holds by chance. Texts of any length are searched whole. Repeated rows count once, and rows with
     equal or null ids are told apart by their texts. Other columns are ignored. If either table is
@@ -65,8 +74,13 @@ def find_leaks(
     with scratch_scope(docs.sparkSession) as keep:
         wanted = materialize(_item_windows(benchmark, window_words, min_item_words), "item-windows")
         widths = wanted.agg(F.sort_array(F.collect_set("width"))).first()[0] or [window_words]
-        hits = _hits(_document_windows(docs, widths), wanted)
-        leaks = _coverage(_alignments(_bindings(hits))).where(
+        searched = wanted.where(F.col("stands_alone") | F.col("is_anchor"))
+        found = materialize(_bindings(_hits(_document_windows(docs, widths), searched)), "bindings")
+        bindings, anchors = found.where("stands_alone"), found.where("is_anchor")
+        if not anchors.isEmpty():
+            rest = _anchored_hits(docs, widths, anchors, wanted.where(~F.col("stands_alone")))
+            bindings = bindings.union(_bindings(rest))
+        leaks = _coverage(_alignments(bindings)).where(
             F.col("matched_words") >= F.least("item_words", F.lit(min_matched_words))
         )
         leaks = leaks.withColumn("coverage", F.col("matched_words") / F.col("item_words"))
@@ -151,31 +165,60 @@ def _document_windows(docs: DataFrame, widths: list[int]) -> DataFrame:
 
 
 def _item_windows(benchmark: DataFrame, window_words: int, min_item_words: int) -> DataFrame:
+    """The plain and the template windows of all items.
+
+    One that ``stands_alone`` counts wherever it matches. The others are compared where one that
+    ``is_anchor`` has matched: any telling window of the item, or its best if it has none.
+    """
+
+    def wording(words: str, slots: str, with_names: bool = False) -> Column:
+        def is_fixed(_: Column, step: Column) -> Column:
+            slot = F.get(slots, step)
+            return F.isnull(slot) | (F.lit(with_names) & (slot == NAME))
+
+        return F.size(F.array_distinct(F.filter(words, is_fixed)))
+
+    item = Window.partitionBy(*_ITEM)
+    is_telling = 2 * F.col("wording") >= F.col("width")
+    best = F.min(F.struct((-F.col("wording")).alias("rank"), "at")).over(item)["at"]
+    has_rest = F.col("has_wording") & ~F.bool_and(is_telling).over(item)
     items = (
         _with_templates(benchmark.select("item_id", "text").distinct())
         .withColumns({"item_key": F.xxhash64("text"), "item_words": F.size("words")})
         .where(F.col("item_words") >= min_item_words)
         .withColumn("width", F.least("item_words", F.lit(window_words)))
         .withColumn("types", F.zip_with("written", "words", _placeholder))
+        .withColumn("has_wording", wording("words", "types", with_names=True) >= _LEAST_WORDING)
+        .withColumn("names_are_fixed", wording("words", "types") < _LEAST_WORDING)
         .withColumn("at", F.explode(F.sequence(F.lit(0), F.col("item_words") - F.col("width"))))
         .withColumn("expected", F.slice("words", F.col("at") + 1, "width"))
         .withColumn("slots", F.slice("types", F.col("at") + 1, "width"))
         .withColumn("checked_steps", F.array_compact(F.transform("slots", _step_if_checked)))
     )
 
-    def windows_of(view: str) -> DataFrame:
+    def window_of(view: str) -> Column:
         widths = range(min(min_item_words, window_words), window_words + 1)
         by_width = (F.when(F.col("width") == width, _window(view, width)) for width in widths)
-        return items.select(
-            F.coalesce(*by_width).alias("window"),
-            F.col("at").alias("item_at"),
-            *(*_ITEM, "width", "expected", "slots", "checked_steps"),
-        )
+        return F.coalesce(*by_width).alias(view)
+
+    shared = [*_ITEM, "width", "expected", "slots", "checked_steps", "names_are_fixed"]
+    windows = items.select(
+        *(*shared, "at", "has_wording", window_of("plain"), window_of("template")),
+        wording("expected", "slots").alias("wording"),
+    ).withColumns(
+        {
+            "item_at": F.col("at"),
+            "is_anchor": has_rest & (is_telling | (F.col("at") == best)),
+            "must_be_whole": ~F.bool_or(is_telling).over(item),
+        }
+    )
+    shared += ["item_at", "is_anchor", "must_be_whole"]
 
-    # With few different words between its placeholders, a window would match any table or list.
-    ordinary = F.filter("expected", lambda _, step: F.isnull(F.get("slots", step)))
-    is_telling = 2 * F.size(F.array_distinct(ordinary)) >= F.col("width")
-    return windows_of("plain").union(windows_of("template").where(is_telling))
+    def windows_of(view: str, stands_alone: Column, rows: DataFrame) -> DataFrame:
+        return rows.select(F.col(view).alias("window"), stands_alone.alias("stands_alone"), *shared)
+
+    templates = windows_of("template", is_telling, windows.where(is_telling | F.col("has_wording")))
+    return windows_of("plain", F.lit(True), windows).union(templates)
 
 
 def _step_if_checked(slot: Column, step: Column) -> Column:
@@ -192,6 +235,42 @@ def _hits(windows: DataFrame, wanted: DataFrame) -> DataFrame:
     return skew_join(sieve(windows, wanted, "window"), wanted, ["window"])
 
 
+def _anchored_hits(
+    docs: DataFrame, widths: list[int], anchors: DataFrame, rest: DataFrame
+) -> DataFrame:
+    """The hits of the ``rest`` of each item's windows, in the very places that ``anchors`` imply.
+
+    Only documents with an anchor are split into words again. The text and the place become part of
+    the join key, so that a window meets no table or list anywhere else.
+    """
+
+    def placed(at: Column) -> Column:
+        return F.xxhash64("window", "text_hash", at)
+
+    def keeps_name(step: Column) -> Column:
+        return (F.get("slots", step) != NAME) | (F.get("found", step) == F.get("expected", step))
+
+    anchors = materialize(anchors.select("text_hash", "item_key", "shift").distinct(), "anchors")
+    wanted = skew_join(anchors, rest, ["item_key"])
+    wanted = wanted.withColumn("window", placed(F.col("shift") + F.col("item_at")))
+    wanted = materialize(wanted.drop("text_hash", "shift"), "anchored-windows")
+    texts = broadcast_if_few(anchors.select("text_hash"))
+    has_anchor = F.xxhash64("text") == F.col("text_hash")
+    anchored = docs.select("doc_id", "text").join(texts, has_anchor, "left_semi")
+    windows = _document_windows(anchored, widths)
+
+    alignment = Window.partitionBy(*_LEAK, F.col("at") - F.col("item_at"))
+    is_whole = F.count("*").over(alignment) == F.col("item_words") - F.col("width") + 1
+    keeps_names = F.bool_and(F.forall("checked_steps", keeps_name)).over(alignment)
+    return (
+        _hits(windows.withColumn("window", placed(F.col("at"))), wanted)
+        .distinct()
+        .withColumns({"is_whole": is_whole, "keeps_names": keeps_names})
+        .where(F.col("is_whole") | ~F.col("must_be_whole"))
+        .where(F.col("keeps_names") | ~F.col("names_are_fixed"))
+    )
+
+
 def _bindings(hits: DataFrame) -> DataFrame:
     """How each value of an item is ``filled``, and which words are matched, at each ``shift``.
 
@@ -203,7 +282,7 @@ def _bindings(hits: DataFrame) -> DataFrame:
         hits.withColumn("is_verbatim", F.slice("found", 1, "width") == F.col("expected"))
         .withColumn("step", F.explode_outer("checked_steps"))
         .groupBy(
-            *_LEAK,
+            *(*_LEAK, "stands_alone", "is_anchor"),
             (F.col("at") - F.col("item_at")).alias("shift"),
             F.expr(f"item_at div {_STRETCH}").alias("stretch"),
             (F.get("slots", "step") == NAME).alias("is_name"),
