@@ -32,8 +32,16 @@ UNIT_NOUNS = """dollar cent euro pound yen percent degree millimeter centimeter
 IRREGULAR_UNIT_NOUNS = "inch inches foot feet".split()
 PRONOUNS = "he she him her his hers himself herself".split()
 
-# A word is a run of letters, a number with its separators, or a unit sign. All else is ignored.
-WORD = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|[$€£¥%°]"
+# Scripts that are written without spaces, and the kana signs that Unicode puts in no script.
+_UNSPACED = (
+    r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+    r"ーｰﾞﾟ"
+)
+# ASCII comes first, which spares most letters the lookup of their script.
+_SPACED_RUN = r"(?:[a-zA-Z]++|[\p{L}\p{M}&&[^" + _UNSPACED + "]])++"
+# A word is a run of letters, one letter of a script without spaces with its marks, a number with
+# its separators, or a unit sign. All else is ignored.
+WORD = _SPACED_RUN + r"|\p{L}\p{M}*+|[0-9]++(?:[.,][0-9]++)*+|[$€£¥%°]"
 
 _UNITS = [*UNIT_SIGNS, *IRREGULAR_UNIT_NOUNS, *UNIT_NOUNS, *(f"{noun}s" for noun in UNIT_NOUNS)]
 _ITEM = ["item_id", "item_key", "item_words"]
@@ -60,6 +68,8 @@ def find_leaks(
     An item shorter than a window is one window. Returns doc_id, text_hash, item_id, matched_words,
     coverage (their share of the item) and reparameterised (whether some slot has another value).
 
+    In scripts without spaces, such as Chinese, Japanese and Thai, each letter counts as a word.
+
     Windows that are mostly slots count if they match word for word, or in line with a window that
     is not, or if the item's whole template matches. An item with next to no words but capitalised
     ones is known by those, and a bare list of numbers and units by its values.
