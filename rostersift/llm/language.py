@@ -73,8 +73,8 @@ def fit_language_model(
     """Count the features of the rows (doc_id, text, lang) whose lang is not null.
 
     A language with more than ``docs_per_language`` rows is sampled down to about that many, by a
-    hash of doc_id. Features too rare to tell much are left to the backoff: the least frequency kept
-    is set so that the model cannot have more than ``max_entries`` entries, whatever the corpus.
+    hash of doc_id. The model keeps every feature of the sample. Only if there are more than
+    ``max_entries``, the rarest beyond that number are left to the backoff.
     """
     labelled = labelled.where(F.isnotnull("lang"))
     with scratch_scope(labelled.sparkSession):
@@ -89,15 +89,14 @@ def fit_language_model(
         counts = map_batches(sample, _count_features, schema).groupBy("lang", "order", "feature")
         counts = materialize(counts.agg(F.sum("uses").alias("uses")), "feature-counts")
         totals = counts.groupBy("lang", "order").agg(F.sum("uses").alias("total"))
-
-        # The frequencies of one language and order sum to 1, so few can reach this.
-        least = max(sizes.count() * len(_BACKOFF) / max_entries, 2 * UNSEEN_FREQUENCY)
         frequencies = (
             skew_join(counts, materialize(totals, "feature-totals"), ["lang", "order"])
             .withColumn("frequency", F.col("uses") / F.col("total"))
-            .where(F.col("frequency") >= least)
+            .drop("uses", "total")
         )
-        return LanguageModel(frequencies.drop("uses", "total").toArrow())
+        if counts.count() > max_entries:
+            frequencies = _most_frequent(frequencies, max_entries)
+        return LanguageModel(frequencies.toArrow())
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -138,7 +137,8 @@ class _FeatureTable:
         self._sizes = np.bincount(encoded.indices.to_numpy())
         self._starts = arrays.offsets_of(self._sizes)
         self._languages = pc.index_in(rows["lang"], languages).to_numpy()
-        self._gains = np.log(rows["frequency"].to_numpy() / UNSEEN_FREQUENCY)
+        # However large the sample, a feature that was seen stays likelier than one that was not.
+        self._gains = np.log(np.maximum(rows["frequency"].to_numpy() / UNSEEN_FREQUENCY, 2))
         self._language_count = len(languages)
 
     def mean_gains(self, features: pa.Array, owners: np.ndarray, word_count: int) -> np.ndarray:
@@ -152,6 +152,16 @@ class _FeatureTable:
         return sums / np.maximum(np.bincount(owners, minlength=word_count), 1)[:, None]
 
 
+def _most_frequent(features: DataFrame, count: int) -> DataFrame:
+    """The ``count`` most frequent of more features than that. Only those at the cut are sorted."""
+    levels = features.groupBy("frequency").count().toArrow().sort_by([("frequency", "descending")])
+    above = arrays.offsets_of(levels["count"].to_numpy())
+    cut = np.searchsorted(above, count, "right") - 1
+    least, room = levels["frequency"][cut].as_py(), int(count - above[cut])
+    tied = features.where(F.col("frequency") == least).orderBy("lang", "order", "feature")
+    return features.where(F.col("frequency") > least).union(tied.limit(room))
+
+
 def _count_features(batches: Batches) -> Batches:
     for batch in batches:
         for lang in pc.unique(batch["lang"]):

@@ -78,6 +78,15 @@ def test_a_rare_language_survives_the_sampling_of_a_common_one(spark):
     assert sampled.languages.to_pylist() == ["de", "en"]
 
 
+@pytest.mark.parametrize("max_entries, known", [(15, "abc"), (14, "abc"), (10, "ab"), (5, "a")])
+def test_only_the_rarest_features_beyond_the_bound_are_dropped(spark, max_entries, known):
+    # A word of one letter has five features.
+    rows = [(1, "a " * 100 + "b " * 10 + "c", "en")]
+    bounded = fit_language_model(frame(spark, LABELLED, rows), max_entries=max_entries)
+    scores = bounded.predict(pa.array(list("abc"))).field("score").to_pylist()
+    assert scores == [float(word in known) for word in "abc"]
+
+
 def test_empty_tables(spark, model):
     assert identify_languages(documents(spark, []), model).collect() == []
     ignorant = fit_language_model(frame(spark, LABELLED, []))
