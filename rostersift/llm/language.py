@@ -5,10 +5,12 @@ backs off to its longest character n-grams of which any is known, and takes thei
 that lacks a feature gets the log of ``UNSEEN_FREQUENCY`` for it.
 """
 
+from collections.abc import Mapping
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostersift.llm import arrays
@@ -31,6 +33,8 @@ UNSEEN_FREQUENCY = 1e-7
 
 # Features are told apart by their order, which is the length of an n-gram and 0 for a word.
 _BACKOFF = [0, *range(LONGEST_NGRAM, 0, -1)]
+# Languages of one script share most shorter n-grams, so those cannot tell that a text is foreign.
+_FAMILIAR_NGRAM = 4
 
 
 class LanguageModel:
@@ -43,8 +47,8 @@ class LanguageModel:
             for order in _BACKOFF
         }
 
-    def predict(self, texts: pa.Array) -> pa.StructArray:
-        """lang_pred and score of each text."""
+    def predict(self, texts: pa.Array, with_familiarity: bool = False) -> pa.StructArray:
+        """lang_pred and score of each text, and on request its familiarity."""
         tokens, words = _words(texts)
         gains = self._word_gains(words.distinct)
         per_word = np.column_stack([gains, gains.any(axis=1), np.ones(len(gains))])
@@ -54,7 +58,19 @@ class LanguageModel:
         # Words are not independent, so their evidence counts only by the root of their number.
         odds = np.exp((gains - gains.max(axis=1, keepdims=True)) / np.sqrt(word_count)[:, None])
         best = self.languages.take(gains.argmax(axis=1))
-        return struct_array({"lang_pred": best, "score": known / word_count / odds.sum(axis=1)})
+        found = {"lang_pred": best, "score": known / word_count / odds.sum(axis=1)}
+        if with_familiarity:
+            familiar = tokens.sum(words.sum(self._word_familiarity(words.distinct)))
+            found["familiarity"] = familiar / word_count
+        return struct_array(found)
+
+    def _word_familiarity(self, words: pa.Array) -> np.ndarray:
+        """1 for a word that any language knows, and else the known share of its long n-grams."""
+        shares = self._tables[0].known_shares(*_features(words, 0), len(words))
+        unseen = np.flatnonzero(shares == 0)
+        ngrams, owners = _features(words.take(unseen), _FAMILIAR_NGRAM)
+        shares[unseen] = self._tables[_FAMILIAR_NGRAM].known_shares(ngrams, owners, len(unseen))
+        return shares
 
     def _word_gains(self, words: pa.Array) -> np.ndarray:
         """For each word and language, how far its log frequency lies above that of the unseen."""
@@ -76,15 +92,8 @@ def fit_language_model(
     hash of doc_id. The model keeps every feature of the sample. Only if there are more than
     ``max_entries``, the rarest beyond that number are left to the backoff.
     """
-    labelled = labelled.where(F.isnotnull("lang"))
     with scratch_scope(labelled.sparkSession):
-        sizes = materialize(labelled.groupBy("lang").agg(F.count("*").alias("docs")), "languages")
-        draw = F.pmod(F.xxhash64("doc_id"), "docs")
-        sample = (
-            skew_join(labelled.select("doc_id", "text", "lang"), sizes, ["lang"])
-            .where(draw < docs_per_language)
-            .select("lang", valid_text().alias("text"))
-        )
+        sample = _sample(labelled, docs_per_language)
         schema = "lang string, order long, feature binary, uses long"
         counts = map_batches(sample, _count_features, schema).groupBy("lang", "order", "feature")
         counts = materialize(counts.agg(F.sum("uses").alias("uses")), "feature-counts")
@@ -99,7 +108,36 @@ def fit_language_model(
         return LanguageModel(frequencies.toArrow())
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def fit_familiarity_floors(
+    held_out: DataFrame,
+    model: LanguageModel,
+    docs_per_language: int = 500,
+    quantile: float = 0.05,
+    margin: float = 2 / 3,
+) -> dict[str, float]:
+    """For each language, the least familiarity of a text that is taken to be in it.
+
+    That is ``margin`` times a low ``quantile`` of a sample of its rows (doc_id, text, lang), which
+    the model must not have learned from. The quantile passes over a few wrong labels, and the
+    margin leaves room for short texts and names. A language without such rows gets no floor.
+    """
+    with scratch_scope(held_out.sparkSession):
+        sample = _sample(held_out, docs_per_language).where(F.col("text").rlike(r"\p{L}"))
+        scored = identify_languages(sample, model, with_familiarity=True)
+        floors = scored.groupBy("lang").agg(margin * F.percentile("familiarity", quantile))
+        return dict(floors.collect())
+
+
+def is_familiar(floors: Mapping[str, float]) -> Column:
+    """Whether a row's familiarity reaches the floor of its lang_pred, if that has one."""
+    by_language = F.create_map(*(F.lit(part) for entry in floors.items() for part in entry))
+    floor = F.try_element_at(by_language.cast("map<string, double>"), F.col("lang_pred"))
+    return F.col("familiarity") >= F.zeroifnull(floor)
+
+
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, with_familiarity: bool = False
+) -> DataFrame:
     """Add lang_pred and score, from the text alone.
 
     The score, from 0 to 1, is the probability of the best language among the learned ones, times
@@ -107,23 +145,28 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     to the first language by name. A text that is null or has no letter is ``und`` with score 0, as
     is every text if the model has learned nothing.
 
+    The score cannot tell an unlearned language in a learned script. The familiarity, added on
+    request, can: it is the share of words that were seen in training, where an unseen word counts
+    by the share of its 4-grams that were.
+
     Texts of any length are scored whole, and each row on its own, repeated or not. Other columns
-    stay, unless they have one of the two names.
+    stay, unless they have one of the added names.
     """
+    blank = {"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)}
+    schema = "lang_pred string, score double"
+    if with_familiarity:
+        blank["familiarity"], schema = F.lit(0.0), f"{schema}, familiarity double"
     if not len(model.languages):
-        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+        return docs.withColumns(blank)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     # Every word of a slice has a score for each language.
     slice_bytes = min(SLICE_BYTES, 8 * SLICE_BYTES // len(model.languages))
     found = per_text(
-        lambda texts: shared.value.predict(texts), "lang_pred string, score double", slice_bytes
+        lambda texts: shared.value.predict(texts, with_familiarity), schema, slice_bytes
     )
     has_letter = F.col("text").rlike(r"\p{L}")
     return docs.withColumns(
-        {
-            "lang_pred": F.when(has_letter, found["lang_pred"]).otherwise(UNDETERMINED),
-            "score": F.when(has_letter, found["score"]).otherwise(0.0),
-        }
+        {name: F.when(has_letter, found[name]).otherwise(value) for name, value in blank.items()}
     )
 
 
@@ -151,6 +194,24 @@ class _FeatureTable:
         sums = np.bincount(cells, self._gains[entries], word_count * width).reshape(-1, width)
         return sums / np.maximum(np.bincount(owners, minlength=word_count), 1)[:, None]
 
+    def known_shares(self, features: pa.Array, owners: np.ndarray, word_count: int) -> np.ndarray:
+        """For each word, the share of its features that are known; zero if it has none."""
+        is_known = pc.is_in(features, self._features).to_numpy(zero_copy_only=False)
+        counts = np.bincount(owners, minlength=word_count)
+        return np.bincount(owners[is_known], minlength=word_count) / np.maximum(counts, 1)
+
+
+def _sample(labelled: DataFrame, docs_per_language: int) -> DataFrame:
+    """lang and text of about so many rows of each language, chosen by a hash of doc_id."""
+    labelled = labelled.where(F.isnotnull("lang"))
+    sizes = materialize(labelled.groupBy("lang").agg(F.count("*").alias("docs")), "languages")
+    draw = F.pmod(F.xxhash64("doc_id"), "docs")
+    return (
+        skew_join(labelled.select("doc_id", "text", "lang"), sizes, ["lang"])
+        .where(draw < docs_per_language)
+        .select("lang", valid_text().alias("text"))
+    )
+
 
 def _most_frequent(features: DataFrame, count: int) -> DataFrame:
     """The ``count`` most frequent of more features than that. Only those at the cut are sorted."""

@@ -7,7 +7,8 @@ import corpus_pipeline
 from rostersift.llm.queries import PIECE_MODEL_FILE
 from rostersift.llm.tokenizer_files import read_tokenizer_file
 from rostersift.sources.scratch import materialize
-from tests.llm.support import random_words
+from tests.llm.support import documents, random_words
+from tests.support.frames import read_rows
 
 CLASHING = ["score", "predicted", "statistics", "lang_pred", "row", "kept", "count", "text_hash"]
 ITEM = " ".join(random_words(20, -1))
@@ -58,6 +59,19 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, tmp_path, tables
     assert {row[name] for row in rows for name in CLASHING} == {"stays"}
 
 
+def test_unlearned_languages_in_a_learned_script_are_dropped(spark, sample_dir):
+    # Made-up Italian and Dutch sentences, and random letters.
+    foreign = [
+        "Ieri sera siamo andati al mercato con gli amici per comprare frutta fresca",
+        "Gisteravond zijn we met onze vrienden naar de markt gegaan om vers fruit te kopen",
+        prose(0),
+    ]
+    learned = [row["text"] for row in read_rows(sample_dir, "documents")]
+    docs = documents(spark, [*learned, *foreign])
+    kept = corpus_pipeline.keep_known_languages(spark, docs, sample_dir)
+    assert {row.doc_id for row in kept.collect()} == set(range(len(learned)))
+
+
 def test_empty_tables_give_no_rows(spark, tmp_path, tables):
     for name, rows in tables.items():
         pq.write_table(pa.Table.from_pylist(rows)[:0], tmp_path / f"{name}.parquet")
