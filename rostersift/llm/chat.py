@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rostersift.llm.chat_templates import (
     CHATML,
     ChatTemplate,
+    Span,
     Turn,
     locate_turns,
     parse_chatml,
@@ -36,8 +37,11 @@ def format_conversations(
 
     turns and rewrites_history are as in ``locate_turns``. loss_mask has the ranges of the texts of
     ``loss_roles``, without markers. A conversation with more than ``segment_turns`` continues in
-    further examples, numbered by segment from 0 and each rendered on its own. So no task holds a
-    huge conversation, and for ChatML the segments still add up to the rendering of the whole.
+    further examples, numbered by segment from 0, which add up to the rendering of the whole. If the
+    template rewrites history, turns have no bounds to cut at, and the conversation is one example.
+
+    An additive template such as ChatML renders each segment apart, so no task holds a huge
+    conversation. Any other sees every true prefix, in one task and in time quadratic in the turns.
 
     A null role or text is empty, and texts of any length stay whole. Rows go by turn, nulls last,
     then by role and text. Repeated rows are all rendered. Rows with a null conv_id are one
@@ -46,31 +50,25 @@ def format_conversations(
     to_batches = batches_of(EXAMPLES)
 
     def render(batches: Batches) -> Iterator[tuple]:
-        for key, rows in itertools.groupby(rows_of(batches), key=lambda row: row[:2]):
+        for (conv_id, first), rows in itertools.groupby(rows_of(batches), key=lambda row: row[:2]):
             messages = [Turn(*row[2:]) for row in rows]
             formatted, spans, rewrites_history = locate_turns(template, messages)
-            mask = [
-                (span.text_start, span.text_end)
-                for span, message in zip(spans, messages)
-                if message.role in loss_roles
-            ]
-            yield *key, formatted, spans, mask, rewrites_history
+            parts = _cut(formatted, spans, len(spans) if rewrites_history else segment_turns)
+            roles = (message.role for message in messages)
+            for segment, (text, own_spans) in enumerate(parts, first):
+                mask = [
+                    (span.text_start, span.text_end)
+                    for span, role in zip(own_spans, roles)
+                    if role in loss_roles
+                ]
+                yield conv_id, segment, text, own_spans, mask, rewrites_history
 
     rows = turns.select(
         F.col("conv_id").cast("long"),
         "turn",
         *(valid_text(name).alias(name) for name in ("role", "text")),
     )
-    # Blocks are cut by turn alone, which keeps texts out of the sample that places the cuts.
-    by_turn = [F.isnull("turn"), F.col("turn")]
-    block = hot_key_blocks(rows, ["conv_id"], by_turn)
-    order = [*by_turn, F.col("role"), F.col("text")]
-    numbered = along_key(rows, ["conv_id"], order, block, totals={"ordinal": F.lit(1)})
-    numbered = numbered.withColumn("segment", F.floor((F.col("ordinal") - 1) / segment_turns))
-    # Unless some were cut into blocks, numbering has brought each conversation together already.
-    if block is not None:
-        numbered = numbered.repartition("conv_id", "segment")
-    in_order = numbered.sortWithinPartitions("conv_id", "ordinal")
+    in_order = _in_order(rows, segment_turns if template.is_additive else None)
     segments = in_order.select("conv_id", "segment", "role", "text")
     return map_batches(segments, lambda batches: to_batches(render(batches)), EXAMPLES)
 
@@ -98,6 +96,31 @@ def digest_conversations(examples: DataFrame) -> DataFrame:
     return short.union(long)
 
 
+def _in_order(rows: DataFrame, segment_turns: int | None) -> DataFrame:
+    """The turns of each segment, together and sorted. With no size, a conversation is segment 0."""
+    by_turn = [F.isnull("turn"), F.col("turn")]
+    order = [*by_turn, F.col("role"), F.col("text")]
+    if segment_turns is None:
+        whole = rows.repartition("conv_id").sortWithinPartitions("conv_id", *order)
+        return whole.withColumn("segment", F.lit(0))
+
+    # Blocks are cut by turn alone, which keeps texts out of the sample that places the cuts.
+    block = hot_key_blocks(rows, ["conv_id"], by_turn)
+    numbered = along_key(rows, ["conv_id"], order, block, totals={"ordinal": F.lit(1)})
+    numbered = numbered.withColumn("segment", F.floor((F.col("ordinal") - 1) / segment_turns))
+    # Unless some were cut into blocks, numbering has brought each conversation together already.
+    if block is not None:
+        numbered = numbered.repartition("conv_id", "segment")
+    return numbered.sortWithinPartitions("conv_id", "ordinal")
+
+
+def _cut(formatted: str, spans: list[Span], size: int) -> Iterator[tuple[str, list[Span]]]:
+    """A rendering in parts of ``size`` turns, each with spans that count from its own start."""
+    bounds = [0, *(span.start for span in spans[size::size]), len(formatted)]
+    for (start, end), part in zip(itertools.pairwise(bounds), itertools.batched(spans, size)):
+        yield formatted[start:end], [Span(*(at - start for at in span)) for span in part]
+
+
 def _digests(segments: Iterable[tuple]) -> tuple:
     of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
     turn_count, loss_chars, chars, rewritten = 0, 0, 0, False

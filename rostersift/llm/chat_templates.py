@@ -32,10 +32,15 @@ class Span(NamedTuple):
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """``render`` may be any function of the turns so far. ``escape`` sees each turn once before."""
+    """``render`` may be any function of the turns so far. ``escape`` sees each turn once before.
+
+    ``is_additive`` promises that ``render(a + b) == render(a) + render(b)`` for any turns, so that
+    the parts of a long conversation can be rendered apart.
+    """
 
     render: Callable[[Sequence[Turn]], str]
     escape: Callable[[Turn], Turn] = lambda turn: turn
+    is_additive: bool = False
 
 
 def locate_turns(template: ChatTemplate, turns: Sequence[Turn]) -> tuple[str, list[Span], bool]:
@@ -94,4 +99,4 @@ def _escape_chatml(turn: Turn) -> Turn:
     return Turn(role.replace("\n", "\\n"), text)
 
 
-CHATML = ChatTemplate(_render_chatml, _escape_chatml)
+CHATML = ChatTemplate(_render_chatml, _escape_chatml, is_additive=True)

@@ -93,6 +93,33 @@ def test_a_template_that_drops_earlier_reasoning_is_detected():
     assert located_texts(render, turns) == (["q", "yes", "why"], True)
 
 
+def test_later_segments_are_rendered_behind_all_earlier_turns(spark):
+    def render(turns):
+        lines = (f"{n} re {turns[0].text}: {text}\n" for n, (_, text) in enumerate(turns))
+        return "Preamble\n" + "".join(lines)
+
+    turns = [Turn(["user", "assistant", "tool"][n % 3], f"line {n}") for n in range(600)]
+    rows = frame(spark, TURNS, [(1, n, *turn) for n, turn in enumerate(turns)])
+    examples = sorted(format_conversations(rows, ChatTemplate(render)).collect())
+    assert [(each.segment, len(each.turns)) for each in examples] == [(0, 256), (1, 256), (2, 88)]
+    assert "".join(each.formatted for each in examples).split("\n") == render(turns).split("\n")
+    masked = [each.formatted[start:end] for each in examples for start, end in each.loss_mask]
+    assert masked == [text for role, text in turns if role == "assistant"]
+
+
+def test_a_rewrite_by_the_first_turn_of_a_later_segment_is_detected(spark):
+    def render(turns):
+        earlier = [text.rpartition("</think>")[2] for _, text in turns[:-1]]
+        return "".join(f"[{text}]" for text in [*earlier, turns[-1].text])
+
+    turns = [*[Turn("user", "q")] * 255, Turn("assistant", "hm</think>yes"), Turn("user", "why")]
+    rows = frame(spark, TURNS, [(1, n, *turn) for n, turn in enumerate(turns)])
+    (example,) = format_conversations(rows, ChatTemplate(render)).collect()
+    assert example.rewrites_history
+    assert example.formatted == render(turns)
+    assert [example.formatted[start:end] for start, end in example.loss_mask] == ["yes"]
+
+
 def test_a_template_that_forgets_turns_is_detected_on_spark(spark):
     template = ChatTemplate(lambda turns: "|".join(text for _, text in turns[-2:]))
     turns = frame(spark, TURNS, [(1, n, "assistant", text) for n, text in enumerate("abc")])
