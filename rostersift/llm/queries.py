@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from rostersift.llm import token_shards, warc
 from rostersift.llm.decontamination import find_leaks, flag_contaminated
 from rostersift.llm.language import LanguageModel, fit_language_model, identify_languages
+from rostersift.llm.lexical_search import rank_documents
 from rostersift.llm.near_duplicates import near_duplicate_groups
 from rostersift.llm.neighbours import nearest_neighbours
 from rostersift.llm.quality import RuleEnsemble, fit_quality_rules, score_quality
+from rostersift.llm.repeated_passages import remove_repeated_passages
 from rostersift.llm.sentence_pieces import encode_pieces
 from rostersift.llm.tables import is_held_out, load_table, load_texts
 from rostersift.llm.token_counts import chars_within, count_tokens
@@ -90,6 +92,19 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that BM25 ranks highest for every benchmark item."""
+    return rank_documents(load_texts(spark, data_dir), load_table(spark, data_dir, "benchmark"))
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document repeat earlier text, and a digest of the others."""
+    cut = remove_repeated_passages(load_texts(spark, data_dir))
+    kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s\s+|[\t-\r]", " "))
+    digest = F.sha2(kept_words, 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_words", "n_removed", digest)
+
+
 def learn_languages(spark: SparkSession, data_dir: str) -> LanguageModel:
     """The language model of the documents that are not held out."""
     return fit_language_model(load_table(spark, data_dir, "documents").where(~is_held_out()))

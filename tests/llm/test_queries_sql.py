@@ -8,9 +8,10 @@ from rostersift.llm import queries, queries_sql
 from tests.support.frames import bag
 
 
-def assert_agrees(result, sql, folder, table):
+def assert_agrees(result, sql, folder, *tables):
     with duckdb.connect() as database:
-        database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        for table in tables:
+            database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
         statement = database.sql(sql)
         assert result.columns == statement.columns
         assert bag(result) == bag(statement.fetchall())
@@ -27,3 +28,13 @@ def test_archived_pages_with_and_without_revisits(spark, tmp_path):
     pq.write_table(pages, tmp_path / "pages.parquet")
     result = queries.warc_round_trip(spark, str(tmp_path))
     assert_agrees(result, queries_sql.WARC_ROUND_TRIP, tmp_path, "pages")
+
+
+def test_search_of_the_sample_documents(spark, sample_dir):
+    result = queries.benchmark_search(spark, sample_dir)
+    assert_agrees(result, queries_sql.BENCHMARK_SEARCH, sample_dir, "documents", "benchmark")
+
+
+def test_repeated_passages_of_the_sample_documents(spark, sample_dir):
+    result = queries.deduplicated_passages(spark, sample_dir)
+    assert_agrees(result, queries_sql.DEDUPLICATED_PASSAGES, sample_dir, "documents")
