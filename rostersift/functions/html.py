@@ -1,83 +1,245 @@
-"""Column functions over HTML: one Arrow UDF that finds elements, and the text rules around it."""
+"""Column functions over HTML: one Arrow UDF that flattens a page, and expressions over its result.
 
+A page is its ``text``, its distinct start ``tags`` and its ``elements`` in document order. An
+element is six numbers. It has the number ``at``, its descendants are those from there to ``stop``,
+and its text is the bytes from ``text_from`` to ``text_to``. So ancestry, visibility and what an
+element says are all comparisons of ranges, and no text is copied until it is part of a result.
+"""
+
+import itertools
+import operator
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
 from rostersift.functions import markup
-from rostersift.functions.markup import Page, Selector
+from rostersift.functions.arrays import count_below, let, running
 
 # Executors need not have this package installed.
 cloudpickle.register_pickle_by_value(markup)
 
-OUTLINE_SCHEMA = """
-    cards array<struct<
-        links: array<struct<href: string, text: string, context: string>>,
-        paragraphs: array<string>>>,
-    matches array<array<struct<text: string, visible: boolean, enabled: boolean>>>"""
-_SPACES = r"[ \t\f\r]+"
-
-
-def page_outline(
-    html: Column,
-    selectors: Sequence[Selector] = (),
-    card: Selector | None = None,
-    context_levels: int = 0,
-) -> Column:
-    """Parse a page once into the few parts that the jobs look at. Null is an empty page.
-
-    ``matches`` lists the elements of each selector. ``cards`` lists the ``card`` elements of the
-    first ``main``, and is null without one. The ``context`` of a link is the text of its nearest
-    ``context_levels`` ancestors inside the card. Texts still need ``rendered_text``.
+ELEMENT_FIELDS = ("at", "tag", "parent", "stop", "text_from", "text_to")
+PAGE_SCHEMA = f"""
+    text binary, tags array<struct<name: string, attributes: map<string, string>>>,
+    elements array<struct<{", ".join(f"{name}: int" for name in ELEMENT_FIELDS)}>>"""
+
+_SPACES = r" \t\f\r"
+# Stands for each byte of hidden text, so that offsets stay valid. No page has it in its own text.
+_BLANK = "\0"
+_DISPLAY = r"(?:^|;)\s*display\s*:\s*([\w-]+)"
+_HTML_BYTES_AT_ONCE = 2**20
+
+
+class Selector(NamedTuple):
+    """Elements with this tag, narrowed by a test on one attribute, by role and by an ancestor.
+
+    The attribute must equal ``equals``, contain ``contains`` or have ``word`` among its
+    space-separated words, as a class list does. All three tests are case-sensitive.
     """
-    main, link, paragraph = Selector("main"), Selector("a"), Selector("p")
-    schema = StructType.fromDDL(OUTLINE_SCHEMA)
-    arrow_type = to_arrow_type(schema)
-
-    def describe_card(page: Page, element) -> tuple:
-        links = [
-            (each.get("href"), page.text(each), page.text_around(each, context_levels, element))
-            for each in page.select(link, element)
+
+    tag: str
+    attribute: str | None = None
+    equals: str | None = None
+    contains: str | None = None
+    word: str | None = None
+    role: str | None = None
+    inside: "Selector | None" = None
+
+
+def parse_page(html: Column) -> Column:
+    """A page of ``PAGE_SCHEMA``, to be given a column of its own. Null is an empty page."""
+    tag_type = pa.struct({"name": pa.string(), "attributes": pa.map_(pa.string(), pa.string())})
+
+    def flatten(pages: list[str | None]) -> pa.StructArray:
+        texts, tags, elements = zip(*(markup.parse(page or "") for page in pages))
+        numbers = np.array(list(itertools.chain(*elements)), np.int32)
+        fields = np.ascontiguousarray(numbers.reshape(-1, len(ELEMENT_FIELDS)).T)
+        offsets = pa.array(itertools.accumulate(map(len, elements), initial=0), pa.int32())
+        columns = [
+            pa.array(texts, pa.binary()),
+            pa.array(tags, pa.list_(tag_type)),
+            pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ELEMENT_FIELDS)),
         ]
-        return links, [page.text(each) for each in page.select(paragraph, element)]
+        return pa.StructArray.from_arrays(columns, ["text", "tags", "elements"])
+
+    @F.arrow_udf(PAGE_SCHEMA)
+    def parse(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            pages, size = [], 0
+            for number, page in enumerate(batch, 1):
+                pages.append(page.as_py())
+                size += len(pages[-1] or "")
+                if size >= _HTML_BYTES_AT_ONCE or number == len(batch):
+                    yield flatten(pages)
+                    pages, size = [], 0
+
+    # Keeps the optimizer from copying the parse into the expressions that follow it.
+    return parse.asNondeterministic()(F.make_valid_utf8(html))
+
+
+def select(page: Column, selector: Selector) -> Column:
+    """The elements that a selector matches, in document order."""
+
+    def matches(tag: Column) -> Column:
+        holds = tag["name"] == selector.tag
+        if selector.role is not None:
+            holds &= tag["attributes"]["role"] == selector.role
+        if selector.attribute is None:
+            return holds
+        value = tag["attributes"][selector.attribute]
+        if selector.equals is not None:
+            holds &= value == selector.equals
+        if selector.word is not None:
+            holds &= F.array_contains(F.split(value, r"\s+"), selector.word)
+        return holds & value.contains(selector.contains or "")
+
+    found = _with_tags(page, F.transform(page["tags"], matches))
+    if selector.inside is None:
+        return found
+
+    def lying_inside(areas: Column) -> Column:
+        def is_inside(element: Column) -> Column:
+            return F.get(areas, count_below(areas, "at", element["at"]) - 1)["stop"] > element["at"]
+
+        return F.filter(found, is_inside)
+
+    return let(_outermost(select(page, selector.inside)), lying_inside)
+
+
+def descendants(elements: Column, ancestor: Column) -> Column:
+    """Those of some elements in document order that lie inside another."""
+    stop = count_below(elements, "at", ancestor["stop"])
+    start = count_below(elements, "at", ancestor["at"] + 1)
+    return let(start, lambda skipped: F.slice(elements, skipped + 1, stop - skipped))
+
+
+def attribute(page: Column, element: Column, name: str) -> Column:
+    """The decoded value of an attribute; null if the element lacks it."""
+    return F.get(page["tags"], element["tag"])["attributes"][name]
+
+
+def is_visible(page: Column, element: Column) -> Column:
+    """Whether neither the element nor an ancestor is hidden by an attribute or an inline style."""
+
+    def hides_it(other: Column) -> Column:
+        holds_it = (other["at"] <= element["at"]) & (other["stop"] > element["at"])
+        return holds_it & _hides(F.get(page["tags"], other["tag"]))
+
+    return element.isNotNull() & ~F.exists(page["elements"], hides_it)
+
+
+def shown_text(page: Column) -> Column:
+    """The page's text with what is hidden blanked out, and all else where it was."""
+
+    def blank_out(text: Column, hidden: Column) -> Column:
+        def end_of(index: Column) -> Column:
+            return F.zeroifnull(F.get(hidden, index)["text_to"])
 
-    def describe_control(page: Page, element) -> tuple:
-        enabled = element.get("disabled") is None
-        return page.text(element, hidden_too=True), not element.hidden, enabled
+        def up_to_end_of(element: Column, index: Column) -> Column:
+            blanks = F.repeat(F.lit(_BLANK), element["text_to"] - element["text_from"])
+            return F.concat(_cut(text, end_of(index - 1), element["text_from"]), blanks)
 
-    def describe(text: str | None) -> tuple:
-        page, cards = Page(text or ""), None
-        if card and (areas := page.select(main)):
-            cards = [describe_card(page, each) for each in page.select(card, areas[0])]
-        found = map(page.select, selectors)
-        return cards, [[describe_control(page, each) for each in matches] for matches in found]
+        rest = _cut(text, end_of(F.size(hidden) - 1), F.length(text))
+        return F.concat(F.array_join(F.transform(hidden, up_to_end_of), ""), rest).cast("binary")
 
-    @F.arrow_udf(schema)
-    def outline(pages: pa.Array) -> pa.Array:
-        return pa.array([describe(text.as_py()) for text in pages], arrow_type)
+    hiding = _outermost(_with_tags(page, F.transform(page["tags"], _hides)))
+    return let(page["text"], lambda text: let(hiding, lambda hidden: blank_out(text, hidden)))
 
-    # Keeps the optimizer from copying the parse into the filters that follow it.
-    return outline.asNondeterministic()(F.make_valid_utf8(html))
+
+def text_of(text: Column, element: Column) -> Column:
+    """An element's part of a page's text, with line feeds only where the markup breaks a line."""
+    return F.replace(_cut(text, element["text_from"], element["text_to"]), F.lit(_BLANK))
+
+
+def phrase_places(text: Column, phrase: str) -> Column:
+    """``text_from`` and ``text_to`` of each place where a page's text shows a phrase."""
+    pattern, padded = _phrase_pattern(phrase), F.concat(F.lit("\n"), text.cast("string"))
+    distances = F.transform(F.split(padded, f"(?={pattern})"), lambda gap: F.octet_length(gap))
+    matches = F.regexp_extract_all(padded, F.lit(f"(?=({pattern}))"), 1)
+
+    def placed(starts: Column) -> Column:
+        def place(match: Column, index: Column) -> Column:
+            start = F.get(starts, index) - 1
+            stop = start + F.octet_length(match)
+            return F.struct(start.alias("text_from"), stop.alias("text_to"))
+
+        return F.transform(matches, place)
+
+    return let(running(distances, operator.add), placed)
+
+
+def nearest_showing(page: Column, places: Column, element: Column, levels: int) -> Column:
+    """The number of the nearest of so many ancestors that holds one of the places, or else -1."""
+
+    def step(at: Column, shows: Column) -> Column:
+        return F.struct(at.alias("at"), shows.eqNullSafe(True).alias("shows"))
+
+    def look_at(ancestor: Column) -> Column:
+        first = F.get(places, count_below(places, "text_from", ancestor["text_from"]))
+        return step(ancestor["at"], first["text_to"] <= ancestor["text_to"])
+
+    def climb(reached: Column, _: Column) -> Column:
+        parent = F.get(page["elements"], F.get(page["elements"], reached["at"])["parent"])
+        is_over = reached["shows"] | reached["at"].isNull()
+        return F.when(is_over, reached).otherwise(let(parent, look_at))
+
+    def found(reached: Column) -> Column:
+        return F.when(reached["shows"], reached["at"]).otherwise(-1)
+
+    start = step(element["at"], F.lit(False))
+    return F.aggregate(F.array_repeat(F.lit(0), levels), start, climb, found)
 
 
 def rendered_text(text: Column) -> Column:
     """Text as a browser shows it: ASCII white space collapsed, lines trimmed, none empty."""
-    lines = F.regexp_replace(F.regexp_replace(text, _SPACES, " "), r" ?\n[ \n]*", "\n")
-    return F.btrim(lines, F.lit(" \n"))
+    lines = F.regexp_replace(F.regexp_replace(text, f"[{_SPACES}]+", " "), r" ?\n[ \n]*", "\n")
+    return F.trim(lines, F.lit(" \n"))
 
 
 def shows_phrase(text: Column, phrase: str) -> Column:
     """Whether the text, once rendered, holds the literal phrase in any case."""
-    words = (re.escape(word) for word in phrase.split())
-    return text.rlike("(?iu)" + _SPACES.join(words))
+    return text.rlike(_phrase_pattern(phrase))
 
 
 def utf16_length(text: Column) -> Column:
     """The length that a browser reports, in which an emoji counts as two."""
     return F.shiftright(F.octet_length(F.encode(text, "UTF-16LE")), 1)
+
+
+def _with_tags(page: Column, chosen_tags: Column) -> Column:
+    elements = page["elements"]
+    return let(chosen_tags, lambda tags: F.filter(elements, lambda each: F.get(tags, each["tag"])))
+
+
+def _outermost(elements: Column) -> Column:
+    """Those of some elements in document order that lie inside none of the others."""
+
+    def without_nested(some: Column) -> Column:
+        def starting_beyond(reach: Column) -> Column:
+            return F.filter(some, lambda each, n: each["at"] >= F.zeroifnull(F.get(reach, n - 1)))
+
+        return let(running(some["stop"], F.greatest), starting_beyond)
+
+    return let(elements, without_nested)
+
+
+def _hides(tag: Column) -> Column:
+    displays = F.regexp_extract_all(F.lower(tag["attributes"]["style"]), F.lit(_DISPLAY), 1)
+    is_undisplayed = F.try_element_at(displays, F.lit(-1)).eqNullSafe("none")
+    return tag["attributes"]["hidden"].isNotNull() | is_undisplayed
+
+
+def _cut(text: Column, start: Column, stop: Column) -> Column:
+    # Unlike characters, bytes are found without counting through the text before them.
+    return F.substring(text, start + 1, stop - start).cast("string")
+
+
+def _phrase_pattern(phrase: str) -> str:
+    words = (r"\x00*+".join(map(re.escape, word)) for word in phrase.split())
+    return "(?iu:{})".format(rf"\x00*+[{_SPACES}][\x00{_SPACES}]*+".join(words))

@@ -1,8 +1,8 @@
-"""Find elements in one HTML page, with the error recovery that browsers apply.
+"""One HTML page as a flat list of elements, with the error recovery that browsers apply.
 
-This is the only step of page extraction that Spark's built-in functions cannot express. It hands
-back raw attributes and text; choosing among them and cleaning them is left to column expressions.
-It needs nothing but the standard library, and travels to the executors with the UDF that calls it.
+This is the only step of page extraction that Spark's built-in functions cannot express. Selecting
+elements, hiding them and cutting out their texts is left to column expressions. The module needs
+nothing but the standard library, and travels to the executors with the UDF that calls it.
 """
 
 import re
@@ -10,8 +10,6 @@ from collections import defaultdict
 from collections.abc import Collection, Iterator
 from html import unescape
 from html.entities import html5
-from itertools import islice
-from typing import NamedTuple
 
 # Groups of tags as the HTML standard's tree construction treats them.
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
@@ -22,24 +20,20 @@ _BLOCKS = _HEADINGS | set(
     figure footer form header hgroup hr li main menu nav ol p pre search section summary table
     ul""".split()
 )
-_TABLE_PARTS = set("caption table tbody td tfoot th thead tr".split())
+_TABLE_FRAME = {"table", "tbody", "tfoot", "thead", "tr"}
+_TABLE_PARENTS = {"td": _TABLE_FRAME, "th": _TABLE_FRAME, "tr": _TABLE_FRAME - {"tr"}}
+_TABLE_PARENTS |= dict.fromkeys(["caption", "tbody", "tfoot", "thead"], {"table"})
 _SCOPE = set("applet caption marquee object table td th".split())
 _BUTTON_SCOPE = _SCOPE | {"button"}
-_SPECIAL = _BLOCKS | _TABLE_PARTS | _BUTTON_SCOPE
+_SPECIAL = _BLOCKS | _TABLE_FRAME | _BUTTON_SCOPE
 _RAW_TEXT = set("iframe noembed noframes noscript script style textarea title xmp".split())
 _FOREIGN = {"math", "svg"}
-# Content that is no part of a table cannot stand directly in these.
-_TABLE_FRAME = {"table", "tbody", "tfoot", "thead", "tr"}
 _LINE_BREAKS = {"br", "div", "p"}
 # A start tag ends these open elements, unless one of the second group is open inside them.
 _IMPLIED_ENDS = {
     "button": ({"button"}, _SCOPE),
     "li": ({"li"}, _SPECIAL - {"address", "div", "p"}),
-    "dd": ({"dd", "dt"}, _SPECIAL - {"address", "div", "p"}),
-    "dt": ({"dd", "dt"}, _SPECIAL - {"address", "div", "p"}),
-    "td": ({"td", "th"}, {"table"}),
-    "th": ({"td", "th"}, {"table"}),
-    "tr": ({"tr"}, {"table"}),
+    **dict.fromkeys(["dd", "dt"], ({"dd", "dt"}, _SPECIAL - {"address", "div", "p"})),
 }
 
 _IN_TAG = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])[^\s>]*+)[^>=]*+)*+"""
@@ -52,115 +46,85 @@ _TOKEN = re.compile(
     ))?([^<]*+(?:<(?![a-zA-Z!?]|/.)[^<]*+)*+)                       # and the text after it""",
     re.ASCII | re.DOTALL | re.VERBOSE,
 )
-_RAW_TEXT_END = {tag: re.compile(rf"(?ai)</{tag}(?=[\s/>])[^>]*+>?|\Z") for tag in _RAW_TEXT}
-# Browsers, too, give up on a formatting element that ends around very many open ones.
-_MAX_MISNESTING = 64
+_RAW_MARKS = {tag: re.compile(rf"(?ai)<!(?=--)|-->|</?{tag}(?=[\s/>])") for tag in _RAW_TEXT}
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(?:#\w+;?|([a-zA-Z0-9]++(?:;|(?!=))))", re.ASCII)
 # Eight digits are already beyond Unicode, and Python refuses to convert thousands of them.
 _CHARACTER_NUMBER = re.compile(r"&#0*(\d{1,8})\d*", re.ASCII)
-_DISPLAY = re.compile(r"(?:^|;)\s*display\s*:\s*([\w-]+)")
 
 
-class Selector(NamedTuple):
-    """Elements with this tag, narrowed by a test on one attribute, by role and by an ancestor.
+def parse(html: str) -> tuple[bytes, list[tuple[str, dict[str, str]]], list[list[int]]]:
+    """The text, the distinct start tags and the elements of any page, in linear time and space.
 
-    The attribute must equal ``equals``, contain ``contains`` or have ``word`` among its
-    space-separated words, as a class list does. All three tests are case-sensitive.
+    Elements are in document order. Each is its own number, that of its start tag, that of its
+    parent (or -1), the number after its last descendant, and the range of its bytes in the text.
     """
+    text, tags, elements = bytearray(), {}, []
+    pending = [("", [-1], iter(_Tree(html).root.children))]
+    while pending:
+        tag, element, children = pending[-1]
+        child = next(children, None)
+        if child is None:
+            pending.pop()
+            text += b"\n" * (tag in _LINE_BREAKS)
+            if tag:
+                element[3], element[5] = len(elements), len(text)
+        elif isinstance(child, str):
+            text += unescape(child).replace("\n", " ").replace("\0", "").encode()
+        else:
+            tag, markup, children = child
+            if tag:
+                number = tags.setdefault((tag, markup), len(tags))
+                elements.append(element := [len(elements), number, element[0], 0, len(text), 0])
+            text += b"\n" * (tag in _LINE_BREAKS)
+            pending.append((tag, element, iter(children)))
+    return bytes(text), [(tag, _attributes(markup)) for tag, markup in tags], elements
 
-    tag: str
-    attribute: str | None = None
-    equals: str | None = None
-    contains: str | None = None
-    word: str | None = None
-    role: str | None = None
-    inside: "Selector | None" = None
 
-    def matches(self, element: "Element") -> bool:
-        """Whether the element is one of those selected."""
-        if element.tag != self.tag:
-            return False
-        value = element.get(self.attribute) if self.attribute else ""
-        return (
-            value is not None
-            and (self.equals is None or value == self.equals)
-            and (self.contains is None or self.contains in value)
-            and (self.word is None or self.word in value.split())
-            and (self.role is None or element.get("role") == self.role)
-            and (self.inside is None or any(map(self.inside.matches, element.ancestors())))
-        )
+def _attributes(markup: str) -> dict[str, str]:
+    # Only whole entity names count, so that ``?a=1&region=2`` stays intact.
+    def decode(match: re.Match) -> str:
+        return unescape(match[0]) if match[1] is None or match[1] in html5 else match[0]
 
+    found = reversed(_ATTRIBUTE.findall(markup))
+    return {name.lower(): _ENTITY.sub(decode, "".join(value)) for name, *value in found}
 
-class Element:
-    """An element, with the ranges that its content takes in the page's lists."""
 
-    __slots__ = "tag markup parent hidden text_from text_to first stop place".split()
+class _Open:
+    """An element on the linked stack of open ones. ``depth`` rises along it, and is 0 if closed."""
 
-    def __init__(self, tag: str, markup: str, parent: "Element | None", text_from: int, first: int):
-        self.tag, self.markup, self.parent = tag, markup, parent
-        self.text_from, self.first = text_from, first
-        self.text_to = self.stop = None
-        # What was moved in front of a table takes its content along in document order.
-        self.place = parent.place if parent is not None and parent.place < parent.first else first
-        self.hidden = parent is not None and parent.hidden
-        if markup and ("hidden" in (lowered := markup.lower()) or "none" in lowered):
-            display = _DISPLAY.findall((self.get("style") or "").lower())
-            self.hidden |= self.get("hidden") is not None or display[-1:] == ["none"]
+    __slots__ = "tag markup depth below above siblings children content".split()
 
-    def get(self, attribute: str) -> str | None:
-        """The decoded value of an attribute, or None if the element lacks it."""
-        if attribute in self.markup.lower():
-            for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(self.markup):
-                if name.lower() == attribute:
-                    value = double_quoted or single_quoted or bare
-                    return _ENTITY.sub(_decode_entity, value) if "&" in value else value
-        return None
+    def __init__(self, tag: str, markup: str, depth: int):
+        self.tag, self.markup, self.depth, self.above = tag, markup, depth, None
 
-    def ancestors(self, below: "Element | None" = None) -> Iterator["Element"]:
-        """The ancestors, nearest first, up to but not including ``below``."""
-        element = self.parent
-        while element is not below and element is not None:
-            yield element
-            element = element.parent
+    def place(self, below: "_Open", children: list) -> None:
+        """Give it a node in the tree. A table's ``content`` that is no part of it precedes it."""
+        self.siblings = below.children if self.tag in _TABLE_PARENTS else below.content
+        self.below, below.above, self.children = below, self, children
+        self.content = below.content if self.tag in _TABLE_FRAME else children
+        if self.tag == "table":
+            self.content = []
+            self.siblings.append(("", "", self.content))
+        self.siblings.append((self.tag, self.markup, children))
 
 
-class Page:
-    """The elements of a page in document order. Any text is a page, however broken."""
+class _Tree:
+    """The nodes of a page, each a text or a tag with its markup and its children."""
 
     def __init__(self, html: str):
-        self._elements: list[Element] = []
-        self._all_text: list[str] = []
-        self._open = [Element("", "", None, 0, 0)]
-        self._depths: dict[str, list[int]] = defaultdict(list)
+        self.root = self._top = _Open("", "", 0)
+        self.root.children = self.root.content = []
+        self._by_tag: dict[str, list[_Open]] = defaultdict(list)
         self._interrupted: dict[str, str] = {}
         for is_end, tag, markup, text in self._tokens(_CHARACTER_NUMBER.sub(r"&#\1", html)):
             if is_end:
                 self._end_tag(tag)
             elif tag:
                 self._start_tag(tag, markup)
-            if text:
-                if self._interrupted:
-                    self._resume_formatting()
-                self._all_text.append(unescape(text).replace("\n", " "))
-        self._shown_text = self._without_hidden()
-
-    def select(self, selector: Selector, within: Element | None = None) -> list[Element]:
-        """The matching descendants of an element or of the whole page, in document order."""
-        within, tag = within or self._open[0], selector.tag
-        descendants = self._elements[within.first : within.stop]
-        found = [each for each in descendants if each.tag == tag and selector.matches(each)]
-        return sorted(found, key=lambda each: each.place)
-
-    def text(self, element: Element, hidden_too: bool = False) -> str:
-        """The element's text, with line feeds only where the markup breaks the line."""
-        pieces = self._all_text if hidden_too else self._shown_text
-        return "".join(pieces[element.text_from : element.text_to])
-
-    def text_around(self, element: Element, levels: int, below: Element) -> str:
-        """The text of the element's nearest ancestors, as far as they lie inside ``below``."""
-        around = list(islice(element.ancestors(below), levels))
-        return self.text(around[-1]) if around else ""
+            if text and not (self._top.tag in _TABLE_FRAME and text.isspace()):
+                self._resume_formatting()
+                self._top.content.append(text)
 
     def _tokens(self, html: str) -> Iterator[tuple[str, str, str, str]]:
         """Each tag with the text after it, leaving out templates and content that is no markup."""
@@ -170,7 +134,7 @@ class Page:
             is_end, tag, markup, text = match.groups("")
             position, tag = match.end(), tag.lower()
             if tag in _RAW_TEXT and not is_end and not self._closes_itself(tag, markup):
-                position = _RAW_TEXT_END[tag].search(html, match.start(4)).end()
+                position = _end_of_raw_text(html, tag, match.start(4))
                 continue
             if tag == "template":
                 open_templates, is_end, tag = max(open_templates + (-1 if is_end else 1), 0), "", ""
@@ -178,125 +142,117 @@ class Page:
                 yield is_end, tag, markup, text
 
     def _closes_itself(self, tag: str, markup: str) -> bool:
-        return markup.endswith("/") and (tag in _FOREIGN or self._depth_of(_FOREIGN, _BLOCKS) > 0)
+        return markup.endswith("/") and bool(tag in _FOREIGN or self._find(_FOREIGN, _BLOCKS))
 
     def _start_tag(self, tag: str, markup: str) -> None:
-        if tag in _TABLE_PARTS and tag != "table" and not self._depths["table"]:
-            return
         if tag == "a":
             self._end_formatting(tag)
         elif tag in _IMPLIED_ENDS:
-            self._close(*_IMPLIED_ENDS[tag])
+            self._close(self._find(*_IMPLIED_ENDS[tag]))
         if tag in _BLOCKS:
-            if self._depths["p"]:
-                self._close({"p"}, _BUTTON_SCOPE)
-        elif tag in ("tr", "td", "th"):
-            if self._open[-1].tag == "table":
+            self._close(self._find(["p"], _BUTTON_SCOPE))
+            if tag in _HEADINGS and self._top.tag in _HEADINGS:
+                self._close(self._top)
+        elif tag in _TABLE_PARENTS:
+            if not (frame := self._find(_TABLE_PARENTS[tag], ())):
+                return
+            self._close(frame.above)
+            if frame.tag == "table" and tag in ("tr", "td", "th"):
                 self._push("tbody", "")
-            if tag != "tr" and self._open[-1].tag != "tr":
+            if frame.tag != "tr" and tag in ("td", "th"):
                 self._push("tr", "")
-        elif self._interrupted:
+        else:
             self._resume_formatting()
         self._push(tag, markup)
         if tag in _VOID or (markup and self._closes_itself(tag, markup)):
-            self._pop()
+            self._close(self._top)
 
     def _end_tag(self, tag: str) -> None:
         if tag in ("body", "html"):
             return
-        if tag == self._open[-1].tag:
-            self._pop()
+        if tag == self._top.tag:
+            self._close(self._top)
         elif tag in _FORMATTING:
             self._end_formatting(tag)
         elif tag in ("p", "br"):
-            if not self._close({tag}, _BUTTON_SCOPE):
-                self._push(tag, "")
-                self._pop()
-        elif tag in _TABLE_PARTS:
-            self._close({tag}, {"table"})
+            self._close(self._find([tag], _BUTTON_SCOPE) or self._push(tag, ""))
+        elif tag in _TABLE_PARENTS or tag == "table":
+            self._close(self._find([tag], ["table"]))
         else:
-            ends = _HEADINGS if tag in _HEADINGS else {tag}
-            self._close(ends, _SCOPE if tag in _SPECIAL else _SPECIAL)
+            ends = _HEADINGS if tag in _HEADINGS else [tag]
+            self._close(self._find(ends, _SCOPE if tag in _SPECIAL else _SPECIAL))
 
     def _end_formatting(self, tag: str) -> None:
-        """End a link or the like. Blocks open inside it move out, each with its own copy of it."""
-        if self._interrupted.pop(tag, None) is not None or not self._depths[tag]:
-            return
-        depth = self._depth_of({tag}, _SCOPE)
-        if not depth or len(self._open) - depth > _MAX_MISNESTING:
+        """End a link or the like. Blocks open inside it move out, each with its own copy of it.
+
+        This is the standard's adoption agency algorithm, and the 8 and the 3 are part of it.
+        """
+        if self._interrupted.pop(tag, None) is not None or not (ended := self._find([tag], _SCOPE)):
             return
-        path, text_end = self._open[depth:], len(self._all_text)
-        del self._open[depth:]
-        for each in path:
-            self._depths[each.tag].pop()
-            if each.tag not in _SPECIAL:
-                each.text_to, each.stop = text_end, len(self._elements)
-        element = path[0]
-        for block in (each for each in path if each.tag in _SPECIAL):
-            element.text_to, block.parent = block.text_from, self._open[-1]
-            self._enter(block)
-            element = Element(tag, element.markup, block, block.text_from, len(self._elements) + 1)
-            element.text_to, element.stop = text_end, 0
-            self._elements.append(element)
+        for _ in range(8):
+            between, block = [], ended.above
+            while block and block.tag not in _SPECIAL:
+                between.append(block)
+                block = block.above
+            if not block:
+                return self._close(ended)
+            below, inside, above = ended.below, block.siblings.pop()[2], block.above
+            for each in between:
+                if each.tag in _FORMATTING and each in between[-3:]:
+                    each.place(below, [])
+                    below = each
+                else:
+                    each.depth = 0
+            block.place(below, [])
+            ended.place(block, inside)
+            ended.depth, ended.above = block.depth + 0.5, above
+            if above:
+                above.below = ended
+            else:
+                self._top = ended
 
     def _resume_formatting(self) -> None:
         """Reopen links and the like that ended with their block and not by their own end tag."""
         while self._interrupted:
             self._push(*self._interrupted.popitem())
 
-    def _close(self, tags: set[str], barriers: Collection[str]) -> bool:
-        depth = self._depth_of(tags, barriers)
-        while 0 < depth < len(self._open):
-            element = self._open[-1]
-            if element.tag in _FORMATTING:
-                self._interrupted[element.tag] = element.markup
-            elif element.tag in _SCOPE:
+    def _find(self, tags: Collection[str], barriers: Collection[str]) -> _Open | None:
+        """The innermost open one of ``tags``, unless a barrier is open inside it."""
+        found = self.root
+        for opened in map(self._by_tag.get, tags):
+            while opened and not opened[-1].depth:
+                opened.pop()
+            if opened and opened[-1].depth > found.depth:
+                found = opened[-1]
+        barrier = found.depth and barriers and self._find(barriers, ())
+        return found if found.depth and not (barrier and barrier.depth > found.depth) else None
+
+    def _push(self, tag: str, markup: str) -> _Open:
+        below, self._top = self._top, _Open(tag, markup, self._top.depth + 1)
+        self._top.place(below, [])
+        self._by_tag[tag].append(self._top)
+        return self._top
+
+    def _close(self, element: _Open | None) -> None:
+        while element and element.depth:
+            closed, self._top = self._top, self._top.below
+            closed.depth, self._top.above = 0, None
+            if closed.tag in _SCOPE:
                 self._interrupted.clear()
-            self._pop()
-        return depth > 0
-
-    def _depth_of(self, tags: set[str], barriers: Collection[str]) -> int:
-        """The depth of the innermost open one of ``tags``; 0 if a barrier is open inside it."""
-
-        def innermost(some_tags: Collection[str]) -> int:
-            return max((each[-1] for each in map(self._depths.get, some_tags) if each), default=0)
-
-        depth = innermost(tags)
-        return depth if depth and depth >= innermost(barriers) else 0
-
-    def _push(self, tag: str, markup: str) -> None:
-        parent, table = self._open[-1], None
-        if parent.tag in _TABLE_FRAME and tag not in _TABLE_PARTS:
-            table = self._open[self._depths["table"][-1]]
-            parent = table.parent
-        element = Element(tag, markup, parent, len(self._all_text), len(self._elements) + 1)
-        if table:
-            element.place = table.place - 0.5
-        self._elements.append(element)
-        self._enter(element)
-        if tag in _LINE_BREAKS:
-            self._all_text.append("\n")
-
-    def _enter(self, element: Element) -> None:
-        self._depths[element.tag].append(len(self._open))
-        self._open.append(element)
-
-    def _pop(self) -> None:
-        element = self._open.pop()
-        self._depths[element.tag].pop()
-        if element.tag in _LINE_BREAKS:
-            self._all_text.append("\n")
-        element.text_to, element.stop = len(self._all_text), len(self._elements)
-
-    def _without_hidden(self) -> list[str]:
-        pieces = self._all_text.copy()
-        for element in self._elements:
-            if element.hidden and not element.parent.hidden:
-                span = slice(element.text_from, element.text_to)
-                pieces[span] = [""] * len(pieces[span])
-        return pieces
-
-
-def _decode_entity(match: re.Match) -> str:
-    """In an attribute only whole entity names count, so that ``?a=1&region=2`` stays intact."""
-    return unescape(match[0]) if match[1] is None or match[1] in html5 else match[0]
+            elif closed.tag in _FORMATTING and closed is not element:
+                self._interrupted[closed.tag] = closed.markup
+
+
+def _end_of_raw_text(html: str, tag: str, start: int) -> int:
+    """Where its end tag starts. In a script, ``<!--`` and then ``<script`` disarm one end tag."""
+    escapes = 0
+    for mark in _RAW_MARKS[tag].finditer(html, start):
+        if mark[0].startswith("</"):
+            if escapes < 2:
+                return mark.start()
+            escapes = 1
+        elif mark[0] == "-->":
+            escapes = 0
+        elif tag == "script":
+            escapes = (escapes or 1) if mark[0] == "<!" else (escapes and 2)
+    return len(html)

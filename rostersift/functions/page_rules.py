@@ -1,12 +1,14 @@
 """Where things are on the site's pages. Pass other rules when its markup changes."""
 
+import itertools
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rostersift.functions.html import shows_phrase
-from rostersift.functions.markup import Selector
+from rostersift.functions.arrays import let
+from rostersift.functions.html import Selector, select, shows_phrase, text_of
 
 
 @dataclass(frozen=True)
@@ -16,17 +18,31 @@ class Pattern:
     selector: Selector
     text: str | None = None
 
-    def first_match(self, outline: Column, selectors: list[Selector]) -> Column:
-        """The first such element in a ``page_outline`` made for ``selectors``, or null."""
-        elements = outline["matches"][selectors.index(self.selector)]
-        if self.text is not None:
-            elements = F.filter(elements, lambda each: shows_phrase(each["text"], self.text))
-        return F.get(elements, 0)
+    def first_match(self, page: Column) -> Column:
+        """The page's first such element, visible or not, or null. Hidden text counts too."""
+        elements = select(page, self.selector)
 
+        def with_phrase(text: Column) -> Column:
+            return F.filter(elements, lambda each: shows_phrase(text_of(text, each), self.text))
 
-def selectors_of(*pattern_lists: tuple[Pattern, ...]) -> list[Selector]:
-    """The distinct selectors that a page must be searched for to try these patterns."""
-    return list(dict.fromkeys(each.selector for patterns in pattern_lists for each in patterns))
+        return F.get(elements if self.text is None else let(page["text"], with_phrase), 0)
+
+
+def first_success(
+    page: Column, patterns: Sequence[Pattern], test: Callable[[Pattern, Column], Column]
+) -> Column:
+    """The number, from 1, of the first pattern that has a first match passing the test, or null."""
+
+    def attempt(number: int, pattern: Pattern) -> Column:
+        found = pattern.first_match(page)
+        return let(found, lambda first: F.when(first.isNotNull() & test(pattern, first), number))
+
+    return F.coalesce(*itertools.starmap(attempt, enumerate(patterns, 1)), F.lit(None).cast("int"))
+
+
+def any_match(page: Column, patterns: Sequence[Pattern]) -> Column:
+    """Whether any of the patterns finds an element."""
+    return first_success(page, patterns, lambda *_: F.lit(True)).isNotNull()
 
 
 _MENU_BUTTON = Selector("button", "class", word="artdeco-dropdown__trigger")

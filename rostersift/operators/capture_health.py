@@ -6,12 +6,13 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rostersift.functions.html import page_outline
+from rostersift.functions.html import parse_page
 from rostersift.functions.http import http_error_message, is_http_error
-from rostersift.functions.page_rules import DEFAULT_RULES, PageRules, selectors_of
+from rostersift.functions.page_rules import DEFAULT_RULES, PageRules, any_match
 from rostersift.functions.text import or_empty
 from rostersift.functions.urls import DEFAULT_SITE, Site
 from rostersift.operators.profile_pages import with_controls
+from rostersift.operators.search_pages import result_cards
 from rostersift.operators.spreading import use_all_cores
 
 _SOURCE = ["source", "source_id", "page_no"]
@@ -31,31 +32,36 @@ def signed_in_flags(
     pages = captures.select(*_search_source(), F.col("url").alias("address"), "html").union(
         visits.select(*_source("profile", "visit_id"), or_empty(F.col("final_url")), "html")
     )
-    address = F.col("address")
-
-    def at(*paths: str) -> Column:
-        return reduce(or_, (address.contains(site.domain + path) for path in paths), F.lit(False))
-
-    on_profile = at(site.profile_marker) & ~address.contains("login")
-    by_address = F.when(at(*rules.sign_in_paths), False).when(
-        at(*rules.member_paths) | on_profile, True
-    )
+    by_address = signed_in_by_address(F.col("address"), rules, site)
     # Most addresses settle the question, and their pages need no parsing.
     pages = pages.select(
         *_SOURCE,
         by_address.alias("by_address"),
         F.when(by_address.isNull(), F.col("html")).alias("html"),
     )
-    selectors = selectors_of(rules.signed_in)
-    markers = [pattern.first_match(F.col("outline"), selectors) for pattern in rules.signed_in]
-    signed_in = F.coalesce("by_address", F.coalesce(*markers).isNotNull())
+    signed_in = F.coalesce("by_address", has_member_element(F.col("page"), rules))
     return (
-        pages.withColumn("outline", page_outline(F.col("html"), selectors))
+        pages.withColumn("page", parse_page(F.col("html")))
         .select(*_SOURCE, signed_in.alias("signed_in"))
         .distinct()
     )
 
 
+def signed_in_by_address(address: Column, rules: PageRules, site: Site) -> Column:
+    """False for a sign-in address, true for one that only members reach, and otherwise null."""
+
+    def at(*paths: str) -> Column:
+        return reduce(or_, (address.contains(site.domain + path) for path in paths), F.lit(False))
+
+    on_profile = at(site.profile_marker) & ~address.contains("login")
+    return F.when(at(*rules.sign_in_paths), False).when(at(*rules.member_paths) | on_profile, True)
+
+
+def has_member_element(page: Column, rules: PageRules) -> Column:
+    """Whether a parsed page has something that only those who are signed in are shown."""
+    return any_match(page, rules.signed_in)
+
+
 def http_errors(attempts: DataFrame, captures: DataFrame, visits: DataFrame) -> DataFrame:
     """Every HTTP error met in runs, crawls and profile visits, with a readable message."""
     status = F.col("http_status")
@@ -79,9 +85,10 @@ def selector_health(
     """
     loaded = F.col("html").isNotNull() & ~is_http_error(F.col("http_status"))
     day = F.col("captured_at").cast("date").alias("capture_date")
-    cards = page_outline(F.col("html"), card=rules.card)["cards"]
+    cards = result_cards(F.col("page"), rules)
     search = (
         use_all_cores(captures.where(loaded))
+        .withColumn("page", parse_page(F.col("html")))
         .select(*_search_source(), day, (F.array_size(cards) > 0).alias("recognized"))
         .distinct()
         .drop("source_id", "page_no")

@@ -4,15 +4,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostersift.functions import decisions
-from rostersift.functions.html import page_outline
-from rostersift.functions.page_rules import DEFAULT_RULES, PageRules, selectors_of
+from rostersift.functions.html import is_visible, parse_page, text_of
+from rostersift.functions.page_rules import (
+    DEFAULT_RULES,
+    PageRules,
+    Pattern,
+    any_match,
+    first_success,
+)
 from rostersift.operators.spreading import use_all_cores
 
 
 def with_controls(visits: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame:
     """Add ``more_visible``, ``connect_visible`` and ``remove_found`` for each visit's page."""
-    parsed = use_all_cores(visits).withColumn("outline", _outline("html", rules))
-    return parsed.withColumns(_controls(F.col("outline"), rules)).drop("outline")
+    parsed = use_all_cores(visits).withColumn("page", parse_page(F.col("html")))
+    return parsed.withColumns(_controls(F.col("page"), rules)).drop("page")
 
 
 def check_visits(
@@ -26,6 +32,7 @@ def check_visits(
     """
     if url is not None:
         visits = visits.where(F.col("url") == url)
+    pages = {"before": parse_page(F.col("html")), "after": parse_page(F.col("html_after"))}
     after = _controls(F.col("after"), rules)
     no_error = F.lit(None).cast("string")
     observations = _controls(F.col("before"), rules) | {
@@ -37,7 +44,7 @@ def check_visits(
     }
     return (
         use_all_cores(visits)
-        .withColumns({"before": _outline("html", rules), "after": _outline("html_after", rules)})
+        .withColumns(pages)
         .withColumns(observations)
         .withColumn("status", decisions.connection_status())
         .select(
@@ -50,23 +57,16 @@ def check_visits(
     )
 
 
-def _outline(html: str, rules: PageRules) -> Column:
-    return page_outline(F.col(html), selectors_of(rules.more, rules.connect, rules.remove))
-
-
-def _controls(outline: Column, rules: PageRules) -> dict[str, Column]:
-    selectors = selectors_of(rules.more, rules.connect, rules.remove)
-
-    def any_first_match(patterns, test) -> Column:
-        results = [test(each.first_match(outline, selectors), each) for each in patterns]
-        return F.array_contains(F.array(*results), True).eqNullSafe(True)
+def _controls(page: Column, rules: PageRules) -> dict[str, Column]:
+    def is_shown(_: Pattern, button: Column) -> Column:
+        return is_visible(page, button)
 
     # The Connect button is looked for in any case, but counts only in the pattern's own.
+    def is_shown_as_written(pattern: Pattern, button: Column) -> Column:
+        return text_of(page["text"], button).contains(pattern.text or "") & is_visible(page, button)
+
     return {
-        "more_visible": any_first_match(rules.more, lambda found, _: found["visible"]),
-        "connect_visible": any_first_match(
-            rules.connect,
-            lambda found, pattern: found["visible"] & found["text"].contains(pattern.text or ""),
-        ),
-        "remove_found": any_first_match(rules.remove, lambda found, _: found.isNotNull()),
+        "more_visible": first_success(page, rules.more, is_shown).isNotNull(),
+        "connect_visible": first_success(page, rules.connect, is_shown_as_written).isNotNull(),
+        "remove_found": any_match(page, rules.remove),
     }

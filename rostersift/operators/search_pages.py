@@ -1,36 +1,56 @@
 """Saved search-result pages: their cards, their links and their Next button.
 
-A page is parsed once, in the task that reads it. Copies of a page are dropped afterwards, when only
-the few extracted values are left to shuffle.
+A page is parsed once, in the task that reads it. Each of its links is then described once, by a few
+numbers, however many cards enclose it. Copies of a page are dropped at the end, when only the few
+extracted values are left to shuffle.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rostersift.functions.html import page_outline, rendered_text, shows_phrase, utf16_length
+from rostersift.functions import html
+from rostersift.functions.arrays import count_below, let
+from rostersift.functions.html import Selector
 from rostersift.functions.http import http_error_message, is_http_error
-from rostersift.functions.page_rules import DEFAULT_RULES, PageRules, selectors_of
+from rostersift.functions.page_rules import DEFAULT_RULES, PageRules, Pattern, first_success
 from rostersift.functions.text import collapse_space, location_or_unknown, without_badge
 from rostersift.functions.urls import DEFAULT_SITE, Site, absolute_url
 from rostersift.operators.spreading import use_all_cores
 from rostersift.schemas import PAGE
 
 NO_RESULT_AREA = "No main element"
+RESULT_COLUMNS = [*PAGE, "timed_out", "has_next", "error", "profiles"]
 
 
 def card_links(
     captures: DataFrame, rules: PageRules = DEFAULT_RULES, site: Site = DEFAULT_SITE
 ) -> DataFrame:
     """Every profile link of every card, marking mutual connections and the card's own link."""
+    page, card, link = F.col("page"), F.col("card"), F.col("link")
+
+    def with_words(text: Column) -> Column:
+        def add_words(link: Column) -> Column:
+            worded = link.withField("link_text", _link_text(text, link))
+            return worded.withField("href", html.attribute(page, link, "href"))
+
+        return F.transform(_profile_links(page, text, rules, site), add_words)
+
     return (
-        _parsed(captures, rules)
-        .select(*PAGE, F.posexplode("outline.cards").alias("card_index", "card"))
-        .withColumn("links", _profile_links(F.col("card"), rules, site))
-        .withColumn("own_link_pos", _own_link(F.col("links"))["link_pos"])
-        .withColumn("card_pos", F.col("card_index") + 1)
-        .select(*PAGE, "card_pos", "own_link_pos", F.inline("links"))
-        .withColumn("chosen", F.col("link_pos").eqNullSafe(F.col("own_link_pos")))
-        .drop("own_link_pos")
+        _parsed(captures)
+        .withColumn("page_links", let(html.shown_text(page), with_words))
+        .select(*PAGE, "page_links", F.posexplode(result_cards(page, rules)).alias("nth", "card"))
+        .withColumn("links", html.descendants(F.col("page_links"), card))
+        .withColumn("own_at", _own_link(F.col("links"), card)["at"])
+        .select(*PAGE, "nth", card, "own_at", F.posexplode("links").alias("index", "link"))
+        .select(
+            *PAGE,
+            (F.col("nth") + 1).alias("card_pos"),
+            (F.col("index") + 1).alias("link_pos"),
+            "link.href",
+            "link.link_text",
+            _is_mutual(link, card).alias("is_mutual"),
+            link["at"].eqNullSafe(F.col("own_at")).alias("chosen"),
+        )
         .distinct()
     )
 
@@ -39,31 +59,26 @@ def cards(
     captures: DataFrame, rules: PageRules = DEFAULT_RULES, site: Site = DEFAULT_SITE
 ) -> DataFrame:
     """The URL, name and location of every card that has a link of its own."""
-    return _parsed(captures, rules).select(*PAGE, F.inline(_people(rules, site))).distinct()
+    return _parsed(captures).select(*PAGE, F.inline(_people(rules, site))).distinct()
 
 
 def page_stats(
     captures: DataFrame, rules: PageRules = DEFAULT_RULES, site: Site = DEFAULT_SITE
 ) -> DataFrame:
     """The cards found and the cards extracted on each page, or that it has no result area."""
-    extracted = F.filter(
-        "outline.cards", lambda card: _own_link(_profile_links(card, rules, site)).isNotNull()
-    )
-    stats = _parsed(captures, rules).select(
+    counts = _parsed(captures).select(
         *PAGE,
-        F.when(F.col("outline.cards").isNull(), NO_RESULT_AREA).alias("error"),
-        F.array_size("outline.cards").alias("total_containers"),
-        F.array_size(extracted).alias("final_count"),
+        F.array_size(result_cards(F.col("page"), rules)).alias("total_containers"),
+        F.array_size(_people(rules, site)).alias("final_count"),
     )
-    return stats.distinct()
+    error = F.when(F.col("total_containers").isNull(), NO_RESULT_AREA).alias("error")
+    return counts.distinct().select(*PAGE, error, "total_containers", "final_count")
 
 
 def next_page_flags(captures: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame:
     """Whether each page offers a next one, and which of the patterns found the button."""
-    outline = page_outline(F.col("html"), selectors_of(rules.next_page))
     return (
-        use_all_cores(captures)
-        .withColumn("outline", outline)
+        _parsed(captures)
         .select(*PAGE, _next_pattern_no(rules).alias("pattern_no"))
         .distinct()
         .select(*PAGE, F.col("pattern_no").isNotNull().alias("has_next"), "pattern_no")
@@ -78,77 +93,114 @@ def extract_results(
     A page that timed out or has an HTTP error is not parsed. Copies stay, since those operators
     count a page once. Works on streams too.
     """
+    return with_results(captures, rules, site).select(RESULT_COLUMNS)
+
+
+def with_results(captures: DataFrame, rules: PageRules, site: Site) -> DataFrame:
+    """The captures with the columns of ``extract_results`` and the parsed ``page`` added."""
     status = F.col("http_status")
-    html = F.when(F.col("timed_out") | is_http_error(status), None).otherwise(F.col("html"))
+    readable = F.when(F.col("timed_out") | is_http_error(status), None).otherwise(F.col("html"))
     error = F.when(is_http_error(status), http_error_message(status, F.col("url"))).when(
-        F.col("outline.cards").isNull(), NO_RESULT_AREA
+        F.col("profiles").isNull(), NO_RESULT_AREA
     )
-    return _parsed(captures.withColumn("html", html), rules, with_next=True).select(
-        *PAGE,
-        "timed_out",
-        _next_pattern_no(rules).isNotNull().alias("has_next"),
-        error.alias("error"),
-        _people(rules, site).alias("profiles"),
+    return (
+        _parsed(captures.withColumn("html", readable))
+        .withColumn("profiles", _people(rules, site))
+        .withColumns({"has_next": _next_pattern_no(rules).isNotNull(), "error": error})
     )
 
 
-def _parsed(captures: DataFrame, rules: PageRules, with_next: bool = False) -> DataFrame:
-    selectors = selectors_of(rules.next_page) if with_next else []
-    outline = page_outline(F.col("html"), selectors, rules.card, rules.excluded_levels)
-    return use_all_cores(captures).withColumn("outline", outline)
+def result_cards(page: Column, rules: PageRules) -> Column:
+    """The card elements of a page's first ``main``; null if it has none."""
 
+    def cards_in(main: Column) -> Column:
+        inside = let(html.select(page, rules.card), lambda found: html.descendants(found, main))
+        return F.when(main.isNotNull(), inside)
+
+    return let(F.get(html.select(page, Selector("main")), 0), cards_in)
 
-def _profile_links(card: Column, rules: PageRules, site: Site) -> Column:
-    def describe(link: Column, index: Column) -> Column:
-        return F.struct(
-            (index + 1).alias("link_pos"),
-            link["href"].alias("href"),
-            rendered_text(link["text"]).alias("link_text"),
-            shows_phrase(link["context"], rules.excluded_phrase).alias("is_mutual"),
-        )
 
-    links = F.filter(card["links"], lambda link: link["href"].contains(site.profile_marker))
-    return F.transform(links, describe)
+def _parsed(captures: DataFrame) -> DataFrame:
+    return use_all_cores(captures).withColumn("page", html.parse_page(F.col("html")))
+
+
+def _profile_links(page: Column, text: Column, rules: PageRules, site: Site) -> Column:
+    """The page's profile links. Of two, the one with the longer text or else the earlier is more.
+
+    ``mutual_block`` is the number of the nearest ancestor that shows the excluded phrase.
+    """
+    anchors = html.select(page, Selector("a", "href", contains=site.profile_marker))
 
+    def described(places: Column) -> Column:
+        def describe(link: Column) -> Column:
+            block = html.nearest_showing(page, places, link, rules.excluded_levels)
+            return F.struct(
+                html.utf16_length(_link_text(text, link)).alias("length"),
+                (-link["at"]).alias("earliness"),
+                block.alias("mutual_block"),
+                *(link[name].alias(name) for name in ("at", "tag", "text_from", "text_to")),
+            )
 
-def _own_link(links: Column) -> Column:
-    """Of the links that are not to mutual connections, the first with the longest text."""
+        return F.transform(anchors, describe)
 
-    def ranked(link: Column) -> Column:
-        rank = F.struct(utf16_length(link["link_text"]), -link["link_pos"], link.alias("link"))
-        return F.when(~link["is_mutual"], rank)
+    return let(html.phrase_places(text, rules.excluded_phrase), described)
 
-    return F.array_max(F.transform(links, ranked))["link"]
+
+def _link_text(text: Column, link: Column) -> Column:
+    return html.rendered_text(html.text_of(text, link))
+
+
+def _is_mutual(link: Column, card: Column) -> Column:
+    # Of two ancestors of a link, the one that starts later lies inside the other.
+    return link["mutual_block"] > card["at"]
+
+
+def _own_link(links: Column, card: Column) -> Column:
+    """Of a card's links that are not to mutual connections, the first with the longest text."""
+    return F.array_max(F.filter(links, lambda link: ~_is_mutual(link, card)))
 
 
 def _people(rules: PageRules, site: Site) -> Column:
-    """The cards of the parsed page that have a link of their own, in page order."""
+    """The cards that have a link of their own, in page order; null without a result area."""
+    page = F.col("page")
 
-    def choose(card: Column, index: Column) -> Column:
+    def index_page(text: Column) -> Column:
         return F.struct(
-            (index + 1).alias("card_pos"),
-            _own_link(_profile_links(card, rules, site)).alias("link"),
-            F.get(card["paragraphs"], rules.location_paragraph - 1).alias("location"),
+            text.alias("text"),
+            _profile_links(page, text, rules, site).alias("links"),
+            html.select(page, Selector("p")).alias("paragraphs"),
         )
 
-    def tidy(card: Column) -> Column:
-        return F.struct(
-            card["card_pos"].alias("card_pos"),
-            absolute_url(card["link"]["href"], site).alias("url"),
-            without_badge(card["link"]["link_text"]).alias("name"),
-            location_or_unknown(collapse_space(card["location"])).alias("location"),
-        )
+    def read_cards(index: Column) -> Column:
+        text, links, paragraphs = index["text"], index["links"], index["paragraphs"]
+
+        def read_card(card: Column, nth: Column) -> Column:
+            def location_in(paragraph: Column) -> Column:
+                found = F.when(paragraph["at"] < card["stop"], html.text_of(text, paragraph))
+                return let(collapse_space(found), location_or_unknown)
 
-    chosen = F.transform("outline.cards", choose)
-    return F.transform(F.filter(chosen, lambda card: card["link"].isNotNull()), tidy)
+            def person(link: Column) -> Column:
+                skipped = count_below(paragraphs, "at", card["at"] + 1)
+                paragraph = F.get(paragraphs, skipped + (rules.location_paragraph - 1))
+                values = F.struct(
+                    (nth + 1).alias("card_pos"),
+                    absolute_url(html.attribute(page, link, "href"), site).alias("url"),
+                    without_badge(_link_text(text, link)).alias("name"),
+                    let(paragraph, location_in).alias("location"),
+                )
+                return F.when(link.isNotNull(), values)
+
+            return let(_own_link(html.descendants(links, card), card), person)
+
+        return F.array_compact(F.transform(result_cards(page, rules), read_card))
+
+    return let(let(html.shown_text(page), index_page), read_cards)
 
 
 def _next_pattern_no(rules: PageRules) -> Column:
     """The number of the first pattern whose first match is enabled, or null."""
-    selectors = selectors_of(rules.next_page)
-    return F.coalesce(
-        *(
-            F.when(pattern.first_match(F.col("outline"), selectors)["enabled"], number)
-            for number, pattern in enumerate(rules.next_page, start=1)
-        )
-    )
+
+    def is_enabled(_: Pattern, button: Column) -> Column:
+        return html.attribute(F.col("page"), button, "disabled").isNull()
+
+    return first_success(F.col("page"), rules.next_page, is_enabled)

@@ -5,64 +5,91 @@ import time
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-
-from rostersift.functions.markup import Page, Selector
-
-
-def texts(html, tag):
-    page = Page(html)
-    return [" ".join(page.text(element).split()) for element in page.select(Selector(tag))]
-
-
-@pytest.mark.parametrize(
-    ("html", "tag", "expected"),
-    [
-        ("<P>a<p>b<div>c</div>d", "p", ["a", "b"]),
-        ("<p>a<div>b</div></p>", "p", ["a", ""]),
-        ("<p>a<button><p>b</button>c", "p", ["a b c", "b"]),
-        ("<div><p>a</div>b", "p", ["a"]),
-        ("<div>a</span></li>b</div>c", "div", ["ab"]),
-        ("<span><div>a</span>b</div>", "div", ["ab"]),
-        ("<div/>a</div>", "div", ["a"]),
-        ("<body><div>a</body></html>b", "div", ["ab"]),
-        ("<ul><li><div>a<li>b<ul><li>c</ul></ul>", "li", ["a", "bc", "c"]),
-        ("<table><tr><td>a<td><div>b<tr><td>c</table>d", "td", ["a", "b", "c"]),
-        ("<button>a<button>b", "button", ["a", "b"]),
-        ("<h1>a</h2>b", "h1", ["a"]),
-        ("<p>a<br>b</br>c<img>d", "p", ["a b cd"]),
-        ("<a>1<a>2</a>3", "a", ["1", "2"]),
-        ("<p><a>1<p>2</a>3", "a", ["1", "2"]),
-        ("<a>1<p>2</a>3</p>", "a", ["1", "2"]),
-        ("<a>1<p>2</a>3</p>", "p", ["23"]),
-        ("<a><div><p>1<p>2</div></a>3", "a", ["1 2"]),
-        ("<p>1 < 2 &amp; 3 &gt; 2&#33;", "p", ["1 < 2 & 3 > 2!"]),
-        ("<p>a<!-- <p>b -->c<!-->d<?php ?>e", "p", ["acde"]),
-        ("<p>a<SCRIPT>'<p>b</p>'</script >c<style>p{}</style>", "p", ["ac"]),
-        ("<template><p>a</p></template>", "p", []),
-        ("<template><template></template><p>a</p></template><p>b", "p", ["b"]),
-        ("<template><script></template></script><p>a</template><p>b", "p", ["b"]),
-        ("<script/><p>a</script><p>b", "p", ["b"]),
-        ("<xmp><p>a</xmp><noframes><p>b</noframes><noembed><p>c</noembed><p>d", "p", ["d"]),
-        ("<svg><title /></svg><p>a", "p", ["a"]),
-        ('<svg><style type="text/css"/></svg><p>a', "p", ["a"]),
-        ("<p><svg hidden/>a<math><mi hidden/>b</math>", "p", ["ab"]),
-        ("<svg></svg><title/><p>a", "p", []),
-        ("<div>a<td>b</div><div>c<tr></div>", "div", ["ab", "c"]),
-        ("<table><tr><td><a>1</a></td></tr><a>2</a></table><a>3", "a", ["2", "1", "3"]),
-        ('<p title="a>b" x=y/>c', "p", ["c"]),
-        ('<p>a<a href="/in/cut>b', "p", ["a"]),
-        ("<p>a<!-- cut", "p", ["a"]),
-        ("<p>a</", "p", ["a</"]),
-        ("<p>a<script>cut", "p", ["a"]),
-        ("<p>a<b hidden>b<i>c</i></b>d", "p", ["ad"]),
-        ('<p>a<b aria-hidden="true" class="hidden">b</b>', "p", ["ab"]),
-        ("<p>a<b style='DISPLAY : None !important'>b</b>", "p", ["a"]),
-        ("<p>a<b style='display:none;display:block'>b</b><i style='border:none'>c", "p", ["abc"]),
-        ("<div hidden><p>a</p></div>", "p", [""]),
-    ],
-)
-def test_markup_is_read_as_browsers_read_it(html, tag, expected):
-    assert texts(html, tag) == expected
+from pyspark.sql import functions as F
+
+from rostersift.functions.arrays import let
+from rostersift.functions.html import parse_page, shown_text, text_of
+from rostersift.functions.markup import parse
+
+# A page, a tag, and the texts that a browser shows for the elements with that tag.
+CASES = [
+    ("<P>a<p>b<div>c</div>d", "p", ["a", "b"]),
+    ("<p>a<div>b</div></p>", "p", ["a", ""]),
+    ("<p>a<button><p>b</button>c", "p", ["a b c", "b"]),
+    ("<div><p>a</div>b", "p", ["a"]),
+    ("<div>a</span></li>b</div>c", "div", ["ab"]),
+    ("<span><div>a</span>b</div>", "div", ["ab"]),
+    ("<div/>a</div>", "div", ["a"]),
+    ("<body><div>a</body></html>b", "div", ["ab"]),
+    ("<ul><li><div>a<li>b<ul><li>c</ul></ul>", "li", ["a", "bc", "c"]),
+    ("<table><tr><td>a<td><div>b<tr><td>c</table>d", "td", ["a", "b", "c"]),
+    ("<button>a<button>b", "button", ["a", "b"]),
+    ("<h1>a</h2>b", "h1", ["a"]),
+    ("<p>a<br>b</br>c<img>d", "p", ["a b cd"]),
+    ("<a>1<a>2</a>3", "a", ["1", "2"]),
+    ("<p><a>1<p>2</a>3", "a", ["1", "2"]),
+    ("<a>1<p>2</a>3</p>", "a", ["1", "2"]),
+    ("<a>1<p>2</a>3</p>", "p", ["23"]),
+    ("<a><div><p>1<p>2</div></a>3", "a", ["1 2"]),
+    ("<p>1 < 2 &amp; 3 &gt; 2&#33;", "p", ["1 < 2 & 3 > 2!"]),
+    ("<p>a<!-- <p>b -->c<!-->d<?php ?>e", "p", ["acde"]),
+    ("<p>a<SCRIPT>'<p>b</p>'</script >c<style>p{}</style>", "p", ["ac"]),
+    ("<template><p>a</p></template>", "p", []),
+    ("<template><template></template><p>a</p></template><p>b", "p", ["b"]),
+    ("<template><script></template></script><p>a</template><p>b", "p", ["b"]),
+    ("<script/><p>a</script><p>b", "p", ["b"]),
+    ("<xmp><p>a</xmp><noframes><p>b</noframes><noembed><p>c</noembed><p>d", "p", ["d"]),
+    ("<svg><title /></svg><p>a", "p", ["a"]),
+    ('<svg><style type="text/css"/></svg><p>a', "p", ["a"]),
+    ("<p><svg hidden/>a<math><mi hidden/>b</math>", "p", ["ab"]),
+    ("<svg></svg><title/><p>a", "p", []),
+    ("<div>a<td>b</div><div>c<tr></div>", "div", ["ab", "c"]),
+    ("<table><tr><td><a>1</a></td></tr><a>2</a></table><a>3", "a", ["2", "1", "3"]),
+    ('<p title="a>b" x=y/>c', "p", ["c"]),
+    ('<p>a<a href="/in/cut>b', "p", ["a"]),
+    ("<p>a<!-- cut", "p", ["a"]),
+    ("<p>a</", "p", ["a</"]),
+    ("<p>a<script>cut", "p", ["a"]),
+    ("<p>a<b hidden>b<i>c</i></b>d", "p", ["ad"]),
+    ('<p>a<b aria-hidden="true" class="hidden">b</b>', "p", ["ab"]),
+    ("<p>a<b style='DISPLAY : None !important'>b</b>", "p", ["a"]),
+    ("<p>a<b style='display:none;display:block'>b</b><i style='border:none'>c", "p", ["abc"]),
+    ("<div hidden><p>a</p></div>", "p", [""]),
+    ("<h2 hidden>x<h3><a>Ann</a></h3>", "a", ["Ann"]),
+    ("<script><!--<script></script><p>a</p>--></script><p>b", "p", ["b"]),
+    ("<script><!--<script>--></script><p>a", "p", ["a"]),
+    ("<script><!--><script></script><p>a", "p", ["a"]),
+    ("<script><!--</script><p>a", "p", ["a"]),
+    ("<style><!--<style></style><p>a", "p", ["a"]),
+    (f"<a>{'<span>' * 1000}Ann</a> Sales lead", "a", ["Ann"]),
+    (f"<a>{'<span>' * 1000}<div>Ann</a> Sales lead", "a", ["", "Ann"]),
+    ("<b><a>1<div>2</b>3</a>4</div>", "a", ["1", "", "23"]),
+    ("<b><a>1</b>2</a>3", "a", ["1", "2"]),
+    ("<div><table>a<tr><td>b</td>c</table>d", "div", ["acbd"]),
+    ("<p>é<b hidden>🌱<i hidden>x</i>y</b>ü<i hidden>z</i><i hidden></i>\0!", "p", ["éü!"]),
+    (f"<p>&#{'0' * 5000}65;&#{'9' * 5000};&#0;", "p", ["A\ufffd\ufffd"]),
+]
+
+
+@pytest.fixture(scope="module")
+def shown(spark):
+    """For the page of every case, the tag and the shown text of each of its elements."""
+    page = F.col("page")
+
+    def describe(text):
+        def with_tag(element):
+            return F.array(F.get(page["tags"], element["tag"])["name"], text_of(text, element))
+
+        return F.transform(page["elements"], with_tag)
+
+    pages = spark.createDataFrame([case[:1] for case in CASES], "html string").coalesce(1)
+    parsed = pages.withColumn("page", parse_page(F.col("html")))
+    return dict(parsed.select("html", let(shown_text(page), describe)).collect())
+
+
+@pytest.mark.parametrize(("html", "tag", "expected"), CASES, ids=range(len(CASES)))
+def test_markup_is_read_as_browsers_read_it(shown, html, tag, expected):
+    assert [" ".join(text.split()) for name, text in shown[html] if name == tag] == expected
 
 
 @pytest.mark.parametrize(
@@ -78,12 +105,8 @@ def test_markup_is_read_as_browsers_read_it(html, tag, expected):
     ],
 )
 def test_attributes(markup, href):
-    (link,) = Page(f"<a {markup}>").select(Selector("a"))
-    assert link.get("href") == href
-
-
-def test_a_character_number_of_any_length_is_decoded():
-    assert texts(f"<p>&#{'0' * 5000}65;&#{'9' * 5000};&#0;", "p") == ["A\ufffd\ufffd"]
+    _, [(_, attributes)], _ = parse(f"<a {markup}>")
+    assert attributes.get("href") == href
 
 
 TAGS = "a b p div li ul td tr table button span br h1 script main svg template tbody".split()
@@ -91,16 +114,26 @@ PIECES = [f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")] + list("x<>\
 
 
 @given(st.lists(st.sampled_from(PIECES), max_size=60).map("".join))
-def test_any_text_is_a_page(html):
-    for tag in TAGS:
-        assert all(isinstance(text, str) for text in texts(html, tag))
+def test_any_text_is_a_page_whose_elements_lie_within_their_parents(html):
+    text, _, elements = parse(html)
+    whole_page = [-1, None, None, len(elements), 0, len(text)]
+    for number, (at, _, parent, stop, text_from, text_to) in enumerate(elements):
+        *_, outer_stop, outer_from, outer_to = [*elements, whole_page][parent]
+        assert parent < at == number < stop <= outer_stop
+        assert outer_from <= text_from <= text_to <= outer_to
+
+
+@given(st.lists(st.sampled_from([*PIECES[:24], "<i>", "</i>", "x"]), max_size=80))
+def test_no_text_is_lost_or_doubled_when_elements_are_moved(pieces):
+    assert parse("".join(pieces))[0].count(b"x") == pieces.count("x")
 
 
 def test_a_link_directly_in_a_table_moves_out_of_it():
-    html = "<div><table><td><a>in</a></td></tr></tbody><a>out</a></table>"
-    moved, inside = Page(html).select(Selector("a"))
-    assert moved.parent.tag == "div"
-    assert [each.tag for each in inside.ancestors(moved.parent)] == ["td", "tr", "tbody", "table"]
+    _, tags, elements = parse("<div><table><td><a>in</a></td></tr></tbody><a>out</a></table>")
+    assert [(tags[tag][0], parent) for _, tag, parent, *_ in elements] == [
+        *[("div", -1), ("a", 0)],
+        *[("table", 0), ("tbody", 2), ("tr", 3), ("td", 4), ("a", 5)],
+    ]
 
 
 @pytest.mark.parametrize(
@@ -108,6 +141,9 @@ def test_a_link_directly_in_a_table_moves_out_of_it():
     [
         *zip(["<div>", "<a ", "<!--", '<a b="', "<script>", "<b><p>x", "</i>", "<table><td>"]),
         ("<b>", "<div>", "</b>"),
+        ("<b>", "<span>", "<div>", "</b>"),
+        ("<b>", "<i>", "<div>", "</b></i>"),
+        ("<script>", "<!--<script></script>"),
         ("<span>", "<div>", "</span>"),
         ("<p><button>", "<div>", "<li>"),
         ("<svg>", "<g>", "<path/>"),
@@ -116,7 +152,7 @@ def test_a_link_directly_in_a_table_moves_out_of_it():
 def test_time_grows_linearly_on_hostile_pages(pieces):
     def seconds(repeats):
         html, started = "".join(piece * repeats for piece in pieces), time.process_time()
-        Page(html)
+        parse(html)
         return time.process_time() - started
 
     assert seconds(40_000) < 20 * seconds(5_000) + 0.5

@@ -7,7 +7,7 @@ from itertools import count
 import pytest
 from pyspark.sql import functions as F
 
-from rostersift.functions.markup import Selector
+from rostersift.functions.html import Selector, parse_page
 from rostersift.functions.page_rules import DEFAULT_RULES, Pattern
 from rostersift.functions.urls import Site
 from rostersift.operators import profile_pages, search_pages
@@ -82,6 +82,61 @@ def test_the_own_link_of_a_card(spark):
     )
 
 
+def unclosed_cards(count):
+    """A page whose cards all lack their last end tag, so that each holds all that follow it."""
+    card = f'{CARD}<div><p><a href="/in/{{0}}">Name {{0:05}}</a><p>Boss<p>Town {{0}}</div>{MUTUAL}'
+    return "<main>" + "".join(map(card.format, range(count)))
+
+
+def test_every_card_of_a_page_of_unclosed_cards_is_read(spark):
+    found = search_pages.cards(table(spark, "captures", {"html": unclosed_cards(500)}))
+    expected = ((n + 1, f"{ORIGIN}/in/{n}", f"Name {n:05}", f"Town {n}") for n in range(500))
+    assert bag(found, "card_pos", "url", "name", "location") == bag(expected)
+
+
+@pytest.mark.parametrize(
+    "page_of",
+    [
+        unclosed_cards,
+        lambda count: f"<main>{CARD}<div>{MUTUAL * count}",
+        lambda count: f'<main>{CARD}<p><a href="/in/{"long" * count}">' + "<p>again" * count,
+    ],
+    ids=["unclosed cards", "links in one wrapper", "a link that is reopened"],
+)
+def test_a_parsed_page_grows_no_faster_than_its_html(spark, page_of):
+    captures = table(spark, "captures", *({"html": page_of(count)} for count in (500, 4000)))
+    parsed = captures.select(F.length("html"), parse_page(F.col("html"))).toArrow()
+    small, large = (parsed[1].take([row]).nbytes / parsed[0][row].as_py() for row in range(2))
+    assert large < 1.05 * small
+
+
+def test_the_phrase_counts_only_where_a_near_ancestor_shows_all_of_it(spark):
+    link = '<a href="/in/a">A</a>'
+    is_mutual = {
+        f"<div>{link} 2 MU<b>TUAL\n con</b><i hidden>é</i>nections</div>": True,
+        f"<div>🌱 mutual <i hidden>x</i> connection {'<span>' * 7}{link}</div>": True,
+        f"<div>mutual connection {'<span>' * 8}{link}</div>": False,
+        f"<div>{link}<i hidden>mutual connection</i></div>": False,
+        f"<div>{link} mutual<i hidden> </i>connection</div>": False,
+        f"<div>{link} mutual<br>connection</div>": False,
+        f"m<span>utual connection {link} mutual connectio</span>n": False,
+    }
+    html = "<main>" + "".join(f"{CARD}{each}</div>" for each in is_mutual)
+    links = search_pages.card_links(table(spark, "captures", {"html": html}))
+    assert bag(links, "card_pos", "is_mutual") == bag(enumerate(is_mutual.values(), 1))
+
+
+def test_nested_cards_judge_the_links_they_share_each_by_itself(spark):
+    html = f'{unclosed_cards(12)}{CARD}<a href="/in/last">Last</a> mutual connection'
+    expected = (
+        (card_pos, *link)
+        for card_pos, card in enumerate(plain_html.cards(plain_html.parse(html)), 1)
+        for link in plain_html.links(card)
+    )
+    found = search_pages.card_links(table(spark, "captures", {"html": html}))
+    assert bag(found.drop("crawl_id", "page_no", "link_pos")) == bag(expected)
+
+
 def test_bytes_that_are_no_text_do_not_fail_a_page(spark):
     corrupted = f'<main>{CARD}<a href="/in/a">A'.encode() + b"\xff"
     captures = table(spark, "captures", {}).withColumn("html", F.lit(corrupted).cast("string"))
