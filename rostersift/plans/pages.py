@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rostersift.jobs.extraction import extract_searches, parse_pages
+from rostersift.jobs.recovery import recover_pages
 from rostersift.operators import capture_health, profile_pages, search_pages
 from rostersift.operators.crawls import crawl_stops
 from rostersift.sources.scratch import scratch_path
@@ -15,6 +16,12 @@ def search_extraction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_searches(captures, crawls, scratch_path(spark, "profiles"))
 
 
+def page_recovery_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdict on every saved search page, and how many missed profiles it gave back."""
+    captures, crawls = load_tables(spark, data_dir, "captures", "crawls")
+    return recover_pages(captures, crawls, scratch_path(spark, "recovery"))
+
+
 def saved_crawl_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and why each crawl that saved HTML ended, to tell which searches must be redone."""
     captures, requests = load_tables(spark, data_dir, "captures", "crawls")
