@@ -57,12 +57,22 @@ def ledger_writes(attempts: DataFrame) -> DataFrame:
     """What the attempts want written to the ledger, one row for each that writes."""
     # Copies are dropped while the messages are still a few flags.
     writes = attempts.where(decisions.ledger_write().isNotNull()).distinct()
-    return writes.select(
-        *ACCOUNT_URL,
-        decisions.ledger_write().alias("status"),
-        decisions.message().alias("message"),
-        "ts",
-        F.col("seq").alias("attempt_seq"),
+    return writes.select(*ACCOUNT_URL, *_written_values(), F.col("seq").alias("attempt_seq"))
+
+
+def advancing_writes(attempts: DataFrame) -> DataFrame:
+    """Each URL's write with the highest ``seq``. A stream gives it only when it arrives."""
+    # In a stream this is the time of the batch, and stays the same when the batch is replayed.
+    age = -F.unix_micros(F.current_timestamp())
+    write = F.struct(F.col("seq").alias("attempt_seq"), age.alias("age"), *_written_values())
+    return (
+        attempts.where(decisions.ledger_write().isNotNull())
+        .select(*ACCOUNT_URL, write.alias("write"))
+        .groupBy(ACCOUNT_URL)
+        .agg(F.max("write").alias("latest"))
+        .where(F.col("latest.age") == age)
+        .select(*ACCOUNT_URL, "latest.*")
+        .drop("age")
     )
 
 
@@ -178,3 +188,8 @@ def _mark_late(attempts: DataFrame, stops: DataFrame | None = None) -> DataFrame
     is_late = F.col("stop_seq").isNotNull() & (F.col("seq") > F.col("stop_seq"))
     marked = skew_join(attempts, stops, _RUN, "left").withColumn("after_run_end", is_late)
     return marked.drop("stop_seq")
+
+
+def _written_values() -> list[Column]:
+    status, message = decisions.ledger_write(), decisions.message()
+    return [status.alias("status"), message.alias("message"), F.col("ts")]

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS_SETTING = "spark.rostersift.maxBroadcastRows"
 DEFAULT_MAX_BROADCAST_ROWS = 500_000
-# The most values per column that ``scan_filter`` hands to the file reader.
-MAX_SCAN_VALUES = 200
 
 
 def skew_join(
@@ -30,10 +28,14 @@ def skew_join(
     return left.join(right, [*keys, "_own_key"], how).drop("_own_key")
 
 
+def max_broadcast_rows(spark: SparkSession) -> int:
+    """The most narrow rows that may pass through the driver to every task."""
+    return int(spark.conf.get(MAX_BROADCAST_ROWS_SETTING, str(DEFAULT_MAX_BROADCAST_ROWS)))
+
+
 def are_few(spark: SparkSession, row_count: int) -> bool:
     """Whether so many narrow rows may be broadcast."""
-    limit = spark.conf.get(MAX_BROADCAST_ROWS_SETTING, str(DEFAULT_MAX_BROADCAST_ROWS))
-    return row_count <= int(limit)
+    return row_count <= max_broadcast_rows(spark)
 
 
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
@@ -45,21 +47,6 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if are_few(rows.sparkSession, rows.count()) else rows
 
 
-def scan_filter(rows: DataFrame, columns: Sequence[str]) -> Column:
-    """A condition that all matches of ``rows`` on these columns meet, and that a scan can skip by.
-
-    It lists the values of the leading columns for as long as they are few, such as the accounts of
-    a batch, and for a small batch its URLs too. It only saves reading; the join must still follow.
-    """
-    condition = F.lit(True)
-    for column in columns:
-        values = rows.select(column).distinct().take(MAX_SCAN_VALUES + 1)
-        if len(values) > MAX_SCAN_VALUES:
-            break
-        condition &= F.col(column).isin([value for (value,) in values if value is not None])
-    return condition
-
-
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:

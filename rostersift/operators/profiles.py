@@ -6,9 +6,10 @@ never fail a job.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rostersift.functions.arrays import let
 from rostersift.functions.text import clean_name, location_or_unknown
 from rostersift.functions.urls import DEFAULT_SITE, Site, absolute_url, is_profile_url
 from rostersift.operators.keyed import first_per_key
@@ -34,6 +35,23 @@ def sightings(
     )
 
 
+def first_cards(pages: DataFrame) -> DataFrame:
+    """Null the entries whose exact URL an earlier one of their page has. No row is shuffled."""
+
+    def without_repeats(by_url: Column) -> Column:
+        def unless_repeated(card: Column, nth: Column) -> Column:
+            is_first = ~card["url"].eqNullSafe(F.get(by_url, nth - 1)["url"])
+            return F.struct(card["index"], F.when(is_first, card["entry"]).alias("entry"))
+
+        return F.sort_array(F.transform(by_url, unless_repeated))["entry"]
+
+    def numbered(entry: Column, index: Column) -> Column:
+        return F.struct(entry["url"].alias("url"), index.alias("index"), entry.alias("entry"))
+
+    by_url = F.sort_array(F.transform("profiles", numbered))
+    return pages.withColumn("profiles", let(by_url, without_repeats))
+
+
 def once_per_page(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Each page's profiles, a repeated one from its first card."""
     return first_per_key(sightings(pages, site), [*PAGE, "url"], "card_pos")

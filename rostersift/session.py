@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-from rostersift.operators.keyed import MAX_SCAN_VALUES
+from rostersift.sources.lookups import IN_LIST_SETTING, KEYS_PER_CHUNK
 
 SETTINGS = {
     # The joins count on adaptive execution to split their hot keys.
@@ -32,7 +32,7 @@ SETTINGS = {
     # A row may hold a whole file or page, so read fewer at a time than the default 4,096.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Parquet skips pages by each value of a list only up to this length, and else by their range.
-    "spark.sql.parquet.pushdown.inFilterThreshold": str(MAX_SCAN_VALUES),
+    IN_LIST_SETTING: str(KEYS_PER_CHUNK),
     # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",

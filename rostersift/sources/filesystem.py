@@ -1,9 +1,11 @@
 """The few file operations that DataFrames lack, on whatever file system Spark can reach."""
 
+import itertools
+import re
 import uuid
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -23,7 +25,11 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     filesystem, location = _resolve(spark, folder)
     if not filesystem.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in filesystem.listStatus(location))
+    # Joined in the JVM, which spares three calls to it for every name.
+    entries = filesystem.listStatus(location)
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    joined = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\0/")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0/") if path)
 
 
 def size(spark: SparkSession, path: str) -> int:
@@ -32,6 +38,23 @@ def size(spark: SparkSession, path: str) -> int:
     return filesystem.getContentSummary(location).getLength()
 
 
+def estimated_rows(stored: DataFrame, footers: int = 8) -> int:
+    """About how many rows a Parquet scan has, by its size and a few footers; 0 for other inputs."""
+    spark, sources = stored.sparkSession, stored._jdf.queryExecution().analyzed().collectLeaves()
+    open_file = _java(spark, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath
+    read_footer = _java(spark, "org.apache.parquet.hadoop.ParquetFileReader").open
+    uris = list(itertools.islice(stored._jdf.inputFiles(), footers))
+    if sources.size() != 1 or not uris or not all(uri.endswith(".parquet") for uri in uris):
+        return 0
+    rows = length = 0
+    for uri in uris:
+        location = _java(spark, "org.apache.hadoop.fs.Path")(_java(spark, "java.net.URI")(uri))
+        file = open_file(location, spark._jsc.hadoopConfiguration())
+        with closing(read_footer(file)) as footer:
+            rows, length = rows + footer.getRecordCount(), length + file.getLength()
+    return rows * int(sources.head().stats().sizeInBytes()) // length
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file and its parent folders. Fails if the file is there already."""
     write_bytes(spark, path, b"")
@@ -44,10 +67,22 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def copy_file(spark: SparkSession, path: str, new_path: str) -> None:
+    """Stream a file to a name that is not taken, and keep its modification time."""
+    source, location = _resolve(spark, path)
+    filesystem, target = _resolve(spark, new_path)
+    # The local file system would look for a checksum file, whose name it cannot always form.
+    source = source.getRawFileSystem() if source.getUri().getScheme() == "file" else source
+    with closing(source.open(location)) as reader, closing(filesystem.create(target, False)) as out:
+        _java(spark, "org.apache.hadoop.io.IOUtils").copyBytes(reader, out, 2**16)
+    filesystem.setTimes(target, source.getFileStatus(location).getModificationTime(), -1)
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder a name that is not taken."""
     filesystem, location = _resolve(spark, path)
     _, target = _resolve(spark, new_path)
+    filesystem.mkdirs(target.getParent())
     if filesystem.exists(target) or not filesystem.rename(location, target):
         raise OSError(f"Cannot rename {path} to {new_path}")
 
@@ -58,6 +93,17 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toUri().toASCIIString()
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """Like ``qualified``, but with its characters as they are, the way that Spark takes paths."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
+def literal(path: str) -> str:
+    """The pattern that matches only this path. Spark's readers take every path as a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 class TemporaryFolder:
     """A new, uniquely named folder in ``parent``, gone when closed or when the application ends.
 
@@ -77,5 +123,9 @@ class TemporaryFolder:
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)

@@ -7,13 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rostersift.operators.keyed import last_per_key, scan_filter, skew_join
-from rostersift.sources import filesystem, versions
+from rostersift.operators.keyed import last_per_key
+from rostersift.sources import buckets, filesystem, lookups, versions
 from rostersift.sources.filesystem import TemporaryFolder
 
 COMPACTION_SHARE = 0.1
-# A lookup reads whole pages, and these are 40 times smaller than Parquet's default.
-PAGE_ROWS = 512
+# A write of up to this size stays in the files that its tasks happened to make.
+SMALL_WRITE_BYTES = 4 * 2**20
+
+_SMALL_PAGES = {"parquet.page.row.count.limit": lookups.PAGE_ROWS, "parquet.block.size": 8 * 2**20}
+
+# Takes the scan of some versions and their number of buckets, and returns the rows that are needed.
+Narrowing = Callable[[DataFrame, int], DataFrame]
 
 
 class StoredTable:
@@ -21,7 +26,9 @@ class StoredTable:
 
     With a ``key``, a row replaces the earlier row of the same key, so ``add`` is an upsert that
     writes only the changed rows, and adding the same rows again changes nothing. Files are sorted
-    by the key, so that Parquet's statistics lead a lookup to the few pages that it needs.
+    by the key, so that Parquet's statistics lead a lookup to the few pages that it needs. A large
+    table is also bucketed by it, so that even a batch of very many keys is merged without moving
+    the stored rows.
 
     There are never more than ``compact_after`` live versions. The newest are then folded into one,
     and an older one is rewritten only once those after it have grown to a fair share of it.
@@ -59,98 +66,119 @@ class StoredTable:
         """The rows as of now. Later writes do not change the DataFrame."""
         return self._resolve(self._live())
 
-    def near(self, rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-        """The ``matching`` rows and possibly others, for a caller that joins with them anyway."""
-        live = self._live()
-        may_match = scan_filter(rows, columns or self.key) if live else F.lit(True)
-        return self._resolve(live, lambda stored: stored.where(may_match))
-
     def matching(self, rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-        """The stored rows that share their key, or these ``columns``, with any of ``rows``.
+        """The stored rows that share their key, or its first ``columns``, with any of ``rows``.
 
-        A small batch reads a few pages of each file, and does not shuffle the table.
+        Each key costs about one page of each version. A part of a key costs one in every bucket.
         """
-        live, columns = self._live(), list(columns or self.key)
-        may_match = scan_filter(rows, columns) if live else F.lit(True)
-        wanted = rows.select(columns).distinct()
-        return self._resolve(
-            live, lambda stored: skew_join(stored.where(may_match), wanted, columns, "left_semi")
-        )
+        return self._look_up(rows, list(columns or self.key), exactly=True)
+
+    def near(self, rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+        """The ``matching`` rows and possibly others, for a caller that joins with them anyway."""
+        return self._look_up(rows, list(columns or self.key), exactly=False)
 
     def add(self, rows: DataFrame) -> DataFrame:
         """Append the rows, at most one per key, and return them as stored.
 
         Adding no rows creates a new table, and leaves an existing one as it is.
         """
-        live = self._live()
-        if not live:
-            return self._commit(rows, versions.INCREMENT)
-        with closing(TemporaryFolder(self.spark, self.folder)) as staging:
-            staged = self._write(rows, f"{staging.path}/rows")
-            if staged.isEmpty():
-                return self._empty(staged.schema)
-            with versions.new_version(self.spark, self.folder, versions.INCREMENT) as path:
-                filesystem.rename(self.spark, f"{staging.path}/rows", path)
-        if len(live) >= self.compact_after:
-            self._fold([*live, path])
-        return self.spark.read.schema(staged.schema).parquet(path)
+        added = self._store(rows, versions.INCREMENT, unless_empty=self.exists())
+        if len(live := self._live()) > self.compact_after:
+            sizes = [filesystem.size(self.spark, path) for path in live]
+            kept = 0
+            while kept < len(live) - 2 and sum(sizes[kept + 1 :]) < COMPACTION_SHARE * sizes[kept]:
+                kept += 1
+            self._fold(live[kept:], versions.since(live[kept]) if kept else versions.FULL)
+        return added
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make the rows the whole table, and return them as stored."""
-        return self._commit(rows, versions.FULL)
+        return self._store(rows, versions.FULL, unless_empty=False)
 
     def compact(self) -> None:
         """Rewrite the table as one version without the rows that were overwritten."""
-        self.replace(self._laid_out(self.read()))
-
-    def _fold(self, live: list[str]) -> None:
-        sizes = [filesystem.size(self.spark, path) for path in live]
-        first = 0
-        while first < len(live) - 2 and sum(sizes[first + 1 :]) < COMPACTION_SHARE * sizes[first]:
-            first += 1
-        kind = versions.since(live[first]) if first else versions.FULL
-        self._commit(self._laid_out(self._resolve(live[first:])), kind)
-
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """In files of even size, each with a range of keys to itself."""
-        return rows.repartitionByRange(*self.key) if self.key else rows.hint("rebalance")
+        self._fold(self._live(), versions.FULL)
 
     def _live(self) -> list[str]:
         return versions.live_versions(self.spark, self.folder)
 
-    def _resolve(
-        self, paths: list[str], narrow: Callable[[DataFrame], DataFrame] = lambda stored: stored
-    ) -> DataFrame:
-        reader = self.spark.read.schema(self.schema)
+    def _look_up(self, rows: DataFrame, columns: list[str], exactly: bool) -> DataFrame:
+        typed = (F.col(name).cast(self.schema[name].dataType) for name in columns)
+        wanted, is_whole_key = rows.select(*typed), columns == self.key
+
+        def narrow(stored: DataFrame, bucket_count: int) -> DataFrame:
+            if bucket_count and is_whole_key:
+                placed = wanted.select(buckets.bucket_of(self.key, bucket_count), "*")
+                dealt = wanted.distinct().repartition(bucket_count, *self.key)
+                return lookups.near(stored, placed).join(dealt, self.key, "left_semi")
+            return lookups.matching(stored, wanted) if exactly else lookups.near(stored, wanted)
+
+        return self._resolve(self._live(), narrow)
+
+    def _resolve(self, paths: list[str], narrow: Narrowing = lambda rows, _: rows) -> DataFrame:
         if not paths:
             return self._empty(self.schema)
-        if not self.key or len(paths) == 1:
-            return narrow(reader.parquet(*paths))
+        if not self.key:
+            return narrow(self._scan(self.schema, *paths), 0)
         base, *increments = paths
-        changed = narrow(reader.parquet(*increments).select("*", "_metadata.file_path"))
-        unchanged = narrow(reader.parquet(base)).join(changed, self.key, "left_anti")
+        if count := versions.buckets_of(base):
+            rows = buckets.read_buckets(self.spark, base, self.schema, self.key, count)
+        else:
+            rows = self._scan(self.schema, base)
+        rows = narrow(rows, count).drop(buckets.BUCKET)
+        if not increments:
+            return rows
+        version = F.substring_index("_metadata.file_path", "/", -2).alias("_version")
+        changed = narrow(self._scan(self.schema, *increments).select("*", version), 0)
+        unchanged = rows.join(changed, self.key, "left_anti")
         if len(increments) > 1:
-            changed = last_per_key(changed, self.key, "file_path")
-        return unchanged.unionByName(changed.drop("file_path"))
+            changed = last_per_key(changed, self.key, "_version")
+        return unchanged.unionByName(changed.drop("_version"))
+
+    def _scan(self, schema: StructType, *paths: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*map(filesystem.literal, paths))
 
     def _empty(self, schema: StructType) -> DataFrame:
         # The limit tells the optimizer that there is nothing to join.
         return self.spark.createDataFrame([], schema).limit(0)
 
-    def _commit(self, rows: DataFrame, kind: str) -> DataFrame:
-        with versions.new_version(self.spark, self.folder, kind) as path:
-            return self._write(rows, path)
-
-    def _write(self, rows: DataFrame, path: str) -> DataFrame:
+    def _store(self, rows: DataFrame, kind: str, unless_empty: bool) -> DataFrame:
+        """Compute the rows once. Only then is their size known, on which their layout depends."""
         declared = {(field.name, field.dataType.simpleString()) for field in self.schema}
         if missing := declared - set(rows.dtypes):
             raise ValueError(f"Rows for {self.folder} lack the columns {sorted(missing)}")
         if self.stamp:
             number = versions.next_number(self.spark, self.folder)
             rows = rows.withColumn(self.stamp, F.coalesce(self.stamp, F.lit(number)))
+        with closing(TemporaryFolder(self.spark, self.folder)) as staging:
+            self._write(rows, staged_path := f"{staging.path}/rows")
+            staged = self._scan(rows.schema, staged_path)
+            if unless_empty and staged.isEmpty():
+                return self._empty(rows.schema)
+            if self.key and (size := filesystem.size(self.spark, staged_path)) > SMALL_WRITE_BYTES:
+                path = self._lay_out(staged, size, kind if self.exists() else versions.FULL)
+            else:
+                with versions.new_version(self.spark, self.folder, kind) as path:
+                    filesystem.rename(self.spark, staged_path, path)
+        return self._scan(rows.schema, path)
+
+    def _fold(self, paths: list[str], kind: str) -> None:
+        size = sum(filesystem.size(self.spark, path) for path in paths)
+        self._lay_out(self._resolve(paths), size, kind)
+
+    def _lay_out(self, rows: DataFrame, size: int, kind: str) -> str:
+        """Commit a version in files of even size, of which only one can hold any given key."""
+        if self.key and kind == versions.FULL and (count := buckets.bucket_count(self.spark, size)):
+            with versions.new_version(self.spark, self.folder, versions.full_in(count)) as path:
+                buckets.write_buckets(rows, path, self.key, count, _SMALL_PAGES)
+        else:
+            even = rows.repartitionByRange(*self.key) if self.key else rows.hint("rebalance")
+            with versions.new_version(self.spark, self.folder, kind) as path:
+                self._write(even, path)
+        return path
+
+    def _write(self, rows: DataFrame, path: str) -> None:
         if self.key:
-            writer = rows.sortWithinPartitions(self.key).write
-            writer.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(path)
+            rows.sortWithinPartitions(self.key).write.options(**_SMALL_PAGES).parquet(path)
         else:
             rows.write.parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)

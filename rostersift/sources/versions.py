@@ -6,10 +6,14 @@ and a job may read the very output that it replaces. One job at a time may write
 
 A ``full`` version replaces all earlier ones, an ``increment`` adds to them, and one that is marked
 ``since`` a number replaces the increments from that number on.
+
+From the hundredth on, versions are grouped into folders by generation. A reader goes back from the
+newest and opens only the generations that hold a live version, so old ones cost it nothing.
 """
 
+import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -18,22 +22,45 @@ from rostersift.sources import filesystem
 
 MARKER = "_COMMITTED"
 FULL, INCREMENT = "full", "increment"
-VERSION_NAME = r"v(\d{9})-(?:full|increment|since-(\d{9}))"
+# How many versions the generations hold that lie inside each other.
+GENERATION_SIZES = (10_000, 100)
+
+_VERSION = r"v(\d{9})-(?:increment|since-(\d{9})|full(?:-in-(\d+))?)"
+_GENERATION = r"g(\d{9})-(\d{9})"
+# The part of a version's path that follows its output folder.
+VERSION_PATH = rf"(?:/{_GENERATION})*/{_VERSION}"
 
 
 @contextmanager
 def new_version(spark: SparkSession, folder: str, kind: str = FULL) -> Iterator[str]:
     """Yield the path to write to, and commit it if the block ends without an error."""
-    path = f"{folder}/v{next_number(spark, folder):09d}-{kind}"
+    path = version_path(folder, next_number(spark, folder), kind)
     yield path
     filesystem.touch(spark, f"{path}/{MARKER}")
 
 
+def version_path(folder: str, number: int, kind: str) -> str:
+    """Where a version lies in its output folder."""
+    firsts = {size: number - number % size for size in GENERATION_SIZES if number >= size}
+    generations = (f"g{first:09d}-{first + size - 1:09d}" for size, first in firsts.items())
+    return "/".join([folder, *generations, f"v{number:09d}-{kind}"])
+
+
 def since(path: str) -> str:
     """The kind of a version that replaces the live increments from ``path`` on."""
     return f"since-{_first_covered(path):09d}"
 
 
+def full_in(buckets: int) -> str:
+    """The kind of a full version whose rows are hashed into so many buckets."""
+    return f"{FULL}-in-{buckets}"
+
+
+def buckets_of(path: str) -> int:
+    """How many buckets a version has; 0 if it has none."""
+    return int(_parse(path)[3] or 0)
+
+
 def number_of(path: str) -> int:
     """The number of a version, which rises with every write."""
     return int(_parse(path)[1])
@@ -41,17 +68,19 @@ def number_of(path: str) -> int:
 
 def next_number(spark: SparkSession, folder: str) -> int:
     """The number that the next write will get."""
-    names = _version_names(spark, folder)
-    return number_of(names[-1]) + 1 if names else 1
+    return next(map(number_of, _newest_first(spark, folder)), 0) + 1
 
 
 def live_versions(spark: SparkSession, folder: str) -> list[str]:
     """The paths of the committed versions that no later one replaces, oldest first."""
     live = []
-    for name in reversed(_version_names(spark, folder)):
-        is_replaced = live and number_of(name) >= _first_covered(live[-1])
-        if not is_replaced and filesystem.exists(spark, f"{folder}/{name}/{MARKER}"):
-            live.append(f"{folder}/{name}")
+
+    def first_replaced() -> float:
+        return _first_covered(live[-1]) if live else math.inf
+
+    for path in _newest_first(spark, folder, first_replaced):
+        if filesystem.exists(spark, f"{path}/{MARKER}"):
+            live.append(path)
     return live[::-1]
 
 
@@ -64,20 +93,33 @@ def current_version(spark: SparkSession, folder: str) -> str:
 
 
 def superseded_versions(spark: SparkSession, folder: str) -> list[str]:
-    """The paths that no new reader needs, for a retention policy to expire."""
+    """The paths that no new reader needs, oldest first, for a retention policy to expire."""
     live = live_versions(spark, folder)
-    paths = (f"{folder}/{name}" for name in _version_names(spark, folder))
-    return [path for path in paths if live and path < live[-1] and path not in live]
+    older = _newest_first(spark, folder, lambda: number_of(live[-1]) if live else 0)
+    return [path for path in older if path not in live][::-1]
+
+
+def _newest_first(
+    spark: SparkSession, folder: str, below: Callable[[], float] = lambda: math.inf
+) -> Iterator[str]:
+    """The paths of the versions numbered below a limit, which may fall along the way."""
+    entries = []
+    for name in filesystem.children(spark, folder):
+        if generation := re.fullmatch(_GENERATION, name):
+            entries.append((int(generation[2]), int(generation[1]), name))
+        elif _parse(name):
+            entries.append((number_of(name), number_of(name), name))
+    for _, first, name in sorted(entries, reverse=True):
+        if first < below():
+            path = f"{folder}/{name}"
+            yield from [path] if _parse(name) else _newest_first(spark, path, below)
 
 
 def _first_covered(path: str) -> int:
     """The lowest number among the writes that a version stands for."""
-    return 0 if path.endswith(FULL) else int(_parse(path)[2] or _parse(path)[1])
+    version = _parse(path)
+    return 0 if FULL in version[0] else int(version[2] or version[1])
 
 
 def _parse(path: str) -> re.Match | None:
-    return re.fullmatch(VERSION_NAME, path.rpartition("/")[2])
-
-
-def _version_names(spark: SparkSession, folder: str) -> list[str]:
-    return [name for name in filesystem.children(spark, folder) if _parse(name)]
+    return re.fullmatch(_VERSION, path.rpartition("/")[2])

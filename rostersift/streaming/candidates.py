@@ -6,8 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rostersift.operators import inbox
 from rostersift.operators.contacts import named_urls
-from rostersift.operators.keyed import scan_filter, skew_join
+from rostersift.operators.keyed import skew_join
 from rostersift.schemas import ACCOUNT, CONVERSATION, SENDER
+from rostersift.sources import lookups
 from rostersift.sources.scratch import temporary_copy
 from rostersift.sources.stored_table import StoredTable
 from rostersift.streaming.sink import for_each_batch
@@ -67,6 +68,6 @@ class LiveCandidates:
         answered = self._answered.matching(persistent)
         senders = skew_join(persistent, answered, CONVERSATION, "left_anti")
         names = persistent.select(SENDER).distinct()
-        contacts = contacts.where(scan_filter(persistent, ACCOUNT))
+        contacts = lookups.near(contacts, persistent.select(ACCOUNT))
         urls = skew_join(named_urls(contacts), names, SENDER).distinct()
         return skew_join(senders, urls, SENDER).withColumn("withdrawn", F.lit(False))

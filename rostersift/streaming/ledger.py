@@ -1,7 +1,6 @@
 """Keeping the stored ledger and its totals current.
 
-A batch writes only the rows that it changes. It reads only the pages of the ledger that can hold
-its accounts and URLs, unless it has too many accounts for ``scan_filter``.
+A batch writes only the rows that it changes, and reads only the pages of the ledger that hold them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rostersift.jobs.reports import log
 from rostersift.operators import queueing
-from rostersift.operators.attempts import ledger_writes
+from rostersift.operators.attempts import advancing_writes
 from rostersift.operators.ledger import changes_of_totals, merge_log, record_results, totals
 from rostersift.schemas import ACCOUNT, TABLES
 from rostersift.sources.scratch import temporary_copy
@@ -38,13 +37,16 @@ def record_attempts(
 ) -> StreamingQuery:
     """Write each attempt's result to the ledger; the highest ``seq`` wins, whenever it arrives.
 
-    Runs are not cut here: a stream cannot know that no earlier stop is still on its way.
+    Spark's state store keeps the latest write of every URL, so late and repeated attempts never
+    reach the ledger. The rows that do change are looked up, since other jobs may have written them
+    in between. Runs are not cut here: a stream cannot know that no earlier stop is on its way.
     """
 
     def record(batch: DataFrame) -> None:
-        ledger.add(record_results(ledger.matching(batch), ledger_writes(batch)))
+        with temporary_copy(ledger.spark, batch) as writes:
+            ledger.add(record_results(ledger.near(writes), writes))
 
-    return for_each_batch(attempts, record, checkpoint, every)
+    return for_each_batch(advancing_writes(attempts), record, checkpoint, every)
 
 
 def enqueue_lists(

@@ -5,12 +5,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rostersift.functions.page_rules import DEFAULT_RULES, PageRules
 from rostersift.functions.urls import DEFAULT_SITE, Site
-from rostersift.jobs.extraction import merge_pages
-from rostersift.operators.profiles import once_per_crawl
+from rostersift.operators.profiles import first_cards, once_per_crawl, sightings
 from rostersift.operators.search_pages import extract_results
-from rostersift.sources.scratch import temporary_copy
 from rostersift.sources.stored_table import StoredTable
-from rostersift.streaming.sink import for_each_batch
+from rostersift.streaming.sink import append_once, for_each_batch
 
 
 def collect_profiles(
@@ -32,10 +30,9 @@ def extract_profiles(
     site: Site = DEFAULT_SITE,
     rules: PageRules = DEFAULT_RULES,
 ) -> StreamingQuery:
-    """Parse saved pages, and append each profile once per crawl, never to be revised."""
+    """Parse saved pages, and append each profile once per crawl, never to be revised.
 
-    def extract(batch: DataFrame) -> None:
-        with temporary_copy(collection.spark, extract_results(batch, rules, site)) as pages:
-            merge_pages(collection, pages, site)
-
-    return for_each_batch(captures, extract, checkpoint, every)
+    It is taken from its first card on one of the pages that show it in the batch that brings it.
+    """
+    pages = first_cards(extract_results(captures, rules, site))
+    return append_once(sightings(pages, site), collection, checkpoint, every)

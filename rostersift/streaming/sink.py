@@ -10,6 +10,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from rostersift.sources import filesystem
+from rostersift.sources.scratch import temporary_copy
+from rostersift.sources.stored_table import StoredTable
+
 
 def for_each_batch(
     rows: DataFrame, handle: Callable[[DataFrame], object], checkpoint: str, every: str | None
@@ -19,10 +23,40 @@ def for_each_batch(
     The stream resumes from ``checkpoint``. It runs at an interval such as ``"1 minute"``, or
     without ``every`` until it has caught up.
     """
-    writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return _start(rows, lambda batch, _: handle(batch), checkpoint, every)
 
-    def handle_batch(batch: DataFrame, _batch_id: int) -> None:
-        handle(batch)
 
-    return writer.foreachBatch(handle_batch).start()
+def append_once(
+    rows: DataFrame, table: StoredTable, checkpoint: str, every: str | None
+) -> StreamingQuery:
+    """Start adding the first row that arrives for each of a table's keys, never to be revised.
+
+    Spark's state store remembers the keys, so a batch does not read the table. The stored keys are
+    looked up only where that state cannot know them: for a batch that is replayed, and if the table
+    was there before the stream. Nothing else may add to it once the stream has begun.
+    """
+    spark, inherited = table.spark, f"{checkpoint}/handled/inherited"
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        begun = f"{checkpoint}/handled/{batch_id}"
+        is_replayed = filesystem.exists(spark, begun)
+        is_inherited = filesystem.exists(spark, inherited)
+        if not is_replayed:
+            if batch_id == 0 and not is_inherited and (is_inherited := table.exists()):
+                filesystem.touch(spark, inherited)
+            filesystem.touch(spark, begun)
+        if is_replayed or is_inherited:
+            with temporary_copy(spark, batch) as arrived:
+                table.add(arrived.join(table.near(arrived), table.key, "left_anti"))
+        else:
+            table.add(batch)
+
+    return _start(rows.dropDuplicates(table.key), append, checkpoint, every)
+
+
+def _start(
+    rows: DataFrame, handle: Callable[[DataFrame, int], object], checkpoint: str, every: str | None
+) -> StreamingQuery:
+    writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.foreachBatch(handle).start()

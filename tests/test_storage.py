@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from rostersift.sources import filesystem, versions
 from rostersift.sources.csv_lists import CANDIDATE_LIST
 from rostersift.sources.scratch import (
     SHARED_FOLDER_SETTING,
@@ -29,14 +30,14 @@ def stored(spark, tmp_path):
 
 
 def test_the_latest_upsert_wins_before_and_after_compaction(spark, stored):
-    expected, versions = {}, []
+    expected, counts = {}, []
     for turn in range(5):
         keys = range(turn, turn + 4)
         stored.add(rows(spark, keys, f"turn {turn}"))
         expected |= dict.fromkeys(keys, f"turn {turn}")
         assert bag(stored.read()) == bag(expected.items())
-        versions.append(len(live_versions(spark, stored.folder)))
-    assert versions == [1, 2, 3, 1, 2]
+        counts.append(len(live_versions(spark, stored.folder)))
+    assert counts == [1, 2, 3, 1, 2]
     assert len(superseded_versions(spark, stored.folder)) == 4
 
 
@@ -74,6 +75,43 @@ def test_a_lookup_of_scattered_keys_reads_a_small_part_of_the_table(spark, store
     assert 20 <= sum(execution.rows_read for execution in ran) < 15_000
 
 
+def leave_old_versions(folder, numbers):
+    for number in numbers:
+        path = Path(versions.version_path(str(folder), number, versions.INCREMENT))
+        path.mkdir(parents=True)
+        (path / versions.MARKER).touch()
+
+
+@pytest.mark.parametrize("old", [97, 9_997])
+def test_upserts_carry_on_into_a_new_generation_without_listing_the_old(
+    spark, stored, monkeypatch, old
+):
+    leave_old_versions(stored.folder, range(1, old + 1))
+    stored.replace(rows(spark, range(3), "base"))
+    for start in (1, 2):
+        stored.add(rows(spark, range(start, 3), f"from {start}"))
+    assert stored.version() == old + 3
+    assert len(superseded_versions(spark, stored.folder)) == old
+
+    listed, children = [], filesystem.children
+
+    def noting_children(*args):
+        listed.extend(names := children(*args))
+        return names
+
+    monkeypatch.setattr(filesystem, "children", noting_children)
+    assert bag(stored.read()) == bag([(0, "base"), (1, "from 1"), (2, "from 2")])
+    assert len(listed) < 310
+
+
+def test_a_folder_whose_versions_all_lie_side_by_side_is_continued(spark, stored, tmp_path):
+    stored.replace(rows(spark, range(2), "old"))
+    (tmp_path / "v000000001-full").rename(tmp_path / "v000000150-full")
+    for value in ("new", "newer"):
+        stored.add(rows(spark, range(1), value))
+    assert (stored.version(), bag(stored.read())) == (152, bag([(0, "newer"), (1, "old")]))
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, stored):
     stored.replace(rows(spark, range(1), "old"))
     with pytest.raises(Exception, match="lost halfway"):

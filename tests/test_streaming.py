@@ -143,6 +143,45 @@ def test_a_late_reply_withdraws_a_candidate_for_good(spark, tmp_path):
     assert listed == [1, 0, 0]
 
 
+def test_late_and_repeated_attempts_never_reach_the_ledger(spark, tmp_path, monkeypatch):
+    stored, asked_for = open_ledger(spark, f"{tmp_path}/ledger"), []
+    near = stored.near
+
+    def noting_near(writes):
+        asked_for.append(sorted(bag(writes, "url", "attempt_seq")))
+        return near(writes)
+
+    monkeypatch.setattr(stored, "near", noting_near)
+    for number, batch in enumerate([{5: "a", 6: "b", 7: "b"}, {4: "a", 7: "b", 8: "c"}]):
+        rows = [{"seq": seq, "url": url} for seq, url in batch.items()]
+        write_table(tmp_path / f"in/attempts.parquet/{number}.parquet", "attempts", rows)
+        attempts = stream_table(spark, f"{tmp_path}/in", "attempts")
+        ledger.record_attempts(attempts, stored, f"{tmp_path}/checkpoint").awaitTermination()
+    assert asked_for == [[("a", 5), ("b", 7)], [("c", 8)]]
+    assert bag(stored.read(), "url", "attempt_seq") == bag([("a", 5), ("b", 7), ("c", 8)])
+
+
+def test_pages_of_many_crawls_are_deduplicated_without_reading_the_profiles(spark, tmp_path):
+    collection = open_profiles(spark, f"{tmp_path}/collected")
+
+    def arrive(page_no, names, checkpoint):
+        card = '<div data-view-name="people-search-result"><a href="/in/{0[0]}">{0}</a></div>'
+        page = {"page_no": page_no, "html": "<main>" + "".join(map(card.format, names))}
+        rows = [page | {"crawl_id": crawl_id} for crawl_id in range(1000)]
+        write_table(tmp_path / f"{checkpoint}/captures.parquet/{page_no}.parquet", "captures", rows)
+        captures = stream_table(spark, f"{tmp_path}/{checkpoint}", "captures")
+        query = profiles.extract_profiles(captures, collection, f"{tmp_path}/{checkpoint}/state")
+        query.awaitTermination()
+
+    arrive(1, ["ann", "ann again"], "first")
+    with executions(spark) as ran:
+        arrive(2, ["ann later", "bo", "bo again"], "first")
+    assert not any("-increment" in execution.plan for execution in ran)
+    arrive(3, ["bo anew", "cy"], "second")
+    counts = collection.read().groupBy("name").count()
+    assert bag(counts) == bag((name, 1000) for name in ("ann", "bo", "cy"))
+
+
 def test_a_batch_of_one_row_reads_a_small_part_of_a_large_ledger(spark, tmp_path):
     stored, totals = open_ledger(spark, f"{tmp_path}/a"), ledger.open_totals(spark, f"{tmp_path}/b")
     urls = F.explode(F.sequence(F.lit(1), F.lit(100_000)).cast("array<string>"))
