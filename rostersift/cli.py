@@ -17,17 +17,18 @@ from pyspark.sql import functions as F
 
 from rostersift.functions.statuses import RECOGNIZED
 from rostersift.functions.urls import DEFAULT_SITE, Site
-from rostersift.jobs import cleanup, extraction, ingest, ledger, review, saved_lists
+from rostersift.jobs import cleanup, extraction, ingest, ledger, recovery, review, saved_lists
 from rostersift.jobs.reports import log, save_report
 from rostersift.operators import crawls, exports, inbox, profile_pages
 from rostersift.operators.ledger import remaining_work, totals
 from rostersift.plans.catalog import named_queries
 from rostersift.plans.ledger import work_queue_job
 from rostersift.session import build_session
-from rostersift.sources.folders import read_saved_pages, read_uploads, stream_uploads
+from rostersift.sources.folders import read_saved_pages, read_uploads
+from rostersift.sources.stored_table import StoredTable
 from rostersift.sources.tables import load_tables, read_table
 from rostersift.sources.versions import superseded_versions
-from rostersift.streaming.exports import ingest_uploads
+from rostersift.streaming.exports import ingest_folder
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -76,7 +77,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load new uploads into typed tables, and set bad files aside."""
     store = ingest.ExportStore(spark, args.store)
     if args.checkpoint:
-        ingest_uploads(stream_uploads(spark, args.input), store, args.checkpoint).awaitTermination()
+        ingest_folder(spark, args.input, store, args.checkpoint).awaitTermination()
     else:
         store.load(_uploads(spark, args.input))
     return exports.load_totals(store.verdicts.read())
@@ -84,18 +85,19 @@ def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _extract(spark: SparkSession, args: Namespace) -> DataFrame:
     """Save each crawl's distinct profiles, from saved search pages."""
-    if _is_table(args.input):
-        captures = read_table(spark, args.input, "captures")
-    else:
-        captures = read_saved_pages(spark, args.input)
-    requests = read_table(spark, args.crawls, "crawls") if args.crawls else crawls.implied(captures)
     profiles = extraction.extract_searches(
-        captures, requests, args.output, args.dry_run, args.max_pages, Site(args.origin)
+        *_saved_crawls(spark, args), args.output, args.dry_run, args.max_pages, Site(args.origin)
     )
     log.info("Profiles found: %d", profiles.count())
     return crawls.report_lines(profiles).orderBy("crawl_id", "ordinal")
 
 
+def _recover(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Set bad saved search pages aside, and save the profiles that extraction never reached."""
+    report = recovery.recover_pages(*_saved_crawls(spark, args), args.output, Site(args.origin))
+    return report.orderBy("crawl_id", "page_no")
+
+
 def _import_log(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge a log of status writes into the ledger."""
     status_log = read_table(spark, args.status_log, "status_log")
@@ -105,24 +107,38 @@ def _import_log(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Queue the unknown URLs of CSV lists as pending work."""
-    if args.account is None:
-        files = _uploads(spark, args.input)
-    else:
-        files = read_uploads(spark, args.input, args.account, exports.URL_LIST.name)
     stored = ledger.open_ledger(spark, args.ledger)
-    return ledger.load_url_files(stored, files, f"{args.ledger}/verdicts").per_account
+    load = ledger.load_url_files(stored, _url_lists(spark, args), f"{args.ledger}/verdicts")
+    return _load_report(stored, load, args)
+
+
+def _look_up(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the ledger status of every URL of CSV lists, and change nothing."""
+    scanned = exports.scan(exports.of_kind(_url_lists(spark, args), exports.URL_LIST))
+    urls = exports.typed_records(scanned, exports.URL_LIST, ("file_id", "line_no", "account_id"))
+    found = ledger.look_up_statuses(ledger.open_ledger(spark, args.ledger), urls)
+    return found.orderBy("file_id", "line_no")
+
+
+def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Rewrite the ledger without its overwritten rows, and show each account's totals."""
+    stored = ledger.open_ledger(spark, args.ledger)
+    stored.compact()
+    return totals(stored.read())
 
 
 def _queue_reviewed(spark: SparkSession, args: Namespace) -> DataFrame:
     """Queue a saved candidate list, or an edited copy of it, each row for its own account."""
-    return ledger.queue_reviewed(ledger.open_ledger(spark, args.ledger), args.list).per_account
+    stored = ledger.open_ledger(spark, args.ledger)
+    return _load_report(stored, ledger.queue_reviewed(stored, args.list, args.account), args)
 
 
 def _queue_extracted(spark: SparkSession, args: Namespace) -> DataFrame:
     """Queue a saved profile list, or an edited copy of it, each row for its crawl's account."""
     requests = read_table(spark, args.crawls, "crawls")
     stored = ledger.open_ledger(spark, args.ledger)
-    return ledger.queue_saved_profiles(stored, args.list, requests).per_account
+    load = ledger.queue_saved_profiles(stored, args.list, requests, args.account)
+    return _load_report(stored, load, args)
 
 
 def _queue_searches(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -213,6 +229,27 @@ def _uploads(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, "export_files") if _is_table(path) else read_uploads(spark, path)
 
 
+def _saved_crawls(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
+    if _is_table(args.input):
+        captures = read_table(spark, args.input, "captures")
+    else:
+        captures = read_saved_pages(spark, args.input)
+    requests = read_table(spark, args.crawls, "crawls") if args.crawls else crawls.implied(captures)
+    return captures, requests
+
+
+def _url_lists(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.account is None:
+        return _uploads(spark, args.input)
+    return read_uploads(spark, args.input, args.account, exports.URL_LIST.name)
+
+
+def _load_report(stored: StoredTable, load: ledger.FileLoadResult, args: Namespace) -> DataFrame:
+    if args.receipts:
+        ledger.save_receipts(stored, load, args.receipts)
+    return load.per_account
+
+
 def _owners(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.accounts:
         return read_table(spark, args.accounts, "accounts")
@@ -268,23 +305,31 @@ def _add_input_commands(command: Callable[..., ArgumentParser]) -> None:
     sub = command("ingest", _ingest, "--input", "--store")
     sub.add_argument("--checkpoint", metavar="PATH", help="stream a folder: open only new files")
 
-    sub = command("extract", _extract, "--input", "--output")
-    sub.add_argument("--crawls", metavar="PATH", help="table of crawl requests")
-    sub.add_argument("--dry-run", action="store_true", help="list the profiles, save nothing")
-    sub.add_argument("--max-pages", type=int, help="page cap for every crawl")
-    sub.add_argument("--origin", default=DEFAULT_SITE.origin, help="put before relative links")
+    extract = command("extract", _extract, "--input", "--output")
+    extract.add_argument("--dry-run", action="store_true", help="list the profiles, save nothing")
+    extract.add_argument("--max-pages", type=int, help="page cap for every crawl")
+    for sub in (extract, command("recover", _recover, "--input", "--output")):
+        sub.add_argument("--crawls", metavar="PATH", help="table of crawl requests")
+        sub.add_argument("--origin", default=DEFAULT_SITE.origin, help="put before relative links")
 
     command("check", _check, "--visits").add_argument("--url", help="only this profile")
 
 
 def _add_ledger_commands(command: Callable[..., ArgumentParser]) -> None:
     command("import-log", _import_log, "--status-log", "--ledger")
+    command("compact", _compact, "--ledger")
+
+    load = command("load", _load, "--input", "--ledger")
+    for sub in (load, command("look-up", _look_up, "--input", "--ledger")):
+        sub.add_argument("--account", type=int, help="take any CSV under --input as this account's")
 
-    sub = command("load", _load, "--input", "--ledger")
-    sub.add_argument("--account", type=int, help="take any CSV under --input as this account's")
+    reviewed = command("queue-reviewed", _queue_reviewed, "--list", "--ledger")
+    extracted = command("queue-extracted", _queue_extracted, "--list", "--crawls", "--ledger")
+    for sub in (reviewed, extracted):
+        sub.add_argument("--account", type=int, help="for the records that name no account")
+    for sub in (load, reviewed, extracted):
+        sub.add_argument("--receipts", metavar="PATH", help="store what became of every record")
 
-    command("queue-reviewed", _queue_reviewed, "--list", "--ledger")
-    command("queue-extracted", _queue_extracted, "--list", "--crawls", "--ledger")
     command("queue-searches", _queue_searches, "--data", "--output", "--ledger")
     command("work-queue", _work_queue, "--data", "--ledger")
     command("remaining", _remaining, "--ledger")

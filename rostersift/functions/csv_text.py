@@ -43,6 +43,37 @@ def scanned_to_end(scan: Column) -> Column:
     return F.try_element_at(scan, F.lit(-1)).eqNullSafe("")
 
 
+def whole_records(text: Column, limit: int | None = None) -> Column:
+    """The text as far as it is complete records and empty lines, up to ``limit`` of them."""
+    pattern = rf"\A(?:(?!\z){_FIELD}(?:,{_FIELD})*+(?:\r?\n|\z)){{0,{limit or ''}}}+"
+    return F.regexp_extract(text, pattern, 0)
+
+
+def ends_inside_quotes(text: Column) -> Column:
+    """Whether text that starts with a record leaves a quoted field open."""
+    return text.contains('"') & (F.octet_length(whole_records(text)) < F.octet_length(text))
+
+
+def cut_at_lines(text: Column, size: int) -> Column:
+    """The text in pieces that end with the first line feed after so many characters."""
+    return F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{size}}}+[^\n]*+\n?+"), 0)
+
+
+def line_feeds(text: Column) -> Column:
+    """How many line feeds the text has, inside quotes or not."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
+
+
+def skip_lines(text: Column, count: Column) -> Column:
+    """The text after so many lines of any kind."""
+    return F.regexp_replace(text, F.format_string(r"\A(?:[^\n]*+\n?+){%s}", count), F.lit(""))
+
+
+def without_mark(text: Column) -> Column:
+    """The text without a byte order mark."""
+    return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
+
+
 def record_fields(record: Column) -> Column:
     """The values of one record, with quoting undone and nothing else changed."""
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)

@@ -1,5 +1,6 @@
 """The stored ledger, and the jobs that put work into it."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,18 +8,27 @@ from pyspark.sql import functions as F
 
 from rostersift.functions.urls import DEFAULT_SITE, Site
 from rostersift.jobs.ingest import save_verdicts
-from rostersift.jobs.reports import alongside, log_totals
+from rostersift.jobs.reports import alongside, log_totals, save_report
 from rostersift.operators import exports, queueing
 from rostersift.operators.candidates import candidate_urls
 from rostersift.operators.crawls import found_urls
+from rostersift.operators.exports import URL_LIST, Field
 from rostersift.operators.inbox import MIN_MESSAGES
 from rostersift.operators.keyed import skew_join
-from rostersift.operators.ledger import LEDGER_SCHEMA, from_log, merge_log, overrule
-from rostersift.schemas import ACCOUNT_URL, UPLOAD
-from rostersift.sources.csv_lists import CANDIDATE_LIST, PROFILE_LIST
+from rostersift.operators.ledger import LEDGER_SCHEMA, from_log, merge_log, overrule, status_lookup
+from rostersift.schemas import ACCOUNT, ACCOUNT_URL, UPLOAD
+from rostersift.sources.folders import numbered_by_name, read_uploads
 from rostersift.sources.scratch import materialize, scratch_scope
 from rostersift.sources.stored_table import StoredTable
 
+# The account under which the verdict on a saved list is filed. Its records name their own.
+ALL_ACCOUNTS = -1
+
+_FILE_ORDER = ("file_id", "line_no")
+
+# Takes a scan of CSV files, and returns their listings in file order.
+ListReader = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class LoadResult:
@@ -30,6 +40,14 @@ class LoadResult:
     totals: dict[str, int]
 
 
+@dataclass(frozen=True)
+class FileLoadResult(LoadResult):
+    """A load of CSV files also has their ``verdicts``, and ``receipts`` for all their records."""
+
+    verdicts: DataFrame
+    receipts: DataFrame
+
+
 def open_ledger(spark: SparkSession, folder: str) -> StoredTable:
     """The ledger in ``folder``. It reads as empty until its first write creates it."""
     return StoredTable(spark, folder, LEDGER_SCHEMA, ACCOUNT_URL, stamp="commit_no")
@@ -38,11 +56,20 @@ def open_ledger(spark: SparkSession, folder: str) -> StoredTable:
 def import_log(ledger: StoredTable, status_log: DataFrame) -> DataFrame:
     """Merge logged writes into the ledger, and return all of it with each row's ``change``.
 
-    The new ledger holds no overwritten writes, and the old one stays readable until it is done.
+    Only the stored rows of the logged URLs are read, and only those that change are written. The
+    old ledger stays readable until that is done. The ``kept`` rows are read only if asked for.
     """
     if not ledger.exists():
         return ledger.replace(from_log(status_log).withColumn("change", F.lit("inserted")))
-    return ledger.replace(merge_log(ledger.read(), status_log))
+    before, merged = ledger.read(), merge_log(ledger.matching(status_log), status_log)
+    changed = ledger.add(merged.where(F.col("change") != "kept").drop("previous_status"))
+    kept = before.join(changed, ACCOUNT_URL, "left_anti").withColumn("change", F.lit("kept"))
+    return changed.unionByName(kept)
+
+
+def look_up_statuses(ledger: StoredTable, listed: DataFrame) -> DataFrame:
+    """Add to each account and URL whether it is ``in_ledger``, and its ``status`` if recognized."""
+    return status_lookup(listed, ledger.near(listed))
 
 
 def set_statuses(ledger: StoredTable, updates: DataFrame) -> DataFrame:
@@ -56,16 +83,31 @@ def load_url_lists(ledger: StoredTable, url_lists: DataFrame) -> LoadResult:
     return _enqueue(ledger, materialize(decided, "load-decisions"), "URLs listed")
 
 
-def load_url_files(ledger: StoredTable, files: DataFrame, verdict_folder: str) -> LoadResult:
+def load_url_files(ledger: StoredTable, files: DataFrame, verdict_folder: str) -> FileLoadResult:
     """Queue the URL column of uploaded lists, line by line.
 
     A list without that column is set aside in ``verdict_folder``, with the columns it does have.
     """
-    with scratch_scope(ledger.spark) as keep:
-        scanned = exports.scan(exports.of_kind(files, exports.URL_LIST))
-        with alongside(ledger.spark, save_verdicts, exports.verdicts(scanned), verdict_folder):
-            decisions = keep(_decide(ledger, _file_lines(scanned)), "load-decisions")
-            return _enqueue(ledger, decisions, "URLs listed")
+
+    def lines_of(scanned: DataFrame) -> DataFrame:
+        urls = exports.typed_records(scanned, URL_LIST, (*UPLOAD, "uploaded_at", "line_no"))
+        return queueing.listings(urls, "list", _FILE_ORDER, "file_id", "uploaded_at")
+
+    return _load_files(ledger, exports.of_kind(files, URL_LIST), lines_of, verdict_folder)
+
+
+def save_receipts(ledger: StoredTable, load: FileLoadResult, report_folder: str) -> DataFrame:
+    """Store and return a load's receipts, with the ``queue_position`` that each URL has now.
+
+    The folder gets them as ``receipts``, and their counts per file as ``files``. Only the queues of
+    the accounts on the lists are read.
+    """
+    per_file = queueing.file_report(load.receipts, load.verdicts)
+    with alongside(ledger.spark, save_report, per_file, f"{report_folder}/files"):
+        with scratch_scope(ledger.spark):
+            queues = ledger.matching(load.decisions, ACCOUNT)
+            placed = queueing.with_queue_positions(load.receipts, queues)
+            return save_report(placed, f"{report_folder}/receipts")
 
 
 def queue_candidates(
@@ -76,12 +118,23 @@ def queue_candidates(
     min_messages: int = MIN_MESSAGES,
 ) -> LoadResult:
     """Queue the removal candidates of the inbox analysis, the most persistent first."""
-    return _queue_by_count(ledger, candidate_urls(messages, contacts, accounts, min_messages))
+    urls = candidate_urls(messages, contacts, accounts, min_messages)
+    listed = queueing.listings(urls, "inbox", [-F.col("from_count")])
+    return _queue_computed(ledger, listed, "URLs from inboxes")
 
 
-def queue_reviewed(ledger: StoredTable, path: str) -> LoadResult:
-    """Queue a saved candidate list, or an edited copy of it, each row for its own account."""
-    return _queue_by_count(ledger, CANDIDATE_LIST.read(ledger.spark, path).replace("", None, "url"))
+def queue_reviewed(ledger: StoredTable, path: str, account_id: int | None = None) -> FileLoadResult:
+    """Queue a saved candidate list, or an edited copy of it, in file order.
+
+    Each record goes to its own account, or else to ``account_id``, or else is rejected.
+    """
+
+    def lines_of(scanned: DataFrame) -> DataFrame:
+        layout = URL_LIST.with_field(Field("account_id", "account_id", "bigint"))
+        urls = exports.typed_records(scanned, layout, _FILE_ORDER)
+        return queueing.listings(_with_default(urls, account_id), "inbox", _FILE_ORDER)
+
+    return _load_saved_list(ledger, path, lines_of)
 
 
 def queue_crawled(
@@ -93,25 +146,45 @@ def queue_crawled(
     return _queue_computed(ledger, listed, "URLs crawled")
 
 
-def queue_saved_profiles(ledger: StoredTable, path: str, crawls: DataFrame) -> LoadResult:
-    """Queue a saved profile list, each row for the account of its crawl.
+def queue_saved_profiles(
+    ledger: StoredTable, path: str, crawls: DataFrame, account_id: int | None = None
+) -> FileLoadResult:
+    """Queue a saved profile list, or an edited copy of it, in file order.
 
     ``path`` is the extractor's output folder, of which only the current list is read, or any file.
+    Each record goes to the account of its crawl, or else to ``account_id``, or else is rejected.
     """
-    saved = PROFILE_LIST.read(ledger.spark, path).replace("", None, "url")
-    urls = skew_join(saved, crawls, ["crawl_id"])
-    listed = queueing.listings(urls, "crawl", ["crawl_id"], "crawl_id", "started_at")
-    return _queue_computed(ledger, listed, "URLs on saved lists")
 
+    def lines_of(scanned: DataFrame) -> DataFrame:
+        layout = URL_LIST.with_field(Field("crawl_id", "crawl_id", "bigint"))
+        saved = exports.typed_records(scanned, layout, _FILE_ORDER)
+        urls = _with_default(skew_join(saved, crawls, ["crawl_id"], "left"), account_id)
+        urls = urls.withColumn("started_at", F.coalesce("started_at", F.localtimestamp()))
+        return queueing.listings(urls, "crawl", _FILE_ORDER, "crawl_id", "started_at")
 
-def _file_lines(scanned: DataFrame) -> DataFrame:
-    urls = exports.typed_records(scanned, exports.URL_LIST, (*UPLOAD, "uploaded_at", "line_no"))
-    return queueing.listings(urls, "list", ["file_id", "line_no"], "file_id", "uploaded_at")
+    return _load_saved_list(ledger, path, lines_of)
 
 
-def _queue_by_count(ledger: StoredTable, candidates: DataFrame) -> LoadResult:
-    listed = queueing.listings(candidates, "inbox", [-F.col("from_count")])
-    return _queue_computed(ledger, listed, "URLs from inboxes")
+def _with_default(urls: DataFrame, account_id: int | None) -> DataFrame:
+    return urls.withColumn("account_id", F.coalesce("account_id", F.lit(account_id)))
+
+
+def _load_saved_list(ledger: StoredTable, path: str, lines_of: ListReader) -> FileLoadResult:
+    files = numbered_by_name(read_uploads(ledger.spark, path, ALL_ACCOUNTS, URL_LIST.name))
+    return _load_files(ledger, files, lines_of, f"{ledger.folder}/verdicts")
+
+
+def _load_files(
+    ledger: StoredTable, files: DataFrame, lines_of: ListReader, verdict_folder: str
+) -> FileLoadResult:
+    spark = ledger.spark
+    with scratch_scope(spark) as keep:
+        scanned = exports.scan(files)
+        with alongside(spark, save_verdicts, exports.verdicts(scanned), verdict_folder) as verdicts:
+            listed = keep(lines_of(scanned), "listed")
+            load = _enqueue(ledger, keep(_decide(ledger, listed), "load-decisions"), "URLs listed")
+    receipts = queueing.receipts(listed, load.decisions, exports.refused(verdicts.result()))
+    return FileLoadResult(**vars(load), verdicts=verdicts.result(), receipts=receipts)
 
 
 def _queue_computed(ledger: StoredTable, listed: DataFrame, title: str) -> LoadResult:

@@ -1,17 +1,20 @@
 """Uploaded CSV files: check them, preview them and turn them into typed records.
 
-``files`` has the shape of the ``export_files`` table, with one whole file per row. A file that
-fails its check gives no records and never affects another.
+``files`` has the shape of the ``export_files`` table, with one whole file per row. A large file
+from a folder has a row for each ``piece``. A file that fails its check gives no records and never
+affects another.
 """
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostersift.functions import csv_text
+from rostersift.operators.csv_pieces import piece_bytes, scan_pieces
+from rostersift.operators.keyed import broadcast_if_few
 from rostersift.operators.spreading import use_all_cores
 from rostersift.schemas import UPLOAD
 from rostersift.sources.scratch import materialize
@@ -48,6 +51,10 @@ class ExportKind:
         own = ", ".join(f"{field.name} {field.data_type}" for field in self.fields)
         return f"file_id bigint, account_id bigint, {own}"
 
+    def with_field(self, field: Field) -> "ExportKind":
+        """The same kind, of which one more column is read."""
+        return replace(self, fields=(*self.fields, field))
+
     @property
     def required_headings(self) -> list[str]:
         """The headings without which a file is refused."""
@@ -83,7 +90,11 @@ CONTACTS = ExportKind(
 URL_LIST = ExportKind("url_list", (Field("URL", "url", required=True),))
 KINDS = (MESSAGES, CONTACTS, URL_LIST)
 
-_CONVERSIONS = {"timestamp_ntz": csv_text.export_time, "date": csv_text.export_date}
+_CONVERSIONS = {
+    "timestamp_ntz": csv_text.export_time,
+    "date": csv_text.export_date,
+    "bigint": lambda text: text.try_cast("bigint"),
+}
 
 
 def validate(files: DataFrame) -> DataFrame:
@@ -92,29 +103,34 @@ def validate(files: DataFrame) -> DataFrame:
     The verdict is ``no_account`` (it lay outside any account's folder), ``empty``, ``malformed``
     (it ends inside quotes, or a record is wider than the header), ``missing_column`` or ``ok``. A
     file of an unknown kind is checked as a URL list. A refused file keeps its text in
-    ``refused_content``, so that it can be set aside and repaired.
+    ``refused_content``, so that it can be set aside and repaired, unless it had to be split.
     """
-    return _checked(with_fingerprint(files)).select(*_verdict_columns())
+    return verdicts(scan(files))
 
 
 def scan(files: DataFrame) -> DataFrame:
-    """Go through the text of each file once, for both its ``verdicts`` and its ``typed_records``.
+    """Find the records of each file, for both its ``verdicts`` and its ``typed_records``.
 
-    The result is a scratch table with one row for each ``part`` of a file's ``lines`` of CSV.
+    The result lies in scratch tables, and has one row for each ``part`` of a file's ``lines`` of
+    CSV. A small file is gone through once, by one task. A large one is cut into pieces if it did
+    not come in pieces, and those are scanned side by side.
     """
-    last_part = F.when(F.col("verdict") == OK, (F.size("lines") - 2) / RECORDS_PER_PART)
-    parts = F.transform(
-        F.sequence(F.lit(0), F.zeroifnull(last_part.cast("int"))),
-        lambda part: _record_lines(part * RECORDS_PER_PART, RECORDS_PER_PART),
-    )
-    scanned = _checked(with_fingerprint(files)).select(*_verdict_columns(), parts.alias("parts"))
-    in_parts = scanned.select("*", F.posexplode_outer("parts").alias("part", "lines"))
-    return materialize(in_parts.drop("parts"), "scanned-files")
+    files = with_fingerprint(files)
+    if "piece" not in files.columns:
+        files = files.withColumns({"path": F.lit(""), "piece": F.lit(None).cast("bigint")})
+    stored = materialize(_scan_or_cut(files.where(F.isnull("piece"))), "scanned-files")
+    scanned = stored.where(~F.col("is_cut")).drop("is_cut", "path")
+    cut = stored.where("is_cut").withColumns({"piece": F.col("part"), "content": F.get("lines", 0)})
+    cut, given = map(_as_pieces, (cut, files.where(F.isnotnull("piece"))))
+    if cut.union(given).isEmpty():
+        return scanned
+    pieces = materialize(cut.hint("rebalance"), "cut-files").union(given)
+    return scanned.unionByName(_scan_split(pieces), allowMissingColumns=True)
 
 
 def verdicts(scanned: DataFrame) -> DataFrame:
     """What ``validate`` gives, from a ``scan``."""
-    return scanned.where(F.col("part") == 0).drop("part", "lines")
+    return scanned.where(F.col("part") == 0).drop("part", "lines", "records_before")
 
 
 def with_fingerprint(files: DataFrame) -> DataFrame:
@@ -153,15 +169,11 @@ def of_kind(files: DataFrame, *kinds: ExportKind) -> DataFrame:
 
 def preview(files: DataFrame, count: int = PREVIEW_RECORDS) -> DataFrame:
     """The first records of each readable file, as they are: nothing trimmed, typed or nulled."""
-    first_lines = F.posexplode(_record_lines(F.lit(0), count)).alias("index", "line")
-    return (
-        _checked(files)
-        .select("file_id", first_lines)
-        .select(
-            "file_id",
-            (F.col("index") + 1).alias("record_no"),
-            csv_text.record_fields(F.col("line")).alias("fields"),
-        )
+    lines = _numbered_lines(scan(files).where(F.col("records_before") < count))
+    fields = csv_text.record_fields(F.col("line")).alias("fields")
+    line_no = F.col("line_no")
+    return lines.where(line_no <= count).select(
+        "file_id", line_no.cast("int").alias("record_no"), fields
     )
 
 
@@ -183,18 +195,13 @@ def typed_records(
     Columns are found by heading, in any order. A value is null if its column is absent, its record
     is short, or it is empty or one of the ``null_markers``; pass none to keep the surname ``NA``.
 
-    Only finding where records end is sequential within a file. The later parts of a large file are
-    spread, so that tasks share splitting, typing and writing them. Small files are not shuffled.
+    The later parts of a file that one task scanned are spread, so that tasks share splitting,
+    typing and writing them. Short files and the pieces of split ones are not shuffled.
     """
-    parts, is_first = of_kind(scanned, kind), F.col("part") == 0
+    parts, is_later = of_kind(scanned, kind), F.zeroifnull("part") > 0
     places = [F.array_position("columns_found", field.heading) - 1 for field in kind.fields]
-    lines = (
-        parts.where(is_first)
-        .union(parts.where(~is_first).hint("rebalance"))
-        .withColumn("places", F.array(*places).cast("array<int>"))
-        .select("*", F.posexplode("lines").alias("index", "line"))
-        .withColumn("line_no", F.col("part") * RECORDS_PER_PART + F.col("index") + 1)
-    )
+    spread = parts.where(~is_later).union(parts.where(F.col("part") > 0).hint("rebalance"))
+    lines = _numbered_lines(spread.withColumn("places", F.array(*places).cast("array<int>")))
     # Cleaning all fields in one array keeps the generated code small enough for the JIT compiler.
     values = F.transform(
         csv_text.record_fields(F.col("line")),
@@ -228,6 +235,73 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, (profile(name, table) for name, table in tables.items()))
 
 
+def _scan_or_cut(files: DataFrame) -> DataFrame:
+    """The parts of whole files. Those of a large one, which ``is_cut``, are its raw pieces."""
+    content, size = F.col("content"), piece_bytes(files.sparkSession)
+    is_cut = (F.octet_length(content) > size).eqNullSafe(True)
+    header_line = _by_kind(lambda kind: csv_text.first_record(content, kind.preamble_lines))
+    found = {
+        "is_malformed": content.isNotNull() & ~csv_text.scanned_to_end(F.col("scan")),
+        "is_empty": content.isNull() | (F.size("lines") == 0),
+        "records": F.size("lines") - 1,
+    }
+    checked = (
+        use_all_cores(files)
+        .withColumns({"is_cut": is_cut, "large": F.when(is_cut, content)})
+        .withColumn("content", F.when(~F.col("is_cut"), content))
+        .withColumn("header_line", header_line)
+        .withColumn("header", csv_text.record_fields(F.col("header_line")))
+        .withColumn("scan", csv_text.scan_records(content, _preamble_lines(), F.size("header")))
+        .withColumn("lines", F.array_remove("scan", ""))
+        .withColumns(found)
+        .withColumn("verdict", _verdict())
+    )
+
+    # A filter on the verdict would be pushed below the scan, which would then run twice.
+    is_ok = F.col("verdict") == OK
+    last_part = F.when(is_ok, (F.col("records") - 1) / RECORDS_PER_PART).cast("int")
+    parts = F.transform(
+        F.sequence(F.lit(0), F.zeroifnull(last_part)),
+        lambda part: F.when(is_ok, F.slice("lines", part * RECORDS_PER_PART + 2, RECORDS_PER_PART)),
+    )
+    pieces = F.transform(csv_text.cut_at_lines(F.col("large"), size), lambda text: F.array(text))
+    return (
+        checked.select(*_verdict_columns(), "path", "is_cut", F.nvl(pieces, parts).alias("parts"))
+        .select("*", F.posexplode_outer("parts").alias("part", "lines"))
+        .withColumn("records_before", F.col("part").cast("bigint") * RECORDS_PER_PART)
+        .drop("parts")
+    )
+
+
+def _as_pieces(rows: DataFrame) -> DataFrame:
+    file = F.struct(*UPLOAD, "kind", "uploaded_at", "fingerprint", "path").alias("file")
+    return rows.select(file, _preamble_lines().alias("preamble_lines"), "piece", "content")
+
+
+def _scan_split(pieces: DataFrame) -> DataFrame:
+    """Part 0 of a split file is only its verdict. The parts with its lines need no number."""
+    found = scan_pieces(pieces)
+    known = {"is_empty": F.isnull("header"), "content": F.lit(None).cast("string")}
+    checked = found.files.select("*", "file.*").withColumns(known).withColumn("verdict", _verdict())
+    readable = broadcast_if_few(checked.where(F.col("verdict") == OK).select("file"))
+    parts = found.parts.join(readable, "file", "left_semi").select(
+        "file.*", F.col("header").alias("columns_found"), "records_before", "lines"
+    )
+    first_parts = checked.select(*_verdict_columns(), F.lit(0).alias("part"))
+    return first_parts.unionByName(parts, allowMissingColumns=True)
+
+
+def _verdict() -> Column:
+    missing = F.array_except(_by_kind(lambda kind: F.lit(kind.required_headings)), "header")
+    return (
+        F.when(F.col("account_id").isNull(), "no_account")
+        .when(F.col("is_malformed"), "malformed")
+        .when(F.col("is_empty"), "empty")
+        .when(F.size(missing) > 0, "missing_column")
+        .otherwise(OK)
+    )
+
+
 def _verdict_columns() -> list[Column | str]:
     verdict = F.col("verdict")
     return [
@@ -236,34 +310,19 @@ def _verdict_columns() -> list[Column | str]:
         "uploaded_at",
         "verdict",
         F.when(verdict.isin(OK, "missing_column"), F.col("header")).alias("columns_found"),
-        F.when(verdict == OK, F.size("lines") - 1).cast("bigint").alias("records"),
+        F.when(verdict == OK, F.col("records")).cast("bigint").alias("records"),
         F.when(verdict != OK, F.col("content")).alias("refused_content"),
         "fingerprint",
     ]
 
 
-def _checked(files: DataFrame) -> DataFrame:
-    """Add the fields of the ``header``, the text of all ``lines`` of CSV and the ``verdict``."""
-    content = F.col("content")
-    header_line = _by_kind(lambda kind: csv_text.first_record(content, kind.preamble_lines))
-    preamble_lines = _by_kind(lambda kind: kind.preamble_lines)
-    missing = F.array_except(_by_kind(lambda kind: F.lit(kind.required_headings)), "header")
-    verdict = (
-        F.when(F.col("account_id").isNull(), "no_account")
-        .when(content.isNull(), "empty")
-        .when(~csv_text.scanned_to_end(F.col("scan")), "malformed")
-        .when(F.size("lines") == 0, "empty")
-        .when(F.size(missing) > 0, "missing_column")
-        .otherwise(OK)
-    )
-    return (
-        use_all_cores(files)
-        .withColumn("header_line", header_line)
-        .withColumn("header", csv_text.record_fields(F.col("header_line")))
-        .withColumn("scan", csv_text.scan_records(content, preamble_lines, F.size("header")))
-        .withColumn("lines", F.array_remove("scan", ""))
-        .withColumn("verdict", verdict)
-    )
+def _numbered_lines(parts: DataFrame) -> DataFrame:
+    lines = parts.select("*", F.posexplode("lines").alias("index", "line"))
+    return lines.withColumn("line_no", F.col("records_before") + F.col("index") + 1)
+
+
+def _preamble_lines() -> Column:
+    return _by_kind(lambda kind: kind.preamble_lines)
 
 
 def _typed(text: Column, field: Field) -> Column:
@@ -278,8 +337,3 @@ def _by_kind(value: Callable[[ExportKind], Column | int]) -> Column:
         .when(kind == CONTACTS.name, value(CONTACTS))
         .otherwise(value(URL_LIST))
     )
-
-
-def _record_lines(skipped: Column, count: int) -> Column:
-    # A filter on the verdict would be pushed below the scan, which would then run twice.
-    return F.when(F.col("verdict") == OK, F.slice("lines", skipped + 2, count))

@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from rostersift.functions.statuses import PENDING, recognized
 from rostersift.functions.urls import DEFAULT_SITE, Site, normalize_url, url_verdict
-from rostersift.operators.ledger import LEDGER_COLUMNS
+from rostersift.operators.keyed import skew_join
+from rostersift.operators.ledger import LEDGER_COLUMNS, remaining_work
 from rostersift.schemas import ACCOUNT, ACCOUNT_URL
 
+NEW, EXISTING, REJECTED = ACTIONS = "new", "existing", "rejected"
+
 
 def check_urls(listed: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Add each ``url``'s ``verdict``, and its ``normalized_url`` if it is valid."""
@@ -53,14 +56,14 @@ def decide(listed: DataFrame, ledger: DataFrame) -> DataFrame:
     """One row per account and listed URL that says whether it is ``enqueued``.
 
     Source, time and place are those of its first listing. An account's null URLs share one row,
-    which is never enqueued.
+    which is never enqueued, and neither is a URL without an account.
     """
     offers = listed.groupBy(ACCOUNT_URL).agg(
         F.min(F.struct("place", "source", "source_id", "ts")).alias("first"),
         F.count("*").alias("times_listed"),
     )
     known = ledger.select(*ACCOUNT_URL, F.struct("status", "seq", "attempt_seq").alias("row"))
-    is_new = F.col("url").isNotNull() & recognized(F.col("row.status")).isNull()
+    is_new = _is_queueable() & recognized(F.col("row.status")).isNull()
     return offers.join(known, ACCOUNT_URL, "left").select(
         *ACCOUNT_URL,
         "first.*",
@@ -103,9 +106,49 @@ def load_report(url_lists: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def receipts(listed: DataFrame, decided: DataFrame, refused: DataFrame) -> DataFrame:
+    """The ``action`` on every record of some files, whose listings are placed by file and record.
+
+    It is ``rejected`` without a URL or an account, ``new`` for the record that queued its URL, and
+    otherwise ``existing``. A ``refused`` file has one receipt, for record 0, with its verdict.
+    """
+    queued = decided.where("enqueued").select(*ACCOUNT_URL, F.col("place").alias("queued_at"))
+    action = (
+        F.when(~_is_queueable(), REJECTED)
+        .when(F.col("place") == F.col("queued_at"), NEW)
+        .otherwise(EXISTING)
+    )
+    of_records = skew_join(listed, queued, ACCOUNT_URL, "left").select(
+        F.get("place", 0).alias("file_id"),
+        F.get("place", 1).alias("record_no"),
+        *ACCOUNT_URL,
+        action.alias("action"),
+    )
+    of_files = refused.select("file_id", F.lit(0), "account_id", F.lit(None), "verdict")
+    return of_records.union(of_files)
+
+
+def file_report(receipts: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Each file's verdict and records, with the counts of ``ACTIONS`` that add up to those."""
+    counts = (F.count_if(F.col("action") == name).alias(f"{name}_count") for name in ACTIONS)
+    files = verdicts.select("file_id", "verdict", "records")
+    return files.join(receipts.groupBy("file_id").agg(*counts), "file_id", "left").fillna(0)
+
+
+def with_queue_positions(rows: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Add where each URL stands in its account's outstanding work; null if it is not there."""
+    position = F.col("ordinal").alias("queue_position")
+    queues = remaining_work(ledger).select(*ACCOUNT_URL, position)
+    return skew_join(rows, queues, ACCOUNT_URL, "left").select(*rows.columns, "queue_position")
+
+
+def _is_queueable() -> Column:
+    return F.isnotnull("account_id") & F.isnotnull("url")
+
+
 def _listing_counts() -> list[Column]:
     new = F.count_if("enqueued")
-    total = F.sum(F.when(F.col("url").isNotNull(), F.col("times_listed")).otherwise(0))
+    total = F.sum(F.when(_is_queueable(), F.col("times_listed")).otherwise(0))
     return [
         new.alias("new_count"),
         (total - new).alias("existing_count"),

@@ -28,7 +28,9 @@ def ledger_merge(spark: SparkSession, data_dir: str, cut_off: str = "2025-09-01"
     earlier = F.col("logged_at") < F.lit(cut_off).cast("timestamp_ntz")
     stored = ledger_jobs.open_ledger(spark, scratch_path(spark, "ledger"))
     ledger_jobs.import_log(stored, status_log.where(earlier))
-    return ledger_jobs.import_log(stored, status_log.where(~earlier)).select(*_ROW, "seq", "change")
+    merged = ledger_jobs.import_log(stored, status_log.where(~earlier))
+    stored.compact()
+    return merged.select(*_ROW, "seq", "change")
 
 
 def ledger_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +83,14 @@ def url_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.read().select(*_ROW, F.col("source_id").alias("file_id"))
 
 
+def list_receipt_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every record of the uploaded lists, and where its URL stands in the queue."""
+    stored, reports = stored_ledger(spark, data_dir), scratch_path(spark, "reports")
+    (files,) = load_tables(spark, data_dir, "export_files")
+    load = ledger_jobs.load_url_files(stored, files, f"{reports}/verdicts")
+    return ledger_jobs.save_receipts(stored, load, reports)
+
+
 def inbox_to_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queue the removal candidates, and say for each whether it was new to the ledger."""
     tables = load_tables(spark, data_dir, "messages", "contacts", "accounts")

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rostersift.sources.filesystem import literal
 from rostersift.sources.versions import live_versions, new_version
 
 # Spark's defaults would escape with backslashes, drop NUL characters and trim values.
@@ -40,7 +41,7 @@ class CsvList:
         """The list last written to the folder ``path``, or a copy of one edited by hand."""
         schema = ", ".join(f"`{heading}` {data_type}" for _, data_type, heading in self.columns)
         reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, enforceSchema=False)
-        rows = reader.csv(live_versions(spark, path) or path)
+        rows = reader.csv(list(map(literal, live_versions(spark, path) or [path])))
         # No list holds null text, and Spark reads empty text as null.
         return rows.toDF(*(name for name, _, _ in self.columns)).fillna("")
 

@@ -1,57 +1,79 @@
-"""Folders of raw files, read into the shape of the ``export_files`` and ``captures`` tables."""
+"""Folders of raw files, read into the shape of the ``export_files`` and ``captures`` tables.
+
+A path means exactly the file or folder that it spells, and is never a pattern. Inside a folder,
+names that start with a dot or an underscore are hidden, as everywhere in Spark.
+"""
 
 import re
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from rostersift.operators.csv_pieces import piece_bytes
+from rostersift.operators.keyed import broadcast_if_few
 from rostersift.sources import filesystem
-from rostersift.sources.versions import VERSION_NAME, live_versions
+from rostersift.sources.byte_ranges import read_in_pieces
+from rostersift.sources.scratch import scratch_path
+from rostersift.sources.versions import VERSION_PATH, live_versions
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _UPLOAD_PATH = r"(?:/([^/]+)/([^/]+))?/([^/]+)$"
 _PAGE_PATH = r"(?i)/(\d{1,18})/(\d{1,9})\.html$"
+# The names of files that Spark's readers pass over or fail on, even if asked for them by name.
+_UNREADABLE_NAME = re.compile(r"^[._]|:|\._COPYING_$")
 
 
 def read_uploads(
     spark: SparkSession, path: str, account_id: int | None = None, kind: str | None = None
 ) -> DataFrame:
-    """One row per file ``<path>/<account_id>/<kind>/<name>.csv``, with the suffix in any case.
+    """The files ``<path>/<account_id>/<kind>/<name>.csv``, with the suffix in any case.
 
-    With ``account_id`` and ``kind`` given, ``path`` may be any folder of CSV files, or one file
-    with any suffix. Of a job's output folder, only the current version is read. Finding no file is
-    an error.
+    With ``account_id`` and ``kind`` given, ``path`` may be any folder of CSV files, or one file of
+    any name. Of a job's output folder, only the current version is read. Finding no file is an
+    error. A file is one row with a null ``piece``, or if it is large one row for each piece.
 
     A file named by a number has that number as its ``file_id``. Any other gets an id that rises
     with its modification time, so that the newest upload of an account has the highest id. Its
     ``fingerprint``, from account, kind, name and content, is the same however often it is copied.
     """
-    files = _read_files(spark, spark.read, path, "csv")
-    listed = [_as_hadoop_path(uri) for uri in files.inputFiles()]
-    root = _as_hadoop_path(filesystem.qualified(spark, path))
-    stale = _stale_versions(spark, root, listed)
-    listed = [file for file in listed if _version_of(root, file) not in stale]
-    if not listed:
-        raise FileNotFoundError(f"Input has no CSV file to read: {path}")
-    if stale:
-        version = F.regexp_extract("path", f"^(.{{{len(root)},}}?/{VERSION_NAME})/", 1)
-        files = files.where(~version.isin(*stale))
-    return _as_uploads(files.union(_zero_byte_files(files, listed)), account_id, kind)
+    name = path.rpartition("/")[2]
+    if _is_folder(spark, path) or not _UNREADABLE_NAME.search(name):
+        return _as_uploads(_contents(_current_files(spark, path)), account_id, kind)
+    filesystem.copy_file(spark, path, copy := scratch_path(spark, "upload"))
+    files = _contents(_current_files(spark, copy))
+    files = files.withColumn("path", F.lit(filesystem.absolute(spark, path)))
+    return _as_uploads(files, account_id, kind)
 
 
-def stream_uploads(
+def numbered_by_name(uploads: DataFrame) -> DataFrame:
+    """Let ``file_id`` count the files by their paths, the order of a saved list's parts."""
+    numbers = _path_table(uploads.sparkSession, sorted(_paths_of(uploads)))
+    return uploads.drop("file_id").join(broadcast_if_few(numbers), "path")
+
+
+def stream_arrivals(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A folder laid out as for ``read_uploads``, as a stream of the files that arrive.
-
-    Spark's file stream passes over files of zero bytes.
-    """
+    """The ``path`` of each file that arrives in a folder laid out as for ``read_uploads``."""
     reader = spark.readStream
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_uploads(_read_files(spark, reader, folder, "csv"))
+    return _read_files(spark, reader, folder, "csv").select("path")
+
+
+def read_arrivals(spark: SparkSession, folder: str, batch: DataFrame) -> DataFrame:
+    """The uploads that a batch of ``stream_arrivals`` names, and all the folder's empty files.
+
+    A file of zero bytes starts a batch but has no row in it, so those are offered every time.
+    """
+    files = _zero_byte_files(everything := _read_files(spark, spark.read, folder, "csv"))
+    if paths := _paths_of(batch):
+        reader = spark.read.format("binaryFile").schema(everything.schema)
+        files = reader.load(list(map(filesystem.literal, paths))).union(files)
+    return _as_uploads(_contents(files))
 
 
 def read_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,9 +82,10 @@ def read_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
     Other files, such as the frames that a browser saves beside a page, are passed over.
     """
     files = _read_files(spark, spark.read, folder, "html")
+    files = files.union(_zero_byte_files(files))
     return files.where(F.col("path").rlike(_PAGE_PATH)).select(
-        F.regexp_extract("path", _PAGE_PATH, 1).cast("bigint").alias("crawl_id"),
-        F.regexp_extract("path", _PAGE_PATH, 2).cast("int").alias("page_no"),
+        F.regexp_extract("path", _PAGE_PATH, 1).try_cast("bigint").alias("crawl_id"),
+        F.regexp_extract("path", _PAGE_PATH, 2).try_cast("int").alias("page_no"),
         F.col("modificationTime").cast("timestamp_ntz").alias("captured_at"),
         F.lit(False).alias("timed_out"),
         F.col("path").alias("url"),
@@ -71,15 +94,37 @@ def read_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    if not filesystem.exists(spark, path):
+        raise FileNotFoundError(f"Input not found: {path}")
+    return filesystem.is_folder(spark, path)
+
+
 def _read_files(
     spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str, suffix: str
 ) -> DataFrame:
-    if not filesystem.exists(spark, path):
-        raise FileNotFoundError(f"Input not found: {path}")
     in_any_case = "".join(f"[{letter}{letter.upper()}]" for letter in suffix)
-    names = f"*.{in_any_case}" if filesystem.is_folder(spark, path) else "*"
+    names = f"*.{in_any_case}" if _is_folder(spark, path) else "*"
     reader = reader.format("binaryFile").schema(_FILE_SCHEMA)
-    return reader.load(path, recursiveFileLookup=True, pathGlobFilter=names)
+    return reader.load(filesystem.literal(path), recursiveFileLookup=True, pathGlobFilter=names)
+
+
+def _current_files(spark: SparkSession, path: str) -> DataFrame:
+    """The CSV files at a path, but for those of versions that were replaced or never finished."""
+    files = _read_files(spark, spark.read, path, "csv")
+    root = _as_hadoop_path(filesystem.qualified(spark, path))
+    in_version = rf"^((.{{{len(root)},}}?){VERSION_PATH})/"
+    found = [re.match(in_version, file) for file in _listed(files)]
+    outputs = {match[1]: match[2] for match in found if match}
+    stale = set(outputs).difference(*(live_versions(spark, each) for each in set(outputs.values())))
+    if all(match and match[1] in stale for match in found):
+        raise FileNotFoundError(f"Input has no CSV file to read: {path}")
+    files = files.union(_zero_byte_files(files))
+    return files.where(~F.regexp_extract("path", in_version, 1).isin(*stale)) if stale else files
+
+
+def _listed(files: DataFrame) -> list[str]:
+    return [_as_hadoop_path(uri) for uri in files.inputFiles()]
 
 
 def _as_hadoop_path(uri: str) -> str:
@@ -87,25 +132,36 @@ def _as_hadoop_path(uri: str) -> str:
     return unquote(uri).replace(":///", ":/", 1).rstrip("/")
 
 
-def _version_of(root: str, file: str) -> str | None:
-    """The version folder below ``root`` that holds a file, if any."""
-    found = re.compile(f"/{VERSION_NAME}(?=/)").search(file, len(root))
-    return found and file[: found.end()]
+def _paths_of(files: DataFrame) -> list[str]:
+    """No more than Spark's own listing of these files has brought to the driver already."""
+    return files.agg(F.collect_set("path")).first()[0]
 
 
-def _stale_versions(spark: SparkSession, root: str, listed: list[str]) -> set[str]:
-    """The version folders among these files that were replaced or never finished."""
-    found = {_version_of(root, file) for file in listed} - {None}
-    outputs = {version.rpartition("/")[0] for version in found}
-    return found.difference(*(live_versions(spark, output) for output in outputs))
+def _path_table(spark: SparkSession, paths: list[str]) -> DataFrame:
+    numbers = pa.array(range(1, len(paths) + 1), pa.int64())
+    return spark.createDataFrame(pa.table({"path": pa.array(paths, "string"), "file_id": numbers}))
 
 
-def _zero_byte_files(files: DataFrame, listed: list[str]) -> DataFrame:
+def _zero_byte_files(files: DataFrame) -> DataFrame:
     """Spark lists these files, but gives no row for them. They count as the oldest."""
-    paths = files.sparkSession.createDataFrame(zip(listed), "path string")
-    return paths.join(files.select("path"), "path", "left_anti").select(
-        "path", F.timestamp_seconds(F.lit(0)), F.lit(0), F.lit(b"")
+    paths = _path_table(files.sparkSession, _listed(files))
+    empty = paths.join(files.select("path"), "path", "left_anti")
+    values = F.timestamp_seconds(F.lit(0)), F.lit(0), F.lit(b"")
+    return empty.select("path", *values).toDF(*files.columns)
+
+
+def _contents(files: DataFrame) -> DataFrame:
+    """The text and ``digest`` of small files as they are, and of large ones by byte range."""
+    spark = files.sparkSession
+    is_large = F.col("length") > piece_bytes(spark)
+    contents = files.where(~is_large).select(
+        *("path", "modificationTime", _text().alias("content")),
+        F.sha2("content", 256).alias("digest"),
+        F.lit(None).cast("bigint").alias("piece"),
     )
+    if large := _paths_of(files.where(is_large)):
+        return contents.unionByName(read_in_pieces(spark, large, piece_bytes(spark)))
+    return contents
 
 
 def _as_uploads(
@@ -120,14 +176,15 @@ def _as_uploads(
     # Seconds in the high bits; the hash tells apart the files of one second.
     seconds = F.shiftleft(F.unix_seconds("modificationTime"), 31)
     id_by_time = seconds + F.shiftrightunsigned(F.xxhash64(account_folder, kind_folder, name), 33)
-    identity = F.concat_ws("/", account.cast("string"), kind, name, F.sha2("content", 256))
     return files.select(
         F.coalesce(number, id_by_time).alias("file_id"),
         account.alias("account_id"),
         kind.alias("kind"),
         F.col("modificationTime").cast("timestamp_ntz").alias("uploaded_at"),
-        _text().alias("content"),
-        identity.alias("fingerprint"),
+        "content",
+        F.concat_ws("/", account.cast("string"), kind, name, "digest").alias("fingerprint"),
+        "path",
+        "piece",
     )
 
 

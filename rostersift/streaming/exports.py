@@ -1,9 +1,11 @@
 """Loading uploads as they arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rostersift.jobs.ingest import ExportStore
+from rostersift.sources.folders import read_arrivals, stream_arrivals
+from rostersift.sources.scratch import scratch_scope
 from rostersift.streaming.sink import for_each_batch
 
 
@@ -12,3 +14,21 @@ def ingest_uploads(
 ) -> StreamingQuery:
     """Append each readable file's records to its typed table once, and set the others aside."""
     return for_each_batch(files, store.load, checkpoint, every)
+
+
+def ingest_folder(
+    spark: SparkSession,
+    folder: str,
+    store: ExportStore,
+    checkpoint: str,
+    every: str | None = None,
+    files_per_batch: int | None = None,
+) -> StreamingQuery:
+    """``ingest_uploads`` for the raw files that arrive in a folder, however large or empty."""
+
+    def ingest(batch: DataFrame) -> None:
+        with scratch_scope(spark):
+            store.load(read_arrivals(spark, folder, batch))
+
+    arrivals = stream_arrivals(spark, folder, files_per_batch)
+    return for_each_batch(arrivals, ingest, checkpoint, every)
