@@ -63,31 +63,35 @@ def parse(html: str) -> tuple[bytes, list[tuple[str, dict[str, str]]], list[list
     pending = [("", [-1], iter(_Tree(html).root.children))]
     while pending:
         tag, element, children = pending[-1]
-        child = next(children, None)
-        if child is None:
-            pending.pop()
-            text += b"\n" * (tag in _LINE_BREAKS)
-            if tag:
-                element[3], element[5] = len(elements), len(text)
-        elif isinstance(child, str):
-            text += unescape(child).replace("\n", " ").replace("\0", "").encode()
+        for child in children:
+            if isinstance(child, str):
+                text += unescape(child).replace("\n", " ").replace("\0", "").encode()
+                continue
+            if tag := child[0]:
+                number = tags.setdefault(child[:2], len(tags))
+                elements.append(element := [len(elements), number, element[0], 0, len(text), 0])
+            pending.append((tag, element, iter(child[2])))
+            break
         else:
-            tag, markup, children = child
+            pending.pop()
             if tag:
-                number = tags.setdefault((tag, markup), len(tags))
-                elements.append(element := [len(elements), number, element[0], 0, len(text), 0])
-            text += b"\n" * (tag in _LINE_BREAKS)
-            pending.append((tag, element, iter(children)))
+                element[3], element[5] = len(elements), len(text) + (tag in _LINE_BREAKS)
+        if tag in _LINE_BREAKS:
+            text += b"\n"
     return bytes(text), [(tag, _attributes(markup)) for tag, markup in tags], elements
 
 
 def _attributes(markup: str) -> dict[str, str]:
-    # Only whole entity names count, so that ``?a=1&region=2`` stays intact.
-    def decode(match: re.Match) -> str:
-        return unescape(match[0]) if match[1] is None or match[1] in html5 else match[0]
+    found = {}
+    for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(markup):
+        value = double_quoted or single_quoted or bare
+        found.setdefault(name.lower(), _ENTITY.sub(_decode, value) if "&" in value else value)
+    return found
 
-    found = reversed(_ATTRIBUTE.findall(markup))
-    return {name.lower(): _ENTITY.sub(decode, "".join(value)) for name, *value in found}
+
+def _decode(entity: re.Match) -> str:
+    """In an attribute only whole entity names count, so that ``?a=1&region=2`` stays intact."""
+    return unescape(entity[0]) if entity[1] is None or entity[1] in html5 else entity[0]
 
 
 class _Open:
@@ -123,7 +127,8 @@ class _Tree:
             elif tag:
                 self._start_tag(tag, markup)
             if text and not (self._top.tag in _TABLE_FRAME and text.isspace()):
-                self._resume_formatting()
+                if self._interrupted:
+                    self._resume_formatting()
                 self._top.content.append(text)
 
     def _tokens(self, html: str) -> Iterator[tuple[str, str, str, str]]:
@@ -150,7 +155,8 @@ class _Tree:
         elif tag in _IMPLIED_ENDS:
             self._close(self._find(*_IMPLIED_ENDS[tag]))
         if tag in _BLOCKS:
-            self._close(self._find(["p"], _BUTTON_SCOPE))
+            if self._by_tag["p"]:
+                self._close(self._find(["p"], _BUTTON_SCOPE))
             if tag in _HEADINGS and self._top.tag in _HEADINGS:
                 self._close(self._top)
         elif tag in _TABLE_PARENTS:
@@ -161,7 +167,7 @@ class _Tree:
                 self._push("tbody", "")
             if frame.tag != "tr" and tag in ("td", "th"):
                 self._push("tr", "")
-        else:
+        elif self._interrupted:
             self._resume_formatting()
         self._push(tag, markup)
         if tag in _VOID or (markup and self._closes_itself(tag, markup)):

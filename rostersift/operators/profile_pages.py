@@ -1,5 +1,7 @@
 """Saved visits to single profiles: their controls, and what those say about the connection."""
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +19,8 @@ from rostersift.operators.spreading import use_all_cores
 
 def with_controls(visits: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame:
     """Add ``more_visible``, ``connect_visible`` and ``remove_found`` for each visit's page."""
-    parsed = use_all_cores(visits).withColumn("page", parse_page(F.col("html")))
-    return parsed.withColumns(_controls(F.col("page"), rules)).drop("page")
+    parsed = use_all_cores(visits).withColumn("pages", F.array(parse_page(F.col("html"))))
+    return parsed.select("*", F.inline(_controls(rules))).drop("pages")
 
 
 def check_visits(
@@ -32,10 +34,11 @@ def check_visits(
     """
     if url is not None:
         visits = visits.where(F.col("url") == url)
-    pages = {"before": parse_page(F.col("html")), "after": parse_page(F.col("html_after"))}
-    after = _controls(F.col("after"), rules)
+    pages = F.array(parse_page(F.col("html")), parse_page(F.col("html_after")))
+    before, after = F.get("controls", 0), F.get("controls", 1)
     no_error = F.lit(None).cast("string")
-    observations = _controls(F.col("before"), rules) | {
+    observations = {
+        **{name: before[name] for name in ("more_visible", "connect_visible", "remove_found")},
         "connect_after": after["connect_visible"],
         "more_after": after["more_visible"] | F.col("html_after").isNull(),
         "timed_out": F.lit(False),
@@ -44,7 +47,8 @@ def check_visits(
     }
     return (
         use_all_cores(visits)
-        .withColumns(pages)
+        .withColumn("pages", pages)
+        .withColumn("controls", _controls(rules))
         .withColumns(observations)
         .withColumn("status", decisions.connection_status())
         .select(
@@ -57,16 +61,22 @@ def check_visits(
     )
 
 
-def _controls(page: Column, rules: PageRules) -> dict[str, Column]:
+@functools.cache
+def _controls(rules: PageRules) -> Column:
+    """The controls of each of the parsed ``pages``. The expression is long, and built only once."""
+    return F.transform("pages", lambda page: _controls_of(page, rules))
+
+
+def _controls_of(page: Column, rules: PageRules) -> Column:
     def is_shown(_: Pattern, button: Column) -> Column:
         return is_visible(page, button)
 
     # The Connect button is looked for in any case, but counts only in the pattern's own.
-    def is_shown_as_written(pattern: Pattern, button: Column) -> Column:
+    def is_shown_in_case(pattern: Pattern, button: Column) -> Column:
         return text_of(page["text"], button).contains(pattern.text or "") & is_visible(page, button)
 
-    return {
-        "more_visible": first_success(page, rules.more, is_shown).isNotNull(),
-        "connect_visible": first_success(page, rules.connect, is_shown_as_written).isNotNull(),
-        "remove_found": any_match(page, rules.remove),
-    }
+    return F.struct(
+        F.isnotnull(first_success(page, rules.more, is_shown)).alias("more_visible"),
+        F.isnotnull(first_success(page, rules.connect, is_shown_in_case)).alias("connect_visible"),
+        any_match(page, rules.remove).alias("remove_found"),
+    )

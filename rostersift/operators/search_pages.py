@@ -2,9 +2,11 @@
 
 A page is parsed once, in the task that reads it. Each of its links is then described once, by a few
 numbers, however many cards enclose it. Copies of a page are dropped at the end, when only the few
-extracted values are left to shuffle.
+extracted values are left to shuffle. The long expressions are built once for each set of rules.
 """
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -160,6 +162,7 @@ def _own_link(links: Column, card: Column) -> Column:
     return F.array_max(F.filter(links, lambda link: ~_is_mutual(link, card)))
 
 
+@functools.cache
 def _people(rules: PageRules, site: Site) -> Column:
     """The cards that have a link of their own, in page order; null without a result area."""
     page = F.col("page")
@@ -197,6 +200,7 @@ def _people(rules: PageRules, site: Site) -> Column:
     return let(let(html.shown_text(page), index_page), read_cards)
 
 
+@functools.cache
 def _next_pattern_no(rules: PageRules) -> Column:
     """The number of the first pattern whose first match is enabled, or null."""
 
