@@ -71,11 +71,28 @@ def test_extraction_from_a_folder_of_pages(spark, tmp_path, run, write, capsys):
     assert urls == [f"https://x.test/in/p{number}" for number in (1, 2, 3)]
 
 
+def test_recovered_profiles_are_queued_with_receipts_and_looked_up(spark, tmp_path, run):
+    card = '<main><div data-view-name="people-search-result"><a href="/in/a">Ann</a>'
+    (tmp_path / "pages/1").mkdir(parents=True)
+    for page_no, html in enumerate(["", card], 1):
+        (tmp_path / f"pages/1/{page_no}.html").write_text(html)
+    assert run("recover --input ~/pages --output ~/out --save ~/report") == 0
+    assert bag(saved(spark, tmp_path / "report"), "page_no", "recovered") == bag([(1, 0), (2, 1)])
+
+    recovered = "--input ~/out/recovered --account 1 --ledger ~/ledger"
+    assert run(f"load {recovered} --receipts ~/load") == 0
+    assert run(f"look-up {recovered} --save ~/found") == 0
+    assert bag(saved(spark, tmp_path / "load/receipts"), "action") == bag([("new",)])
+    assert bag(saved(spark, tmp_path / "found"), "status") == bag([("pending",)])
+
+
 def test_an_imported_status_can_be_overruled_and_old_versions_listed(spark, tmp_path, run):
     write_table(tmp_path / "log.parquet", "status_log", [{"url": "a", "status": "pending"}])
     assert run("import-log --status-log ~/log.parquet --ledger ~/ledger") == 0
     assert run("set-status --ledger ~/ledger --account 1 --url a --status connected") == 0
     assert run("import-log --status-log ~/log.parquet --ledger ~/ledger") == 0
+    assert open_ledger(spark, f"{tmp_path}/ledger").version() == 2
+    assert run("compact --ledger ~/ledger") == 0
     assert run("superseded --folder ~/ledger --save ~/out") == 0
     assert bag(open_ledger(spark, f"{tmp_path}/ledger").read(), "status") == bag([("connected",)])
     assert saved(spark, tmp_path / "out").count() == 2
