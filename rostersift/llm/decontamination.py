@@ -8,6 +8,10 @@ of the plain words go through the same join, which finds copies whose case was c
 A template window that is mostly placeholders would match any table or list, so it is not searched
 for everywhere. It is compared where a more telling window of its item has matched: at an anchor.
 
+Where values take several words or names no capital, the templates do not line up. So the join also
+has one short window without names from each stretch of an item. The few documents that hold such a
+probe are tested against the item's own ``slot_patterns``.
+
 Everything here is a built-in Spark function; no Python runs on the executors.
 """
 
@@ -15,35 +19,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rostersift.llm.sieve import sieve
-from rostersift.operators.keyed import are_few, broadcast_if_few, skew_join
+from rostersift.llm.slot_patterns import PATTERN_WORDS, holds_pattern, stretch_patterns
+from rostersift.llm.templates import NAME, NUMBER, UNIT, placeholder, window_hash, with_templates
+from rostersift.operators.keyed import are_few, broadcast_if_few, skew_join, top_per_key
 from rostersift.sources.scratch import materialize, scratch_scope
 
-NUMBER, UNIT, NAME, PRONOUN = "<number>", "<unit>", "<name>", "<pronoun>"
-
-# English words that fill a slot of each type. Names are known by their capital letter, and
-# pronouns change along with them.
-NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen
-    fourteen fifteen sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy
-    eighty ninety hundred thousand million billion""".split()
-UNIT_SIGNS = "$ € £ ¥ % ° mm cm m km ft mg g kg lb lbs oz ml l mph kph sec min h hr hrs".split()
-UNIT_NOUNS = """dollar cent euro pound yen percent degree millimeter centimeter meter kilometer
-    millimetre centimetre metre kilometre yard mile gram kilogram ounce ton milliliter liter litre
-    gallon second minute hour day week month year""".split()
-IRREGULAR_UNIT_NOUNS = "inch inches foot feet".split()
-PRONOUNS = "he she him her his hers himself herself".split()
-
-# Scripts that are written without spaces, and the kana signs that Unicode puts in no script.
-_UNSPACED = (
-    r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
-    r"ーｰﾞﾟ"
-)
-# ASCII comes first, which spares most letters the lookup of their script.
-_SPACED_RUN = r"(?:[a-zA-Z]++|[\p{L}\p{M}&&[^" + _UNSPACED + "]])++"
-# A word is a run of letters, one letter of a script without spaces with its marks, a number with
-# its separators, or a unit sign. All else is ignored.
-WORD = _SPACED_RUN + r"|\p{L}\p{M}*+|[0-9]++(?:[.,][0-9]++)*+|[$€£¥%°]"
-
-_UNITS = [*UNIT_SIGNS, *IRREGULAR_UNIT_NOUNS, *UNIT_NOUNS, *(f"{noun}s" for noun in UNIT_NOUNS)]
 _ITEM = ["item_id", "item_key", "item_words"]
 _LEAK = ["doc_id", "text_hash", *_ITEM]
 # Matched words are kept as bit masks, each for one stretch of so many words of an item.
@@ -52,6 +32,10 @@ _STRETCH = 32
 _WINDOW_ROWS = 8
 # With fewer different words between its values, a text is a bare list and has no wording to copy.
 _LEAST_WORDING = 2
+# What so many different items have in common tells none of them from the others.
+_COMMON_TO = 3
+_PROBE_WORDS = 4
+_SENTENCE_END = r"(?<=[.!?])\s|[。！？\n]"
 _FINDINGS = ["item_id", "matched_words", "coverage", "reparameterised"]
 
 
@@ -74,18 +58,30 @@ def find_leaks(
     is not, or if the item's whole template matches. An item with next to no words but capitalised
     ones is known by those, and a bare list of numbers and units by its values.
 
-    Null and empty texts match nothing, nor do items under ``min_item_words``, which clean text
-    holds by chance. Texts of any length are searched whole. Repeated rows count once, and rows with
-    equal or null ids are told apart by their texts. Other columns are ignored. If either table is
-    empty, there are no rows.
+    What three or more items share word for word, such as an instruction, is not counted as part of
+    an item that has anything else. Of three or more items with one template, the first stands for
+    all when other values are filled in. Clean text holds items under ``min_item_words`` by chance,
+    so those count only word for word and as a whole sentence, line or text.
+
+    Null and empty texts match nothing. Texts of any length are searched whole. Repeated rows count
+    once, and rows with equal or null ids are told apart by their texts. Other columns are ignored.
+    If either table is empty, there are no rows.
     """
     if not 0 < window_words <= _STRETCH:
         raise ValueError(f"window_words must be from 1 to {_STRETCH}.")
     with scratch_scope(docs.sparkSession) as keep:
-        wanted = materialize(_item_windows(benchmark, window_words, min_item_words), "item-windows")
+        all_items = materialize(_items(benchmark), "items")
+        is_short = F.col("item_words") < min_item_words
+        items, short = all_items.where(~is_short), all_items.where(is_short)
+        places = materialize(_own_places(items, window_words), "item-places")
+        wanted = materialize(_item_windows(places, window_words, min_item_words), "item-windows")
+        patterns = materialize(_own_patterns(items), "patterns")
+
         widths = wanted.agg(F.sort_array(F.collect_set("width"))).first()[0] or [window_words]
         searched = wanted.where(F.col("stands_alone") | F.col("is_anchor"))
-        found = materialize(_bindings(_hits(_document_windows(docs, widths), searched)), "bindings")
+        searched = searched.unionByName(_probes(places, patterns), allowMissingColumns=True)
+        windows = _document_windows(docs, widths, with_probes=True)
+        found = materialize(_bindings(_hits(windows, materialize(searched, "searched"))), "found")
         bindings, anchors = found.where("stands_alone"), found.where("is_anchor")
         if not anchors.isEmpty():
             rest = _anchored_hits(docs, widths, anchors, wanted.where(~F.col("stands_alone")))
@@ -93,6 +89,16 @@ def find_leaks(
         leaks = _coverage(_alignments(bindings)).where(
             F.col("matched_words") >= F.least("item_words", F.lit(min_matched_words))
         )
+        leaks = materialize(leaks, "window-leaks")
+
+        in_full = leaks.where(F.col("matched_words") == F.col("item_words"))
+        probed = found.where(F.isnull("stands_alone")).select(_LEAK).subtract(in_full.select(_LEAK))
+        if not (probed := materialize(probed, "probed")).isEmpty():
+            leaks = leaks.union(_pattern_leaks(docs, probed, patterns))
+            best_first = [F.desc("matched_words"), "reparameterised"]
+            leaks = top_per_key(leaks, _LEAK, best_first, 1).drop("ordinal")
+        if not short.isEmpty():
+            leaks = leaks.union(_short_leaks(docs, short))
         leaks = leaks.withColumn("coverage", F.col("matched_words") / F.col("item_words"))
         return keep(leaks.select("doc_id", "text_hash", *_FINDINGS), "leaks")
 
@@ -127,98 +133,111 @@ def _identity(text_hash: Column) -> Column:
     return F.struct("doc_id", text_hash.alias("text_hash"))
 
 
-def _placeholder(word: Column, lowered: Column) -> Column:
-    """The type of the slot that a word fills; null for an ordinary word."""
-    first = F.ascii(word)
+def _document_windows(docs: DataFrame, widths: list[int], with_probes: bool = False) -> DataFrame:
+    last_start = F.size("plain") - min(widths)
+    windows = [window_hash(view, width) for view in ("plain", "template") for width in widths]
+    if with_probes:
+        windows.append(_probe_hash())
     return (
-        F.when(first.between(ord("0"), ord("9")), NUMBER)
-        .when(
-            lowered.isin(*NUMBER_WORDS, *_UNITS, *PRONOUNS),
-            F.when(lowered.isin(NUMBER_WORDS), NUMBER)
-            .when(lowered.isin(PRONOUNS), PRONOUN)
-            .otherwise(UNIT),
-        )
-        .when(first != F.ascii(lowered), NAME)
+        with_templates(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")))
+        .withColumn("at", F.explode(F.when(last_start >= 0, F.sequence(F.lit(0), last_start))))
+        .withColumn("window", F.explode(F.array(*windows)))
+        .withColumn("found", F.slice("words", F.col("at") + 1, max(widths)))
+        .select("doc_id", "text_hash", "at", "window", "found")
     )
 
 
-def _with_templates(rows: DataFrame) -> DataFrame:
-    """Add the lower-case words of text, and hashes of those words and of their template."""
+def _items(benchmark: DataFrame) -> DataFrame:
+    """The items that have words. One ``has_variants`` unless another stands for its template."""
+    items = (
+        with_templates(benchmark.select("item_id", "text").distinct())
+        .withColumns({"item_key": F.xxhash64("text"), "item_words": F.size("words")})
+        .where(F.col("item_words") > 0)
+        .withColumn("types", F.zip_with("written", "words", placeholder))
+        .withColumn("template_key", F.xxhash64("template"))
+    )
+    templates = items.groupBy("template_key").agg(
+        F.count_distinct(F.xxhash64("plain")).alias("fillings"),
+        F.min(F.struct("item_id", "item_key"))["item_key"].alias("first_key"),
+    )
+    has_variants = (F.col("fillings") < _COMMON_TO) | (F.col("item_key") == F.col("first_key"))
+    return skew_join(items, templates, ["template_key"]).select(
+        *(*_ITEM, "words", "types", "plain", "template", "template_key"),
+        has_variants.alias("has_variants"),
+    )
+
 
-    def canonical(word: Column, lowered: Column) -> Column:
-        return F.xxhash64(F.coalesce(_placeholder(word, lowered), lowered))
+def _own_places(items: DataFrame, window_words: int) -> DataFrame:
+    """An item's own windows, cut out at ``item_at``. Its ``item_words`` become what they cover."""
 
+    def window_of(view: str) -> Column:
+        return F.slice(view, F.col("at") + 1, "width")
+
+    places = (
+        items.withColumn("width", F.least("item_words", F.lit(window_words)))
+        .withColumn("has_wording", _wording("words", "types", with_names=True) >= _LEAST_WORDING)
+        .withColumn("names_are_fixed", _wording("words", "types") < _LEAST_WORDING)
+        .withColumn("words_key", F.xxhash64("plain"))
+        .withColumn("at", F.explode(F.sequence(F.lit(0), F.col("item_words") - F.col("width"))))
+        .withColumns({"expected": window_of("words"), "slots": window_of("types")})
+        .withColumns({view: window_of(view) for view in ("plain", "template")})
+        .withColumn("wording_key", F.xxhash64("plain"))
+        .drop("words", "types")
+    )
+    holders = places.groupBy("wording_key").agg(
+        (F.count_distinct("words_key") < _COMMON_TO).alias("in_few_items"),
+        (F.count_distinct("template_key") < _COMMON_TO).alias("in_few_templates"),
+    )
+    is_own = F.col("in_few_items") | (F.col("in_few_templates") & F.col("has_variants"))
+    item = Window.partitionBy(*_ITEM)
+    new_words = F.least("width", F.col("at") - F.lag("at").over(item.orderBy("at")))
     return (
-        rows.withColumn("written", F.regexp_extract_all("text", F.lit(WORD), 0))
-        .withColumn("words", F.transform("written", lambda word: F.lower(word)))
-        .withColumn("plain", F.transform("words", lambda word: F.xxhash64(word)))
-        .withColumn("template", F.zip_with("written", "words", canonical))
+        skew_join(places, holders, ["wording_key"])
+        .withColumn("counts", is_own | ~F.bool_or(is_own).over(item))
+        .where("counts")
+        .withColumn("new_words", new_words)
+        .withColumn("item_words", F.sum("new_words").over(item).cast("int"))
+        .withColumns({"item_at": F.col("at"), "at": F.lit(0)})
     )
 
 
-def _window(view: str, width: int) -> Column:
-    """A hash of ``width`` elements of the plain or the template view, from position ``at``."""
-    elements = (F.get(view, F.col("at") + step) for step in range(width))
-    return F.xxhash64(F.lit(view == "plain"), F.lit(width), *elements)
+def _wording(words: str, slots: str, with_names: bool = False) -> Column:
+    """How many different words are no values."""
 
+    def is_fixed(_: Column, step: Column) -> Column:
+        slot = F.get(slots, step)
+        return F.isnull(slot) | (F.lit(with_names) & (slot == NAME))
 
-def _document_windows(docs: DataFrame, widths: list[int]) -> DataFrame:
-    last_start = F.size("plain") - min(widths)
-    windows = [_window(view, width) for view in ("plain", "template") for width in widths]
-    return (
-        _with_templates(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")))
-        .withColumn("at", F.explode(F.when(last_start >= 0, F.sequence(F.lit(0), last_start))))
-        .withColumn("window", F.explode(F.array(*windows)))
-        .withColumn("found", F.slice("words", F.col("at") + 1, max(widths)))
-        .select("doc_id", "text_hash", "at", "window", "found")
-    )
+    return F.size(F.array_distinct(F.filter(words, is_fixed)))
 
 
-def _item_windows(benchmark: DataFrame, window_words: int, min_item_words: int) -> DataFrame:
+def _item_windows(places: DataFrame, window_words: int, min_item_words: int) -> DataFrame:
     """The plain and the template windows of all items.
 
     One that ``stands_alone`` counts wherever it matches. The others are compared where one that
     ``is_anchor`` has matched: any telling window of the item, or its best if it has none.
     """
-
-    def wording(words: str, slots: str, with_names: bool = False) -> Column:
-        def is_fixed(_: Column, step: Column) -> Column:
-            slot = F.get(slots, step)
-            return F.isnull(slot) | (F.lit(with_names) & (slot == NAME))
-
-        return F.size(F.array_distinct(F.filter(words, is_fixed)))
-
     item = Window.partitionBy(*_ITEM)
     is_telling = 2 * F.col("wording") >= F.col("width")
-    best = F.min(F.struct((-F.col("wording")).alias("rank"), "at")).over(item)["at"]
-    has_rest = F.col("has_wording") & ~F.bool_and(is_telling).over(item)
-    items = (
-        _with_templates(benchmark.select("item_id", "text").distinct())
-        .withColumns({"item_key": F.xxhash64("text"), "item_words": F.size("words")})
-        .where(F.col("item_words") >= min_item_words)
-        .withColumn("width", F.least("item_words", F.lit(window_words)))
-        .withColumn("types", F.zip_with("written", "words", _placeholder))
-        .withColumn("has_wording", wording("words", "types", with_names=True) >= _LEAST_WORDING)
-        .withColumn("names_are_fixed", wording("words", "types") < _LEAST_WORDING)
-        .withColumn("at", F.explode(F.sequence(F.lit(0), F.col("item_words") - F.col("width"))))
-        .withColumn("expected", F.slice("words", F.col("at") + 1, "width"))
-        .withColumn("slots", F.slice("types", F.col("at") + 1, "width"))
-        .withColumn("checked_steps", F.array_compact(F.transform("slots", _step_if_checked)))
+    best = F.min(F.struct((-F.col("wording")).alias("rank"), "item_at")).over(item)["item_at"]
+    has_rest = F.col("has_variants") & F.col("has_wording") & ~F.bool_and(is_telling).over(item)
+    items = places.withColumn(
+        "checked_steps", F.array_compact(F.transform("slots", _step_if_checked))
     )
 
     def window_of(view: str) -> Column:
         widths = range(min(min_item_words, window_words), window_words + 1)
-        by_width = (F.when(F.col("width") == width, _window(view, width)) for width in widths)
+        by_width = (F.when(F.col("width") == width, window_hash(view, width)) for width in widths)
         return F.coalesce(*by_width).alias(view)
 
     shared = [*_ITEM, "width", "expected", "slots", "checked_steps", "names_are_fixed"]
     windows = items.select(
-        *(*shared, "at", "has_wording", window_of("plain"), window_of("template")),
-        wording("expected", "slots").alias("wording"),
+        *(*shared, "item_at", "has_wording", "has_variants"),
+        *map(window_of, ("plain", "template")),
+        _wording("expected", "slots").alias("wording"),
     ).withColumns(
         {
-            "item_at": F.col("at"),
-            "is_anchor": has_rest & (is_telling | (F.col("at") == best)),
+            "is_anchor": has_rest & (is_telling | (F.col("item_at") == best)),
             "must_be_whole": ~F.bool_or(is_telling).over(item),
         }
     )
@@ -227,7 +246,8 @@ def _item_windows(benchmark: DataFrame, window_words: int, min_item_words: int)
     def windows_of(view: str, stands_alone: Column, rows: DataFrame) -> DataFrame:
         return rows.select(F.col(view).alias("window"), stands_alone.alias("stands_alone"), *shared)
 
-    templates = windows_of("template", is_telling, windows.where(is_telling | F.col("has_wording")))
+    is_searched = F.col("has_variants") & (is_telling | F.col("has_wording"))
+    templates = windows_of("template", is_telling, windows.where(is_searched))
     return windows_of("plain", F.lit(True), windows).union(templates)
 
 
@@ -235,6 +255,50 @@ def _step_if_checked(slot: Column, step: Column) -> Column:
     return F.when(slot.isin(NUMBER, UNIT, NAME), step)
 
 
+def _own_patterns(items: DataFrame) -> DataFrame:
+    patterns = stretch_patterns(items.where("has_variants"))
+    common = patterns.groupBy("pattern").count().where(F.col("count") >= _COMMON_TO)
+    return skew_join(patterns, common, ["pattern"], "left_anti")
+
+
+def _probes(places: DataFrame, patterns: DataFrame) -> DataFrame:
+    """For each pattern, the short window without names that is rarest, and then the longest."""
+    words, slots = (F.slice(name, 1, _PROBE_WORDS) for name in ("expected", "slots"))
+    letters = F.length(F.array_join(F.filter(words, lambda _, at: F.isnull(F.get(slots, at))), ""))
+    probes = places.where(~F.array_contains(slots, NAME).eqNullSafe(True) & (letters > 0)).select(
+        *(*_ITEM, "item_at", letters.alias("letters"), _probe_hash().alias("window")),
+        F.floor(F.col("item_at") / PATTERN_WORDS).alias("stretch"),
+    )
+    probes = probes.join(patterns, ["item_key", "stretch"], "left_semi")
+    counted = skew_join(probes, probes.groupBy("window").count(), ["window"])
+    best = top_per_key(counted, [*_ITEM, "stretch"], ["count", F.desc("letters"), "item_at"], 1)
+    return best.select("window", *_ITEM)
+
+
+def _probe_hash() -> Column:
+    return F.bitwise_not(window_hash("template", _PROBE_WORDS))
+
+
+def _pattern_leaks(docs: DataFrame, probed: DataFrame, patterns: DataFrame) -> DataFrame:
+    """The words of the stretches whose patterns match, for the documents that hold a probe."""
+    texts = docs.select("text", F.xxhash64("text").alias("text_hash"))
+    texts = texts.join(broadcast_if_few(probed.select("text_hash")), "text_hash", "left_semi")
+    words = with_templates(texts.dropDuplicates(["text_hash"])).select("text_hash", "words")
+    tests = skew_join(skew_join(probed, patterns, ["item_key"]), words, ["text_hash"])
+    matched = tests.where(holds_pattern(F.col("words"), F.col("pattern")))
+    return matched.groupBy(_LEAK).agg(F.least(F.sum("pattern_words"), "item_words"), F.lit(True))
+
+
+def _short_leaks(docs: DataFrame, short: DataFrame) -> DataFrame:
+    """The ``short`` items that are, word for word, all of a sentence, a line or a text."""
+    units = F.concat(F.array("text"), F.split("text", "\n"), F.split("text", _SENTENCE_END))
+    parts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    whole = F.xxhash64("plain").alias("window")
+    parts = with_templates(parts.withColumn("text", F.explode(F.array_distinct(units))))
+    hits = _hits(parts.select("doc_id", "text_hash", whole), short.select(whole, *_ITEM))
+    return hits.select(_LEAK).distinct().select(*_LEAK, "item_words", F.lit(False))
+
+
 def _hits(windows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Join the windows of the documents, which are many times the corpus, with those of the items.
 
@@ -310,7 +374,9 @@ def _bindings(hits: DataFrame) -> DataFrame:
 def _alignments(bindings: DataFrame) -> DataFrame:
     """The ``masks`` of the words that count, for each place where a document meets an item.
 
-    Where the slots are inconsistent, only the windows that match word for word count.
+    A word that is put in or left out shifts the rest, so all shifts that lie closer together than
+    the item is long are one such place. Where its slots are inconsistent, only the windows that
+    match word for word count.
     """
 
     def distinct(among: Column, *parts: str) -> Column:
@@ -323,14 +389,18 @@ def _alignments(bindings: DataFrame) -> DataFrame:
     values_keep_together = distinct(slots, "value", "filled") == distinct(slots, "value")
     names_keep_apart = distinct(names, "value", "filled") == distinct(names, "filled")
     is_consistent = values_keep_together & names_keep_apart
-    return bindings.groupBy(*_LEAK, "shift").agg(
+    by_shift = Window.partitionBy(*_LEAK).orderBy("shift")
+    is_apart = F.col("shift") - F.lag("shift").over(by_shift) >= F.col("item_words")
+    placed = bindings.withColumn("is_apart", is_apart)
+    placed = placed.withColumn("place", F.count_if("is_apart").over(by_shift))
+    return placed.groupBy(*_LEAK, "place").agg(
         F.when(is_consistent, masks("matched")).otherwise(masks("verbatim")).alias("masks"),
         (is_consistent & ~F.bool_and("is_verbatim")).alias("reparameterised"),
     )
 
 
 def _coverage(alignments: DataFrame) -> DataFrame:
-    """Add up a document's alignments with an item, of which each inserted word starts a new one."""
+    """Add up the words that a document's alignments with an item match, each word once."""
     # A window may reach into the next stretch, whose words are the upper half of the mask.
     half = F.expr(f"shiftright(mask, {_STRETCH} * beyond) & {2**_STRETCH - 1}")
     reparameterised = F.bool_or("reparameterised").alias("reparameterised")
