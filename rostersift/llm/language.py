@@ -89,8 +89,8 @@ def fit_language_model(
     """Count the features of the rows (doc_id, text, lang) whose lang is not null.
 
     A language with more than ``docs_per_language`` rows is sampled down to about that many, by a
-    hash of doc_id. The model keeps every feature of the sample. Only if there are more than
-    ``max_entries``, the rarest beyond that number are left to the backoff.
+    hash of doc_id. The model keeps every feature of the sample. It is broadcast, so more than
+    ``max_entries`` of them are an error, which a smaller sample avoids.
     """
     with scratch_scope(labelled.sparkSession):
         sample = _sample(labelled, docs_per_language)
@@ -103,8 +103,11 @@ def fit_language_model(
             .withColumn("frequency", F.col("uses") / F.col("total"))
             .drop("uses", "total")
         )
-        if counts.count() > max_entries:
-            frequencies = _most_frequent(frequencies, max_entries)
+        if (entries := counts.count()) > max_entries:
+            raise ValueError(
+                f"The sample has {entries} features, and only {max_entries} may be broadcast. "
+                "Lower docs_per_language, or raise max_entries if the executors have the memory."
+            )
         return LanguageModel(frequencies.toArrow())
 
 
@@ -150,7 +153,7 @@ def identify_languages(
     by the share of its 4-grams that were.
 
     Texts of any length are scored whole, and each row on its own, repeated or not. Other columns
-    stay, unless they have one of the added names.
+    stay, unless they have one of the added names. An empty table gives no rows.
     """
     blank = {"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)}
     schema = "lang_pred string, score double"
@@ -213,16 +216,6 @@ def _sample(labelled: DataFrame, docs_per_language: int) -> DataFrame:
     )
 
 
-def _most_frequent(features: DataFrame, count: int) -> DataFrame:
-    """The ``count`` most frequent of more features than that. Only those at the cut are sorted."""
-    levels = features.groupBy("frequency").count().toArrow().sort_by([("frequency", "descending")])
-    above = arrays.offsets_of(levels["count"].to_numpy())
-    cut = np.searchsorted(above, count, "right") - 1
-    least, room = levels["frequency"][cut].as_py(), int(count - above[cut])
-    tied = features.where(F.col("frequency") == least).orderBy("lang", "order", "feature")
-    return features.where(F.col("frequency") > least).union(tied.limit(room))
-
-
 def _count_features(batches: Batches) -> Batches:
     for batch in batches:
         for lang in pc.unique(batch["lang"]):

@@ -78,13 +78,13 @@ def test_a_rare_language_survives_the_sampling_of_a_common_one(spark):
     assert sampled.languages.to_pylist() == ["de", "en"]
 
 
-@pytest.mark.parametrize("max_entries, known", [(15, "abc"), (14, "abc"), (10, "ab"), (5, "a")])
-def test_only_the_rarest_features_beyond_the_bound_are_dropped(spark, max_entries, known):
+def test_the_rarest_feature_is_kept_and_a_model_beyond_the_bound_is_refused(spark):
     # A word of one letter has five features.
-    rows = [(1, "a " * 100 + "b " * 10 + "c", "en")]
-    bounded = fit_language_model(frame(spark, LABELLED, rows), max_entries=max_entries)
-    scores = bounded.predict(pa.array(list("abc"))).field("score").to_pylist()
-    assert scores == [float(word in known) for word in "abc"]
+    labelled = frame(spark, LABELLED, [(1, "a " * 100 + "b " * 10 + "c", "en")])
+    whole = fit_language_model(labelled, max_entries=15)
+    assert whole.predict(pa.array(list("abc"))).field("score").to_pylist() == [1.0] * 3
+    with pytest.raises(ValueError, match="docs_per_language"):
+        fit_language_model(labelled, max_entries=14)
 
 
 def test_empty_tables(spark, model):
