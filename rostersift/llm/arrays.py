@@ -121,6 +121,49 @@ class Words:
         return data.view(dtype), offsets[self.offsets] // np.dtype(dtype).itemsize
 
 
+class StringIndex:
+    """Finds strings among distinct ``values``, in time that hardly depends on how many those are.
+
+    Arrow's ``index_in`` hashes all values anew on every call. Here their hashes are sorted once.
+    No two of them are equal, and a hit is confirmed on the bytes, so every answer is exact.
+    """
+
+    def __init__(self, values: pa.BinaryArray):
+        if pc.count_distinct(values).as_py() < len(values):
+            raise ValueError("The values must be distinct and not null.")
+        self._values = values
+        for seed in itertools.count(1):
+            self._seed = seed
+            self._keys, self._places = np.unique(self._hashes(values), return_index=True)
+            if len(self._keys) == len(values):
+                break
+
+    def find(self, strings: pa.BinaryArray) -> np.ndarray:
+        """The place of each string among the values, or -1."""
+        found = np.full(len(strings), -1)
+        if len(self._keys):
+            # Probes in ascending order mostly hit memory that the one before has fetched.
+            keys = self._hashes(strings)
+            order = np.argsort(keys)
+            slots = np.minimum(np.searchsorted(self._keys, keys[order]), len(self._keys) - 1)
+            is_hit = self._keys[slots] == keys[order]
+            rows, places = order[is_hit], self._places[slots[is_hit]]
+            is_equal = pc.equal(strings.take(rows), self._values.take(places))
+            found[rows] = np.where(is_equal.to_numpy(zero_copy_only=False), places, -1)
+        return found
+
+    def _hashes(self, strings: pa.BinaryArray) -> np.ndarray:
+        data, offsets = flat_bytes(strings)
+        places = positions_in(np.full(len(strings), self._seed << 32), np.diff(offsets))
+        terms = ((places << 8) | data).view(np.uint64)
+        for _ in range(2):
+            terms *= HASH_BASE
+            terms ^= terms >> 29
+        totals = np.zeros(len(terms) + 1, np.uint64)
+        np.cumsum(terms, out=totals[1:])
+        return np.diff(totals[offsets])
+
+
 class WordMemo:
     """Remembers the bytes that ``compute`` gave for each word, in a bounded amount of memory.
 

@@ -12,6 +12,7 @@ from rostersift.llm.chat_templates import (
     ChatTemplate,
     Span,
     Turn,
+    check_seam,
     locate_turns,
     parse_chatml,
     unescape_chatml,
@@ -26,12 +27,15 @@ EXAMPLES = """conv_id long, segment long, formatted string,
 DIGESTS = """conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
     formatted_chars long, rewrites_history boolean"""
 
+# How many turns before a segment are rendered with it. Odd, to expose what depends on parity.
+SEAM_TURNS = 3
+
 
 def format_conversations(
     turns: DataFrame,
     template: ChatTemplate = CHATML,
     loss_roles: Collection[str] = ("assistant",),
-    segment_turns: int = 256,
+    segment_turns: int | None = 256,
 ) -> DataFrame:
     """Render rows (conv_id, turn, role, text) into examples with the columns of ``EXAMPLES``.
 
@@ -39,9 +43,12 @@ def format_conversations(
     ``loss_roles``, without markers. A conversation with more than ``segment_turns`` continues in
     further examples, numbered by segment from 0, which add up to the rendering of the whole. If the
     template rewrites history, turns have no bounds to cut at, and the conversation is one example.
+    So it is with ``segment_turns=None``.
 
     An additive template such as ChatML renders each segment apart, so no task holds a huge
-    conversation. Any other sees every true prefix, in one task and in time quadratic in the turns.
+    conversation. Each later segment is also rendered behind the ``SEAM_TURNS`` before it, and the
+    job fails if that makes a difference. Any other template, and any conversation that is not cut,
+    sees every true prefix, in one task and in time quadratic in the turns.
 
     A null role or text is empty, and texts of any length stay whole. Rows go by turn, nulls last,
     then by role and text. Repeated rows are all rendered. Rows with a null conv_id are one
@@ -51,9 +58,16 @@ def format_conversations(
 
     def render(batches: Batches) -> Iterator[tuple]:
         for (conv_id, first), rows in itertools.groupby(rows_of(batches), key=lambda row: row[:2]):
-            messages = [Turn(*row[2:]) for row in rows]
+            lead_in, messages = [], []
+            for *_, is_lead_in, role, text in rows:
+                (lead_in if is_lead_in else messages).append(Turn(role, text))
+            if not messages:
+                continue
+            if lead_in:
+                check_seam(template, lead_in, messages)
             formatted, spans, rewrites_history = locate_turns(template, messages)
-            parts = _cut(formatted, spans, len(spans) if rewrites_history else segment_turns)
+            is_whole = rewrites_history or segment_turns is None
+            parts = _cut(formatted, spans, len(spans) if is_whole else segment_turns)
             roles = (message.role for message in messages)
             for segment, (text, own_spans) in enumerate(parts, first):
                 mask = [
@@ -69,7 +83,7 @@ def format_conversations(
         *(valid_text(name).alias(name) for name in ("role", "text")),
     )
     in_order = _in_order(rows, segment_turns if template.is_additive else None)
-    segments = in_order.select("conv_id", "segment", "role", "text")
+    segments = in_order.select("conv_id", "segment", "is_lead_in", "role", "text")
     return map_batches(segments, lambda batches: to_batches(render(batches)), EXAMPLES)
 
 
@@ -97,21 +111,28 @@ def digest_conversations(examples: DataFrame) -> DataFrame:
 
 
 def _in_order(rows: DataFrame, segment_turns: int | None) -> DataFrame:
-    """The turns of each segment, together and sorted. With no size, a conversation is segment 0."""
+    """The turns of each segment, together and sorted, after copies of the turns that lead into it.
+
+    With no size, a conversation is segment 0.
+    """
     by_turn = [F.isnull("turn"), F.col("turn")]
     order = [*by_turn, F.col("role"), F.col("text")]
     if segment_turns is None:
         whole = rows.repartition("conv_id").sortWithinPartitions("conv_id", *order)
-        return whole.withColumn("segment", F.lit(0))
+        return whole.withColumns({"segment": F.lit(0), "is_lead_in": F.lit(False)})
 
     # Blocks are cut by turn alone, which keeps texts out of the sample that places the cuts.
     block = hot_key_blocks(rows, ["conv_id"], by_turn)
     numbered = along_key(rows, ["conv_id"], order, block, totals={"ordinal": F.lit(1)})
-    numbered = numbered.withColumn("segment", F.floor((F.col("ordinal") - 1) / segment_turns))
+    own = F.floor((F.col("ordinal") - 1) / segment_turns)
+    leads_on = F.pmod(-F.col("ordinal"), segment_turns) < SEAM_TURNS
+    segments = F.sequence(own, own + leads_on.cast("int"))
+    numbered = numbered.withColumn("segment", F.explode(segments))
+    numbered = numbered.withColumn("is_lead_in", F.col("segment") > own)
     # Unless some were cut into blocks, numbering has brought each conversation together already.
     if block is not None:
         numbered = numbered.repartition("conv_id", "segment")
-    return numbered.sortWithinPartitions("conv_id", "ordinal")
+    return numbered.sortWithinPartitions("conv_id", "segment", "ordinal")
 
 
 def _cut(formatted: str, spans: list[Span], size: int) -> Iterator[tuple[str, list[Span]]]:

@@ -35,7 +35,7 @@ class ChatTemplate:
     """``render`` may be any function of the turns so far. ``escape`` sees each turn once before.
 
     ``is_additive`` promises that ``render(a + b) == render(a) + render(b)`` for any turns, so that
-    the parts of a long conversation can be rendered apart.
+    the parts of a long conversation can be rendered apart. ``check_seam`` tests that promise.
     """
 
     render: Callable[[Sequence[Turn]], str]
@@ -65,6 +65,16 @@ def locate_turns(template: ChatTemplate, turns: Sequence[Turn]) -> tuple[str, li
     return previous, spans, False
 
 
+def check_seam(template: ChatTemplate, before: Sequence[Turn], after: Sequence[Turn]) -> None:
+    """Raise unless two consecutive runs of turns render together as they do apart."""
+    before, after = ([template.escape(turn) for turn in turns] for turns in (before, after))
+    if template.render(before + after) != template.render(before) + template.render(after):
+        raise ValueError(
+            "The template is declared additive, but renders turns differently behind earlier ones. "
+            "Set is_additive=False, so that it sees every true prefix."
+        )
+
+
 def parse_chatml(rendered: str) -> list[Turn]:
     """The original turns of a rendering by ``CHATML``."""
     return [Turn(*map(unescape_chatml, parts)) for parts in _CHATML_TURN.findall(rendered)]

@@ -3,8 +3,8 @@
 Most documents that share a bucket with another group merely share a stock passage with it. Prefix
 filtering (Chaudhuri, Ganti and Kaushik, 2006) rules those out in linear time: with all shingles in
 one order, rarest first, two similar sets have a shingle in common among the first few of each, and
-enough shingles from there on (Xiao, Wang, Lin and Yu, 2008). Documents that such shingles connect
-form a cell, and only cells are compared, tile by tile.
+enough shingles from there on (Xiao, Wang, Lin and Yu, 2008). The documents that hold such a shingle
+meet in one cell, and only cells are compared, tile by tile.
 """
 
 import numpy as np
@@ -22,6 +22,8 @@ from rostersift.sources.scratch import materialize
 # A tile is two blocks. A document counts as at least 2 KB, so a block has about 512 at most.
 BLOCK_BYTES = 2**20
 _LEAST_DOC_BYTES = 2 * 2**10
+# About a word and a space, for sizing a text before it is fetched.
+_BYTES_PER_SHINGLE = 7
 
 
 def links_between_groups(
@@ -30,12 +32,13 @@ def links_between_groups(
     """Edges (node, neighbour) that connect the groups of ``docs`` (doc_id, text, group) exactly as
     the links between their documents do.
 
-    The work is quadratic only in cells where many groups are all nearly similar to each other.
+    The work is quadratic only where many groups are all nearly similar to each other. A chain, in
+    which each document is close only to its neighbours, costs linear work however long it is.
     """
     docs = docs.withColumn("member", F.xxhash64("doc_id", "text"))
     prefixes = materialize(_shared_prefixes(docs, settings), "prefixes")
     prefixes = materialize(_within_reach(prefixes, settings), "promising-prefixes")
-    members = skew_join(docs, _cells(prefixes), ["member"])
+    members = skew_join(docs, _cells(prefixes, block_bytes), ["member"])
     members = materialize(members.select("cell", "group", "member", "text"), "cell-members")
 
     def link_tile(tile: pa.Table) -> pa.Table:
@@ -81,37 +84,72 @@ def _within_reach(prefixes: DataFrame, settings: MinHashSettings) -> DataFrame:
     smallest = prefixes.groupBy("shingle").agg(F.min("size").cast("long").alias("smallest"))
     left, size_sum = F.col("left").cast("long"), F.col("size") + F.col("smallest")
     entries = skew_join(prefixes, smallest, ["shingle"]).where(settings.is_similar(left, size_sum))
-    return entries.select("member", "group", "shingle")
+    return entries.select("member", "group", "size", "shingle")
 
 
-def _cells(prefixes: DataFrame) -> DataFrame:
-    """member and cell, for the documents whose prefix meets a prefix of another group."""
+def _cells(prefixes: DataFrame, block_bytes: int) -> DataFrame:
+    """member and cell, such that two documents of different groups whose prefixes meet share one.
+
+    The hub of a shingle is its first holder. A cell for each hub keeps cells small, but puts a
+    document into several. One cell for all hubs that documents connect puts it into one, which may
+    be huge. Each connected set of hubs takes the way that copies less text into tiles.
+    """
     hubs = prefixes.groupBy("shingle").agg(F.min("member").alias("hub"), _has_several_groups())
-    edges = skew_join(prefixes, hubs.where("has_several_groups"), ["shingle"])
-    edges = edges.select("member", "hub").distinct()
-    labels = connected_components(edges.toDF("node", "neighbour"))
-    member = F.explode(F.array("node", "component"))
-    return labels.select(member.alias("member"), F.col("component").alias("cell")).distinct()
+    weight = _weight(F.col("size").cast("long") * _BYTES_PER_SHINGLE)
+    spokes = skew_join(prefixes, hubs.where("has_several_groups"), ["shingle"])
+    spokes = materialize(spokes.select("member", "group", weight, "hub").distinct(), "spokes")
+    labels = connected_components(spokes.selectExpr("member AS node", "hub AS neighbour"))
+
+    ways = F.array(
+        F.struct(F.lit(False).alias("is_split"), F.col("component").alias("cell")),
+        F.struct(F.lit(True).alias("is_split"), F.col("hub").alias("cell")),
+    )
+    options = (
+        skew_join(spokes, labels.withColumnRenamed("node", "member"), ["member"], "left")
+        .withColumn("component", F.coalesce("component", "member"))
+        .select("member", "group", "weight", "component", F.inline(ways))
+    )
+    options = materialize(options.distinct(), "cell-options")
+    cheapest = (
+        _layouts(options, ["component", "is_split", "cell"], block_bytes)
+        .groupBy("component", "is_split")
+        .agg(F.sum("copied").alias("copied"))
+        .groupBy("component")
+        .agg(F.min(F.struct("copied", "is_split"))["is_split"].alias("is_split"))
+    )
+    chosen = skew_join(options, cheapest, ["component", "is_split"], "left_semi")
+    return chosen.select("member", "cell")
 
 
-def _tiles(members: DataFrame, block_bytes: int) -> DataFrame:
-    """Copy each member into the tiles of its block.
+def _layouts(members: DataFrame, keys: list[str], block_bytes: int) -> DataFrame:
+    """For each cell, its number of blocks, and the weight that is ``copied`` into its tiles.
 
-    The largest group of a cell has the last blocks to itself, and these never meet each other. So a
-    huge group with a few outsiders costs linear work.
+    Unless the whole cell fits into one block, its ``largest`` group has the blocks after the first
+    ``rest_blocks`` to itself, and these never meet each other. So a huge group with a few outsiders
+    costs linear work.
     """
-    weight = F.sum(F.greatest(F.octet_length("text"), F.lit(_LEAST_DOC_BYTES)))
-    rest_blocks = F.ceil((F.sum("weight") - F.max("weight")) / block_bytes)
-    layouts = (
-        members.groupBy("cell", "group")
-        .agg(weight.alias("weight"))
-        .groupBy("cell")
+    largest = F.when(F.sum("weight") > block_bytes, F.max(F.struct("weight", "group")))
+    apart = F.zeroifnull(largest["weight"]).cast("double")
+    rest = F.sum("weight") - apart
+    rest_blocks = F.ceil(rest / block_bytes)
+    blocks = rest_blocks + F.ceil(apart / block_bytes)
+    return (
+        members.groupBy(*keys, "group")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy(*keys)
         .agg(
-            F.max(F.struct("weight", "group"))["group"].alias("largest"),
+            largest["group"].alias("largest"),
             rest_blocks.alias("rest_blocks"),
-            (rest_blocks + F.ceil(F.max("weight") / block_bytes)).alias("blocks"),
+            blocks.alias("blocks"),
+            (rest * blocks + apart * rest_blocks).alias("copied"),
         )
     )
+
+
+def _tiles(members: DataFrame, block_bytes: int) -> DataFrame:
+    """Copy each member into the tiles of its block."""
+    weighted = members.select("cell", "group", _weight(F.octet_length("text")))
+    layouts = _layouts(weighted, ["cell"], block_bytes)
     in_largest = F.col("group") == F.col("largest")
     rest, blocks = F.col("rest_blocks"), F.col("blocks")
     block = F.when(in_largest, rest + F.pmod("member", blocks - rest))
@@ -140,5 +178,9 @@ def _spanning_links(tile: pa.Table, settings: MinHashSettings) -> pa.Table:
         reached = further
 
 
+def _weight(text_bytes: Column) -> Column:
+    return F.greatest(text_bytes, F.lit(_LEAST_DOC_BYTES)).alias("weight")
+
+
 def _has_several_groups() -> Column:
     return (F.min("group") < F.max("group")).alias("has_several_groups")

@@ -1,10 +1,57 @@
-"""A kd-tree that many queries descend together."""
+"""A kd-tree that many queries descend together: its top for the cluster, its cells for tasks."""
 
 from collections.abc import Iterator
 
 import numpy as np
 
 
+class KdCells:
+    """The top ``depth`` levels of a kd-tree, cut at the medians of a sample.
+
+    The cells cover all of space, so every point has one, whether or not it was in the sample.
+    Nodes are numbered from 1, and those below node ``n`` are ``2n`` and ``2n + 1``.
+    """
+
+    def __init__(self, sample: np.ndarray, depth: int):
+        self.depth, self.count = depth, 2**depth
+        self._axes, self._cuts = np.zeros(self.count, np.int32), np.zeros(self.count)
+        waiting = [(1, sample)]
+        while waiting:
+            node, points = waiting.pop()
+            if node < self.count and len(points):
+                axis = self._axes[node] = np.argmax(points.var(axis=0))
+                self._cuts[node] = np.median(points[:, axis])
+                is_above = points[:, axis] > self._cuts[node]
+                waiting += [(2 * node, points[~is_above]), (2 * node + 1, points[is_above])]
+
+    def cell_of(self, points: np.ndarray) -> np.ndarray:
+        """The cell that each point lies in."""
+        rows, nodes = np.arange(len(points)), np.ones(len(points), np.int32)
+        for _ in range(self.depth):
+            nodes = 2 * nodes + (points[rows, self._axes[nodes]] > self._cuts[nodes])
+        return nodes - self.count
+
+    def others_within(self, points: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The cells, but for a point's own, whose squared distance to it is at most its ``reach``.
+
+        Returns the row numbers of the points, ascending, and their cells.
+        """
+        rows, nodes = np.arange(len(points)), np.ones(len(points), np.int32)
+        gaps = np.zeros_like(points)
+        for _ in range(self.depth):
+            axes = self._axes[nodes]
+            beyond = points[rows, axes] - self._cuts[nodes]
+            near, far_gaps = 2 * nodes + (beyond > 0), gaps.copy()
+            far_gaps[np.arange(len(rows)), axes] = beyond
+            crosses = _squared_norms(far_gaps) <= reach[rows]
+            rows = np.concatenate([rows, rows[crosses]])
+            nodes = np.concatenate([near, near[crosses] ^ 1])
+            gaps = np.concatenate([gaps, far_gaps[crosses]])
+        # The paths that never crossed a cut have stayed in front.
+        others = len(points) + np.argsort(rows[len(points) :], kind="stable")
+        return rows[others], nodes[others] - self.count
+
+
 class KdTree:
     """A bounding box that holds either a few points or two trees, split at a median."""
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostersift.llm import arrays
-from rostersift.llm.arrays import Words
+from rostersift.llm.arrays import StringIndex, Words
 from rostersift.llm.tasks import (
     SLICE_BYTES,
     Batches,
@@ -179,7 +179,7 @@ class _FeatureTable:
     def __init__(self, rows: pa.Table, languages: pa.Array):
         rows = rows.sort_by([("feature", "ascending"), ("lang", "ascending")])
         encoded = rows["feature"].combine_chunks().dictionary_encode()
-        self._features = encoded.dictionary
+        self._features = StringIndex(encoded.dictionary)
         self._sizes = np.bincount(encoded.indices.to_numpy())
         self._starts = arrays.offsets_of(self._sizes)
         self._languages = pc.index_in(rows["lang"], languages).to_numpy()
@@ -189,7 +189,7 @@ class _FeatureTable:
 
     def mean_gains(self, features: pa.Array, owners: np.ndarray, word_count: int) -> np.ndarray:
         """For each word, the mean gains of its known features; zeros if it has none."""
-        found = pc.fill_null(pc.index_in(features, self._features), -1).to_numpy()
+        found = self._features.find(features)
         found, owners = found[found >= 0], owners[found >= 0]
         sizes, width = self._sizes[found], self._language_count
         entries = arrays.positions_in(self._starts[found], sizes)
@@ -199,7 +199,7 @@ class _FeatureTable:
 
     def known_shares(self, features: pa.Array, owners: np.ndarray, word_count: int) -> np.ndarray:
         """For each word, the share of its features that are known; zero if it has none."""
-        is_known = pc.is_in(features, self._features).to_numpy(zero_copy_only=False)
+        is_known = self._features.find(features) >= 0
         counts = np.bincount(owners, minlength=word_count)
         return np.bincount(owners[is_known], minlength=word_count) / np.maximum(counts, 1)
 

@@ -4,26 +4,39 @@ Unit vectors are projected onto a few Gaussian directions and indexed by a kd-tr
 is 2-stable, a squared projected distance is the true one times a chi-square variable. A query takes
 its projected neighbours in ever wider shells and verifies each on the original vectors. It stops
 when the chi-square test says that a vector nearer than its k-th best would have turned up by now.
+
+The top of the tree deals the vectors into cells, and tasks build the rest of it. A query searches
+its own cell first. With the k-th best from there, it goes on only to the cells that the same test
+cannot rule out. Clustered vectors thus cost about linear work; uniform ones, on which no index
+prunes, send most queries to most cells.
 """
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark import Accumulator, Broadcast
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from rostersift.llm.kd_tree import KdTree
-from rostersift.llm.tasks import prepare_session
-from rostersift.operators.keyed import top_per_key
+from rostersift.llm import arrays
+from rostersift.llm.kd_tree import KdCells, KdTree
+from rostersift.llm.tasks import arrow_function, prepare_session
+from rostersift.operators.keyed import broadcast_if_few, skew_join, top_per_key
 from rostersift.sources.scratch import materialize, scratch_scope
 
 # About the most numbers on each side of a tile, whatever the vectors' length: 32 MB of doubles.
 TILE_VALUES = 2**22
 
-_TILE = ["dimensions", "shard", "block"]
+_CELL = ["cell", "dimensions"]
+_SAMPLE_ROWS_PER_CELL = 256
+# A cell is cut into shards only if it is this many times as full as planned.
+_CELL_SLACK = 2
+_ROUTES_AT_ONCE = 2**17
 _FIRST_SHELL = 0.1
 _SHELL_GROWTH = 3.0
 # More than the rounding error of a squared distance, so that all copies of a vector are seen.
@@ -38,7 +51,8 @@ class SearchSettings:
 
     Each true neighbour is found with a probability of at least ``confidence``. ``projections``
     must be even; more of them mean fewer vectors to verify but a less selective tree.
-    ``tile_counts`` says how the two sizes are used.
+    ``tile_counts`` says how the two sizes are used. The cells' borders are fitted on the
+    projections of about ``max_sample_rows`` vectors at most, which pass through the driver.
     """
 
     projections: int = 12
@@ -46,6 +60,7 @@ class SearchSettings:
     shard_rows: int = 8_192
     block_rows: int = 65_536
     seed: int = 0
+    max_sample_rows: int = 500_000
 
     def __post_init__(self):
         if self.projections < 2 or self.projections % 2 or not 0 < self.confidence < 1:
@@ -60,48 +75,62 @@ class TableSize(NamedTuple):
 
 
 def nearest_neighbours(
-    vectors: DataFrame, queries: DataFrame, k: int, settings: SearchSettings = SearchSettings()
+    vectors: DataFrame,
+    queries: DataFrame,
+    k: int,
+    settings: SearchSettings = SearchSettings(),
+    verified_pairs: Accumulator | None = None,
 ) -> DataFrame:
     """For each query the ``k`` vectors found with the largest cosine, ties to the smaller id.
 
     Both inputs have vec_id and embedding; other columns are ignored. Returns query_id, rank (from
-    1), vec_id and score, the exact cosine in double precision. All vectors are indexed, in shards
-    by hash, so that clusters spread evenly, and each shard meets each block of queries.
+    1), vec_id and score, the exact cosine in double precision. ``verified_pairs`` counts the
+    cosines computed, which tells how well the index prunes on the data at hand.
 
     A query never meets its own id or a vector of another length, and has fewer than ``k`` rows if
     there are fewer candidates. Repeated rows count once; different queries with one id share one
     ranking. A row takes no part if its id or vector is null, or the vector is zero or holds a null
     or non-finite value. Empty inputs give no rows.
     """
-    prepare_session(vectors.sparkSession)
+    spark = vectors.sparkSession
+    prepare_session(spark)
 
     def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return search_shard(shard, block, k, settings)
-
-    with scratch_scope(vectors.sparkSession) as keep:
-        vectors = materialize(_usable(vectors), "vectors")
-        queries = materialize(_usable(queries), "queries")
-        shards, blocks = tile_counts(_size(vectors), _size(queries), settings)
-        indexed = vectors.withColumn("shard", _one_of(shards)).withColumn("block", _all_of(blocks))
-        asking = queries.withColumn("block", _one_of(blocks)).withColumn("shard", _all_of(shards))
-        found = (
-            indexed.groupBy(*_TILE)
-            .cogroup(asking.groupBy(*_TILE))
-            .applyInArrow(search_tile, "query_id long, vec_id long, score double")
-        )
+        return search_shard(shard, block, k, settings, verified_pairs)
+
+    def best_of(found: DataFrame) -> DataFrame:
         best = top_per_key(found, ["query_id"], [F.desc("score"), "vec_id"], k)
-        ranked = best.select("query_id", F.col("ordinal").alias("rank"), "vec_id", "score")
-        return keep(ranked, "neighbours")
+        return best.select("query_id", F.col("ordinal").alias("rank"), "vec_id", "score")
+
+    with scratch_scope(spark) as keep:
+        vectors = materialize(_contenders(_usable(vectors), k).distinct(), "vectors")
+        queries = materialize(_usable(queries).distinct(), "queries")
+        indexed, asking = _size(vectors), _size(queries)
+        shards, blocks = tile_counts(indexed, asking, settings)
+        limits = _CELL_SLACK * indexed.values // shards + 1, asking.values // blocks + 1
+        cells = spark.sparkContext.broadcast(_fit_cells(vectors, indexed.rows, shards, settings))
+
+        vectors = vectors.withColumn("cell", _own_cell(cells, settings))
+        at_home = queries.withColumn("cell", _own_cell(cells, settings))
+        best = best_of(_search_cells(vectors, at_home, search_tile, *limits))
+        if cells.value.count > 1:
+            best = materialize(best, "nearest-at-home")
+            kth = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
+            abroad = skew_join(queries, kth, ["vec_id"], "left").fillna(-math.inf, "floor")
+            abroad = abroad.withColumn("cell", F.explode(_cells_in_reach(cells, settings)))
+            found = _search_cells(vectors, abroad, search_tile, *limits)
+            best = best_of(found.union(best.drop("rank")))
+        return keep(best, "neighbours")
 
 
 def tile_counts(
     vectors: TableSize, queries: TableSize, settings: SearchSettings
 ) -> tuple[int, int]:
-    """How many shards of vectors and blocks of queries to make.
+    """How many shards the vectors fill, and how many blocks the queries. A cell is about a shard.
 
-    Every vector is shuffled once for each block, and every query once for each shard. So a block is
-    as large as ``block_rows`` and ``TILE_VALUES`` allow, and a shard has ``shard_rows``, or as many
-    as a block if that is more.
+    A vector is shuffled once for each block of the queries that reach its cell, and a query once
+    for each shard that it reaches. So a block is as large as ``block_rows`` and ``TILE_VALUES``
+    allow, and a shard has ``shard_rows``, or as many as a block if that is more.
     """
 
     def parts(size: TableSize, part_rows: int) -> int:
@@ -111,38 +140,52 @@ def tile_counts(
     return parts(vectors, shard_rows), parts(queries, settings.block_rows)
 
 
-def search_shard(shard: pa.Table, block: pa.Table, k: int, settings: SearchSettings) -> pa.Table:
-    """The best ``k`` vectors of one shard for each query of one block."""
+def search_shard(
+    shard: pa.Table,
+    block: pa.Table,
+    k: int,
+    settings: SearchSettings,
+    verified_pairs: Accumulator | None = None,
+) -> pa.Table:
+    """The best ``k`` vectors of one shard for each query of one block.
+
+    If the block has a column floor, the k-th best score found elsewhere, none is below that.
+    """
     if not len(shard) or not len(block):
         no_ids = np.empty(0, np.int64)
         return pa.table({"query_id": no_ids, "vec_id": no_ids, "score": np.empty(0)})
-    indexed = _Vectors(shard, settings)
+    ids, indexed = shard["vec_id"].to_numpy(), _Vectors(shard["embedding"], settings)
     tree = KdTree(indexed.projected)
-    parts = (block.slice(at, _QUERIES_AT_ONCE) for at in range(0, len(block), _QUERIES_AT_ONCE))
-    return pa.concat_tables(_search_tree(indexed, tree, part, k, settings) for part in parts)
-
 
-def _search_tree(
-    indexed: "_Vectors", tree: KdTree, queries: pa.Table, k: int, settings: SearchSettings
-) -> pa.Table:
-    asking, best = _Vectors(queries, settings), _BestSoFar(len(queries), k)
+    def search(queries: pa.Table) -> pa.Table:
+        query_ids, asking = queries["vec_id"].to_numpy(), _Vectors(queries["embedding"], settings)
+        floor = queries["floor"].to_numpy() if "floor" in queries.column_names else -np.inf
+        best, active = _BestSoFar(len(queries), k), np.arange(len(queries))
+        inner = np.full(len(queries), -np.inf)
+        outer = np.minimum(np.full(len(queries), _FIRST_SHELL), _reach(floor, settings))
+        while active.size:
+            for query, row in tree.in_shells(asking.projected, inner, outer, active):
+                is_other = query_ids[query] != ids[row]
+                query, row = query[is_other], row[is_other]
+                best.offer(query, ids[row], asking.cosines(query, indexed, row))
+                if verified_pairs is not None:
+                    verified_pairs.add(len(row))
+            far_enough = _reach(np.maximum(best.scores[:, -1], floor), settings)
+            active = active[outer[active] < far_enough[active]]
+            inner, outer = outer, np.minimum(outer * _SHELL_GROWTH, far_enough)
+
+        query, rank = np.nonzero(np.isfinite(best.scores) & (best.scores.T >= floor).T)
+        found = [query_ids[query], best.ids[query, rank], best.scores[query, rank]]
+        return pa.table(found, names=["query_id", "vec_id", "score"])
+
+    starts = range(0, len(block), _QUERIES_AT_ONCE)
+    return pa.concat_tables(search(block.slice(start, _QUERIES_AT_ONCE)) for start in starts)
+
+
+def _reach(kth_scores: np.ndarray | float, settings: SearchSettings) -> np.ndarray:
+    """The squared projected distance at which the stopping test holds, given the k-th best."""
     stop_ratio = chi_square_quantile(settings.confidence, settings.projections)
-
-    active = np.arange(len(queries))
-    inner, outer = np.full(len(queries), -np.inf), np.full(len(queries), _FIRST_SHELL)
-    while active.size:
-        for query, row in tree.in_shells(asking.projected, inner, outer, active):
-            is_other = asking.ids[query] != indexed.ids[row]
-            query, row = query[is_other], row[is_other]
-            best.offer(query, indexed.ids[row], asking.cosines(query, indexed, row))
-        kth_distance = np.maximum(2 - 2 * best.scores[:, -1], 0)
-        far_enough = stop_ratio * kth_distance + _ROUNDING_SLACK
-        active = active[outer[active] < far_enough[active]]
-        inner, outer = outer, np.minimum(outer * _SHELL_GROWTH, far_enough)
-
-    query, rank = np.nonzero(np.isfinite(best.scores))
-    found = [asking.ids[query], best.ids[query, rank], best.scores[query, rank]]
-    return pa.table(found, names=["query_id", "vec_id", "score"])
+    return stop_ratio * np.maximum(2 - 2 * kth_scores, 0) + _ROUNDING_SLACK
 
 
 def chi_square_quantile(probability: float, degrees: int) -> float:
@@ -160,12 +203,11 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
 
 
 class _Vectors:
-    """The rows of one side of a tile, as they are and as projected unit vectors."""
+    """Vectors of one length, as they are and as projected unit vectors."""
 
-    def __init__(self, rows: pa.Table, settings: SearchSettings):
-        self.ids = rows["vec_id"].to_numpy()
-        values = rows["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64)
-        values = values.reshape(len(rows), -1)
+    def __init__(self, embeddings: pa.Array | pa.ChunkedArray, settings: SearchSettings):
+        values = pc.list_flatten(embeddings).to_numpy().astype(np.float64)
+        values = values.reshape(len(embeddings), -1)
         # Scaling by a power of two is exact, and keeps the squares of extreme values in range.
         self.values = np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
         self.norms = np.linalg.norm(self.values, axis=1)
@@ -208,18 +250,91 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return (
         vectors.select(F.col("vec_id").cast("long"), "embedding")
         .where(F.isnotnull("vec_id") & is_finite & is_nonzero)
-        .distinct()
         .withColumn("dimensions", F.size("embedding"))
     )
 
 
+def _contenders(vectors: DataFrame, k: int) -> DataFrame:
+    """Copies of a vector tie for every query, so only their first ``k`` ids and a spare can win."""
+    place = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    return vectors.withColumn("place", place).where(F.col("place") <= k + 1).drop("place")
+
+
 def _size(vectors: DataFrame) -> TableSize:
     return TableSize(*vectors.agg(F.count("*"), F.zeroifnull(F.sum("dimensions"))).first())
 
 
-def _one_of(parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(parts)).cast("int")
+def _project(embeddings: pa.Array, settings: SearchSettings) -> np.ndarray:
+    lengths = pc.list_value_length(embeddings).to_numpy()
+    projected = np.empty((len(embeddings), settings.projections))
+    for length in np.unique(lengths):
+        rows = np.flatnonzero(lengths == length)
+        projected[rows] = _Vectors(embeddings.take(rows), settings).projected
+    return projected
+
 
+def _fit_cells(vectors: DataFrame, rows: int, shards: int, settings: SearchSettings) -> KdCells:
+    """About one cell for each shard, or as many as the sample can tell apart."""
+
+    def project(embeddings: pa.Array) -> pa.Array:
+        offsets = settings.projections * np.arange(len(embeddings) + 1)
+        return arrays.list_array(_project(embeddings, settings).ravel(), offsets)
+
+    wanted = min(shards * _SAMPLE_ROWS_PER_CELL, settings.max_sample_rows)
+    depth = round(math.log2(min(shards, wanted)))
+    if not depth:
+        return KdCells(np.empty((0, settings.projections)), depth)
+    # The constant sets this draw apart from the one that deals a cell into shards.
+    sample = vectors.where(F.pmod(F.xxhash64(F.lit(0), "vec_id", "embedding"), rows) < wanted)
+    points = sample.select(arrow_function(project, "array<double>")("embedding")).toArrow()[0]
+    return KdCells(pc.list_flatten(points).to_numpy().reshape(-1, settings.projections), depth)
+
+
+def _own_cell(cells: Broadcast, settings: SearchSettings) -> Column:
+    def locate(embeddings: pa.Array) -> pa.Array:
+        return pa.array(cells.value.cell_of(_project(embeddings, settings)))
+
+    return arrow_function(locate, "int")("embedding") if cells.value.depth else F.lit(0)
+
+
+def _cells_in_reach(cells: Broadcast, settings: SearchSettings) -> Column:
+    """The other cells in which the stopping test would not yet hold for a query."""
+    step = max(_ROUTES_AT_ONCE // cells.value.count, 1)
+
+    def route(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for embeddings, floors in batches:
+            points, reach = _project(embeddings, settings), _reach(floors.to_numpy(), settings)
+            for start in range(0, len(points), step):
+                part = slice(start, start + step)
+                rows, reached = cells.value.others_within(points[part], reach[part])
+                counts = np.bincount(rows, minlength=len(points[part]))
+                yield arrays.list_array(reached, arrays.offsets_of(counts))
+
+    return arrow_function(route, "array<int>")("embedding", "floor")
+
+
+def _search_cells(
+    vectors: DataFrame,
+    queries: DataFrame,
+    search_tile: Callable[[pa.Table, pa.Table], pa.Table],
+    shard_values: int,
+    block_values: int,
+) -> DataFrame:
+    """Bring each query to the vectors of its cell. A crowded cell is cut up on either side."""
+
+    def parts(side: DataFrame, part_values: int, name: str) -> DataFrame:
+        return side.groupBy(*_CELL).agg(F.ceil(F.sum("dimensions") / part_values).alias(name))
+
+    def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
+        return (
+            skew_join(side, layout, _CELL)
+            .withColumn(own, F.pmod(F.xxhash64("vec_id", "embedding"), F.col(f"{own}s")))
+            .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}s") - 1)))
+            .drop("shards", "blocks")
+            .groupBy(*_CELL, "shard", "block")
+        )
 
-def _all_of(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    shards, blocks = parts(vectors, shard_values, "shards"), parts(queries, block_values, "blocks")
+    layout = broadcast_if_few(materialize(shards.join(blocks, _CELL), "cell-layout"))
+    tiles = tiled(vectors, "shard", "block").cogroup(tiled(queries, "block", "shard"))
+    return tiles.applyInArrow(search_tile, "query_id long, vec_id long, score double")

@@ -3,8 +3,10 @@
 import hashlib
 from collections import defaultdict
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
 from rostersift.llm.chat import digest_conversations, format_conversations
 from rostersift.llm.chat_templates import (
@@ -107,6 +109,25 @@ def test_later_segments_are_rendered_behind_all_earlier_turns(spark):
     assert masked == [text for role, text in turns if role == "assistant"]
 
 
+def test_a_template_that_is_falsely_declared_additive_is_caught_at_a_seam(spark):
+    def render(turns):
+        return "".join(f"{n % 2}: {text}\n" for n, (_, text) in enumerate(turns))
+
+    rows = frame(spark, TURNS, [(1, n, "user", f"line {n}") for n in range(6)])
+    template = ChatTemplate(render, is_additive=True)
+    with pytest.raises(PythonException, match="declared additive"):
+        format_conversations(rows, template, segment_turns=5).collect()
+
+
+@pytest.mark.parametrize(("segment_turns", "sizes"), [(None, [6]), (2, [2, 2, 2]), (6, [6])])
+def test_the_caller_chooses_where_a_conversation_is_cut(spark, segment_turns, sizes):
+    turns = [Turn("user", f"line {n}") for n in range(6)]
+    rows = frame(spark, TURNS, [(1, n, *turn) for n, turn in enumerate(turns)])
+    examples = sorted(format_conversations(rows, segment_turns=segment_turns).collect())
+    assert [len(each.turns) for each in examples] == sizes
+    assert "".join(each.formatted for each in examples) == CHATML.render(turns)
+
+
 def test_a_rewrite_by_the_first_turn_of_a_later_segment_is_detected(spark):
     def render(turns):
         earlier = [text.rpartition("</think>")[2] for _, text in turns[:-1]]

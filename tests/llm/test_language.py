@@ -1,11 +1,16 @@
 import math
+import random
 import re
+import timeit
 from collections import Counter
 
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from rostersift.llm import queries
+from rostersift.llm.arrays import StringIndex
 from rostersift.llm.language import UNSEEN_FREQUENCY, fit_language_model, identify_languages
 from tests.llm.support import documents, frame
 from tests.support.frames import bag, read_rows
@@ -53,6 +58,35 @@ def test_a_word_is_scored_like_the_plain_backoff_scores_it(model, word):
     assert found == {"lang_pred": best, "score": pytest.approx(chance)}
 
 
+def test_whole_documents_are_scored_like_the_plain_backoff_scores_them(spark, model):
+    chance = random.Random(0)
+    tokens = ["The", "thing,", "ÜBUNG", "und", "leitung", "bing-ind", "gn.", "eü", "qq", "42", "\n"]
+    texts = [" ".join(["other", *chance.choices(tokens, k=length)]) for length in range(60)]
+    for row in identify_languages(documents(spark, texts), model).collect():
+        words = re.findall(r"[^\W\d]+", row.text.lower())
+        known = [gains for gains in map(plain_gains, words) if gains]
+        totals = {lang: sum(gains[lang] for gains in known) for lang in sorted(TRAINING)}
+        best = max(totals, key=totals.get)
+        odds = sum(math.exp((each - totals[best]) / len(words) ** 0.5) for each in totals.values())
+        assert (row.lang_pred, row.score) == (best, pytest.approx(len(known) / len(words) / odds))
+
+
+@given(st.lists(st.binary(max_size=3), unique=True), st.lists(st.binary(max_size=3)))
+def test_strings_are_found_where_a_list_has_them(values, others):
+    strings = [*others, *values[::-1]]
+    found = StringIndex(pa.array(values, pa.binary())).find(pa.array(strings, pa.binary()))
+    assert found.tolist() == [values.index(each) if each in values else -1 for each in strings]
+
+
+def test_a_lookup_takes_about_as_long_among_a_thousand_times_more_features():
+    def seconds(count):
+        values = pa.array(range(count)).cast(pa.string()).cast(pa.binary())
+        index = StringIndex(values)
+        return min(timeit.repeat(lambda: index.find(values[:100]), number=1, repeat=20))
+
+    assert seconds(1_000_000) < 10 * seconds(1_000)
+
+
 def test_held_out_documents_are_identified(spark, sample_dir):
     truth = {row["doc_id"]: row["lang"] for row in read_rows(sample_dir, "documents")}
     rows = queries.document_languages(spark, sample_dir).collect()

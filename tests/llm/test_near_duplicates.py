@@ -93,6 +93,25 @@ def test_documents_that_just_fall_short_through_one_passage_are_never_compared(s
     assert compared == [0]
 
 
+def test_a_chain_of_overlapping_chunks_costs_a_few_copies_of_each(spark, monkeypatch):
+    tiles, copies = group_links._tiles, []
+
+    def counting(members, block_bytes):
+        copies.append(tiles(members, block_bytes).count())
+        return tiles(members, block_bytes)
+
+    monkeypatch.setattr(group_links, "_tiles", counting)
+    for count in (1000, 2000):
+        words = random_words(15 * count + 100, count)
+        starts = [*range(0, 15 * count, 15), 7505]
+        rows = [(at, " ".join(words[at : at + 100]), at) for at in starts]
+        docs = frame(spark, f"{DOCUMENTS}, group long", rows)
+        links = links_between_groups(docs, MinHashSettings(), block_bytes=2**16).collect()
+        merged = {at: to for at, to in smallest_reachable(starts, links).items() if at != to}
+        assert merged == {7505: 7500, 7515: 7500}
+    assert copies[1] < min(2.2 * copies[0], 4 * 2000)
+
+
 def test_one_row_of_each_group_stays_even_if_ids_repeat(spark):
     rows = [(1, "a"), (1, "a"), (2, "b"), (3, "a"), (3, "b"), (None, "a"), (4, None), (5, None)]
     docs = frame(spark, DOCUMENTS, rows, row="stays", ordinal=7, kept="stays")

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from rostersift.llm import neighbours, queries
-from rostersift.llm.kd_tree import KdTree
+from rostersift.llm.kd_tree import KdCells, KdTree
 from rostersift.llm.neighbours import (
     TILE_VALUES,
     SearchSettings,
@@ -48,6 +48,49 @@ def test_recall_over_many_shards_and_blocks(spark):
     assert_near_brute_force(found, vectors, range(50))
 
 
+def test_clustered_vectors_in_many_cells_are_mostly_never_verified(spark):
+    random = np.random.default_rng(0)
+    values = np.repeat(random.normal(size=(800, 32)), 10, 0) + random.normal(0, 0.02, (8000, 32))
+    vectors = dict(enumerate(values.astype(np.float32).tolist()))
+    rows, verified = frame(spark, VECTORS, vectors.items()), spark.sparkContext.accumulator(0)
+    in_16_cells = SearchSettings(shard_rows=500)
+    found = nearest_neighbours(rows, rows.where("vec_id % 50 = 0"), 5, in_16_cells, verified)
+    assert_near_brute_force(found.collect(), vectors, range(0, 8000, 50))
+    assert 5 * 160 <= verified.value < 0.05 * 160 * 8000
+
+
+def test_a_hot_direction_and_a_rare_length_are_searched_whole_across_cells(spark):
+    random = np.random.default_rng(1)
+    others = random.standard_normal((400, 4), np.float32).tolist()
+    # Powers of two leave the cosines exactly equal, and no cut can part these vectors.
+    hot = [[2.0 ** (n % 100 - 50), 0.0, 0.0, 0.0] for n in range(900)]
+    rare = [[1.0, 0.0], [-1.0, 0.0], [0.0, 1.0]]
+    rows = frame(spark, VECTORS, enumerate([*hot, *rare, *others]))
+    asking = rows.where("vec_id IN (0, 3, 700, 900)")
+    found = nearest_neighbours(rows, asking, 5, SearchSettings(shard_rows=60, block_rows=2))
+    ties = {0: [1, 2, 3, 4, 5], 3: [0, 1, 2, 4, 5], 700: [0, 1, 2, 3, 4]}
+    expected = [(key, rank, n, 1.0) for key, ids in ties.items() for rank, n in enumerate(ids, 1)]
+    assert bag(found) == bag([*expected, (900, 1, 902, 0.0), (900, 2, 901, -1.0)])
+
+
+def test_of_many_copies_the_smallest_other_ids_are_nearest(spark):
+    rows = frame(spark, VECTORS, [(n, [3.0, 4.0]) for n in range(300)] * 2)
+    found = nearest_neighbours(rows, rows.where("vec_id IN (0, 299)"), 2)
+    assert bag(found) == bag([(0, 1, 1, 1.0), (0, 2, 2, 1.0), (299, 1, 0, 1.0), (299, 2, 1, 1.0)])
+
+
+def test_every_point_in_reach_lies_in_the_own_cell_or_in_one_that_is_named():
+    points = np.random.default_rng(0).standard_normal((4000, 3))
+    cells, reach = KdCells(points[:1000], depth=6), np.linspace(0, 1, 50)
+    homes = cells.cell_of(points)
+    named = list(zip(*cells.others_within(points[:50], reach)))
+    centre, point = np.nonzero(((points[:50, None] - points) ** 2).sum(axis=2) <= reach[:, None])
+    own = set(enumerate(homes[:50]))
+    assert set(zip(centre, homes[point])) - own <= set(named)
+    assert len(set(named) - own) == len(named) < 50 * cells.count / 3
+    assert np.bincount(homes).max() < 2 * len(points) / cells.count
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1.0, 0.0]), (7, [2.0, 0.0]), (7, [2.0, 0.0]), (3, [4.0, 0.0]), (5, [-1.0, 0.0])]
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [1.0, 0.0, 0.0]]
