@@ -79,7 +79,7 @@ def score_quality(
 
     A null or empty text is scored with all statistics 0. Texts of any length are measured whole,
     and each row on its own, repeated or not. Other columns stay, unless they have one of the three
-    names.
+    names. An empty table gives no rows.
     """
     return (
         docs.withColumn("statistics", text_statistics())

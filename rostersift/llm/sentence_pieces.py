@@ -27,7 +27,8 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     space, and unknown characters if it has no byte pieces.
 
     A null text is empty and has no ids. Texts of any length are encoded whole, and each row on its
-    own, repeated or not. Other columns stay, unless they have one of the three names.
+    own, repeated or not. Other columns stay, unless they have one of the three names. An empty
+    table gives no rows.
     """
     model_file = read_tokenizer_file(model_path)
 
@@ -51,6 +52,8 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
 
     Null or empty ids give an empty text. Control pieces give nothing, a null or out-of-range id
     reads as the unknown piece, and each byte piece that is not part of valid UTF-8 gives U+FFFD.
+    Lists of any length are decoded whole, and each row on its own, repeated or not. An empty table
+    gives no rows.
     """
     model_file = read_tokenizer_file(model_path)
 

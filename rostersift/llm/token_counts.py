@@ -39,7 +39,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     special strings as one token each.
 
     A null text is empty and has no tokens. Texts of any length are counted whole, and each row on
-    its own, repeated or not. Other columns stay, unless they have one of the three names.
+    its own, repeated or not. Other columns stay, unless they have one of the three names. An empty
+    table gives no rows.
     """
     tokenizer_file = read_tokenizer_file(tokenizer_path)
 

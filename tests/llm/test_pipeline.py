@@ -1,3 +1,5 @@
+import random
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -79,3 +81,19 @@ def test_empty_tables_give_no_rows(spark, tmp_path, tables):
     result = spark.read.parquet(f"{tmp_path}/out")
     assert result.columns[-3:] == ["ids", "n_tokens", "round_trip"]
     assert result.isEmpty()
+
+
+def test_very_long_texts_are_judged_to_their_end(spark, tmp_path, tables):
+    for name, rows in tables.items():
+        pq.write_table(pa.Table.from_pylist(rows), tmp_path / f"{name}.parquet")
+    words = " ".join(CLEAN.values()).split()
+    long, other = (" ".join(random.Random(seed).choices(words, k=50_000)) for seed in (0, 1))
+    clashing = dict.fromkeys(["ids", "n_tokens", "round_trip", "familiarity"], "given")
+    docs = documents(spark, [long, f"{long} morely.", f"{other} {ITEM}"], **clashing)
+    for name, stage in corpus_pipeline.STAGES[1:]:
+        docs = materialize(stage(spark, docs, str(tmp_path)), name)
+
+    library = SentencePieceProcessor(model_proto=read_tokenizer_file(PIECE_MODEL_FILE))
+    (row,) = docs.collect()
+    assert (row.doc_id, row.familiarity, row.round_trip) == (0, "given", True)
+    assert (row.ids, row.n_tokens) == (library.encode(long), len(row.ids))
