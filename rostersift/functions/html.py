@@ -54,10 +54,16 @@ class Selector(NamedTuple):
 
 def parse_page(html: Column) -> Column:
     """A page of ``PAGE_SCHEMA``, to be given a column of its own. Null is an empty page."""
+    return parse_together(html)[0]
+
+
+def parse_together(*htmls: Column) -> Column:
+    """An array of the pages of one row. Parsed apart, each would take its own Python worker."""
     tag_type = pa.struct({"name": pa.string(), "attributes": pa.map_(pa.string(), pa.string())})
+    per_row = len(htmls)
 
-    def flatten(pages: list[str | None]) -> pa.StructArray:
-        texts, tags, elements = zip(*(markup.parse(page or "") for page in pages))
+    def flatten(pages: list[str]) -> pa.ListArray:
+        texts, tags, elements = zip(*map(markup.parse, pages))
         numbers = np.array(list(itertools.chain(*elements)), np.int32)
         fields = np.ascontiguousarray(numbers.reshape(-1, len(ELEMENT_FIELDS)).T)
         offsets = pa.array(itertools.accumulate(map(len, elements), initial=0), pa.int32())
@@ -66,21 +72,22 @@ def parse_page(html: Column) -> Column:
             pa.array(tags, pa.list_(tag_type)),
             pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ELEMENT_FIELDS)),
         ]
-        return pa.StructArray.from_arrays(columns, ["text", "tags", "elements"])
+        flat = pa.StructArray.from_arrays(columns, ["text", "tags", "elements"])
+        return pa.ListArray.from_arrays(np.arange(0, len(pages) + 1, per_row, np.int32), flat)
 
-    @F.arrow_udf(PAGE_SCHEMA)
+    @F.arrow_udf(f"array<struct<{PAGE_SCHEMA}>>")
     def parse(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             pages, size = [], 0
-            for number, page in enumerate(batch, 1):
-                pages.append(page.as_py())
-                size += len(pages[-1] or "")
+            for number, row in enumerate(batch, 1):
+                pages += (page or "" for page in row.as_py())
+                size += sum(map(len, pages[-per_row:]))
                 if size >= _HTML_BYTES_AT_ONCE or number == len(batch):
                     yield flatten(pages)
                     pages, size = [], 0
 
     # Keeps the optimizer from copying the parse into the expressions that follow it.
-    return parse.asNondeterministic()(F.make_valid_utf8(html))
+    return parse.asNondeterministic()(F.array(*map(F.make_valid_utf8, htmls)))
 
 
 def select(page: Column, selector: Selector) -> Column:

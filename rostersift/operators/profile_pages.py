@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostersift.functions import decisions
-from rostersift.functions.html import is_visible, parse_page, text_of
+from rostersift.functions.html import is_visible, parse_together, text_of
 from rostersift.functions.page_rules import (
     DEFAULT_RULES,
     PageRules,
@@ -19,7 +19,7 @@ from rostersift.operators.spreading import use_all_cores
 
 def with_controls(visits: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame:
     """Add ``more_visible``, ``connect_visible`` and ``remove_found`` for each visit's page."""
-    parsed = use_all_cores(visits).withColumn("pages", F.array(parse_page(F.col("html"))))
+    parsed = use_all_cores(visits).withColumn("pages", parse_together(F.col("html")))
     return parsed.select("*", F.inline(_controls(rules))).drop("pages")
 
 
@@ -34,7 +34,7 @@ def check_visits(
     """
     if url is not None:
         visits = visits.where(F.col("url") == url)
-    pages = F.array(parse_page(F.col("html")), parse_page(F.col("html_after")))
+    pages = parse_together(F.col("html"), F.col("html_after"))
     before, after = F.get("controls", 0), F.get("controls", 1)
     no_error = F.lit(None).cast("string")
     observations = {

@@ -46,7 +46,8 @@ def test_messages_are_scanned_once_and_narrowly(spark, sample_dir, no_broadcast)
 
 
 @pytest.mark.parametrize(
-    "query", [pages.search_page_cards, pages.card_links, pages.signed_in_flags]
+    "query",
+    [pages.search_page_cards, pages.card_links, pages.signed_in_flags, pages.profile_check_job],
 )
 def test_a_page_is_parsed_once(spark, odd_dir, query):
     assert final_plan(query(spark, odd_dir)).count("ArrowEvalPython") == 1
