@@ -13,19 +13,21 @@ from rostersift.sources import filesystem
 from rostersift.sources.scratch import materialize
 
 _PLACE = ["uri", "range_start", "line_id"]
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_in_pieces(spark: SparkSession, paths: Sequence[str], piece_bytes: int) -> DataFrame:
     """The files' ``content`` in pieces of about so many bytes. A file may have any size.
 
-    ``piece`` is the number of lines before one. Each also has its file's ``path``,
-    ``modificationTime`` and ``digest``, which does not depend on where the file was cut.
+    End to end, a file's pieces are exactly its text. ``piece`` is the number of lines before one.
+    Each also has its file's ``path``, ``modificationTime`` and ``digest``, which does not depend on
+    where the file was cut.
     """
     pieces = materialize(_joined_lines(spark, paths, piece_bytes), "file-pieces")
-    along_file = Window.partitionBy("uri").orderBy(_PLACE)
-    before = (F.sum("line_count").over(along_file) - F.col("line_count")).alias("piece")
-    numbers = materialize(pieces.select(*_PLACE, before), "line-numbers")
-    pieces = pieces.join(broadcast_if_few(numbers), _PLACE)
+    places = materialize(_places_in_file(pieces), "piece-places")
+    text = F.left("content", F.length("content") - F.col("has_added_end").cast("int"))
+    content = F.concat(F.when(F.col("lost_mark"), _BYTE_ORDER_MARK).otherwise(""), text)
+    pieces = pieces.join(broadcast_if_few(places), _PLACE).withColumn("content", content)
 
     lines = pieces.select("uri", "piece", F.posexplode(F.split("content", "\n")))
     line_no, line = F.col("piece") + F.col("pos"), F.col("col")
@@ -36,6 +38,25 @@ def read_in_pieces(spark: SparkSession, paths: Sequence[str], piece_bytes: int)
     return pieces.select(path, "modificationTime", "content", "digest", "piece")
 
 
+def _places_in_file(pieces: DataFrame) -> DataFrame:
+    """Each ``piece`` number, and what reading by lines has changed at the two ends of a file.
+
+    Spark drops a byte order mark of three bytes, and does not say whether the last line had its one
+    byte of line end. How far the lines' sizes add up to more or less than the file's tells both.
+    """
+    whole = Window.partitionBy("uri")
+    lines_so_far = F.sum("line_count").over(whole.orderBy(_PLACE))
+    piece = lines_so_far - F.col("line_count")
+    is_last = lines_so_far == F.sum("line_count").over(whole)
+    surplus = F.sum("size").over(whole) - F.col("file_size")
+    return pieces.select(
+        *_PLACE,
+        piece.alias("piece"),
+        ((piece == 0) & (surplus < 0)).alias("lost_mark"),
+        (is_last & (surplus % len(_BYTE_ORDER_MARK.encode()) != 0)).alias("has_added_end"),
+    )
+
+
 def _joined_lines(spark: SparkSession, paths: Sequence[str], piece_bytes: int) -> DataFrame:
     """Runs of consecutive lines. An aggregation would shuffle all the text to make them."""
 
@@ -47,9 +68,11 @@ def _joined_lines(spark: SparkSession, paths: Sequence[str], piece_bytes: int) -
             is_cut = is_cut | (np.diff(batch["range_start"]) != 0) | (np.diff(filled) != 0)
             bounds = np.flatnonzero(np.r_[True, is_cut, True]).astype(np.int32)
             runs = pa.ListArray.from_arrays(bounds, lines)
+            sizes = pa.array(np.add.reduceat(batch["size"].to_numpy(), bounds[:-1]))
             yield (
-                batch.drop_columns("content")
+                batch.drop_columns(["size", "content"])
                 .take(bounds[:-1])
+                .append_column("size", sizes)
                 .append_column("content", pc.binary_join(runs, pa.scalar("", lines.type)))
                 .append_column("line_count", runs.value_lengths())
             )
@@ -59,6 +82,8 @@ def _joined_lines(spark: SparkSession, paths: Sequence[str], piece_bytes: int) -
         F.col("_metadata.file_block_start").alias("range_start"),
         F.monotonically_increasing_id().alias("line_id"),
         F.col("_metadata.file_modification_time").alias("modificationTime"),
+        F.col("_metadata.file_size"),
+        (F.octet_length("value").cast("bigint") + 1).alias("size"),
         F.concat(F.make_valid_utf8("value"), F.lit("\n")).alias("content"),
     )
     return lines.mapInArrow(join_lines, lines.schema.toNullable().add("line_count", "integer"))

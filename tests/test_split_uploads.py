@@ -1,5 +1,6 @@
 """Uploads that are scanned in pieces give what they give whole. All files here are made up."""
 
+import itertools
 import random
 
 import pytest
@@ -79,6 +80,21 @@ def test_files_of_a_folder_are_read_by_byte_range(spark, tmp_path):
         assert set(bag(by_range, "fingerprint")) == set(bag(uploads(2**20), "fingerprint"))
 
 
+def test_the_pieces_of_a_file_are_exactly_its_text(spark, tmp_path):
+    starts, ends = ["", "\ufeff", "\ufeff\ufeff"], ["", "\n", "\r", "\r\n", "\n\n", "\n\r"]
+    texts = [f"{start}URL\r\n/in/é\n/in/b{end}" for start in starts for end in ends]
+    listed = {"account_id": 1, "kind": "url_list"}
+    files = [listed | {"file_id": number, "content": text} for number, text in enumerate(texts)]
+    write_files(tmp_path, files)
+    with settings(spark, {PIECE_BYTES_SETTING: 8}):
+        uploads = read_uploads(spark, str(tmp_path))
+        pieces = sorted(uploads.select("file_id", "piece", "content").collect())
+        assert_scanned_as_whole(uploads, files)
+    by_file = itertools.groupby(pieces, key=lambda piece: piece.file_id)
+    assert len(pieces) > len(texts)
+    assert ["".join(piece.content for piece in its_own) for _, its_own in by_file] == texts
+
+
 def test_a_stream_loads_large_files_and_refuses_empty_ones_once(spark, tmp_path):
     store, folder = ExportStore(spark, f"{tmp_path}/store"), tmp_path / "in[1]"
     for batch in ({1: "URL\n" + '"a\nb"\n' * 50}, {2: ""}):
