@@ -4,6 +4,8 @@ A run ends with its first timeout or HTTP error in ``seq`` order; attempts recor
 not count. Rows with the same ``seq`` are copies and count once.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -88,8 +90,7 @@ def run_counters(steps: DataFrame, stops: DataFrame | None = None) -> DataFrame:
     """
     outcome, stop_seq = F.col("outcome"), F.col("stop_seq")
     if stops is None:
-        stopping = steps.where(outcome.isin(decisions.ABORTED, decisions.TIMEOUT))
-        stops = _first_stops(stopping, outcome)
+        stops = _stops_among(steps)
     counts = stop_seq.isNull() | (F.col("seq") < stop_seq)
     return (
         skew_join(steps, stops, _RUN, "left")
@@ -105,6 +106,41 @@ def run_counters(steps: DataFrame, stops: DataFrame | None = None) -> DataFrame:
     )
 
 
+def advance_counters(
+    counters: DataFrame, new_steps: DataFrame, steps_of: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The ``run_counters`` and ``last_seq`` of the runs of ``new_steps``, from their earlier ones.
+
+    New steps are just added. Only if one of them ends its run before steps that were counted
+    already is that run counted anew, for which ``steps_of`` must give its earlier steps.
+    """
+    earlier_stops = counters.where(F.isnotnull("stop_seq")).select(*_RUN, "stop_seq", "ended")
+    stops = (
+        earlier_stops.unionByName(_stops_among(new_steps))
+        .groupBy(_RUN)
+        .agg(F.min("stop_seq").alias("stop_seq"), F.min_by("ended", "stop_seq").alias("ended"))
+    )
+    stop_now = F.col("stop_now")
+    overtaken = (
+        counters.join(stops.select(*_RUN, F.col("stop_seq").alias("stop_now")), _RUN)
+        .where(~stop_now.eqNullSafe(F.col("stop_seq")) & (stop_now < F.col("last_seq")))
+        .select(_RUN)
+    )
+    counts = [*decisions.COUNTED_OUTCOMES, "dropped"]
+    standing = counters.join(overtaken, _RUN, "left_anti").select(*_RUN, *counts, "last_seq")
+    steps = new_steps.unionByName(steps_of(overtaken))
+    return (
+        run_counters(steps, stops)
+        .unionByName(standing, allowMissingColumns=True)
+        .unionByName(steps.select(*_RUN, F.col("seq").alias("last_seq")), allowMissingColumns=True)
+        .groupBy(_RUN)
+        .agg(
+            *(F.sum(name).alias(name) for name in counts),
+            *(F.max(name).alias(name) for name in ("ended", "stop_seq", "last_seq")),
+        )
+    )
+
+
 def run_summary(runs: DataFrame, attempts: DataFrame) -> DataFrame:
     """The counters of every requested run, with zeros for a run without attempts."""
     counters = run_counters(run_steps(attempts)).drop("stop_seq")
@@ -177,6 +213,11 @@ def fates(attempts: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def _stops_among(steps: DataFrame) -> DataFrame:
+    outcome = F.col("outcome")
+    return _first_stops(steps.where(outcome.isin(decisions.ABORTED, decisions.TIMEOUT)), outcome)
+
+
 def _first_stops(stopping: DataFrame, outcome: Column) -> DataFrame:
     is_aborted = F.min_by(outcome == decisions.ABORTED, "seq")
     ended = F.when(is_aborted, "http_error").otherwise("timeout")

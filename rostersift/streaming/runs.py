@@ -1,40 +1,60 @@
 """Keeping the counters of runs current."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rostersift.operators.attempts import run_counters, run_steps
+from rostersift.operators.attempts import advance_counters, run_steps
+from rostersift.sources.scratch import materialize, temporary_copy
 from rostersift.sources.stored_table import StoredTable
 from rostersift.streaming.sink import for_each_batch
 
+_RUN, _STEP = ["run_id"], ["run_id", "seq"]
 _STEP_SCHEMA = "run_id bigint, seq bigint, outcome string"
+# ``based_on`` is the version of the steps that the last batch to change the row started from.
 _COUNTER_SCHEMA = """
     run_id bigint, success bigint, failed bigint, skipped bigint, dropped bigint, ended string,
-    stop_seq bigint"""
+    stop_seq bigint, last_seq bigint, based_on bigint"""
 
 
 class RunProgress:
     """Stored counters per run, kept by a stream of attempts.
 
-    An attempt that stops its run may arrive after later ones, which then no longer count. So the
-    outcome of every attempt is kept, in a table and not as one run's state, which could outgrow a
-    task, and the runs that a batch touches are recounted from it.
+    A batch moves the counters by its own attempts, so its cost does not grow with the length of a
+    run. An attempt that stops its run may arrive after later ones, which then no longer count. For
+    that case, and to know repeats, the outcome of every attempt is kept: in a table, and not as one
+    run's state, which could outgrow a task.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._steps = StoredTable(spark, f"{folder}/steps", _STEP_SCHEMA, ["run_id", "seq"])
-        self._counters = StoredTable(spark, f"{folder}/counters", _COUNTER_SCHEMA, ["run_id"])
+        self._steps = StoredTable(spark, f"{folder}/steps", _STEP_SCHEMA, _STEP)
+        self._counters = StoredTable(spark, f"{folder}/counters", _COUNTER_SCHEMA, _RUN)
 
     def follow(
         self, attempts: DataFrame, checkpoint: str, every: str | None = None
     ) -> StreamingQuery:
         """Start updating the counters after each batch of attempts."""
-        return for_each_batch(attempts, self._update, checkpoint, every)
+        return for_each_batch(attempts, self.update, checkpoint, every)
+
+    def update(self, attempts: DataFrame) -> None:
+        """Count one batch. If that fails, the same batch must be the next one, as in a stream."""
+        unseen = run_steps(attempts).join(self._steps.near(attempts), _STEP, "left_anti")
+        with temporary_copy(self._steps.spark, unseen) as new_steps:
+            # The counters go first: once the steps are stored, a replay finds none of them new.
+            self._counters.add(self._advanced(new_steps))
+            self._steps.add(new_steps)
 
     def read(self) -> DataFrame:
         """The counters as of the last finished batch."""
-        return self._counters.read()
-
-    def _update(self, attempts: DataFrame) -> None:
-        arrived = self._steps.add(run_steps(attempts))
-        self._counters.add(run_counters(self._steps.matching(arrived, ["run_id"])))
+        return self._counters.read().drop("last_seq", "based_on")
+
+    def _advanced(self, new_steps: DataFrame) -> DataFrame:
+        """The new counters of the runs whose stored ones do not have these steps yet."""
+        based_on, stored = self._steps.version(), self._counters.matching(new_steps)
+        if self._counters.exists():
+            stored = materialize(stored, "counters")
+        return (
+            advance_counters(stored, new_steps, lambda runs: self._steps.matching(runs, _RUN))
+            .join(stored.where(F.col("based_on") == based_on), _RUN, "left_anti")
+            .withColumn("based_on", F.lit(based_on).cast("bigint"))
+        )
