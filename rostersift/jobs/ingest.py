@@ -10,13 +10,17 @@ from rostersift.operators.contacts import contact_changes
 from rostersift.operators.exports import CONTACTS, KINDS, ExportKind
 from rostersift.operators.keyed import broadcast_if_few, skew_join
 from rostersift.schemas import ACCOUNT, UPLOAD
+from rostersift.sources import filesystem
 from rostersift.sources.scratch import materialize, scratch_scope
 from rostersift.sources.stored_table import StoredTable
+from rostersift.sources.versions import current_version
 
 # The log names a few refused files; the stored verdicts have them all.
 REFUSALS_LOGGED = 3
 
 _FILE = ["fingerprint"]
+# In the newest version of a typed table, this says that all the table's files are accounted for.
+_SETTLED = "_SETTLED"
 
 
 class ExportStore:
@@ -28,21 +32,29 @@ class ExportStore:
             kind: StoredTable(spark, f"{folder}/{kind.name}", f"{kind.schema}, fingerprint string")
             for kind in KINDS
         }
+        self._half_loaded = StoredTable(spark, f"{folder}/half-loaded", "fingerprint string", _FILE)
 
     def load(self, files: DataFrame, kinds: Sequence[ExportKind] | None = None) -> None:
         """Append the records of the files not seen before, optionally of some kinds only.
 
         Files are known by their fingerprint. The verdicts are written last and mark a file as done.
-        A table that got a file's records before a stop is not given them again.
+        A table that got a file's records before a stop is not given them again. Only the first load
+        after such a stop reads the typed tables, so their size does not slow down any other.
         """
         if kinds is not None:
             files = exports.of_kind(files, *kinds)
-        with scratch_scope(self.verdicts.spark):
+        spark, tables = self.verdicts.spark, {kind: self.tables[kind] for kind in kinds or KINDS}
+        with scratch_scope(spark):
             scanned = exports.scan(_not_in(exports.with_fingerprint(files), self.verdicts))
-            for kind in kinds or KINDS:
-                unloaded = _not_in(exports.of_kind(scanned, kind), self.tables[kind])
-                self.tables[kind].add(exports.typed_records(unloaded, kind, (*UPLOAD, *_FILE)))
+            for table in filter(_is_unsettled, tables.values()):
+                loaded = table.read().select(_FILE).distinct()
+                self._half_loaded.add(loaded.join(self.verdicts.read(), _FILE, "left_anti"))
+            unloaded = _not_in(scanned, self._half_loaded)
+            for kind, table in tables.items():
+                table.add(exports.typed_records(unloaded, kind, (*UPLOAD, *_FILE)))
             _warn_of_refused(self.verdicts.add(exports.verdicts(scanned)), self.verdicts.folder)
+        for table in filter(_is_unsettled, tables.values()):
+            filesystem.touch(spark, _settled_marker(table))
 
     def records(self, kind: ExportKind) -> DataFrame:
         """The typed records of all loaded files of one kind."""
@@ -87,12 +99,20 @@ def refresh_contacts(files: DataFrame, contacts: DataFrame, output_folder: str)
     return contact_changes(contacts, skew_join(refreshed, newest, UPLOAD, "left_semi"), newest)
 
 
+def _settled_marker(table: StoredTable) -> str:
+    return f"{current_version(table.spark, table.folder)}/{_SETTLED}"
+
+
+def _is_unsettled(table: StoredTable) -> bool:
+    return table.exists() and not filesystem.exists(table.spark, _settled_marker(table))
+
+
 def _not_in(files: DataFrame, table: StoredTable) -> DataFrame:
     """The files that the table lacks. Unless it has very many of them, no text is shuffled."""
     if not table.exists():
         return files
     offered = materialize(files.select(_FILE), "offered-files")
-    known = materialize(table.matching(offered, _FILE).select(_FILE).distinct(), "known-files")
+    known = materialize(table.matching(offered).select(_FILE), "known-files")
     return files.join(broadcast_if_few(known), _FILE, "left_anti")
 
 
