@@ -1,6 +1,6 @@
 """Re-Pair grammar compression (Larsson and Moffat, 2000) of token ids, and its file format.
 
-A file holds these sections, all little-endian:
+A file is one shard, or many end to end. A shard holds these sections, all little-endian:
 
     header      "RePair01", then as uint64 the numbers of terminals, rules and sequence symbols
     terminals   uint32: the token id of each terminal; terminals are the symbols from 0
@@ -32,7 +32,7 @@ _NO_RULE = np.iinfo(np.uint16).max
 
 
 def compress(ids: np.ndarray) -> bytes:
-    """The file for a sequence of fewer than 2**32 token ids.
+    """The shard for a sequence of fewer than 2**32 token ids.
 
     Plain Re-Pair makes one rule at a time. Here each pass makes rules for many of the most frequent
     pairs at once, and where their occurrences overlap, the more frequent pair wins.
@@ -66,9 +66,10 @@ def compress(ids: np.ndarray) -> bytes:
 
 
 class GrammarFile:
-    """Random access to the ids of a file. Only the grammar and the symbols needed are read."""
+    """Random access to the shard at an offset. Only its grammar and needed symbols are read."""
 
-    def __init__(self, file: pa.NativeFile):
+    def __init__(self, file: pa.NativeFile, offset: int = 0):
+        file.seek(offset)
         magic, terminal_count, rule_count, symbol_count = _HEADER.unpack(file.read(_HEADER.size))
         if magic != MAGIC:
             raise ValueError("This is not a file of Re-Pair compressed token ids.")
@@ -82,6 +83,7 @@ class GrammarFile:
         self._marks = section("<u8", -(-symbol_count // MARK_INTERVAL)).astype(np.int64)
         self._left, self._right = section(self._symbol_type, 2 * rule_count).reshape(-1, 2).T.copy()
         self._file, self._sequence_start = file, file.tell()
+        self._end = self._sequence_start + symbol_count * self._symbol_type.itemsize
 
     def read(self, start: int, stop: int) -> np.ndarray:
         """The ids from position ``start`` up to ``stop``."""
@@ -91,11 +93,11 @@ class GrammarFile:
         first, last = np.searchsorted(self._marks, [start + 1, stop]) - [1, 0]
         block_bytes = MARK_INTERVAL * self._symbol_type.itemsize
         at = self._sequence_start + max(first, 0) * block_bytes
-        content = self._file.read_at((last - first) * block_bytes, at)
+        content = self._file.read_at(min((last - first) * block_bytes, self._end - at), at)
         symbols = np.frombuffer(content, self._symbol_type)
         bounds = arrays.offsets_of(self._lengths.take(symbols)) + (self._marks[first] - start)
         if start < 0 or bounds[-1] < len(ids):
-            raise IndexError(f"The file has no ids from {start} to {stop}.")
+            raise IndexError(f"The shard has no ids from {start} to {stop}.")
 
         # Expansion lengths say where each half of a rule lands, so halves outside are skipped.
         positions = bounds[:-1]

@@ -1,7 +1,8 @@
 """A corpus as one stream of token ids, stored in Re-Pair compressed shards with an index.
 
 A folder holds ``shards``, files in the format of ``grammar``, and ``index``, a Parquet table that
-says where each document lies. The corpus exists once the index is committed.
+says where each document lies. The corpus exists once the index is committed. Shards are small, so
+that reading one document loads a small grammar, and a file holds many, so that there are few files.
 """
 
 import itertools
@@ -22,7 +23,8 @@ from rostersift.sources import filesystem
 
 DEFAULT_SHARD_TOKENS = 2**20
 
-_INDEX = "doc_id long, n_tokens long, shard string, shard_start long, part long, part_start long"
+_INDEX = """doc_id long, n_tokens long, shard struct<file: string, offset: long>, shard_start long,
+    part long, part_start long"""
 _ROWS_AT_ONCE = 10_000
 
 
@@ -32,11 +34,13 @@ def write_token_shards(
     tokenizer_path: str,
     end_id: int,
     shard_tokens: int = DEFAULT_SHARD_TOKENS,
+    max_file_bytes: int = 10**9,
 ) -> DataFrame:
     """Write the ids of all texts, each followed by ``end_id``, in ascending doc_id order.
 
     Returns ``read_token_index``. A shard holds whole documents, and is closed soon after it has
-    ``shard_tokens``. Fails if the folder holds a corpus already.
+    ``shard_tokens``. A task appends its shards to one file until that has ``max_file_bytes``. Fails
+    if the folder holds a corpus already.
 
     A null text is empty, which leaves the end id. A very long text makes its shard longer. Every
     row is written, repeated or not: equal ids in the order of their texts' hashes, null ids last.
@@ -47,23 +51,20 @@ def write_token_shards(
 
     def write_part(batches: Batches) -> Batches:
         encoded = _encode(batches, load_byte_bpe(tokenizer_file), end_id)
-        written = 0
-        for doc_ids, lengths, ids in _fill_shards(encoded, shard_tokens):
-            name = task_files.unique_name(".repair")
-            with task_files.create(shard_folder, name) as file:
-                file.write(grammar.compress(ids))
+        shards, written = _fill_shards(encoded, shard_tokens), 0
+        for doc_ids, lengths, place in _write_files(shards, shard_folder, max_file_bytes):
             starts = arrays.offsets_of(lengths)[:-1]
             yield pa.record_batch(
                 {
                     "doc_id": doc_ids,
                     "n_tokens": lengths,
-                    "shard": pa.repeat(name, len(starts)),
+                    "shard": pa.repeat(place, len(starts)),
                     "shard_start": starts,
                     "part": np.full(len(starts), TaskContext.get().partitionId()),
                     "part_start": written + starts,
                 }
             )
-            written += len(ids)
+            written += lengths.sum()
 
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
@@ -73,7 +74,10 @@ def write_token_shards(
 
 
 def read_token_index(spark: SparkSession, folder: str) -> DataFrame:
-    """For each document: doc_id, start (in the whole stream), n_tokens, shard and shard_start."""
+    """For each document: doc_id, start (in the whole stream), n_tokens, shard and shard_start.
+
+    A shard goes by its ``file`` and its byte ``offset`` there.
+    """
     index = spark.read.schema(_INDEX).parquet(f"{folder}/index")
     # This window sees one row for each task that wrote.
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -94,18 +98,18 @@ def read_tokens(selected: DataFrame, folder: str) -> DataFrame:
     shard_folder = filesystem.qualified(selected.sparkSession, f"{folder}/shards")
 
     def read_part(batches: Batches) -> Batches:
-        for name, of_shard in itertools.groupby(rows_of(batches), key=lambda row: row[0]):
+        for (name, offset), of_shard in itertools.groupby(rows_of(batches), lambda row: row[:2]):
             with task_files.open_for_ranges(shard_folder, name) as file:
-                shard = grammar.GrammarFile(file)
+                shard = grammar.GrammarFile(file, offset)
                 for some_rows in itertools.batched(of_shard, _ROWS_AT_ONCE):
                     yield from _decode(shard, some_rows)
 
     # The rows are tiny beside the work that they stand for, so they must not be coalesced.
     partitions = int(selected.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     by_shard = (
-        selected.select("shard", "shard_start", "n_tokens", "doc_id", "start")
-        .repartition(partitions, "shard")
-        .sortWithinPartitions("shard", "shard_start")
+        selected.select("shard.file", "shard.offset", "shard_start", "n_tokens", "doc_id", "start")
+        .repartition(partitions, "file", "offset")
+        .sortWithinPartitions("file", "offset", "shard_start")
     )
     return map_batches(by_shard, read_part, "doc_id long, start long, ids binary")
 
@@ -130,8 +134,21 @@ def _fill_shards(runs: Iterator[tuple], shard_tokens: int) -> Iterator[tuple]:
         yield pa.concat_arrays(doc_ids), np.concatenate(lengths), np.concatenate(ids)
 
 
+def _write_files(shards: Iterator[tuple], folder: str, max_file_bytes: int) -> Iterator[tuple]:
+    """Append the shards to new files, and yield each with its place instead of its ids."""
+    shard = next(shards, None)
+    while shard:
+        name, offset = task_files.unique_name(".repair"), 0
+        with task_files.create(folder, name) as file:
+            while shard and offset < max(max_file_bytes, 1):
+                doc_ids, lengths, ids = shard
+                yield doc_ids, lengths, {"file": name, "offset": offset}
+                offset += file.write(grammar.compress(ids))
+                shard = next(shards, None)
+
+
 def _decode(shard: grammar.GrammarFile, rows: tuple[tuple, ...]) -> Batches:
-    _, shard_starts, lengths, doc_ids, starts = zip(*rows)
+    *_, shard_starts, lengths, doc_ids, starts = zip(*rows)
     ranges = list(zip(shard_starts, lengths))
     reads = task_files.coalesce_ranges(ranges, grammar.MARK_INTERVAL, DEFAULT_SHARD_TOKENS // 8)
     for first, stop, covered in reads:

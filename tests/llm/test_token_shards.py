@@ -34,7 +34,9 @@ def expected_stream(library, rows):
 
 
 def opened(ids):
-    return grammar.GrammarFile(pa.BufferReader(grammar.compress(np.array(ids, np.uint32))))
+    """The shard of these ids, in a file where it lies between two others."""
+    shard, other = (grammar.compress(np.array(each, np.uint32)) for each in (ids, range(9)))
+    return grammar.GrammarFile(pa.BufferReader(other + shard + other), len(other))
 
 
 def test_the_sample_documents_come_back_in_order(spark, sample_dir, library):
@@ -59,6 +61,18 @@ def test_odd_rows_come_back_from_many_shards_and_lost_tasks(spark, tmp_path, lib
     assert part.first().ids == expected[0][2][4 * 400_000 :][: 4 * 64]
 
 
+@pytest.mark.parametrize(("max_file_bytes", "file_count"), [(10**9, 1), (1, 3)])
+def test_a_file_takes_shards_until_it_is_full(spark, tmp_path, library, max_file_bytes, file_count):
+    rows = [(number, LONG_TEXT) for number in range(3)]
+    docs, folder = frame(spark, DOCUMENTS, rows), str(tmp_path)
+    with frames.settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        index = write_token_shards(docs, folder, BYTE_BPE_FILE, 0, 10, max_file_bytes)
+    assert index.select("shard").distinct().count() == len(rows)
+    assert len(list((tmp_path / "shards").iterdir())) == file_count
+    *_, ids = next(expected_stream(library, rows))
+    assert bag(read_tokens(index, folder)) == bag((n, n * len(ids) // 4, ids) for n, _ in rows)
+
+
 def test_an_empty_table_gives_an_empty_index(spark, tmp_path):
     index = write_token_shards(documents(spark, []), str(tmp_path), BYTE_BPE_FILE, 0)
     assert read_tokens(index, str(tmp_path)).collect() == []
