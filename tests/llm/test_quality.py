@@ -3,10 +3,13 @@ import zlib
 
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from rostersift.llm import queries
 from rostersift.llm.quality import Condition, fit_quality_rules, score_quality, tree_paths
 from rostersift.llm.text_statistics import STATISTICS, measure
+from tests.llm.plain_statistics import statistics_of
 from tests.llm.support import LONG_TEXT, ODD_TEXTS, documents, frame, random_words
 from tests.support.frames import read_rows
 
@@ -40,12 +43,35 @@ def test_the_compiled_rules_score_odd_texts_like_the_rules_themselves(spark, mod
     docs = documents(spark, texts, statistics="clash", score="clash", words=1)
     rows = sorted(score_quality(docs, model).drop("text").collect())
     assert 0 < len(model.weights) < 30
-    for row in rows:
-        met = [weight for rule, weight in model.weights.items() if holds(rule, row.statistics)]
+    for row, statistics in zip(rows, map(statistics_of, texts), strict=True):
+        met = [weight for rule, weight in model.weights.items() if holds(rule, statistics)]
+        assert row.statistics.asDict() == pytest.approx(statistics)
         assert row.score == pytest.approx(1 / (1 + math.exp(-model.intercept - sum(met))))
     assert [row.predicted for row in rows[-2:]] == [0, 1]
 
 
+def test_a_score_exactly_at_the_threshold_passes(spark, model):
+    docs = documents(spark, ["text"])
+    score = score_quality(docs, model).first().score
+    thresholds = score, math.nextafter(score, 2)
+    assert [score_quality(docs, model, each).first().predicted for each in thresholds] == [1, 0]
+
+
+def assert_measured_plainly(texts):
+    expected = [pytest.approx(statistics_of(text)) for text in texts]
+    assert measure(pa.array(texts, pa.string())).to_pylist() == expected
+
+
+def test_whole_sample_documents_are_measured_as_by_the_plain_version(sample_dir):
+    assert_measured_plainly([row["text"] or "" for row in read_rows(sample_dir, "documents")])
+
+
+@settings(deadline=None)
+@given(st.lists(st.text() | st.text("aB1.#漢 \n\t\r\x1c\xa0"), min_size=1))
+def test_any_texts_are_measured_as_by_the_plain_version(texts):
+    assert_measured_plainly(texts)
+
+
 def test_statistics_by_hand():
     empty, text = measure(pa.array([" \n", "Go go go go\n\n Öl 42 |.\nGo go go go"])).to_pylist()
     assert set(empty.values()) == {0}
