@@ -5,12 +5,11 @@ offset, length, URL and digest of every record. Readers select rows of the index
 join, and only those byte ranges are fetched. The archives exist once the index is committed.
 """
 
-import hashlib
 import itertools
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostersift.llm import task_files
@@ -20,6 +19,7 @@ from rostersift.llm.warc_records import (
     RESPONSE,
     REVISIT,
     Capture,
+    Payload,
     Record,
     decode_record,
     encode_record,
@@ -50,13 +50,16 @@ def write_archives(
     """Write one record for each row of ``pages`` (page_id, url, html), and return the index.
 
     Of equal payloads with at least ``min_revisit_bytes``, the largest page_id is the response and
-    the others are revisits of it. Fails if the folder holds an index already.
+    the others are revisits of it. Every record has an id of its own, so the responses are written
+    first and the revisits then name theirs. Fails if the folder holds an index already.
 
     Null html is an empty payload, and html of any length is stored whole. Repeated rows each get a
     record, and those that tie for the largest page_id are all responses. A null page_id is below
     every other. Other columns are ignored. An empty table gives an empty index.
     """
     spark = pages.sparkSession
+    if filesystem.exists(spark, f"{folder}/index"):
+        raise FileExistsError(f"There are archives in {folder} already.")
     archive_folder = filesystem.qualified(spark, f"{folder}/archives")
     date = f"{(archived_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     to_batches = batches_of(INDEX)
@@ -64,29 +67,42 @@ def write_archives(
     def write_part(batches: Batches) -> Batches:
         return to_batches(_write_files(rows_of(batches), archive_folder, date, max_file_bytes))
 
+    def written(rows: DataFrame, payload: Column, original: Column) -> DataFrame:
+        described = "payload_digest", "payload_bytes"
+        columns = "page_id", "url", original.alias("original"), payload.alias("payload"), *described
+        return map_batches(rows.select(*columns), write_part, INDEX)
+
     payload = valid_text("html").cast("binary")
-    # Not SHA-1, for which different payloads with one digest can be made on purpose.
-    content = F.when(F.length(payload) >= min_revisit_bytes, F.sha2(payload, 256))
+    is_large = F.col("payload_bytes") >= min_revisit_bytes
     pages = pages.select(
         F.col("page_id").cast("long"),
         F.make_valid_utf8("url").alias("url"),
         payload.alias("payload"),
-        content.alias("content"),
+        F.sha1(payload).alias("payload_digest"),
+        F.length(payload).alias("payload_bytes"),
     )
+    # Not SHA-1, for which different payloads with one digest can be made on purpose.
+    pages = pages.withColumn("content", F.when(is_large, F.sha2("payload", 256)))
     with scratch_scope(spark):
+        large = materialize(pages.where(is_large).drop("payload"), "large-payloads")
         originals = (
-            pages.where(F.isnotnull("content"))
-            .groupBy("content")
-            .agg(F.count("*").alias("copies"), F.max(F.struct("page_id", "url")).alias("original"))
+            large.groupBy("content")
+            .agg(F.count("*").alias("copies"), F.max("page_id").alias("original_id"))
             .where(F.col("copies") > 1)
         )
         # Once stored, their size is known, so Spark shuffles the pages only if there are many.
         originals = materialize(originals.drop("copies"), "repeated-payloads")
-        is_revisit = ~F.col("original.page_id").eqNullSafe(F.col("page_id"))
-        marked = skew_join(pages, originals, ["content"], "left").select(
-            "page_id", "url", "payload", F.when(is_revisit, F.col("original")).alias("original")
+        is_revisit = F.isnotnull("original_id") & ~F.equal_null("original_id", "page_id")
+        firsts = skew_join(pages, originals, ["content"], "left").where(~is_revisit)
+        responses = materialize(written(firsts, F.col("payload"), F.lit(None)), "responses")
+
+        targets = responses.groupBy(F.col("page_id").alias("original_id"), "payload_digest").agg(
+            F.min(F.struct(*Capture._fields)).alias("original")
         )
-        map_batches(marked, write_part, INDEX).write.parquet(f"{folder}/index")
+        repeats = skew_join(large, originals, ["content"]).where(is_revisit)
+        repeats = skew_join(repeats, targets, ["original_id", "payload_digest"])
+        revisits = written(repeats, F.lit(b""), F.col("original"))
+        responses.union(revisits).write.parquet(f"{folder}/index")
     return read_index(spark, folder)
 
 
@@ -142,12 +158,13 @@ def _write_files(
     for first in pages:
         name, offset = task_files.unique_name(".warc.gz"), 0
         with task_files.create(folder, name) as file:
-            for page_id, url, payload, original in itertools.chain([first], pages):
-                original, digest = original and Capture(**original), hashlib.sha1(payload).digest()
-                member = encode_record(Capture(page_id, url), payload, digest, original, date)
+            for page_id, url, original, content, digest, size in itertools.chain([first], pages):
+                page = Capture(page_id, url, name, offset)
+                original = original and Capture(**original)
+                member = encode_record(page, Payload(content, digest, size), original, date)
                 file.write(member)
                 kind = (REVISIT, original.page_id) if original else (RESPONSE, None)
-                yield page_id, url, *kind, digest.hex(), len(payload), name, offset, len(member)
+                yield page_id, url, *kind, digest, size, name, offset, len(member)
                 offset += len(member)
                 if offset >= max_file_bytes:
                     break

@@ -18,10 +18,20 @@ _BLANK_LINE = b"\r\n\r\n"
 
 
 class Capture(NamedTuple):
-    """What names a page."""
+    """What names a record: its page, and its place in the archives, which no other has."""
 
     page_id: int | None
     url: str | None
+    file: str
+    offset: int
+
+
+class Payload(NamedTuple):
+    """A page's bytes with their hex SHA-1 and their number. A revisit needs no ``content``."""
+
+    content: bytes
+    digest: str
+    size: int
 
 
 class Record(NamedTuple):
@@ -35,20 +45,18 @@ class Record(NamedTuple):
     payload: bytes
 
 
-def encode_record(
-    page: Capture, payload: bytes, digest: bytes, original: Capture | None, date: str
-) -> bytes:
-    """A response record, or a revisit of ``original``. ``digest`` is the SHA-1 of the payload."""
+def encode_record(page: Capture, payload: Payload, original: Capture | None, date: str) -> bytes:
+    """A response record, or a revisit of ``original``."""
     block = (
         b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
-        b"Content-Length: %d\r\n\r\n%b" % (len(payload), b"" if original else payload)
+        b"Content-Length: %d\r\n\r\n%b" % (payload.size, b"" if original else payload.content)
     )
     fields = {
         "WARC-Type": REVISIT if original else RESPONSE,
-        "WARC-Record-ID": _record_id(page, digest),
+        "WARC-Record-ID": _record_id(page),
         "WARC-Date": date,
         "WARC-Target-URI": _target(page.url),
-        "WARC-Payload-Digest": _labelled(digest),
+        "WARC-Payload-Digest": _labelled(bytes.fromhex(payload.digest)),
         "WARC-Block-Digest": _labelled(hashlib.sha1(block).digest()),
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": len(block),
@@ -57,7 +65,7 @@ def encode_record(
     if original:
         fields |= {
             "WARC-Profile": REVISIT_PROFILE,
-            "WARC-Refers-To": _record_id(original, digest),
+            "WARC-Refers-To": _record_id(original),
             "WARC-Refers-To-Target-URI": _target(original.url),
             "WARC-Refers-To-Date": date,
             "Refers-To-Page-ID": original.page_id,
@@ -87,8 +95,8 @@ def _target(url: str | None) -> str:
     return quote(url, safe=string.punctuation) if url else NO_URL
 
 
-def _record_id(page: Capture, digest: bytes) -> str:
-    name = f"{page.page_id} {digest.hex()} {page.url}"
+def _record_id(page: Capture) -> str:
+    name = f"{page.file}#{page.offset}"
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, name)}>"
 
 

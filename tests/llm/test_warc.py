@@ -7,7 +7,7 @@ import pytest
 
 from rostersift.llm import queries, warc
 from rostersift.llm.task_files import coalesce_ranges
-from rostersift.llm.warc_records import Capture, decode_record, encode_record
+from rostersift.llm.warc_records import Capture, Payload, decode_record, encode_record
 from tests.llm.support import LONG_TEXT, frame
 from tests.support.frames import bag, flaky, read_rows
 
@@ -66,11 +66,18 @@ def test_the_archives_can_be_read_without_the_index(folder):
                 assert (version, stream.read(4)) == (b"WARC/1.1\r\n", b"\r\n\r\n")
     blocks = {record["WARC-Record-ID"]: record["block"] for record in records}
     revisits = [record for record in records if record["WARC-Type"] == "revisit"]
-    assert (len(records), len(revisits)) == (len(CASES), 3)
+    assert (len(records), len(blocks), len(revisits)) == (len(CASES), len(CASES), 3)
     for revisit in revisits:
         assert blocks[revisit["WARC-Refers-To"]] == revisit["block"] + LARGE.encode()
 
 
+def test_nothing_is_added_to_a_folder_that_has_archives(spark, folder):
+    before = set((folder / "archives").iterdir())
+    with pytest.raises(FileExistsError):
+        warc.write_archives(frame(spark, PAGES, CASES), str(folder))
+    assert set((folder / "archives").iterdir()) == before
+
+
 def test_the_sample_pages_come_back(spark, sample_dir):
     payloads = {row["page_id"]: row["html"].encode() for row in read_rows(sample_dir, "pages")}
     result = queries.warc_round_trip(spark, sample_dir)
@@ -99,6 +106,7 @@ def test_near_ranges_are_read_together_up_to_a_length():
 
 
 def test_a_payload_that_does_not_match_its_digest_is_an_error():
-    member = encode_record(Capture(1, "u"), b"changed", hashlib.sha1(b"").digest(), None, "")
+    payload = Payload(b"changed", hashlib.sha1(b"").hexdigest(), 7)
+    member = encode_record(Capture(1, "u", "file", 0), payload, None, "")
     with pytest.raises(ValueError, match="digest"):
         decode_record(member)
