@@ -108,7 +108,10 @@ def fit_language_model(
                 f"The sample has {entries} features, and only {max_entries} may be broadcast. "
                 "Lower docs_per_language, or raise max_entries if the executors have the memory."
             )
-        return LanguageModel(frequencies.toArrow())
+        model = LanguageModel(frequencies.toArrow())
+    # The rows and their sorted copies took several times the memory of the model.
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def fit_familiarity_floors(
