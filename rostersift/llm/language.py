@@ -25,6 +25,7 @@ from rostersift.llm.tasks import (
     valid_text,
 )
 from rostersift.operators.keyed import skew_join
+from rostersift.operators.ordered import along_key, hot_key_blocks
 from rostersift.sources.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
@@ -115,23 +116,21 @@ def fit_language_model(
 
 
 def fit_familiarity_floors(
-    held_out: DataFrame,
-    model: LanguageModel,
-    docs_per_language: int = 500,
-    quantile: float = 0.05,
-    margin: float = 2 / 3,
+    held_out: DataFrame, model: LanguageModel, quantile: float = 0.05, margin: float = 2 / 3
 ) -> dict[str, float]:
     """For each language, the least familiarity of a text that is taken to be in it.
 
-    That is ``margin`` times a low ``quantile`` of a sample of its rows (doc_id, text, lang), which
-    the model must not have learned from. The quantile passes over a few wrong labels, and the
+    That is ``margin`` times the exact ``quantile`` of all its rows (text, lang) that have a letter.
+    The model must not have learned from them. The quantile passes over a few wrong labels, and the
     margin leaves room for short texts and names. A language without such rows gets no floor.
     """
+    if not 0 <= quantile <= 1:
+        raise ValueError("quantile must be from 0 to 1.")
+    labelled = held_out.select("lang", valid_text().alias("text"))
+    labelled = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
     with scratch_scope(held_out.sparkSession):
-        sample = _sample(held_out, docs_per_language).where(F.col("text").rlike(r"\p{L}"))
-        scored = identify_languages(sample, model, with_familiarity=True)
-        floors = scored.groupBy("lang").agg(margin * F.percentile("familiarity", quantile))
-        return dict(floors.collect())
+        scored = identify_languages(labelled, model, with_familiarity=True)
+        return {lang: margin * low for lang, low in _quantiles(scored, quantile).collect()}
 
 
 def is_familiar(floors: Mapping[str, float]) -> Column:
@@ -219,6 +218,24 @@ def _sample(labelled: DataFrame, docs_per_language: int) -> DataFrame:
     )
 
 
+def _quantiles(scored: DataFrame, quantile: float) -> DataFrame:
+    """Each lang with the ``quantile`` of its familiarity, interpolated as by ``percentile``.
+
+    That function would hold all values of a language in the memory of one task.
+    """
+    keys, order = ["lang"], [F.col("familiarity")]
+    counts = materialize(scored.groupBy("lang", "familiarity").count(), "familiarities")
+    block = hot_key_blocks(counts, keys, order)
+    ranked = along_key(counts, keys, order, block, totals={"so_far": F.col("count")})
+    places = counts.groupBy("lang").agg(((F.sum("count") - 1) * quantile).alias("place"))
+    below, above = (
+        F.min(F.when(F.col("so_far") > rank, F.col("familiarity")))
+        for rank in (F.floor("place"), F.ceil("place"))
+    )
+    between = below + F.min("place") % 1 * (above - below)
+    return skew_join(ranked, places, keys).groupBy("lang").agg(between)
+
+
 def _count_features(batches: Batches) -> Batches:
     for batch in batches:
         for lang in pc.unique(batch["lang"]):

@@ -4,6 +4,7 @@ import re
 import timeit
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given
@@ -11,9 +12,15 @@ from hypothesis import strategies as st
 
 from rostersift.llm import queries
 from rostersift.llm.arrays import StringIndex
-from rostersift.llm.language import UNSEEN_FREQUENCY, fit_language_model, identify_languages
+from rostersift.llm.language import (
+    UNSEEN_FREQUENCY,
+    fit_familiarity_floors,
+    fit_language_model,
+    identify_languages,
+)
+from rostersift.operators.ordered import DEFAULT_MIN_BLOCK_ROWS, MIN_BLOCK_ROWS_SETTING
 from tests.llm.support import documents, frame
-from tests.support.frames import bag, read_rows
+from tests.support.frames import bag, read_rows, settings
 
 LABELLED = "doc_id long, text string, lang string"
 # Made-up training texts.
@@ -121,6 +128,24 @@ def test_the_rarest_feature_is_kept_and_a_model_beyond_the_bound_is_refused(spar
         fit_language_model(labelled, max_entries=14)
 
 
+@pytest.mark.parametrize("block_rows", [DEFAULT_MIN_BLOCK_ROWS, 8])
+def test_floors_are_exact_quantiles_of_all_held_out_texts(spark, model, block_rows):
+    # Made-up texts of so many known and unknown words. Some shares come several times.
+    mixes = {
+        "en": [(known, unknown) for known in range(1, 51) for unknown in range(61)],
+        "de": [(1, 3), (3, 1)],
+        "nl": [(1, 1)],
+    }
+    texts = [("the " * k + "qq " * u, lang) for lang, each in mixes.items() for k, u in each]
+    texts += [(None, "de"), ("42", "de"), ("", "fr"), ("qq", None)]
+    held_out = frame(spark, LABELLED, [(number, *row) for number, row in enumerate(texts)])
+    with settings(spark, {MIN_BLOCK_ROWS_SETTING: str(block_rows)}):
+        floors = fit_familiarity_floors(held_out, model)
+    shares = {lang: [k / (k + u) for k, u in each] for lang, each in mixes.items()}
+    expected = {lang: 2 / 3 * np.quantile(each, 0.05) for lang, each in shares.items()}
+    assert floors == pytest.approx(expected, rel=1e-12)
+
+
 def test_empty_tables(spark, model):
     assert identify_languages(documents(spark, []), model).collect() == []
     ignorant = fit_language_model(frame(spark, LABELLED, []))
