@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostersift.llm.decontamination import drop_contaminated, find_leaks
+from rostersift.llm.driver_memory import lean_driver
 from rostersift.llm.language import (
     UNDETERMINED,
     fit_familiarity_floors,
@@ -34,15 +35,18 @@ MIN_LANGUAGE_SCORE = 0.25
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject. A null text is scored as an empty one."""
-    model = learn_quality(spark, sf_dir)
+    with lean_driver(spark):
+        model = learn_quality(spark, sf_dir)
     return _passing(docs, lambda texts: score_quality(texts, model), F.col("predicted") == 1)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are in none of the learned languages, or are null or letterless."""
-    model = learn_languages(spark, sf_dir)
+    with lean_driver(spark):
+        model = learn_languages(spark, sf_dir)
     held_out = load_table(spark, sf_dir, "documents").where(is_held_out())
-    floors = fit_familiarity_floors(held_out, model)
+    with lean_driver(spark):
+        floors = fit_familiarity_floors(held_out, model)
     is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     return _passing(
         docs,
@@ -56,12 +60,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A text that is null or has no word is like no other.
     """
-    return drop_near_duplicates(docs)
+    with lean_driver(spark):
+        return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that leak a benchmark item. Null and empty texts leak nothing."""
-    return drop_contaminated(docs, find_leaks(docs, load_table(spark, sf_dir, "benchmark")))
+    with lean_driver(spark):
+        return drop_contaminated(docs, find_leaks(docs, load_table(spark, sf_dir, "benchmark")))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
