@@ -32,7 +32,7 @@ def extract_profiles(
 ) -> StreamingQuery:
     """Parse saved pages, and append each profile once per crawl, never to be revised.
 
-    It is taken from its first card on one of the pages that show it in the batch that brings it.
+    It is taken from its first card on the earliest page that shows it in the batch that brings it.
     """
-    pages = first_cards(extract_results(captures, rules, site))
-    return append_once(sightings(pages, site), collection, checkpoint, every)
+    pages, order = first_cards(extract_results(captures, rules, site)), ["page_no", "card_pos"]
+    return append_once(sightings(pages, site), collection, order, checkpoint, every)

@@ -5,9 +5,10 @@ upserts, or adds what is not stored yet, so that a replayed batch changes nothin
 watermark: no row is ever too late.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rostersift.sources import filesystem
@@ -27,10 +28,12 @@ def for_each_batch(
 
 
 def append_once(
-    rows: DataFrame, table: StoredTable, checkpoint: str, every: str | None
+    rows: DataFrame, table: StoredTable, order: Sequence[str], checkpoint: str, every: str | None
 ) -> StreamingQuery:
     """Start adding the first row that arrives for each of a table's keys, never to be revised.
 
+    Of the rows that arrive in one batch, the first is the one with the lowest ``order``.
+
     Spark's state store remembers the keys, so a batch does not read the table. The stored keys are
     looked up only where that state cannot know them: for a batch that is replayed, and if the table
     was there before the stream. Nothing else may add to it once the stream has begun.
@@ -51,7 +54,21 @@ def append_once(
         else:
             table.add(batch)
 
-    return _start(rows.dropDuplicates(table.key), append, checkpoint, every)
+    return _start(_first_arrivals(rows, table.key, order), append, checkpoint, every)
+
+
+def _first_arrivals(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """In each batch, the row with the lowest ``order`` for every key that no earlier batch had."""
+    others = [name for name in rows.columns if name not in (*key, *order)]
+    first = F.min(F.struct(*order, *others)).alias("_first")
+    # In a stream the current time is that of the batch, also when the batch is replayed.
+    return (
+        rows.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*key)
+        .agg(first, (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .where("_is_new")
+        .select(*key, "_first.*")
+    )
 
 
 def _start(
